@@ -1,0 +1,65 @@
+"""Small file operations on whichever file system the cluster is set up for."""
+
+import posixpath
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on HDFS, an object store or the local disk. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark.sparkContext._jvm
+        self._gateway = spark.sparkContext._gateway
+        self._hadoop = self._jvm.org.apache.hadoop.fs
+        self._path_class = self._hadoop.Path
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._root = self._path_class(path)
+        self._files = self._root.getFileSystem(self._settings)
+
+    def depth(self) -> int:
+        """How many names the folder's absolute path has."""
+        return self._files.makeQualified(self._root).depth()
+
+    def has(self, name: str) -> bool:
+        """Whether there is a file or folder of this name."""
+        return self._files.exists(self._path(name))
+
+    def names(self, pattern: str) -> list[str]:
+        """The last path component of everything that matches a glob, sorted."""
+        found = self._files.globStatus(self._path(pattern)) or []
+        return sorted(status.getPath().getName() for status in found)
+
+    def read(self, name: str) -> str:
+        """The content of a small text file."""
+        stream = self._files.open(self._path(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create(self, name: str, text: str, replace: bool = False) -> None:
+        """Make a small text file appear complete or not at all."""
+        draft = posixpath.join(posixpath.dirname(name), f"_draft-{uuid4().hex}")
+        stream = self._files.create(self._path(draft), False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        self.move(draft, name, replace)
+
+    def move(self, source: str, target: str, replace: bool = False) -> None:
+        """Rename a file, atomically where possible. Without ``replace``, the name must be free."""
+        mode = getattr(self._hadoop, "Options$Rename")
+        modes = self._gateway.new_array(mode, 1)
+        modes[0] = mode.OVERWRITE if replace else mode.NONE
+        context = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._settings)
+        context.rename(self._path(source), self._path(target), modes)
+
+    def discard(self, name: str) -> None:
+        """Remove a working folder that the caller has itself just made under a random name."""
+        self._files.delete(self._path(name), True)
+
+    def _path(self, name: str):
+        return self._path_class(self._root, name)

@@ -1,0 +1,69 @@
+"""Intermediate results in the cluster's shared checkpoint folder, safe from executor loss."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from schoolrun.session import is_local
+from schoolrun.sinks.files import Folder
+
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="schoolrun-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write rows to the shared folder and read them back.
+
+    This cuts the lineage, lets several steps share costly work, and tells Spark the true size of
+    the rows, so that it broadcasts them only if they are small.
+    """
+    spark = rows.sparkSession
+    name = f"step-{uuid4().hex}"
+    if (made := _made_in_scope.get()) is not None:
+        made.append(name)
+    path = f"{shared_folder(spark)}/{name}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what ``materialize`` writes within a block, so that long runs leave nothing behind."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for name in made:
+            Folder(spark, shared_folder(spark)).discard(name)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for a block. Lost parts are recomputed from their source."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
