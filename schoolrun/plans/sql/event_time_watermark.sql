@@ -1,0 +1,3 @@
+SELECT min(arrived_at) AS arrived_at, newest - INTERVAL 1 SECOND AS watermark
+FROM (SELECT arrived_at, max(occurred_at) OVER (ORDER BY arrived_at) AS newest FROM feed_incidents)
+GROUP BY newest
