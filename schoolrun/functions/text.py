@@ -24,9 +24,11 @@ def message_line(payload: Column) -> Column:
     return utf8_text(F.substring(payload, 1, F.octet_length(payload) - ending))
 
 
-def trimmed(text: Column | str) -> Column:
+def trimmed(text: Column) -> Column:
     """Text without spaces and control characters at either end."""
-    return F.btrim(text, F.lit(_PADDING))
+    # Most text has none, which its outer bytes show far faster than trimming does.
+    unpadded = (text >= "!") & (F.substring(text.cast("binary"), -1, 1) >= F.lit(b"!"))
+    return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(_PADDING)))
 
 
 def ascii_lower(text: Column) -> Column:

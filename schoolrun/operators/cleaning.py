@@ -41,7 +41,7 @@ def with_delay(rows: DataFrame, source: str = "delay_text", cap: int = DELAY_CAP
     month_no = F.find_in_set(ascii_lower(text.substr(1, 3)), F.lit(",".join(MONTHS)))
     in_hours = text.contains("h") | text.contains("H")
     return (
-        rows.withColumn("_text", trimmed(source))
+        rows.withColumn("_text", trimmed(F.col(source)))
         .withColumns(
             {
                 "_number": F.when(starts_with_digit, leading_number),
@@ -74,8 +74,9 @@ def with_company(rows: DataFrame, source: str = "company_text") -> DataFrame:
     left is not trimmed again, so "ALFA (Y2)" and "ALFA" remain two names.
     """
     name = F.col("_name")
+    before_suffix = F.regexp_extract(name, r"\A[^,(]*+(?:[,(]\z)?", 0)
     return (
-        rows.withColumn("_name", trimmed(source))
-        .withColumn("company", F.when(name != "", F.regexp_replace(name, "(?s)[,(].+", "")))
+        rows.withColumn("_name", trimmed(F.col(source)))
+        .withColumn("company", F.when(name != "", before_suffix))
         .drop("_name")
     )

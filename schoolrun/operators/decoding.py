@@ -38,8 +38,15 @@ INCIDENT_VALUES = ("occurred_at", "borough", "reason", "company", "delay_min")
 INCIDENT_COLUMNS = ("occurred_at", "borough", "delay_min", "reason", "company", "slot")
 
 # What is kept of a rejected message: where it came from, what is wrong, and what it said.
-_EVIDENCE = ("time_text", "payload")
-REJECT_COLUMNS = ("message_id", "sender", "arrived_at", "reject_reason", "field_count", *_EVIDENCE)
+REJECT_COLUMNS = (
+    "message_id",
+    "sender",
+    "arrived_at",
+    "reject_reason",
+    "field_count",
+    "time_text",
+    "payload",
+)
 
 
 def split_fields(line: Column | str) -> Column:
@@ -94,13 +101,14 @@ def parse_lines(rows: DataFrame, line: Column | str, columns: Sequence[str]) ->
 
 def parse_messages(messages: DataFrame, *columns: str) -> DataFrame:
     """One row per topic message, accepted or not."""
-    return parse_lines(messages, utf8_text(F.col("payload")), columns)
+    return parse_lines(messages, _payload_text(), columns)
 
 
 def triage_messages(messages: DataFrame, *columns: str) -> DataFrame:
-    """Messages with ``columns`` and the ``REJECT_COLUMNS``. Only rejects keep their raw text."""
+    """All messages with ``columns``. The other ``REJECT_COLUMNS`` are filled for rejects only."""
+    evidence = (name for name in REJECT_COLUMNS if name not in (*columns, "reject_reason"))
     parsed = parse_messages(messages, *columns, *REJECT_COLUMNS)
-    return parsed.withColumns({name: F.when(~is_accepted(), F.col(name)) for name in _EVIDENCE})
+    return parsed.withColumns({name: F.when(~is_accepted(), F.col(name)) for name in evidence})
 
 
 def rejected_messages(triaged: DataFrame) -> DataFrame:
@@ -116,7 +124,7 @@ def triage_lines(lines: DataFrame, *columns: str) -> DataFrame:
 
 def decode_messages(messages: DataFrame, *columns: str) -> DataFrame:
     """The incidents among topic messages."""
-    return _incidents(messages, utf8_text(F.col("payload")), columns or INCIDENT_COLUMNS)
+    return _incidents(messages, _payload_text(), columns or INCIDENT_COLUMNS)
 
 
 def decode_lines(lines: DataFrame, *columns: str) -> DataFrame:
@@ -124,6 +132,14 @@ def decode_lines(lines: DataFrame, *columns: str) -> DataFrame:
     return _incidents(lines, "line_text", columns or INCIDENT_COLUMNS)
 
 
+def _payload_text() -> Column:
+    # Splitting replaces malformed UTF-8 on its own. It departs from the standard only for encoded
+    # surrogates, so only a payload with their lead byte needs a separate pass.
+    payload = F.col("payload")
+    has_lead_byte = F.contains(payload, F.lit(b"\xed"))
+    return F.when(has_lead_byte, utf8_text(payload)).otherwise(payload.cast("string"))
+
+
 def _incidents(rows: DataFrame, line: Column | str, columns: Sequence[str]) -> DataFrame:
     parsed = parse_lines(rows, line, [*columns, "reject_reason"])
     return parsed.where(is_accepted()).drop("reject_reason")

@@ -46,7 +46,12 @@ def window_totals(
     finest = incidents.groupBy(window_start(gcd(*sizes)), *keys).agg(*sums(measures))
     if len(sizes) == 1:
         return finest.select(F.lit(sizes[0]).alias("window_hours"), "*")
-    return add_up(with_windows(finest, sizes, "window_start"), [*WINDOW, *keys])
+    return roll_up(finest, keys, sizes)
+
+
+def roll_up(totals: DataFrame, keys: Sequence[str], sizes: Sequence[int]) -> DataFrame:
+    """Totals for the given window sizes, from totals over windows that divide them all."""
+    return add_up(with_windows(totals, sizes, "window_start"), [*WINDOW, *keys])
 
 
 def collect_entries(results: DataFrame, window: Sequence[str], fields: Sequence[str]) -> DataFrame:

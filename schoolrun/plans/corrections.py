@@ -135,8 +135,13 @@ class IncidentHistory:
             candidates = stored.where(still_open).unionByName(
                 reports.withColumnRenamed("arrived_at", "valid_from"), allowMissingColumns=True
             )
-            crowded = reports.groupBy("incident_no").count().where(F.col("count") > self._crowded)
-            versions = _versions(candidates.drop("valid_to"), split=not crowded.isEmpty())
+            crowded = materialize(
+                reports.groupBy("incident_no").count().where(F.col("count") > self._crowded)
+            )
+            versions = _versions(candidates.join(crowded, "incident_no", "anti"), split=False)
+            if not crowded.isEmpty():
+                of_crowded = candidates.join(crowded, "incident_no", "semi")
+                versions = versions.union(_versions(of_crowded, split=True))
             rows = stored.where(~still_open).union(versions.select(stored.columns))
             self.table.rewrite(touched, rows, position=until, buckets=self._buckets)
         return self
@@ -162,8 +167,9 @@ def _versions(candidates: DataFrame, split: bool) -> DataFrame:
     compared = with_running(
         candidates, keys, order, segment, {"previous": max_before(F.struct(*order, values))}
     )
-    changes = compared.where(~values.eqNullSafe(F.col("previous.values"))).drop("previous")
-    steps = changes.withColumn("step", F.coalesce("version_no", F.lit(1))).drop("version_no")
+    changes = compared.where(~values.eqNullSafe(F.col("previous.values")))
+    step = F.coalesce("version_no", F.lit(1)).alias("step")
+    steps = changes.select(*keys, *order, *INCIDENT_VALUES, "bucket", step)
     spans = {"version_no": running_sum(F.col("step")), "valid_to": min_after(F.col("valid_from"))}
     return with_running(materialize(steps) if split else steps, keys, order, segment, spans)
 

@@ -27,7 +27,7 @@ class IncidentStore:
 
     def rebuild(self, messages: DataFrame) -> "IncidentStore":
         """Replace both tables from one pass of decoding, and check that no message got lost."""
-        with cached(triage_messages(messages, *INCIDENT_COLUMNS)) as triaged:
+        with cached(triage_messages(messages, "message_id", *INCIDENT_COLUMNS)) as triaged:
             accepted = triaged.where(is_accepted())
             self.incidents.replace(_as_stored(accepted.withColumn("time_text", F.lit(None))))
             self.quarantine.replace(rejected_messages(triaged))

@@ -1,16 +1,17 @@
 """The three standing reports as batch jobs: from export files to text, and as a daily digest."""
 
 from collections.abc import Sequence
+from math import gcd
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolrun.catalog import query
-from schoolrun.functions.times import DAILY, utc_date
+from schoolrun.functions.times import DAILY, utc_date, window_start
 from schoolrun.operators.decoding import is_accepted, triage_lines
 from schoolrun.operators.reports import BOROUGH_DELAY, TOP_COMPANIES, TOP_REASONS, Report
-from schoolrun.operators.windows import WINDOW
-from schoolrun.sinks.scratch import cached, scratch_path
+from schoolrun.operators.windows import WINDOW, roll_up, sums
+from schoolrun.sinks.scratch import materialize, scratch_path, scratch_scope
 from schoolrun.sinks.table import Table
 from schoolrun.sinks.text import publish_lines
 from schoolrun.sources import tables
@@ -35,17 +36,26 @@ def write_export_report(
 ) -> DataFrame:
     """Turn export lines into one text file per window size, replacing those of an earlier run.
 
-    The export is read and parsed once for all sizes. Malformed lines go to a quarantine table
-    beside the reports. Returns the report lines.
+    The export is read and parsed once for all sizes. Malformed lines pass through the same
+    aggregation as groups of their own, and go to a quarantine table with their number of copies.
+    Returns the report lines.
     """
     spark = lines.sparkSession
     sizes = sizes or report.sizes
     store = f"{output}/query{report.query_no}"
-    with cached(triage_lines(lines, *report.inputs)) as triaged:
-        rejects = triaged.where(~is_accepted()).select("line_text", "reject_reason")
+    fault = ["line_text", "reject_reason"]
+    totals = (
+        triage_lines(lines, *report.inputs)
+        .where(report.counted() | ~is_accepted())
+        .groupBy(window_start(gcd(*sizes)), report.key, *fault)
+        .agg(*sums(report.measures()))
+    )
+    with scratch_scope(spark):
+        totals = materialize(totals)
+        rejects = totals.where(~is_accepted()).select(*fault, F.col("incidents").alias("copies"))
         Table(spark, f"{store}/quarantine").replace(rejects)
-        rendered = report_lines(triaged.where(is_accepted()), report, sizes)
-        stored = Table(spark, f"{store}/lines").replace(rendered).read()
+        windows = report.windows(roll_up(totals.where(is_accepted()).drop(*fault), [report.key], sizes))
+        stored = Table(spark, f"{store}/lines").replace(windows.select(*WINDOW, "line")).read()
     for hours in sizes:
         of_size = stored.where(F.col("window_hours") == hours)
         publish_lines(of_size, output, f"{report.name(hours)}.txt")

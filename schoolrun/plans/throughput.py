@@ -78,27 +78,33 @@ def window_latencies(incidents: DataFrame) -> DataFrame:
     )
 
 
-def meter_rate(reply: Column) -> Column:
-    """The number under ``avg`` in the first object of a JSON array; null for any other reply."""
+def meter_readings(polls: DataFrame) -> DataFrame:
+    """One row per poll and ``direction``, repeated polls counting once.
+
+    ``rate`` is the number under ``avg`` in the first object of a JSON array, and null for any
+    other reply.
+    """
+    reply, parts = F.col("reply"), F.col("parts")
     # The JSON reader ignores what follows a complete value and keeps what precedes an error.
     # With an empty array placed behind the reply, only a well-formed reply lets both come out.
-    framed = F.concat(F.lit("["), reply, F.lit(",[]]"))
-    parts = F.from_json(framed, "array<array<string>>", _STRICT_JSON)
-    well_formed = reply.rlike(r"\A\s*\[\s*\{") & (F.slice(parts, 2, 2) == F.array(F.array()))
-    first = F.from_json(F.get_json_object(reply, "$[0]"), "avg double", _STRICT_JSON)
-    return F.when(well_formed, first["avg"])
+    framed = F.when(reply.rlike(r"\A\s*\[\s*\{"), F.concat(F.lit("["), reply, F.lit(",[]]")))
+    first = F.when(F.slice(parts, 2, 2) == F.array(F.array()), parts[0][0])
+    directions = [F.col(f"reply_{name}").alias(name) for name in ("in", "out")]
+    return (
+        polls.distinct()
+        .unpivot(["run_id", *_SETTING, "polled_at"], directions, "direction", "reply")
+        .withColumn("parts", F.from_json(framed, "array<array<string>>", _STRICT_JSON))
+        .withColumn("rate", F.from_json(first, "avg double", _STRICT_JSON)["avg"])
+        .drop("reply", "parts")
+    )
 
 
 def meter_summary(polls: DataFrame) -> DataFrame:
     """Per run and direction: polls, failed replies, and the mean, peak and last rate."""
-    run = ["run_id", *_SETTING]
     rate = F.col("rate")
-    directions = [meter_rate(F.col(f"reply_{name}")).alias(name) for name in ("in", "out")]
     return (
-        polls.select(*run, "polled_at", *directions)
-        .distinct()
-        .unpivot([*run, "polled_at"], ["in", "out"], "direction", "rate")
-        .groupBy(*run, "direction")
+        meter_readings(polls)
+        .groupBy("run_id", *_SETTING, "direction")
         .agg(
             F.count("*").alias("polls"),
             F.count_if(rate.isNull()).alias("failed"),

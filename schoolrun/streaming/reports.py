@@ -9,12 +9,7 @@ from pyspark.sql import functions as F
 from schoolrun.catalog import query
 from schoolrun.functions.times import DAILY
 from schoolrun.operators.closings import ALLOWANCE_S, Clock, with_ingest_time
-from schoolrun.operators.decoding import (
-    INCIDENT_COLUMNS,
-    decode_messages,
-    is_accepted,
-    triage_messages,
-)
+from schoolrun.operators.decoding import INCIDENT_COLUMNS
 from schoolrun.operators.reports import (
     BOROUGH_DELAY,
     TOP_COMPANIES,
@@ -96,11 +91,15 @@ class LiveReport:
 
 
 def start_report(
-    messages: DataFrame, run: Run, report: Report, hours: int = DAILY, allowance_s: int = ALLOWANCE_S
+    messages: DataFrame,
+    run: Run,
+    report: Report,
+    hours: int = DAILY,
+    allowance_s: int = ALLOWANCE_S,
 ) -> LiveReport:
-    """Start one report straight on the messages, which gives the lowest latency."""
-    run.set_rejects_aside(messages, report.name(hours))
-    return LiveReport(decode_messages(messages, *report.inputs), run, report, hours, allowance_s)
+    """Start one report on a feed, decoding only what that report needs."""
+    incidents = run.decode(messages, report.name(hours), report.inputs)
+    return LiveReport(incidents, run, report, hours, allowance_s)
 
 
 def choose_settings(
@@ -120,16 +119,8 @@ def launch(
     settings: Sequence[tuple[Report, int]],
     allowance_s: int = ALLOWANCE_S,
 ) -> list[LiveReport]:
-    """Start several reports on one feed, which is read and decoded only once.
-
-    A first query files each message under ``intake/accepted=true`` or ``false``, and the reports
-    follow the accepted ones. A report that is added at a later start catches up from there.
-    """
-    triaged = triage_messages(messages, *INCIDENT_COLUMNS).withColumn("accepted", is_accepted())
-    intake = run.append(triaged, "intake", partition_by=["accepted"])
-    if not run.every:
-        run.wait()
-    incidents = intake.follow().where("accepted")
+    """Start several reports on one feed. One that is added at a later start catches up."""
+    incidents = run.decode(messages, "reports", INCIDENT_COLUMNS)
     return [LiveReport(incidents, run, report, hours, allowance_s) for report, hours in settings]
 
 

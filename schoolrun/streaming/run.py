@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -49,8 +50,9 @@ class Run:
     ):
         self.spark = spark
         self.output = output
-        self.every = every
+        self._every = every
         self._queries: list[StreamingQuery] = []
+        self._quarantines: list[Appended | Table] = []
 
         runs = Folder(spark, f"{output}/runs")
         newest = max(map(int, runs.names("[0-9]*")), default=0)
@@ -99,7 +101,8 @@ class Run:
         self, messages: DataFrame, name: str, columns: Sequence[str], handler: Handler
     ) -> StreamingQuery:
         """Start decoding messages: rejects go to a quarantine, cached incidents to ``handler``."""
-        quarantine = self.quarantine(name)
+        quarantine = self.table(f"{name}_quarantine")
+        self._quarantines.append(quarantine)
 
         def deliver(triaged: DataFrame, delivery: int) -> None:
             with cached(triaged):
@@ -108,19 +111,23 @@ class Run:
 
         return self.handle(triage_messages(messages, *columns), name, deliver)
 
-    def set_rejects_aside(self, messages: DataFrame, name: str) -> StreamingQuery:
-        """Start filling a quarantine beside a stateful query, which can have only one output."""
-        quarantine = self.quarantine(name)
+    def decode(self, messages: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
+        """The incidents among some messages, as a stream that any number of queries can read.
 
-        def deliver(rejects: DataFrame, delivery: int) -> None:
-            quarantine.append(rejects, position=delivery)
+        A stateful query has only one output, which leaves no place for the rejects. So a first
+        query reads and decodes the feed, once, and files each message as accepted or not.
+        """
+        triaged = triage_messages(messages, *columns).withColumn("accepted", is_accepted())
+        intake = self.append(triaged, f"{name}_intake", partition_by=["accepted"])
+        self._quarantines.append(intake)
+        if not self._every:
+            self.wait()
+        return intake.follow().where("accepted").select(*columns)
 
-        rejects = rejected_messages(triage_messages(messages))
-        return self.handle(rejects, f"{name}_quarantine", deliver)
-
-    def quarantine(self, name: str) -> Table:
-        """The malformed messages that the query of this name has met."""
-        return self.table(f"{name}_quarantine")
+    def rejects(self) -> DataFrame:
+        """The malformed messages that this run has set aside so far."""
+        stored = (rejected_messages(quarantine.read()) for quarantine in self._quarantines)
+        return reduce(DataFrame.union, stored)
 
     def wait(self, timeout_s: float = float("inf")) -> bool:
         """Whether all queries end within the timeout. The failure of any one is raised."""
@@ -142,7 +149,7 @@ class Run:
             # State partitions are never merged, and Spark's default of 200 swamps one machine.
             cores = self.spark.sparkContext.defaultParallelism
             settings = {"spark.sql.shuffle.partitions": cores, **settings}
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        trigger = {"processingTime": self._every} if self._every else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
         with default_settings(self.spark, settings):
             query = writer.outputMode("append").trigger(**trigger).start()

@@ -7,7 +7,6 @@ from schoolrun.catalog import query
 from schoolrun.functions.incidents import valid_delay
 from schoolrun.functions.times import DAILY, WEEKLY
 from schoolrun.operators.closings import ALLOWANCE_S
-from schoolrun.operators.decoding import decode_messages
 from schoolrun.operators.reports import BOROUGH_DELAY, TOP_REASONS, Report
 from schoolrun.operators.windows import sums
 from schoolrun.session import ROCKSDB_STATE
@@ -30,8 +29,7 @@ def start_window_totals(
 ) -> Appended:
     """Append a report's figures for every key, over windows that start every ``slide_hours``."""
     name = f"{report.name(hours)}_every_{slide_hours}"
-    run.set_rejects_aside(messages, name)
-    counted = watermarked(decode_messages(messages, *report.inputs), report.counted(), allowance_s)
+    counted = watermarked(run.decode(messages, name, report.inputs), report.counted(), allowance_s)
     totals = closed_windows(counted, report.key, sums(report.measures()), hours, slide_hours)
     return run.append(totals.withColumns(report.figures()), name)
 
