@@ -35,13 +35,7 @@ class ScoreRule:
 
     def cause_counts(self) -> dict[str, Column]:
         """What one incident adds to the count of each cause."""
-        count = F.when(has_long_delay(self.long_over), 2).otherwise(1)
-        reason = F.col("reason")
-        return {
-            "mechanical": F.when(reason == MECHANICAL, count).otherwise(0),
-            "traffic": F.when(reason == TRAFFIC, count).otherwise(0),
-            "other": F.when(reason.isin(MECHANICAL, TRAFFIC), 0).otherwise(count),
-        }
+        return by_cause(F.when(has_long_delay(self.long_over), 2).otherwise(1))
 
     def incident_points(self) -> Column:
         """The points of one incident."""
@@ -66,6 +60,16 @@ class ScoreRule:
 STANDARD_RULE = ScoreRule()
 
 
+def by_cause(count: Column) -> dict[str, Column]:
+    """``count`` for the cause that a row's reason belongs to, and 0 for the other two."""
+    reason = F.col("reason")
+    return {
+        "mechanical": F.when(reason == MECHANICAL, count).otherwise(0),
+        "traffic": F.when(reason == TRAFFIC, count).otherwise(0),
+        "other": F.when(reason.isin(MECHANICAL, TRAFFIC), 0).otherwise(count),
+    }
+
+
 def score_of(points: Column) -> Column:
     """Whole points as a score."""
     return points / POINTS_PER_UNIT

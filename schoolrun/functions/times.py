@@ -4,6 +4,8 @@ Everything is computed from microseconds since 1970, so no result depends on the
 zone. Windows are aligned to 1970-01-01: weeks start on Thursday and a "month" is a 30-day block.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,13 @@ _VALID_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{
 _LENIENT_TIME = r"\A(\d{4})-(\d\d?)-(\d\d?)T(\d\d?):(\d\d?):(\d\d?)\.(\d{1,6})(?!\d)"
 
 
+def require_whole_days(sizes: Sequence[int]) -> Sequence[int]:
+    """Pass window sizes on, unless one of them cannot be put together from daily figures."""
+    if any(hours % DAILY for hours in sizes):
+        raise ValueError(f"windows must be whole days, not {list(sizes)} hours")
+    return sizes
+
+
 def floor_div(value: Column, divisor: int) -> Column:
     """Whole-number division that goes down for negative values too."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
@@ -61,6 +70,11 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(floor_div(F.unix_micros(time), DAY).cast("int"))
 
 
+def midnight(date: Column | str) -> Column:
+    """The first instant of a UTC date."""
+    return F.timestamp_micros(F.unix_date(date) * DAY)
+
+
 def occurred_on() -> Column:
     """The UTC date of an incident."""
     return utc_date("occurred_at").alias("occurred_on")

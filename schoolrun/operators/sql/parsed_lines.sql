@@ -10,7 +10,7 @@ WITH lines AS (
     SELECT *,
            regexp_replace(f[11], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS name,
            lower(regexp_replace(f[12], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS delay,
-           list_transform([f[8], f[19]], lambda text: CASE
+           list_transform([f[8], f[19], f[17]], lambda text: CASE
                WHEN regexp_full_match(text, '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}\.\d{1,3}')
                     AND text >= '0001'
                THEN try_cast(text AS TIMESTAMP) END) AS times
@@ -37,6 +37,7 @@ SELECT * EXCLUDE (name, delay, times, n, month_no),
             WHEN times[1] IS NULL THEN 'timestamp' END AS reject_reason,
        times[1] AS occurred_at,
        times[2] AS updated_at,
+       times[3] AS informed_at,
        CASE WHEN times[1]::TIME < '05:00:00' THEN NULL
             WHEN times[1]::TIME < '12:00:00' THEN 'AM'
             WHEN times[1]::TIME <= '19:00:00' THEN 'PM' END AS slot,

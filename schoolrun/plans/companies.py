@@ -6,18 +6,38 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from schoolrun.catalog import query
-from schoolrun.functions.incidents import has_borough, has_company, has_known_delay
+from schoolrun.functions.incidents import (
+    has_borough,
+    has_company,
+    has_known_delay,
+    has_long_delay,
+    one_if,
+)
 from schoolrun.functions.scoring import CAUSES, POINTS_PER_UNIT, ScoreRule, score_of
 from schoolrun.functions.text import fingerprint, name_form
-from schoolrun.functions.times import HOUR, WEEKLY, shifted, utc_date, window_start
+from schoolrun.functions.times import (
+    HOUR,
+    MINUTE,
+    THIRTY_DAYS,
+    WEEKLY,
+    elapsed,
+    parse_time,
+    shifted,
+    utc_date,
+    window_start,
+)
 from schoolrun.operators.effects import fit_effects, to_cells
 from schoolrun.operators.graph import SMALL_GRAPH_EDGES, linked_components
 from schoolrun.operators.ranking import most_frequent, rank_all, top_k
 from schoolrun.operators.records import once_per_record
 from schoolrun.operators.reports import TOP_COMPANIES, TopCompanies
+from schoolrun.operators.windows import WINDOW, add_up
 from schoolrun.sinks.scratch import materialize
 from schoolrun.sources import tables
 
+# Notice of an incident is prompt if it is given within this time.
+PROMPT_NOTICE = 15 * MINUTE
+
 _WEIGHTS = tuple(f"{cause}_weight" for cause in CAUSES)
 
 
@@ -170,6 +190,36 @@ def name_clusters(records: DataFrame, small_graph: int = SMALL_GRAPH_EDGES) -> D
     return members.join(clusters, "cluster").drop("cluster")
 
 
+def leaders_by_cluster(
+    records: DataFrame, report: TopCompanies = TOP_COMPANIES, hours: int = WEEKLY
+) -> DataFrame:
+    """The leaders of each window when all spellings of a company are scored as one."""
+    clusters = materialize(name_clusters(records).select("company", "cluster_name"))
+    renamed = (
+        report.totals(records, [hours])
+        .join(clusters, "company", "left")
+        .withColumn("company", F.coalesce("cluster_name", "company"))
+        .drop("cluster_name")
+    )
+    return report.results(add_up(renamed, [*WINDOW, "company"]))
+
+
+def notifications(incidents: DataFrame, hours: int = THIRTY_DAYS) -> DataFrame:
+    """Per company and window: whom it told of its incidents, and how soon."""
+    told = {party: F.col(f"told_{party}") == "Y" for party in ("schools", "families", "office")}
+    wait = elapsed("occurred_at", parse_time(F.col("informed_text")))
+    return (
+        incidents.where(has_company())
+        .groupBy("company", window_start(hours))
+        .agg(
+            F.count("*").alias("incidents"),
+            *(F.avg(one_if(done)).alias(f"{party}_told_share") for party, done in told.items()),
+            F.count_if(has_long_delay() & ~told["families"]).alias("long_delays_untold"),
+            F.avg(one_if(wait.between(0, PROMPT_NOTICE))).alias("prompt_share"),
+        )
+    )
+
+
 def adjusted_delays(records: DataFrame, penalty: float = 10.0) -> DataFrame:
     """Each company's average delay as it is, and with the effects of borough and reason removed.
 
@@ -219,6 +269,20 @@ def company_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_clusters(tables.archive(spark, data_dir))
 
 
+@query
+def top_companies_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly top five of the archive once misspelt names no longer hide part of a score."""
+    return leaders_by_cluster(tables.archive(spark, data_dir))
+
+
+@query
+def notification_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reliably and promptly each company tells schools, families and the office of delays."""
+    notice = ["told_schools", "told_families", "told_office", "informed_text"]
+    columns = ["occurred_at", "company", "delay_min", *notice]
+    return notifications(tables.feed_incidents(spark, data_dir, *columns))
+
+
 @query
 def adjusted_company_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's average delay after allowing for its boroughs and causes."""

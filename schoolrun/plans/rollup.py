@@ -1,18 +1,31 @@
-"""Stored daily totals, from which all three reports follow without touching the records again."""
+"""Stored daily totals, from which all three reports follow without reading the records again."""
+
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolrun.catalog import query
-from schoolrun.functions.incidents import delay_measures, slot_or_off
-from schoolrun.functions.times import occurred_on
+from schoolrun.functions.incidents import (
+    LONG_DELAY_MIN,
+    delay_measures,
+    has_borough,
+    has_company,
+    one_if,
+    slot_or_off,
+)
+from schoolrun.functions.scoring import by_cause
+from schoolrun.functions.times import midnight, occurred_on, require_whole_days
 from schoolrun.operators.records import between_cuts, time_cuts
-from schoolrun.operators.windows import add_up
+from schoolrun.operators.reports import REPORTS, BoroughDelay, Report, TopCompanies, TopReasons
+from schoolrun.operators.windows import WINDOW, add_up, window_totals
 from schoolrun.sinks.scratch import scratch_path
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
 
-_KEYS = ("occurred_on", "slot", "borough", "reason", "company")
+_NAMES = ("borough", "reason", "company")
+_KEYS = ("occurred_on", "slot", *_NAMES)
 
 
 class DailyRollup:
@@ -29,16 +42,54 @@ class DailyRollup:
         """
         new = between_cuts(records, "ingested_at", self.table.notes.get("position"), until)
         measures = (value.cast("long").alias(name) for name, value in delay_measures().items())
-        changes = new.select(occurred_on(), slot_or_off(), "borough", "reason", "company", *measures)
-        self.table.merge(changes, lambda rows: add_up(rows, _KEYS), position=until)
+        changes = new.select(occurred_on(), slot_or_off(), *_NAMES, *measures)
+        self.table.merge(changes, partial(add_up, keys=_KEYS), position=until)
+        return self
+
+    def catch_up(self, records: DataFrame, increments: int = 1) -> "DailyRollup":
+        """Add all records that are not in yet, in some increments of ingest time."""
+        for until in time_cuts(records, "ingested_at", increments):
+            self.refresh(records, until)
         return self
 
 
+def report_totals(
+    rollup: DataFrame, report: Report, sizes: Sequence[int] | None = None
+) -> DataFrame:
+    """The totals that ``report`` would compute from the records, for windows of whole days."""
+    slot, count, valid = map(F.col, ("slot", "incidents", "valid_delays"))
+    match report:
+        case BoroughDelay():
+            usable = has_borough() & (valid > 0)
+            measures = {"incidents": valid, "delay_sum": F.col("delay_sum")}
+        case TopReasons():
+            usable = F.lit(True)
+            am_count, pm_count = (count * one_if(slot == half) for half in ("AM", "PM"))
+            measures = {"incidents": count, "am_count": am_count, "pm_count": pm_count}
+        case TopCompanies(rule=rule) if rule.long_over == LONG_DELAY_MIN:
+            usable = has_company() & (valid > 0)
+            measures = {"incidents": valid, **by_cause(valid + F.col("long_delays"))}
+        case _:
+            raise ValueError(f"daily totals do not hold what {report} needs")
+    days = rollup.where(usable & (slot != "OFF")).withColumn("occurred_at", midnight("occurred_on"))
+    return window_totals(days, [report.key], require_whole_days(sizes or report.sizes), measures)
+
+
 @query
 def daily_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily totals of the archive, loaded in increments that amend past days."""
     rollup = DailyRollup(spark, scratch_path(spark, "rollup"))
-    records = tables.archive(spark, data_dir)
-    for until in time_cuts(records, "ingested_at", increments=2):
-        rollup.refresh(records, until)
-    return rollup.table.read()
+    return rollup.catch_up(tables.archive(spark, data_dir), increments=2).table.read()
+
+
+@query
+def reports_from_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of all three reports over the archive, worked out from its daily totals alone."""
+    rollup = DailyRollup(spark, scratch_path(spark, "rollup"))
+    days = rollup.catch_up(tables.archive(spark, data_dir)).table.read()
+
+    def lines(report: Report) -> DataFrame:
+        query_no = F.lit(report.query_no).alias("query_no")
+        return report.windows(report_totals(days, report)).select(query_no, *WINDOW, "line")
+
+    return reduce(DataFrame.union, map(lines, REPORTS))

@@ -13,6 +13,7 @@ from schoolrun.functions.times import (
     THIRTY_DAYS,
     WINDOW_SIZES,
     elapsed,
+    require_whole_days,
     window_start,
 )
 from schoolrun.operators.windows import WINDOW, with_windows
@@ -57,10 +58,8 @@ def daily_bus_sketches(records: DataFrame) -> DataFrame:
 
 def affected_buses(sketches: DataFrame, sizes: Sequence[int] = WINDOW_SIZES) -> DataFrame:
     """The estimated number of different buses for windows of whole days, from daily sketches."""
-    if any(hours % DAILY for hours in sizes):
-        raise ValueError("daily sketches answer only for windows of whole days")
     return (
-        with_windows(sketches, sizes, "window_start")
+        with_windows(sketches, require_whole_days(sizes), "window_start")
         .groupBy(*WINDOW, "borough")
         .agg(
             F.sum("incidents").alias("incidents"),

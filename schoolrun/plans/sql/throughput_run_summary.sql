@@ -1,14 +1,5 @@
-WITH replies AS (
-    SELECT run_id, query_no, window_hours, polled_at,
-           unnest(['in', 'out']) AS direction, unnest([reply_in, reply_out]) AS reply
-    FROM (SELECT DISTINCT * FROM meter_polls)
-), rates AS (
-    SELECT *, CASE WHEN try(json_type(reply, '$[0].avg')) IN ('DOUBLE', 'BIGINT', 'UBIGINT')
-                   THEN try(json_extract(reply, '$[0].avg')::DOUBLE) END AS rate
-    FROM replies
-)
 SELECT run_id, query_no, window_hours, direction,
        count(*) AS polls, count(*) - count(rate) AS failed,
        avg(rate) AS mean_rate, max(rate) AS peak_rate,
        arg_max(rate, polled_at) FILTER (rate IS NOT NULL) AS last_rate
-FROM rates GROUP BY ALL
+FROM meter_rates GROUP BY ALL

@@ -156,6 +156,13 @@ def window_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_latencies(tables.feed_incidents(spark, data_dir, "arrived_at", *INCIDENT_COLUMNS))
 
 
+@query
+def meter_rate_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The input and output rate of each instrumented run at every poll that was answered."""
+    readings = meter_readings(tables.read_table(spark, data_dir, "meter_polls"))
+    return readings.where(F.col("rate").isNotNull())
+
+
 @query
 def throughput_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged meter replies of each instrumented run, to compare reports and window sizes."""

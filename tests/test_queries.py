@@ -21,3 +21,12 @@ def test_query_matches_sql_on_sample_tables(spark, small_data_dir, name):
 
 def test_every_statement_belongs_to_a_query():
     assert set(STATEMENTS) <= set(QUERIES)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_copes_with_empty_tables(spark, empty_data_dir, name):
+    result = QUERIES[name](spark, empty_data_dir)
+    if name in STATEMENTS:
+        assert_matches_sql(result, STATEMENTS[name], empty_data_dir)
+    else:
+        assert result.isEmpty()
