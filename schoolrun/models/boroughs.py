@@ -50,7 +50,8 @@ def infer_boroughs(records: DataFrame, output: str) -> DataFrame:
     subset = F.when(F.trim("borough") == "", "missing").when(held_out(records), "test")
     with cached(once_per_record(records, "borough", *CLUES, subset.alias("subset"))) as distinct:
         model.replace(usual_boroughs(distinct.where(F.col("subset").isNull())))
-        predicted = with_predicted_borough(distinct.where(F.col("subset").isNotNull()), model.read())
+        wanted = distinct.where(F.col("subset").isNotNull())
+        predicted = with_predicted_borough(wanted, model.read())
         predictions.replace(predicted.where(F.col("predicted_borough").isNotNull()))
 
     model_accuracy, route_accuracy = (

@@ -42,10 +42,11 @@ def forecast_volumes(records: DataFrame, output: str, days_ahead: int = 7) -> Da
         dates = F.sequence(F.date_sub(today, HOLDOUT_DAYS - 1), F.date_add(today, days_ahead))
         medians = F.when(day > today, F.col("outlook")).otherwise(F.col("backtest"))
         predicted = F.coalesce(medians[F.weekday(day)], "baseline").alias("predicted")
+        actuals = series.toDF("borough", "forecast_on", "actual")
         forecasts.replace(
             profiles.where(F.col("baseline") > 0)
             .withColumn("forecast_on", F.explode(dates))
-            .join(series.toDF("borough", "forecast_on", "actual"), ["borough", "forecast_on"], "left")
+            .join(actuals, ["borough", "forecast_on"], "left")
             .select("borough", "forecast_on", "actual", predicted, "baseline")
         )
 

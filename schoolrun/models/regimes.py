@@ -54,7 +54,9 @@ def delay_regimes(records: DataFrame, min_days: int = 14, strictness: float = 3.
 
 
 @runs_in_tasks
-def best_periods(counts: np.ndarray, totals: np.ndarray, penalty: float, min_days: int) -> np.ndarray:
+def best_periods(
+    counts: np.ndarray, totals: np.ndarray, penalty: float, min_days: int
+) -> np.ndarray:
     """For each day, the first day of its period in the cheapest cut.
 
     This is optimal partitioning (Jackson et al., 2005). The sum of squares is the same for every

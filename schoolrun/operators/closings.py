@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from schoolrun.functions.times import HOUR, SECOND, floor_time, shifted, window_start
 from schoolrun.operators.windows import WINDOW, each_of, with_windows
-from schoolrun.sinks.scratch import materialize
+from schoolrun.sinks.scratch import broadcast_if_small, materialize
 
 # How many seconds out of order an incident may be before its window closes on it.
 ALLOWANCE_S = 1
@@ -63,14 +63,14 @@ def window_closings(
 ) -> DataFrame:
     """``closed_at`` per ``allowance_s`` and closed window. All that hold an incident are there.
 
-    The result is written out, so Spark sees its true size when it picks a way to join it.
+    The result follows the calendar in size, so joining it need not shuffle the incidents.
     """
     hours = F.col("window_hours")
     reach = hours * HOUR + F.col("allowance_s").cast("long") * SECOND
     own_window = F.struct(window_start(hours), F.lit(None).cast("timestamp").alias("arrived_at"))
     last_closed = F.struct(window_start(hours, shifted("occurred_at", -reach)), "arrived_at")
     backwards = Window.partitionBy("allowance_s", "window_hours").orderBy(F.desc("window_start"))
-    return materialize(
+    closings = materialize(
         earliest_arrivals(incidents, sizes, allowances_s)
         .withColumn("window_hours", each_of(sizes))
         .withColumn("allowance_s", each_of(allowances_s))
@@ -79,6 +79,7 @@ def window_closings(
         .where(F.col("closed_at").isNotNull())
         .distinct()
     )
+    return broadcast_if_small(closings)
 
 
 def in_closed_windows(

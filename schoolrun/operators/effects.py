@@ -130,8 +130,8 @@ def _solve_directly(
     explained = F.aggregate(
         "mix", F.lit(0.0), lambda so_far, part: so_far + part["records"] * effect_at[part["at"]]
     )
-    wide_effects = eliminated.select(F.lit(wide), wide, (F.col("total") - explained) * F.col("shrink"))
-    return level_table(narrow_effects).union(wide_effects)
+    remainder = (F.col("total") - explained) * F.col("shrink")
+    return level_table(narrow_effects).union(eliminated.select(F.lit(wide), wide, remainder))
 
 
 @runs_in_tasks

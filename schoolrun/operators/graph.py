@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +46,7 @@ def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH_EDGES)
         edges = materialize(_simplified(contracted))
 
     schema = edges.toDF("node", "component").schema
-    labels = materialize(edges.coalesce(1).mapInPandas(_label_small_graph, schema))
+    labels = materialize(edges.coalesce(1).mapInArrow(_label_small_graph, schema))
     for merge in reversed(merges):
         labels = materialize(_relabel(merge, "component", labels))
     return labels
@@ -75,15 +75,17 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 
 @runs_in_tasks
-def _label_small_graph(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    frames = list(batches)
-    if not frames:
+def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hang the greater root of every edge under the lesser one until both ends agree."""
+    edges = list(batches)
+    if not edges:
         return
-    codes, nodes = pd.factorize(pd.concat(frames).to_numpy().ravel())
-    ends = codes.reshape(-1, 2)
+    names = [batch[end] for end in ("node", "neighbour") for batch in edges]
+    coded = pa.concat_arrays(names).dictionary_encode()
+    nodes, ends = coded.dictionary, coded.indices.to_numpy().reshape(2, -1)
     root = np.arange(len(nodes))
-    while (root[ends[:, 0]] != root[ends[:, 1]]).any():
-        np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
         while (root != root[root]).any():
             root = root[root]
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+    yield pa.record_batch({"node": nodes, "component": nodes.take(root)})

@@ -69,5 +69,6 @@ def fill_calendar(daily: DataFrame, key: str, first: date | None, last: date | N
     """Daily totals with a row of zeros for each date from first to last that a key lacks."""
     dates = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
     zeros = [F.lit(0).alias(name) for name in daily.columns if name not in (key, "occurred_on")]
-    calendar = daily.select(key).distinct().select(key, F.explode(dates).alias("occurred_on"), *zeros)
+    keys = daily.select(key).distinct()
+    calendar = keys.select(key, F.explode(dates).alias("occurred_on"), *zeros)
     return add_up(daily.unionByName(calendar), [key, "occurred_on"])

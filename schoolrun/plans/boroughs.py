@@ -110,8 +110,9 @@ def hour_of_week_profile(records: DataFrame) -> DataFrame:
     """Per borough, weekday and hour: how often incidents occur, how long they last, and why."""
     day, weekday_no = utc_date("occurred_at"), F.col("weekday_no")
     keys = ["borough", "weekday_no", "hour_no"]
+    located = records.where(has_borough())
     profile = (
-        once_per_record(records.where(has_borough()), "borough", "occurred_at", "reason", "delay_min")
+        once_per_record(located, "borough", "occurred_at", "reason", "delay_min")
         .withColumn("weekday_no", F.weekday(day) + 1)
         .withColumn("hour_no", floor_div(time_of_day("occurred_at"), HOUR).cast("int"))
         .groupBy(*keys, "reason")
@@ -139,6 +140,7 @@ def concurrency_peaks(records: DataFrame) -> DataFrame:
     timed = records.where(has_known_delay() & has_borough())
     start = F.unix_micros("occurred_at")
     end = start + F.col("delay_min") * MINUTE
+    hours = F.sequence(floor_div(start, HOUR) * HOUR, end - 1, F.lit(HOUR))
     hour = F.col("hour")
     rise = F.struct(F.greatest(start, hour).alias("instant"), F.lit(1).alias("change"))
     fall = F.struct(end.alias("instant"), F.lit(-1).alias("change"))
@@ -146,7 +148,7 @@ def concurrency_peaks(records: DataFrame) -> DataFrame:
     peak = F.max(F.struct("in_progress", (-F.col("instant")).alias("earliness")))
     return (
         once_per_record(timed, "borough", "occurred_at", "delay_min")
-        .withColumn("hour", F.explode(F.sequence(floor_div(start, HOUR) * HOUR, end - 1, F.lit(HOUR))))
+        .withColumn("hour", F.explode(hours))
         .select("borough", "hour", F.inline(F.array(rise, fall)))
         .where(F.col("instant") < hour + HOUR)
         .groupBy("borough", "hour", "instant")
@@ -178,11 +180,12 @@ def spike_days(records: DataFrame, weeks: int = 8, spreads: float = 3) -> DataFr
 
     daily = materialize(daily_counts(records))
     same_weekday = Window.partitionBy("borough", F.weekday("occurred_on")).orderBy("occurred_on")
+    history = F.collect_list("incidents").over(same_weekday.rowsBetween(-weeks, -1))
     usual = F.col("usual")
     limit = usual + spreads * F.greatest("spread", F.lit(1.0))
     return (
         fill_calendar(daily.where(has_borough()), "borough", *date_span(daily))
-        .withColumn("history", F.collect_list("incidents").over(same_weekday.rowsBetween(-weeks, -1)))
+        .withColumn("history", history)
         .where(F.array_size("history") == weeks)
         .withColumn("usual", median("history"))
         .withColumn("spread", median(F.transform("history", lambda count: F.abs(count - usual))))

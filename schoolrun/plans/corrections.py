@@ -208,7 +208,8 @@ def restate_top_companies(
 ) -> DataFrame:
     """The leaders over all messages, beside the leaders over each incident's last message."""
     incidents = materialize(incidents)
-    last_words = latest(incidents.where(has_number()), ["incident_no"], ["arrived_at", "message_id"])
+    numbered = incidents.where(has_number())
+    last_words = latest(numbered, ["incident_no"], ["arrived_at", "message_id"])
     restated = last_words.unionByName(incidents.where(~has_number()))
     points = materialize(
         incidents.withColumn("basis", F.lit("reported"))

@@ -39,10 +39,11 @@ def delays_by_school(lines: DataFrame) -> DataFrame:
     A line that was exported several times counts once.
     """
     stamped = lines.withColumn("digest", fingerprint("line_text"))
+    school = F.explode(list_items("schools")).alias("school")
     visits = (
         decode_lines(stamped, "digest", "schools", "occurred_at", "company", "delay_min")
         .distinct()
-        .select(F.explode(list_items("schools")).alias("school"), occurred_on(), "company", "delay_min")
+        .select(school, occurred_on(), "company", "delay_min")
     )
     by_day = F.col("occurred_on").isNotNull()
     return (

@@ -84,7 +84,8 @@ def reprocess_rejected_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incidents that a lenient reading of their time brings back from the quarantine."""
     store = IncidentStore(spark, scratch_path(spark, "incidents"))
     store.rebuild(tables.feed(spark, data_dir)).recover_times()
-    recovered = store.incidents.read().withColumnRenamed("recovered_from", "time_text")
-    return recovered.where(F.col("time_text").isNotNull()).select(
-        "message_id", "time_text", "occurred_at", "slot", "borough", "reason", "company", "delay_min"
+    time_text = F.col("recovered_from").alias("time_text")
+    recovered = store.incidents.read().where(time_text.isNotNull())
+    return recovered.select(
+        "message_id", time_text, "occurred_at", "slot", "borough", "reason", "company", "delay_min"
     )

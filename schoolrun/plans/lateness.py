@@ -70,7 +70,10 @@ def losses_by_allowance(
         in_closed_windows(incidents, sizes, allowances_s)
         .where(is_late())
         .groupBy(setting)
-        .agg(F.count("*").alias("dropped"), F.countDistinct("window_start").alias("windows_affected"))
+        .agg(
+            F.count("*").alias("dropped"),
+            F.countDistinct("window_start").alias("windows_affected"),
+        )
     )
     settings = (
         incidents.agg(F.count("*").alias("incidents"))

@@ -54,7 +54,8 @@ def write_export_report(
         totals = materialize(totals)
         rejects = totals.where(~is_accepted()).select(*fault, F.col("incidents").alias("copies"))
         Table(spark, f"{store}/quarantine").replace(rejects)
-        windows = report.windows(roll_up(totals.where(is_accepted()).drop(*fault), [report.key], sizes))
+        counted = totals.where(is_accepted()).drop(*fault)
+        windows = report.windows(roll_up(counted, [report.key], sizes))
         stored = Table(spark, f"{store}/lines").replace(windows.select(*WINDOW, "line")).read()
     for hours in sizes:
         of_size = stored.where(F.col("window_hours") == hours)

@@ -1,8 +1,9 @@
 WITH counts AS (
     SELECT borough, occurred_on, count(*) AS n FROM archive_records WHERE borough <> '' GROUP BY ALL
 ), calendar AS (
-    SELECT borough, unnest((SELECT generate_series(min(occurred_on), max(occurred_on), INTERVAL 1 DAY)
-                            FROM archive_rows))::DATE AS occurred_on
+    SELECT borough,
+           unnest((SELECT generate_series(min(occurred_on), max(occurred_on), INTERVAL 1 DAY)
+                   FROM archive_rows))::DATE AS occurred_on
     FROM (SELECT DISTINCT borough FROM counts)
 ), compared AS (
     SELECT borough, occurred_on, coalesce(n, 0) AS incidents,

@@ -11,8 +11,9 @@ WITH scenarios AS (
                            ELSE other_weight END * if(delay_min > long_over, 2, 1)) AS total
     FROM scenarios GROUP BY ALL
 ), ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY mechanical_weight, traffic_weight, long_over, week_start
-                                 ORDER BY total DESC, company) AS rank
+    SELECT *,
+           row_number() OVER (PARTITION BY mechanical_weight, traffic_weight, long_over, week_start
+                              ORDER BY total DESC, company) AS rank
     FROM totals
 )
 SELECT mechanical_weight, traffic_weight, other_weight, long_over, company,

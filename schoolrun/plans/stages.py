@@ -26,9 +26,9 @@ from schoolrun.sources import tables
 def watermark_timeline(incidents: DataFrame, allowance_s: int = ALLOWANCE_S) -> DataFrame:
     """Each arrival time at which the watermark moved, and where it moved to."""
     newest = F.col("newest")
-    arrivals = materialize(incidents.groupBy("arrived_at").agg(F.max("occurred_at").alias("newest")))
+    arrivals = incidents.groupBy("arrived_at").agg(F.max("occurred_at").alias("newest"))
     replayed = with_running(
-        arrivals,
+        materialize(arrivals),
         keys=[],
         order=["arrived_at"],
         segment=[floor_time("arrived_at", HOUR)],

@@ -5,6 +5,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Unlike Spark's default encoding for times, this one has statistics that filters can skip by.
+PARQUET_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+# For streaming state that may outgrow the executors' memory.
 ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schoolrun.session import is_local
+from schoolrun.session import PARQUET_TIMES, default_settings, is_local
 from schoolrun.sinks.files import Folder
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
@@ -42,10 +42,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     if (made := _made_in_scope.get()) is not None:
         made.append(name)
     path = f"{shared_folder(spark)}/{name}"
-    rows.write.parquet(path)
+    with default_settings(spark, PARQUET_TIMES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def broadcast_if_small(stored: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Mark a narrow stored table for broadcast if it has few rows; else its joins shuffle."""
+    return stored.hint("broadcast") if stored.count() <= max_rows else stored
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what ``materialize`` writes within a block, so that long runs leave nothing behind."""
@@ -62,7 +68,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for a block. Lost parts are recomputed from their source."""
-    rows.persist()
+    # Encoding the columns would take nearly as long as decoding the feed, for only a few reads.
+    plain_columns = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+    with default_settings(rows.sparkSession, plain_columns):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -4,22 +4,29 @@ Overwriting Parquet in place leaves a broken table if the job stops half-way, an
 how far the job has come. So every write goes to a new folder, and then one small commit file
 names the folders that make up the table. Nothing is overwritten or deleted::
 
-    <table>/data/write=<id>/<partition column>=<value>/part-*.parquet
+    <table>/data/write=<tier>_<id>/<partition column>=<value>/part-*.parquet
     <table>/commits/<version>.json
 """
 
 import json
 from collections.abc import Callable, Collection, Sequence
-from typing import Any
+from itertools import count
+from typing import Any, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from schoolrun.session import default_settings
+from schoolrun.session import PARQUET_TIMES, default_settings
 from schoolrun.sinks.files import Folder
 
+# This many appended writes of one tier are packed into a single write of the next.
+PACK_WRITES = 32
+
+# Small partitions cost by the file and not by the byte, so they are spread over all cores.
+_SPREAD_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 class Table:
     """A table with one writer and any number of readers.
@@ -37,13 +44,13 @@ class Table:
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | str | None = None,
+        schema: str | None = None,
         partition_by: str | None = None,
         regroup: bool = True,
     ):
         self.spark = spark
         self.path = path
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._schema = StructType.fromDDL(schema) if schema else None
         self._partition_by = partition_by
         self._regroup = regroup
         self._commits = Folder(spark, f"{path}/commits")
@@ -68,23 +75,11 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows of all partitions, or of the given ones. Later writes don't show."""
-        commit = self._current()
-        schema = StructType.fromJson(commit["schema"]) if "schema" in commit else self._schema
-        if schema is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        folders = [name for name in commit["folders"] if _lies_in(name, partitions)]
-        if not folders:
-            return no_rows(self.spark, schema)
-        data = f"{self.path}/data"
-        cores = self.spark.sparkContext.defaultParallelism
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-        with default_settings(self.spark, listing):
-            reader = self.spark.read.schema(schema).option("basePath", data)
-            return reader.parquet(*(f"{data}/{name}" for name in folders)).select(schema.names)
+        return self._read(self._folders(partitions))
 
     def partitions(self) -> set[str]:
         """The values of the partition column that have rows."""
-        return {name.rpartition("=")[2] for name in self._current()["folders"] if "/" in name}
+        return {_partition_of(folder) for folder in self._folders() if self._partition_by}
 
     def touched_by(self, rows: DataFrame) -> set[str] | None:
         """The partitions that some rows fall in; None, for all, if the table has none."""
@@ -93,15 +88,20 @@ class Table:
         values = rows.select(F.col(self._partition_by).cast("string")).distinct()
         return {row[0] for row in values.collect()}
 
-    def replace(self, rows: DataFrame, **notes: Any) -> "Table":
+    def replace(self, rows: DataFrame, **notes: Any) -> Self:
         """Make ``rows`` the whole table."""
         return self.rewrite(None, rows, **notes)
 
-    def append(self, rows: DataFrame, **notes: Any) -> "Table":
-        """Add ``rows`` to the table."""
-        return self.rewrite((), rows, **notes)
+    def append(self, rows: DataFrame, **notes: Any) -> Self:
+        """Add ``rows``. Earlier appends are packed now and then, so that the files stay few."""
+        self.rewrite((), rows, **notes)
+        for tier in count():
+            folders = [name for name in self._folders() if name.startswith(f"write={tier}_")]
+            if len(set(map(_write_of, folders))) < PACK_WRITES:
+                return self
+            self._swap(folders, self._read(folders), {}, tier + 1)
 
-    def insert_new(self, rows: DataFrame, key: Sequence[str], **notes: Any) -> "Table":
+    def insert_new(self, rows: DataFrame, key: Sequence[str], **notes: Any) -> Self:
         """Add the rows whose non-null key is not yet in their partition.
 
         ``rows`` is read twice, so it should be cached or stored.
@@ -113,7 +113,7 @@ class Table:
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: Any
-    ) -> "Table":
+    ) -> Self:
         """Rewrite only the partitions that ``changes`` touch.
 
         ``combine`` gets their stored rows together with the changes and returns what stays.
@@ -124,55 +124,68 @@ class Table:
         touched = self.touched_by(changes)
         return self.rewrite(touched, combine(self.read(touched).unionByName(changes)), **notes)
 
-    def rewrite(self, partitions: Collection[str] | None, rows: DataFrame, **notes: Any) -> "Table":
+    def rewrite(self, partitions: Collection[str] | None, rows: DataFrame, **notes: Any) -> Self:
         """Retire some partitions, or all for None, and add ``rows``, in one commit."""
-        if self.has_reached(notes.get("position")):
-            return self
-        before, version = self._current(), self._version + 1
-        kept = [name for name in before["folders"] if not _lies_in(name, partitions)]
-        commit = {
-            "schema": rows.schema.jsonValue(),
-            "partition_by": self._partition_by,
-            "folders": kept + self._write(rows),
-            "notes": {**before["notes"], **notes},
-        }
-        self._commits.create(_commit_name(version), json.dumps(commit))
-        self._version, self._commit = version, commit
+        if not self.has_reached(notes.get("position")):
+            self._swap(self._folders(partitions), rows, notes)
         return self
 
-    def compact(self) -> "Table":
-        """Rewrite the many small files that a long run of appends leaves into few large ones."""
-        return self.replace(self.read())
-
     def retired_folders(self) -> list[str]:
         """The writes that are no longer part of the table, for a retention job to clear."""
-        live = {name.partition("/")[0] for name in self._current()["folders"]}
+        live = set(map(_write_of, self._folders()))
         written = Folder(self.spark, f"{self.path}/data").names("write=*")
         return [f"{self.path}/data/{name}" for name in written if name not in live]
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        name = f"write=w{uuid4().hex}"
+    def _folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        folders = self._current()["folders"]
+        return [name for name in folders if partitions is None or _partition_of(name) in partitions]
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if self._schema is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        if not folders:
+            return no_rows(self.spark, self._schema)
+        data = f"{self.path}/data"
+        cores = self.spark.sparkContext.defaultParallelism
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+        with default_settings(self.spark, listing):
+            reader = self.spark.read.schema(self._schema).option("basePath", data)
+            stored = reader.parquet(*(f"{data}/{name}" for name in folders))
+        return stored.select(self._schema.names)
+
+    def _swap(self, retired: Sequence[str], rows: DataFrame, notes: dict, tier: int = 0) -> None:
+        """Commit ``rows`` in place of some folders. Fails if another writer commits first."""
+        kept = set(self._commit["folders"]).difference(retired)
+        commit = {
+            "schema": rows.schema.jsonValue(),
+            "partition_by": self._partition_by,
+            "folders": sorted(kept.union(self._write(rows, f"write={tier}_{uuid4().hex}"))),
+            "notes": {**self._commit["notes"], **notes},
+        }
+        self._commits.create(_commit_name(self._version + 1), json.dumps(commit))
+
+    def _write(self, rows: DataFrame, name: str) -> list[str]:
         path = f"{self.path}/data/{name}"
         if self._partition_by is None:
-            rows.write.parquet(path)
+            with default_settings(rows.sparkSession, PARQUET_TIMES):
+                rows.write.parquet(path)
             return [name]
         if self._regroup:
             rows = rows.hint("rebalance", self._partition_by)
-        # Small partitions cost by the file, not by the byte, so they are spread over all cores.
-        spread = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-        with default_settings(rows.sparkSession, spread):
+        with default_settings(rows.sparkSession, {**PARQUET_TIMES, **_SPREAD_WRITES}):
             rows.write.partitionBy(self._partition_by).parquet(path)
         return [f"{name}/{part}" for part in Folder(self.spark, path).names("*=*")]
 
     def _current(self) -> dict[str, Any]:
-        while self._commits.has(_commit_name(self._version + 1)):
-            self._load(self._version + 1)
+        while self._commits.has(_commit_name(following := self._version + 1)):
+            self._load(following)
         return self._commit
 
     def _load(self, version: int) -> None:
-        self._commit = json.loads(self._commits.read(_commit_name(version)))
-        self._partition_by = self._commit["partition_by"]
-        self._version = version
+        commit = json.loads(self._commits.read(_commit_name(version)))
+        self._schema = StructType.fromJson(commit["schema"])
+        self._partition_by = commit["partition_by"]
+        self._commit, self._version = commit, version
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -185,5 +198,9 @@ def _commit_name(version: int) -> str:
     return f"{version:012d}.json"
 
 
-def _lies_in(folder: str, partitions: Collection[str] | None) -> bool:
-    return partitions is None or folder.rpartition("=")[2] in partitions
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]

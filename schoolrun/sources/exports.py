@@ -24,12 +24,11 @@ def scan_exports(spark: SparkSession, folder: str, streaming: bool = False) -> D
 
 def read_export_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Every line, headers and blank ones too, with its export's ``file_name`` and its block."""
-    above_folder = rf"\A[^:/]+:(//[^/]*)?/([^/]+/){{{Folder(spark, folder).depth()}}}"
-    encoded = F.regexp_replace("_metadata.file_path", above_folder, "")
-    part = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    below_folder = rf"\A[^:/]+:(?://[^/]*)?/(?:[^/]+/){{{Folder(spark, folder).depth()}}}([^/]+)"
+    encoded_name = F.regexp_extract("_metadata.file_path", below_folder, 1)
     return spark.read.text(folder, recursiveFileLookup=True).select(
-        F.substring_index(part, "/", 1).alias("file_name"),
-        part.alias("part"),
+        F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("_metadata.file_path").alias("part"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line_text"),

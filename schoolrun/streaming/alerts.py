@@ -25,12 +25,14 @@ from schoolrun.operators.ranking import cumulative_histogram, percentile_of, top
 from schoolrun.operators.records import once_per_record
 from schoolrun.operators.reports import BOROUGH_DELAY, TOP_COMPANIES, TopCompanies
 from schoolrun.operators.windows import add_up
-from schoolrun.sinks.scratch import cached, scratch_path
+from schoolrun.sinks.scratch import broadcast_if_small, cached, scratch_path
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
 from schoolrun.streaming.run import Appended, Run
 
-_SCORE_ALERTS = "company string, occurred_on date, alerted_at timestamp, score double, incidents bigint"
+_SCORE_ALERTS = (
+    "company string, occurred_on date, alerted_at timestamp, score double, incidents bigint"
+)
 _DAY_SCORES = "company string, occurred_on date, week date, points bigint, incidents bigint"
 _FOLLOW_UPS = (
     "breakdown_id bigint, follow_up_id bigint, company string, bus string, "
@@ -60,9 +62,8 @@ def start_score_alerts(
         reached = F.col("reached")
         return (
             top_k(timeline, day, ["ingested_at"], deciding_steps)
-            .withColumns(
-                {"reached": F.sum("points").over(so_far), "incidents": F.sum("incidents").over(so_far)}
-            )
+            .withColumn("reached", F.sum("points").over(so_far))
+            .withColumn("incidents", F.sum("incidents").over(so_far))
             .where((reached >= needed) & (reached - F.col("points") < needed))
             .where(F.col("ingested_at").isNotNull())
             .withColumns({"alerted_at": F.col("ingested_at"), "score": score_of(reached)})
@@ -100,14 +101,14 @@ def delay_baselines(records: DataFrame, percent: int = 95) -> DataFrame:
 def start_baseline_alerts(
     history: DataFrame, messages: DataFrame, run: Run, percent: int = 95
 ) -> Appended:
-    """Flag incidents above the baseline of their borough and slot. A restart keeps the baselines."""
+    """Flag incidents above the baseline of their borough and slot, which a restart keeps."""
     baselines = run.table("baselines")
     if not baselines.exists():
         baselines.replace(delay_baselines(history, percent))
     columns = ["message_id", "occurred_at", "borough", "slot", "company", "delay_min"]
     unusual = (
         decode_messages(messages, *columns)
-        .join(baselines.read(), ["borough", "slot"])
+        .join(broadcast_if_small(baselines.read()), ["borough", "slot"])
         .where(F.col("delay_min") > F.col("baseline_min"))
     )
     return run.append(unusual.select(*columns, "baseline_min"), "baseline_alerts")

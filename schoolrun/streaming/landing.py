@@ -12,6 +12,7 @@ from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
 from schoolrun.streaming.run import Appended, Run
 
+_ENVELOPE = ("message_id", "partition_no", "log_offset", "arrived_at", "sender")
 _DISTINCT_INCIDENTS = (
     "digest binary, incident_no string, occurred_at timestamp, borough string, reason string, "
     "company string, delay_min bigint, week date"
@@ -21,11 +22,7 @@ _DISTINCT_INCIDENTS = (
 def start_landing(messages: DataFrame, run: Run) -> Appended:
     """Append every message as text to a table laid out by date of arrival."""
     landed = messages.select(
-        "message_id",
-        "partition_no",
-        "log_offset",
-        "arrived_at",
-        "sender",
+        *_ENVELOPE,
         utc_date("arrived_at").alias("arrival_date"),
         F.octet_length("payload").cast("long").alias("payload_bytes"),
         message_line(F.col("payload")).alias("line"),
@@ -36,7 +33,7 @@ def start_landing(messages: DataFrame, run: Run) -> Appended:
 def replay(landed: DataFrame) -> DataFrame:
     """Landed rows as messages again, so that any job can run on them in place of the topic."""
     payload = F.col("line").cast("binary").alias("payload")
-    return landed.select("message_id", "partition_no", "log_offset", "arrived_at", "sender", payload)
+    return landed.select(*_ENVELOPE, payload)
 
 
 def start_deduplication(messages: DataFrame, run: Run) -> Table:

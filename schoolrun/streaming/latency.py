@@ -88,7 +88,8 @@ class InstrumentedReport:
         )
         arrivals = incidents.select("occurred_at", F.col("ingested_at").alias("arrived_at"))
         if self.totals.exists():
-            closes_at = F.unix_micros("window_start") + self._hours * HOUR + self._allowance_s * SECOND
+            open_for = self._hours * HOUR + self._allowance_s * SECOND
+            closes_at = F.unix_micros("window_start") + open_for
             carried = self.totals.read({str(_STILL_OPEN)}).withColumn("carried", F.lit(True))
             rows = rows.where(closes_at > self.totals.notes["newest"])
             rows = rows.union(carried.select(rows.columns))
@@ -134,7 +135,9 @@ class InstrumentedReport:
         )
 
 
-def _recorded_latencies(spark: SparkSession, data_dir: str, report: Report, hours: int) -> DataFrame:
+def _recorded_latencies(
+    spark: SparkSession, data_dir: str, report: Report, hours: int
+) -> DataFrame:
     with Run(spark, scratch_path(spark, "latency")) as run:
         job = InstrumentedReport(tables.feed_stream(spark, data_dir), run, report, hours)
     return job.latencies()

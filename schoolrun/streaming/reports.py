@@ -57,7 +57,8 @@ class LiveReport:
         if not self._table.exists():
             publish_nothing(run.spark, run.output, self._file_name)
 
-        counted = with_ingest_time(watermarked(incidents, report.counted(), allowance_s), Clock.WALL)
+        stamped = with_ingest_time(incidents, Clock.WALL)
+        counted = watermarked(stamped, report.counted(), allowance_s)
         aggregates = [*sums(report.measures()), F.max("ingested_at").alias("last_ingested_at")]
         self._totals = closed_windows(counted, report.key, aggregates, hours)
         self.query = run.handle(self._totals, report.name(hours), self._publish)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from schoolrun.operators.decoding import is_accepted, rejected_messages, triage_messages
-from schoolrun.session import default_settings, is_local
+from schoolrun.session import PARQUET_TIMES, default_settings, is_local
 from schoolrun.sinks.files import Folder
 from schoolrun.sinks.scratch import cached, scratch_scope
 from schoolrun.sinks.table import Table
@@ -151,7 +151,7 @@ class Run:
             settings = {"spark.sql.shuffle.partitions": cores, **settings}
         trigger = {"processingTime": self._every} if self._every else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
-        with default_settings(self.spark, settings):
+        with default_settings(self.spark, {**PARQUET_TIMES, **settings}):
             query = writer.outputMode("append").trigger(**trigger).start()
         self._queries.append(query)
         return query

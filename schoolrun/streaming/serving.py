@@ -149,7 +149,8 @@ def _merge_counters(rows: DataFrame, counters: int) -> DataFrame:
     first_out = counters + 2
     added = add_up(rows, ["window_start", "company", "week"])
     largest = top_k(added, ["window_start"], [count.desc(), "company"], first_out)
-    loss = F.max(F.when(rank == first_out, count).otherwise(0)).over(Window.partitionBy("window_start"))
+    without_room = F.when(rank == first_out, count).otherwise(0)
+    loss = F.max(without_room).over(Window.partitionBy("window_start"))
     lowered = largest.withColumn("incidents", F.when(rank == 1, count).otherwise(count - loss))
     return lowered.where(count > 0).drop("rank")
 

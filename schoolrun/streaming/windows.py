@@ -16,7 +16,9 @@ from schoolrun.streaming.event_time import closed_windows, watermarked
 from schoolrun.streaming.run import Appended, Run
 
 # Each task merges its own rows into sessions first, so a busy route is small before the shuffle.
-_MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_MERGE_SESSIONS_EARLY = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+}
 
 
 def start_window_totals(

@@ -40,6 +40,7 @@ _BAD_TIMES = [
     " 2024-02-03T06:00:00.000",
     "2024-02-03T24:00:00.000",
 ]
+_UPDATE_TIMES = ["", "2024-05-01", "2024-05-01T00:00:00.0", "2024-05-02T00:00:00.0"]
 _REPLIES = [
     '[{"id":"rate","avg":1.5}]',
     ' [ {"avg": 7, "more": {"avg": 1}}, 3, "x"] ',
@@ -87,7 +88,8 @@ def awkward_feed(chance: random.Random, size: int = 1_500) -> list[dict]:
             + [row["payload"] for row in rows[:1] + rows[-2:]]
         )
         lag = timedelta(hours=chance.choice([0, 0, 0, 0, 1, 24, 24, 30, 200, 900, -20]))
-        arrived_at = max(time, _FIRST_DAY) + lag + timedelta(microseconds=chance.choice([0, 0, 700]))
+        lag += timedelta(microseconds=chance.choice([0, 0, 700]))
+        arrived_at = max(time, _FIRST_DAY) + lag
         partition = chance.choice([0, 0, 1, 2])
         offsets[partition] += chance.choice([1, 1, 1, 2, 5_000])
         sender = chance.choice(["a", "a", "a", "b", "c", "d", "", None])
@@ -100,7 +102,8 @@ def awkward_archive(chance: random.Random, size: int = 1_500) -> list[dict]:
     rows = []
     for _ in range(size):
         time = max(_moment(chance), _FIRST_DAY)
-        lag = timedelta(hours=chance.choice([0, 0, 1, 2, 400, -3]), microseconds=chance.choice([0, -1]))
+        lag = timedelta(hours=chance.choice([0, 0, 1, 2, 400, -3]))
+        lag += timedelta(microseconds=chance.choice([0, -1]))
         row = record(
             time,
             ingested_at=time + lag,
@@ -118,18 +121,19 @@ def awkward_archive(chance: random.Random, size: int = 1_500) -> list[dict]:
 
 def _moment(chance: random.Random) -> datetime:
     if chance.random() < 0.004:
-        return chance.choice([at("1900-01-01T08:00"), at("1969-12-31T09:00"), at("1970-01-01T09:00")])
+        return at(chance.choice(["1900-01-01T08:00", "1969-12-31T09:00", "1970-01-01T09:00"]))
     day = chance.choice([*range(30), *range(44, 75)])
     return _FIRST_DAY + timedelta(days=day) + chance.choice(_TIMES_OF_DAY)
 
 
 def _incident_line(chance: random.Random, time: datetime) -> str:
     route = chance.randrange(30)
+    school = f"S{route // 3}"
     return line(
         chance.choice(_BAD_TIMES) if chance.random() < 0.05 else time,
         incident_no=chance.choice(["", "7", *(str(chance.randrange(600) * 997) for _ in range(4))]),
         route=chance.choice([f"R{route}"] * 5 + [""]),
-        schools=chance.choice(["", f"S{route // 3}", f" S{route // 3} ,,S{route // 3},\ts{route // 2}"]),
+        schools=chance.choice(["", school, f" {school} ,,{school},\ts{route // 2}"]),
         reason=chance.choice(_REASONS),
         borough=chance.choice(_BOROUGHS),
         company_text=chance.choice(_COMPANY_TEXTS),
@@ -138,12 +142,13 @@ def _incident_line(chance: random.Random, time: datetime) -> str:
         told_families=chance.choice(["Y", "N", "y"]),
         told_office=chance.choice(["Y", "N"]),
         informed_text=chance.choice(["", _moment(chance).isoformat(timespec="milliseconds")]),
-        updated_text=chance.choice(["", "2024-05-01", "2024-05-01T00:00:00.0", "2024-05-02T00:00:00.0"]),
+        updated_text=chance.choice(_UPDATE_TIMES),
     )
 
 
 def _export(chance: random.Random, feed: list[dict]) -> list[dict]:
-    sent = [row["payload"].decode(errors="replace").rstrip("\r\n") for row in feed if row["payload"]]
+    payloads = filter(None, (row["payload"] for row in feed))
+    sent = [payload.decode(errors="replace").rstrip("\r\n") for payload in payloads]
     early = [text for text in sent if "2024-04" not in text]
     rows = [{"file_name": "only header.csv", "line_no": 1, "line_text": "header"}]
     for name, header in [("b.csv", "header"), ("_a/é+%20.csv", line(_FIRST_DAY)), ("c.csv", "")]:

@@ -23,7 +23,7 @@ def within_one_edit(one: str, other: str) -> bool:
 def ridge_effects(levels: Sequence[tuple], targets: Sequence[float], penalty: float) -> dict:
     """The effect of each (factor number, level), from a dense matrix with a row per record."""
     columns = sorted({pair for row in levels for pair in enumerate(row)})
-    design = np.array([[row[factor] == level for factor, level in columns] for row in levels], float)
+    design = np.array([[row[n] == level for n, level in columns] for row in levels], float)
     equations = design.T @ design + penalty * np.eye(len(columns))
     centred = np.array(targets) - np.mean(targets)
     return dict(zip(columns, np.linalg.solve(equations, design.T @ centred)))

@@ -42,7 +42,8 @@ DELAYS = {
 
 COMPANIES = {
     **dict.fromkeys(["", " \t\x00", None]),
-    **dict.fromkeys([" ALFA ", "ALFA\t", "ALFA, INC.", "ALFA(B2), X", "ALFA,,", "ALFA,\nX"], "ALFA"),
+    **dict.fromkeys([" ALFA ", "ALFA\t", "ALFA, INC."], "ALFA"),
+    **dict.fromkeys(["ALFA(B2), X", "ALFA,,", "ALFA,\nX"], "ALFA"),
     "ALFA (B2)": "ALFA ",
     "ALFA, ": "ALFA,",
     "ALFA (": "ALFA (",
@@ -86,8 +87,8 @@ def texts(spark, values):
 
 
 def test_delays(spark):
-    read = with_delay(texts(spark, DELAYS), "text").select("text", F.struct("delay_min", "delay_rule"))
-    assert dict(rows_of(read)) == DELAYS
+    read = with_delay(texts(spark, DELAYS), "text")
+    assert dict(rows_of(read.select("text", F.struct("delay_min", "delay_rule")))) == DELAYS
 
 
 def test_the_delay_cap_is_a_parameter(spark):
@@ -110,7 +111,8 @@ def test_lenient_times(spark):
 
 @pytest.mark.parametrize("day", ["2024-03-10", "1969-12-31"])
 def test_slots(spark, day):
-    times = frame(spark, [(t, at(f"{day}T{t}")) for t in SLOTS], "text string, occurred_at timestamp")
+    rows = [(text, at(f"{day}T{text}")) for text in SLOTS]
+    times = frame(spark, rows, "text string, occurred_at timestamp")
     assert dict(rows_of(with_slot(times).select("text", "slot"))) == SLOTS
 
 
@@ -140,7 +142,7 @@ def test_malformed_utf8_is_replaced_as_the_standard_says(spark):
     template = line(borough="?").encode()
     sent = [message(template.replace(b"?", text), message_id=n) for n, text in enumerate(garbled)]
     decoded = decode_messages(messages(spark, sent), "message_id", "borough")
-    assert rows_of(decoded) == [(n, text.decode(errors="replace")) for n, text in enumerate(garbled)]
+    assert rows_of(decoded) == list(enumerate(text.decode(errors="replace") for text in garbled))
 
 
 def test_reject_reasons(spark):

@@ -76,7 +76,8 @@ def test_ranking_by_cluster_equals_ranking_renamed_records(spark, awkward_data_d
 
 
 def test_route_groups(spark, folder):
-    incidents = [row for row in rows_of(tables.feed_incidents(spark, folder, "route", "schools")) if row[0]]
+    decoded = tables.feed_incidents(spark, folder, "route", "schools")
+    incidents = [(route, schools) for route, schools in rows_of(decoded) if route]
     counts = Counter(route for route, _ in incidents)
     serving = defaultdict(set)
     for route, schools in incidents:
@@ -148,7 +149,8 @@ def test_sketches_keep_their_bounds_on_a_large_group(spark):
         "'North' AS borough",
         "string(id % 49999) AS bus",
     )
-    assert_lags_are_close(rows_of(sketches.reporting_lag(crowd)), [row[:3] for row in rows_of(crowd)])
+    times = rows_of(crowd.drop("borough", "bus"))
+    assert_lags_are_close(rows_of(sketches.reporting_lag(crowd)), times)
     daily = sketches.daily_bus_sketches(crowd)
     assert max(len(row.sketch) for row in daily.collect()) < 17_000
     assert sketches.affected_buses(daily, [168]).first().buses == pytest.approx(49_999, rel=0.03)

@@ -21,7 +21,7 @@ from tests.samples import at, line, message, messages, record, records
 SQL = sql_statements()
 
 
-def test_current_versions_ignore_the_order_and_repetition_of_merges(spark, awkward_data_dir, output):
+def test_current_versions_ignore_order_and_repetition_of_merges(spark, awkward_data_dir, output):
     sent = tables.feed(spark, awkward_data_dir).toArrow().to_pylist()
     random.Random(4).shuffle(sent)
     first, second = messages(spark, sent[:600]), messages(spark, sent[600:])
@@ -76,7 +76,8 @@ def test_a_late_record_rewrites_only_its_own_day(spark, output):
     late = record(monday, ingested_at=monday + timedelta(weeks=9))
     days = rollup.catch_up(records(spark, [*on_time, late])).table.read()
 
-    assert rows_of(days.select("occurred_on", "incidents")) == [(monday.date(), 2), (tuesday.date(), 1)]
+    counts = dict(rows_of(days.select("occurred_on", "incidents")))
+    assert counts == {monday.date(): 2, tuesday.date(): 1}
     assert rollup.table.read({"2023-01-03"}).inputFiles() == tuesday_files
     with pytest.raises(ValueError, match="whole days"):
         report_totals(days, BOROUGH_DELAY, [12])

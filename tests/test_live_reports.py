@@ -74,7 +74,8 @@ def test_a_report_added_later_catches_up_and_rejects_are_kept_once(spark, inbox,
 
     for query_no, text in golden.DAILY_TEXT.items():
         assert Path(output, f"query{query_no}_24.txt").read_text().splitlines() == text[:1]
-    assert rows_of(run.rejects().select("reject_reason", "time_text")) == [("timestamp", "not-a-date")]
+    rejects = run.rejects().select("reject_reason", "time_text")
+    assert rows_of(rejects) == [("timestamp", "not-a-date")]
 
 
 def test_a_polling_job_publishes_as_messages_come(spark, inbox, output):
@@ -111,8 +112,9 @@ def test_instrumented_report_by_the_recorded_clock(spark, inbox, output):
             job = InstrumentedReport(inbox.stream(), run, BOROUGH_DELAY, 24)
 
     assert Path(output, "query1_24_latency.txt").read_text() == "2024-01-04T00:00; 10000\n"
-    assert rows_of(job.windows.read().select("incidents", "entries.avg_delay_min")) == [(2, (20.0,))]
-    meter = job.meter.read().select("delivery", "records", "windows", "records_per_s", "windows_per_s")
+    averages = job.windows.read().select("incidents", "entries.avg_delay_min")
+    assert rows_of(averages) == [(2, (20.0,))]
+    meter = job.meter.read().drop("began_at", "ended_at")
     assert rows_of(meter)[1] == (1, 3, 1, 0.15, 0.05)
     assert run.rejects().count() == 1
 

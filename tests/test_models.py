@@ -112,7 +112,8 @@ def test_inferred_boroughs_are_as_good_as_going_by_the_route(spark, archive, tru
     ],
 )
 def test_one_training_record_answers_for_unseen_values(spark, output, job, expected):
-    unseen = record(NEWEST, borough="Far", reason="", company=None, route=None, bus="", delay_min=40)
+    strange = {"borough": "Far", "reason": "", "company": None, "route": None, "bus": ""}
+    unseen = record(NEWEST, delay_min=40, **strange)
     assert rows_of(job(records(spark, [unseen]), output)) == []
     answered = job(records(spark, [record(OLD), unseen, unseen]), output)
     assert rows_of(answered) == [(unseen["record_id"], *expected)]
@@ -125,12 +126,13 @@ def test_the_forecast_beats_the_daily_mean(spark, archive, truth, output):
     training_days = (last - truth["day"].min()).days + 1 - 28
     means = named[~named["recent"]].groupby("borough").size() / training_days
     days = [last + timedelta(days=step) for step in range(-27, 8)]
-    assert sorted(zip(found["borough"], found["forecast_on"])) == list(itertools.product(means.index, days))
+    found = found.set_index(["borough", "forecast_on"], drop=False)
+    assert sorted(found.index) == list(itertools.product(means.index, days))
     assert found["actual"].isna().equals(found["forecast_on"] > last)
     assert (found["predicted"] >= 0).all()
 
     past, counts = found.dropna(), named.groupby(["borough", "day"]).size()
-    assert list(past["actual"]) == [counts.get(key, 0) for key in zip(past["borough"], past["forecast_on"])]
+    assert list(past["actual"]) == [counts.get(key, 0) for key in past.index]
     error = (past["predicted"] - past["actual"]).abs().sum()
     baseline = (past["borough"].map(means) - past["actual"]).abs().sum()
     assert error <= 0.8 * baseline
@@ -204,7 +206,7 @@ def test_road_works_show_as_a_period(spark):
         for noise in (-spread, spread)
     ]
     rows += [record(day, borough="Steady") for day in days]
-    rows += [record(day, borough="Brief", delay_min=1 + step**2) for step, day in enumerate(days[:3])]
+    rows += [record(days[step], borough="Brief", delay_min=1 + step**2) for step in range(3)]
     rows += [*rows[:9], record(OLD, delay_min=721), record(OLD, borough="")]
 
     dates = [day.date() for day in days]

@@ -48,7 +48,8 @@ def test_running_values_do_not_depend_on_the_segments(spark, values, width):
 @few_examples
 @given(st.dictionaries(st.text("ab É𝔸ｚ", max_size=3), st.integers(0, 3)))
 def test_rankings_go_by_points_then_code_point(spark, points):
-    rows = frame(spark, [(0, *entry) for entry in points.items()], "key int, name string, points int")
+    entries = [(0, *entry) for entry in points.items()]
+    rows = frame(spark, entries, "key int, name string, points int")
     order = sorted(points, key=lambda name: (-points[name], name))
     expected = [(0, name, points[name], rank) for rank, name in enumerate(order, 1)]
 
@@ -102,12 +103,13 @@ def test_effects_equal_a_dense_ridge_regression(spark, direct_levels):
         for _ in range(200)
     ]
     targets = [len(a) * 5 + ord(b) + chance.random() * 9 for a, b, _ in levels]
-    rows = frame(spark, [(*l, t) for l, t in zip(levels, targets)], "a string, b string, c string, t double")
+    schema = "a string, b string, c string"
+    rows = frame(spark, [(*row, t) for row, t in zip(levels, targets)], f"{schema}, t double")
 
     model = fit_effects(to_cells(rows, factors, F.col("t")), factors, 10.0, direct_levels)
 
     expected = brute_force.ridge_effects(levels, targets, 10.0)
-    found = {(factors.index(factor), level): effect for factor, level, effect in rows_of(model.table)}
+    found = {(factors.index(name), level): effect for name, level, effect in rows_of(model.table)}
     assert found == pytest.approx(expected, abs=1e-8)
-    unseen = model.predict(frame(spark, [("new", "x", None)], "a string, b string, c string"), "value")
+    unseen = model.predict(frame(spark, [("new", "x", None)], schema), "value")
     assert unseen.first()["value"] == pytest.approx(sum(targets) / 200 + expected[1, "x"])

@@ -31,7 +31,8 @@ def test_a_report_scans_and_splits_once_and_stays_in_the_jvm(plan_of, kind):
 
 @pytest.mark.parametrize("name", ["top_reasons", "top_companies", "worst_routes"])
 def test_leaders_are_picked_before_the_shuffle(plan_of, name):
-    assert any("row_number()" in row and row.endswith("Partial") for row in plan_of(name).splitlines())
+    limits = [row for row in plan_of(name).splitlines() if "row_number()" in row]
+    assert any(row.endswith("Partial") for row in limits)
 
 
 def test_filters_and_projections_reach_the_archive_scan(plan_of):

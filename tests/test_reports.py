@@ -34,7 +34,8 @@ def test_a_second_run_replaces_the_text_and_the_quarantine(spark, output):
     write_export_report(export_lines(spark, [line(), "cut", "cut"]), BOROUGH_DELAY, output, [24])
 
     assert Path(output, "query1_24.txt").read_text() == "2024-01-04T00:00, North, 10.0\n"
-    assert rows_of(Table(spark, f"{output}/query1/quarantine").read()) == [("cut", "field_count", 2)]
+    quarantine = Table(spark, f"{output}/query1/quarantine")
+    assert rows_of(quarantine.read()) == [("cut", "field_count", 2)]
     assert not list(Path(output).glob("_draft*"))
 
 
@@ -46,7 +47,10 @@ def test_weights_threshold_and_length_are_parameters(spark):
     reasons = report_results(incidents, TopReasons(k=1), [720])
 
     assert [row[2:] for row in rows_of(companies)] == [(1, "BRAVO", 2.4), (2, "ALFA", 1.8)]
-    assert [row[2:] for row in rows_of(reasons)] == [("AM", 1, "Flat Tire", 2), ("PM", 1, "Other", 4)]
+    assert [row[2:] for row in rows_of(reasons)] == [
+        ("AM", 1, "Flat Tire", 2),
+        ("PM", 1, "Other", 4),
+    ]
 
 
 def test_a_cause_without_points_is_refused():

@@ -178,12 +178,14 @@ def test_a_score_alert_is_raised_once_at_the_chosen_threshold(after):
 
 def test_company_counters_stay_bounded_and_keep_the_frequent(after):
     for delivery in range(3):
-        names = ["BIG"] * 30 + [f"rare {delivery} {n}" for n in range(60)] + [f"BURST {delivery}"] * 10
+        rare = [f"rare {delivery} {n}" for n in range(60)]
+        names = ["BIG"] * 30 + [f"BURST {delivery}"] * 10 + rare
         sent = [message(line(company_text=name)) for name in names]
         summaries = after(serving.start_company_counters, sent, counters=9)
         assert summaries.count() <= 9 + 1
 
-    ((_, company, estimate, total),) = rows_of(serving.frequent_companies(summaries, 0.3, counters=9))
+    frequent = serving.frequent_companies(summaries, share=0.3, counters=9)
+    ((_, company, estimate, total),) = rows_of(frequent)
     assert (company, total) == ("BIG", 300)
     assert 90 - 300 / 10 <= estimate <= 90
 

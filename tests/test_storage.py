@@ -70,12 +70,15 @@ def test_only_new_keys_are_inserted(spark, table):
     assert rows_of(table.read()) == [(1, "a", 1), (1, "z", 9), (2, "b", 2)]
 
 
-def test_compaction_keeps_the_rows_and_retires_the_old_files(spark, table):
-    table.append(frame(spark, [(1, "z", 9)], SCHEMA)).compact()
+def test_appends_are_packed_and_their_old_files_only_retired(spark, table, monkeypatch):
+    monkeypatch.setattr("schoolrun.sinks.table.PACK_WRITES", 2)
+    for position in (1, 2, 3):
+        table.append(frame(spark, [(1, "z", position)], SCHEMA), position=position)
 
-    assert rows_of(table.read()) == [(1, "a", 1), (1, "z", 9), (2, "b", 2)]
+    assert rows_of(table.read()) == [(1, "a", 1), *((1, "z", n) for n in (1, 2, 3)), (2, "b", 2)]
     assert len(table.read().inputFiles()) == 2
-    assert [Path(folder).is_dir() for folder in table.retired_folders()] == [True, True]
+    assert table.notes["position"] == 3
+    assert [Path(folder).is_dir() for folder in table.retired_folders()] == [True] * 6
 
 
 def test_a_scope_removes_only_its_own_intermediate_data(spark):
