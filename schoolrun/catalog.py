@@ -39,7 +39,8 @@ def sql_statements(*packages: str) -> dict[str, str]:
 
 
 def _sql_files(package: str) -> dict[str, str]:
-    files = sorted((resources.files(package) / "sql").iterdir(), key=lambda file: file.name)
+    folder = resources.files(package) / "sql"
+    files = sorted(folder.iterdir(), key=lambda file: file.name) if folder.is_dir() else []
     return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in files}
 
 
