@@ -1,21 +1,24 @@
 """The named queries of the library, and the plain SQL that states what each one returns."""
 
 import importlib
+import inspect
 import pkgutil
 import re
 from collections.abc import Callable
 from importlib import resources
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-Query = Callable[[SparkSession, str], DataFrame]
+# Takes a session and a folder of input tables. One that writes tables or checkpoints of its own
+# also takes ``store``, a folder in which they last from one run to the next.
+Query = Callable[..., DataFrame]
 
 _JOB_PACKAGES = ("schoolrun.plans", "schoolrun.streaming", "schoolrun.models")
 _QUERIES: dict[str, Query] = {}
 
 
 def query(function: Query) -> Query:
-    """Offer a function of a session and a folder of input tables on the command line."""
+    """Offer a query on the command line, under the name of its function."""
     _QUERIES[function.__name__] = function
     return function
 
@@ -28,6 +31,11 @@ def named_queries() -> dict[str, Query]:
     return dict(sorted(_QUERIES.items()))
 
 
+def takes_store(function: Query) -> bool:
+    """Whether a query has tables of its own to keep."""
+    return "store" in inspect.signature(function).parameters
+
+
 def sql_statements(*packages: str) -> dict[str, str]:
     """Self-contained DuckDB statements by query name, from the packages' ``sql`` folders."""
     views = _sql_files("schoolrun.operators")

@@ -3,35 +3,42 @@
 import argparse
 import inspect
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from schoolrun.catalog import named_queries
+from schoolrun.catalog import named_queries, takes_store
+from schoolrun.operators.cleaning import with_slot
 from schoolrun.operators.closings import ALLOWANCE_S, Clock
 from schoolrun.operators.reports import choose_reports
 from schoolrun.plans.export_load import ExportStore
 from schoolrun.plans.reports import write_export_report
 from schoolrun.session import build_session
 from schoolrun.sinks.scratch import scratch_scope
+from schoolrun.sinks.table import Table
 from schoolrun.sources.exports import scan_exports
+from schoolrun.sources.tables import stream_folder
 from schoolrun.sources.topic import read_messages
-from schoolrun.streaming.alerts import start_silence_alerts
-from schoolrun.streaming.landing import start_deduplication, start_landing
+from schoolrun.streaming import alerts, landing, serving, windows
 from schoolrun.streaming.latency import InstrumentedReport
 from schoolrun.streaming.monitor import monitor
 from schoolrun.streaming.reports import choose_settings, launch
 from schoolrun.streaming.run import Run
-from schoolrun.streaming.serving import start_company_counters, start_score_table
-from schoolrun.streaming.windows import start_window_totals
 
+# Jobs that follow the feed, and jobs that follow a folder of archived records. Each parameter
+# of theirs that is a number becomes an option.
 _FEED_JOBS = {
-    "land": start_landing,
-    "dedupe": start_deduplication,
-    "scores": start_score_table,
-    "frequent": start_company_counters,
-    "sliding": start_window_totals,
-    "silences": start_silence_alerts,
+    "land": landing.start_landing,
+    "dedupe": landing.start_deduplication,
+    "scores": serving.start_score_table,
+    "frequent": serving.start_company_counters,
+    "sliding": windows.start_window_totals,
+    "silences": alerts.start_silence_alerts,
+}
+_RECORD_JOBS = {
+    "episodes": windows.start_route_episodes,
+    "score-alerts": alerts.start_score_alerts,
+    "follow-ups": alerts.start_follow_up_alerts,
 }
 
 
@@ -59,9 +66,10 @@ def _latency(arguments: argparse.Namespace) -> None:
 
 
 def _stream(arguments: argparse.Namespace) -> None:
-    """Run one of the jobs that keep a table up to date from the feed."""
+    """Run one of the jobs that keep a table up to date, and print where that table is."""
+    parameters = {name: getattr(arguments, name) for name in _numbers_of(arguments.start)}
     with _open_run(arguments) as run:
-        print(_FEED_JOBS[arguments.job](_messages(run, arguments), run).path)
+        print(arguments.start(arguments.read(run, arguments), run, **parameters).path)
 
 
 def _report(arguments: argparse.Namespace) -> None:
@@ -78,19 +86,29 @@ def _load(arguments: argparse.Namespace) -> None:
 
 def _query(arguments: argparse.Namespace) -> None:
     """Run a named query on a folder of input tables."""
+    function = named_queries()[arguments.name]
+    if arguments.store and not takes_store(function):
+        raise SystemExit(f"{arguments.name} has no tables of its own to keep in --store")
+    lasting = {"store": arguments.store} if arguments.store else {}
     spark = build_session()
     with scratch_scope(spark):
-        result = named_queries()[arguments.name](spark, arguments.data)
-        if arguments.output:
-            result.write.parquet(arguments.output)
-        else:
-            result.show(truncate=False)
+        _present(function(spark, arguments.data, **lasting), arguments.output)
+
+
+def _table(arguments: argparse.Namespace) -> None:
+    """Show a stored table, copy it as plain Parquet, or list the folders it no longer needs."""
+    table = Table(build_session(), arguments.path)
+    if arguments.retired:
+        for folder in table.retired_folders():
+            print(folder)
+    else:
+        _present(table.read(), arguments.output)
 
 
 def _list(arguments: argparse.Namespace) -> None:
     """List the named queries."""
     for name, function in named_queries().items():
-        print(f"{name}: {inspect.getdoc(function)}")
+        print(f"{name}: {_summary(function)}")
 
 
 def _open_run(arguments: argparse.Namespace) -> Run:
@@ -101,6 +119,27 @@ def _messages(run: Run, arguments: argparse.Namespace) -> DataFrame:
     return read_messages(run.spark, arguments.source, dict(arguments.option))
 
 
+def _records(run: Run, arguments: argparse.Namespace) -> DataFrame:
+    options = dict(arguments.option)
+    return with_slot(stream_folder(run.spark, arguments.source, "incident_archive", options))
+
+
+def _present(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(truncate=False)
+
+
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
+def _numbers_of(function: Callable) -> dict[str, int | float]:
+    parameters = inspect.signature(function).parameters.values()
+    return {p.name: p.default for p in parameters if isinstance(p.default, int | float)}
+
+
 def _whole_number(text: str) -> int:
     if not re.fullmatch(r"[+-]?[0-9]+", text):
         raise argparse.ArgumentTypeError(f"{text!r} is not a whole number")
@@ -113,32 +152,35 @@ def _positive_number(text: str) -> int:
     return number
 
 
-def _parser() -> argparse.ArgumentParser:
-    choice = argparse.ArgumentParser(add_help=False)
-    choice.add_argument(
+def _add_choice_of_reports(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
         "--queries",
         nargs="+",
         type=_whole_number,
         help="1 boroughs, 2 reasons, 3 companies; any other number means 1 (default: all)",
     )
-    choice.add_argument(
+    parser.add_argument(
         "--hours", nargs="+", type=_positive_number, help="window sizes (default: the usual ones)"
     )
 
-    disorder = argparse.ArgumentParser(add_help=False)
-    disorder.add_argument(
+
+def _add_allowance(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
         "--allowance",
         type=_positive_number,
         default=ALLOWANCE_S,
         help="seconds of disorder to wait for (default: %(default)s)",
     )
 
-    feed = argparse.ArgumentParser(add_help=False)
-    feed.add_argument("--source", required=True, help="kafka://host:port/topic or a folder")
-    feed.add_argument("--output", required=True, help="folder for results and checkpoints")
-    feed.add_argument("--fresh", action="store_true", help="start over instead of resuming")
-    feed.add_argument("--every", help='keep polling, such as "10 seconds" (default: end when done)')
-    feed.add_argument(
+
+def _add_stream_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--source", required=True, help="kafka://host:port/topic, exports:<folder> or a folder"
+    )
+    parser.add_argument("--output", required=True, help="folder for results and checkpoints")
+    parser.add_argument("--fresh", action="store_true", help="start over instead of resuming")
+    parser.add_argument("--every", help='keep polling, as in "10 seconds" (default: end when done)')
+    parser.add_argument(
         "--option",
         nargs=2,
         action="append",
@@ -147,30 +189,61 @@ def _parser() -> argparse.ArgumentParser:
         help="an option of the source",
     )
 
-    exports = argparse.ArgumentParser(add_help=False)
-    exports.add_argument("--exports", required=True, help="folder of export files")
-    exports.add_argument("--output", required=True, help="folder for the results")
 
+def _add_export_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--exports", required=True, help="folder of export files")
+    parser.add_argument("--output", required=True, help="folder for the results")
+
+
+def _add_parquet_output(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", help="new folder for Parquet output (default: print some rows)")
+
+
+def _add_stream_jobs(parser: argparse.ArgumentParser) -> None:
+    choices = parser.add_subparsers(required=True)
+    for jobs, read in ((_FEED_JOBS, _messages), (_RECORD_JOBS, _records)):
+        for name, start in jobs.items():
+            job = choices.add_parser(name, help=_summary(start), description=inspect.getdoc(start))
+            job.set_defaults(start=start, read=read)
+            _add_stream_options(job)
+            for parameter, default in _numbers_of(start).items():
+                job.add_argument(
+                    f"--{parameter.replace('_', '-')}",
+                    type=float if isinstance(default, float) else _positive_number,
+                    default=default,
+                    help="default: %(default)s",
+                )
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("schoolrun", description="School bus delay analytics.")
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=command.__doc__, parents=parents)
+    def add(name: str, command: Callable, *option_sets: Callable) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=_summary(command))
         added.set_defaults(command=command)
+        for add_options in option_sets:
+            add_options(added)
         return added
 
-    add("live", _live, feed, choice, disorder).add_argument(
+    live_options = (_add_stream_options, _add_choice_of_reports, _add_allowance)
+    add("live", _live, *live_options).add_argument(
         "--monitor", action="store_true", help="record latency and rates in a metrics table"
     )
-    add("latency", _latency, feed, choice, disorder).add_argument(
+    add("latency", _latency, *live_options).add_argument(
         "--clock", type=Clock, choices=list(Clock), default=Clock.WALL
     )
-    add("stream", _stream, feed).add_argument("job", choices=_FEED_JOBS)
-    add("report", _report, exports, choice)
-    add("load", _load, exports)
+    add("stream", _stream, _add_stream_jobs)
+    add("report", _report, _add_export_options, _add_choice_of_reports)
+    add("load", _load, _add_export_options)
     add("list", _list)
-    named = add("query", _query)
+
+    named = add("query", _query, _add_parquet_output)
     named.add_argument("name", choices=named_queries(), metavar="name")
     named.add_argument("--data", required=True, help="folder of the input tables")
-    named.add_argument("--output", help="new folder for Parquet output (default: print some rows)")
+    named.add_argument("--store", help="folder in which the query keeps its tables between runs")
+
+    table = add("table", _table, _add_parquet_output)
+    table.add_argument("path", help="folder of the table")
+    table.add_argument("--retired", action="store_true", help="list folders instead of rows")
     return parser

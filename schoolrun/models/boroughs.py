@@ -8,7 +8,7 @@ from schoolrun.functions.incidents import one_if
 from schoolrun.models.holdout import held_out, write_measures
 from schoolrun.operators.ranking import most_frequent
 from schoolrun.operators.records import once_per_record
-from schoolrun.sinks.scratch import cached, scratch_path
+from schoolrun.sinks.scratch import cached, job_folder
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
 
@@ -64,6 +64,8 @@ def infer_boroughs(records: DataFrame, output: str) -> DataFrame:
 
 
 @query
-def infer_missing_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_missing_borough(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """The likely borough of archived incidents that lack one, and of a test set."""
-    return infer_boroughs(tables.archive(spark, data_dir), scratch_path(spark, "borough-model"))
+    return infer_boroughs(tables.archive(spark, data_dir), job_folder(spark, store))

@@ -5,9 +5,9 @@ can have an effect of their own. A job writes ``model``, ``predictions`` and ``m
 output folder.
 """
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +18,7 @@ from schoolrun.functions.times import HOUR, floor_div, time_of_day
 from schoolrun.models.holdout import held_out, write_measures
 from schoolrun.operators.effects import Effects, fit_effects, to_cells
 from schoolrun.operators.records import once_per_record
-from schoolrun.sinks.scratch import cached, scratch_path, scratch_scope
+from schoolrun.sinks.scratch import cached, job_folder, scratch_scope
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
 
@@ -93,15 +93,12 @@ def train_classifier(training: DataFrame, model: Table) -> None:
 
 
 def _logistic_curve(cells: DataFrame) -> dict[str, float]:
-    counts = [F.col("total").alias("1"), (F.col("records") - F.col("total")).alias("0")]
-    examples = (
-        cells.groupBy(F.round("value", 3).alias("value"))
-        .agg(F.sum("records").alias("records"), F.sum("total").alias("total"))
-        .unpivot("value", counts, "label", "weight")
-        .select(array_to_vector(F.array("value")), F.col("label").cast("double"), "weight")
-        .toDF("features", "label", "weight")
+    shares = cells.groupBy(F.round("value", 3).alias("value")).agg(
+        (F.sum("total") / F.sum("records")).alias("label"), F.sum("records").alias("weight")
     )
-    fitted = LogisticRegression(weightCol="weight", regParam=1e-4).fit(examples)
+    examples = shares.withColumn("features", array_to_vector(F.array("value")))
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=1e-5)
+    fitted = regression.fit(examples)
     return {"slope": float(fitted.coefficients[0]), "intercept": fitted.intercept}
 
 
@@ -139,12 +136,14 @@ def classify_long_delays(records: DataFrame, output: str) -> DataFrame:
 
 
 @query
-def impute_missing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_missing_delay(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Estimates for archived delays that are blank, unreadable or absurd, and for a test set."""
-    return impute_delays(tables.archive(spark, data_dir), scratch_path(spark, "imputer"))
+    return impute_delays(tables.archive(spark, data_dir), job_folder(spark, store))
 
 
 @query
-def long_delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def long_delay_classifier(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """The chance that a new incident's delay passes 30 minutes, to send a spare bus early."""
-    return classify_long_delays(tables.archive(spark, data_dir), scratch_path(spark, "classifier"))
+    return classify_long_delays(tables.archive(spark, data_dir), job_folder(spark, store))

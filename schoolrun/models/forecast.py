@@ -8,7 +8,7 @@ from schoolrun.functions.incidents import has_borough
 from schoolrun.models.holdout import HOLDOUT_DAYS, write_measures
 from schoolrun.operators.windows import date_span, fill_calendar
 from schoolrun.plans.boroughs import daily_counts
-from schoolrun.sinks.scratch import cached, scratch_path
+from schoolrun.sinks.scratch import cached, job_folder
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
 
@@ -59,6 +59,8 @@ def forecast_volumes(records: DataFrame, output: str, days_ahead: int = 7) -> Da
 
 
 @query
-def incident_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_volume_forecast(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Each borough's expected incidents for the week after the archive, with a backtest."""
-    return forecast_volumes(tables.archive(spark, data_dir), scratch_path(spark, "forecast"))
+    return forecast_volumes(tables.archive(spark, data_dir), job_folder(spark, store))

@@ -15,7 +15,7 @@ from schoolrun.functions.incidents import (
     one_if,
 )
 from schoolrun.operators.records import once_per_record
-from schoolrun.sinks.scratch import materialize, scratch_path
+from schoolrun.sinks.scratch import job_folder, materialize
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
 
@@ -65,6 +65,8 @@ def _settled_model(points: DataFrame, segments: int) -> KMeansModel:
 
 
 @query
-def company_cause_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_cause_segments(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Four segments of companies by their mix of causes and long delays."""
-    return segment_companies(tables.archive(spark, data_dir), scratch_path(spark, "segments"))
+    return segment_companies(tables.archive(spark, data_dir), job_folder(spark, store))

@@ -73,10 +73,11 @@ def with_company(rows: DataFrame, source: str = "company_text") -> DataFrame:
     The suffix starts at the first comma or opening bracket, unless nothing follows it. What is
     left is not trimmed again, so "ALFA (Y2)" and "ALFA" remain two names.
     """
-    name = F.col("_name")
-    before_suffix = F.regexp_extract(name, r"\A[^,(]*+(?:[,(]\z)?", 0)
+    name, stem = F.col("_name"), F.col("_stem")
+    has_suffix = F.octet_length(name) > F.octet_length(stem) + 1
     return (
         rows.withColumn("_name", trimmed(F.col(source)))
-        .withColumn("company", F.when(name != "", before_suffix))
-        .drop("_name")
+        .withColumn("_stem", F.substring_index(F.substring_index(name, ",", 1), "(", 1))
+        .withColumn("company", F.when(has_suffix, stem).when(name != "", name))
+        .drop("_name", "_stem")
     )

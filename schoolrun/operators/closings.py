@@ -37,6 +37,11 @@ def with_ingest_time(incidents: DataFrame, clock: Clock) -> DataFrame:
     return incidents.withColumn("ingested_at", clock.reading("arrived_at"))
 
 
+def is_late() -> Column:
+    """The incident arrived after its window had closed."""
+    return F.col("arrived_at") > F.col("closed_at")
+
+
 def earliest_arrivals(
     incidents: DataFrame,
     sizes: Sequence[int],
@@ -82,12 +87,28 @@ def window_closings(
     return broadcast_if_small(closings)
 
 
-def in_closed_windows(
+def in_closed_windows(incidents: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """One row per incident and size whose window has closed, with ``closed_at``.
+
+    ``incidents`` is read twice, so it should come from a stored table.
+    """
+    return with_windows(incidents, sizes).join(window_closings(incidents, sizes), list(WINDOW))
+
+
+def late_incidents(
     incidents: DataFrame, sizes: Sequence[int], allowances_s: Sequence[int] = (ALLOWANCE_S,)
 ) -> DataFrame:
-    """One row per incident, size and allowance whose window has closed, with ``closed_at``.
+    """One row per incident, size and allowance for which it came too late, with ``closed_at``.
 
-    ``incidents`` is read twice, so it should come from a stored table.
+    What is in time for the shortest window and allowance is in time for all, so only the few other
+    incidents are repeated for each setting. ``incidents`` is read twice.
     """
-    closings = window_closings(incidents, sizes, allowances_s)
-    return with_windows(incidents, sizes).join(closings, list(WINDOW))
+
+    def late(rows: DataFrame, sizes: Sequence[int], closings: DataFrame) -> DataFrame:
+        return with_windows(rows, sizes).join(closings, list(WINDOW)).where(is_late())
+
+    shortest = gcd(*sizes)
+    closings = window_closings(incidents, [shortest, *sizes], allowances_s)
+    strictest = closings.where(F.col("allowance_s") == min(allowances_s))
+    suspects = late(incidents, [shortest], strictest).select(incidents.columns)
+    return late(suspects, sizes, closings)

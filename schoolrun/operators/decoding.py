@@ -37,16 +37,13 @@ FIELDS = {
 INCIDENT_VALUES = ("occurred_at", "borough", "reason", "company", "delay_min")
 INCIDENT_COLUMNS = ("occurred_at", "borough", "delay_min", "reason", "company", "slot")
 
-# What is kept of a rejected message: where it came from, what is wrong, and what it said.
-REJECT_COLUMNS = (
-    "message_id",
-    "sender",
-    "arrived_at",
-    "reject_reason",
-    "field_count",
-    "time_text",
-    "payload",
-)
+# The cleaned columns that are worked out on request: the field behind each, and the step.
+_CLEANED = {
+    "delay_min": ("delay_text", with_delay),
+    "delay_rule": ("delay_text", with_delay),
+    "company": ("company_text", with_company),
+    "slot": ("time_text", with_slot),
+}
 
 
 def split_fields(line: Column | str) -> Column:
@@ -78,10 +75,16 @@ def parse_lines(rows: DataFrame, line: Column | str, columns: Sequence[str]) ->
     ``reject_reason`` is ``field_count`` or ``timestamp``, or null for an incident. Fields are
     null on a line with the wrong field count, since their positions mean nothing there.
     """
+    cleaning = dict(_CLEANED[name] for name in columns if name in _CLEANED)
+    needed = {"time_text", *cleaning, *columns}
     fields = F.col("_fields")
     count = F.coalesce(F.array_size(fields), F.lit(0))
     complete = count == FIELD_COUNT
-    verbatim = {name: F.when(complete, fields[position]) for name, position in FIELDS.items()}
+    verbatim = {
+        name: F.when(complete, fields[position])
+        for name, position in FIELDS.items()
+        if name in needed
+    }
     fault = F.when(~complete, "field_count").when(F.col("occurred_at").isNull(), "timestamp")
     parsed = (
         rows.withColumn("_fields", split_fields(line))
@@ -89,12 +92,8 @@ def parse_lines(rows: DataFrame, line: Column | str, columns: Sequence[str]) ->
         .transform(with_event_time)
         .withColumn("reject_reason", fault)
     )
-    if "delay_min" in columns or "delay_rule" in columns:
-        parsed = with_delay(parsed)
-    if "company" in columns:
-        parsed = with_company(parsed)
-    if "slot" in columns:
-        parsed = with_slot(parsed)
+    for clean in cleaning.values():
+        parsed = clean(parsed)
     wanted = list(dict.fromkeys(columns))
     return pin(parsed.select(wanted), *(name for name in wanted if name not in rows.columns))
 
@@ -104,24 +103,6 @@ def parse_messages(messages: DataFrame, *columns: str) -> DataFrame:
     return parse_lines(messages, _payload_text(), columns)
 
 
-def triage_messages(messages: DataFrame, *columns: str) -> DataFrame:
-    """All messages with ``columns``. The other ``REJECT_COLUMNS`` are filled for rejects only."""
-    evidence = (name for name in REJECT_COLUMNS if name not in (*columns, "reject_reason"))
-    parsed = parse_messages(messages, *columns, *REJECT_COLUMNS)
-    return parsed.withColumns({name: F.when(~is_accepted(), F.col(name)) for name in evidence})
-
-
-def rejected_messages(triaged: DataFrame) -> DataFrame:
-    """The rows that triaged messages add to a quarantine."""
-    return triaged.where(~is_accepted()).select(*REJECT_COLUMNS)
-
-
-def triage_lines(lines: DataFrame, *columns: str) -> DataFrame:
-    """Export lines with their ``reject_reason``. Only the rejected ones keep ``line_text``."""
-    parsed = parse_lines(lines, "line_text", [*columns, "reject_reason", "line_text"])
-    return parsed.withColumn("line_text", F.when(~is_accepted(), F.col("line_text")))
-
-
 def decode_messages(messages: DataFrame, *columns: str) -> DataFrame:
     """The incidents among topic messages."""
     return _incidents(messages, _payload_text(), columns or INCIDENT_COLUMNS)

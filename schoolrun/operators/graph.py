@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schoolrun.functions.tasks import runs_in_tasks
+from schoolrun.operators.groups import with_group_figures
 from schoolrun.sinks.scratch import materialize
 
 # A graph that has shrunk to this many edges is finished within one task.
@@ -20,13 +21,10 @@ def linked_components(memberships: DataFrame, small_graph: int = SMALL_GRAPH_EDG
     The members of a link are tied to its least member, not to one another, so a link with many
     members yields as many edges and no more.
     """
-    memberships = materialize(memberships)
-    hubs = (
-        memberships.groupBy("link")
-        .agg(F.min("node").alias("neighbour"), F.count("*").alias("members"))
-        .where(F.col("members") > 1)
+    tied = with_group_figures(
+        materialize(memberships), ["link"], neighbour=F.min("node"), members=F.count("*")
     )
-    return connected_components(memberships.join(hubs, "link"), small_graph)
+    return connected_components(tied.where(F.col("members") > 1), small_graph)
 
 
 def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH_EDGES) -> DataFrame:

@@ -80,6 +80,10 @@ class Report(ABC):
         """What the outputs for one window size are called."""
         return f"query{self.query_no}_{hours}"
 
+    def file_name(self, hours: int) -> str:
+        """The name of the text file for one window size."""
+        return f"{self.name(hours)}.txt"
+
 
 @dataclass(frozen=True)
 class BoroughDelay(Report):

@@ -15,34 +15,55 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of the non-null values on one side of a row, and how two of them combine."""
+    """Something that each row learns about ``value`` from the other rows of its ordered group.
+
+    ``scan`` is the window function that tells it. ``summarise`` reduces the values of a segment,
+    given their order, to one that stands in for them all. ``combine`` puts together what a row
+    learns from its own segment and from the others.
+    """
 
     value: Column
-    aggregate: Callable[[Column], Column]
+    scan: Callable[[Column, WindowSpec], Column]
+    summarise: Callable[[Column, Column], Column]
     combine: Callable[[Column, Column], Column]
-    inclusive: bool = False
-    looks_ahead: bool = False
 
 
 def running_sum(value: Column) -> Running:
-    """The sum up to and including the row."""
-    return Running(value, F.sum, lambda own, carried: own + F.zeroifnull(carried), inclusive=True)
+    """The sum of a non-null value up to and including the row."""
+    return Running(
+        value,
+        scan=lambda values, ordered: F.sum(values).over(_earlier(ordered)),
+        summarise=lambda values, order: F.sum(values),
+        combine=lambda own, carried: value + F.zeroifnull(own) + F.zeroifnull(carried),
+    )
 
 
 def max_before(value: Column) -> Running:
-    """The greatest value on earlier rows. On a struct led by the order columns, this is a lag."""
-    return Running(value, F.max, F.greatest)
+    """The greatest non-null value on earlier rows."""
+    return Running(
+        value,
+        scan=lambda values, ordered: F.max(values).over(_earlier(ordered)),
+        summarise=lambda values, order: F.max(values),
+        combine=F.greatest,
+    )
 
 
-def min_after(value: Column) -> Running:
-    """The least value on later rows. On the order column itself, this is a lead."""
-    return Running(value, F.min, F.least, looks_ahead=True)
+def previous(value: Column) -> Running:
+    """A non-null value as it is on the row before."""
+    return Running(value, lambda values, ordered: F.lag(values).over(ordered), F.max_by, F.coalesce)
+
+
+def following(value: Column) -> Running:
+    """A non-null value as it is on the next row."""
+    return Running(
+        value, lambda values, ordered: F.lead(values).over(ordered), F.min_by, F.coalesce
+    )
 
 
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column | str],
+    order: Sequence[str],
     segment: Sequence[Column],
     columns: Mapping[str, Running],
 ) -> DataFrame:
@@ -52,39 +73,27 @@ def with_running(
     them out only for groups known to be small. With segments, ``rows`` is read twice, so it
     should come from a stored table.
     """
-    if not segment:
-        return rows.withColumns({name: _within(run, keys, order) for name, run in columns.items()})
-
     cuts = {f"_segment_{index}": cut for index, cut in enumerate(segment)}
     place = [*keys, *cuts]
+    within = Window.partitionBy(*place).orderBy(*order)
+
+    def result(run: Running, carried: Column) -> Column:
+        return run.combine(run.scan(run.value, within), carried)
+
+    if not cuts:
+        return rows.withColumns({name: result(run, F.lit(None)) for name, run in columns.items()})
+
     segmented = rows.withColumns(cuts)
     summaries = segmented.groupBy(*place).agg(
-        *(run.aggregate(run.value).alias(name) for name, run in columns.items())
-    )
-    carried = summaries.select(
-        *place,
-        *(
-            run.aggregate(F.col(name)).over(_frame(run, keys, cuts, -1)).alias(f"_carried_{name}")
-            for name, run in columns.items()
-        ),
+        *(run.summarise(run.value, F.struct(*order)).alias(name) for name, run in columns.items())
     )
-    return segmented.join(carried, place).select(
-        *rows.columns,
-        *(
-            run.combine(_within(run, place, order), F.col(f"_carried_{name}")).alias(name)
-            for name, run in columns.items()
-        ),
-    )
-
-
-def _within(run: Running, keys: Sequence[str], order: Sequence[Column | str]) -> Column:
-    return run.aggregate(run.value).over(_frame(run, keys, order, 0 if run.inclusive else -1))
+    across = Window.partitionBy(*keys).orderBy(*cuts)
+    of_others = (run.scan(F.col(name), across).alias(name) for name, run in columns.items())
+    carried = summaries.select(*place, F.struct(*of_others).alias("_carried"))
+    results = {name: result(run, F.col("_carried")[name]) for name, run in columns.items()}
+    wanted = dict.fromkeys([*rows.columns, *columns])
+    return segmented.join(carried, place).withColumns(results).select(*wanted)
 
 
-def _frame(
-    run: Running, keys: Sequence[str], order: Sequence[Column | str], end: int
-) -> WindowSpec:
-    # Looking ahead reverses the order: Spark evaluates a frame with a fixed end in quadratic time.
-    direction = F.desc if run.looks_ahead else F.asc
-    ordered = Window.partitionBy(*keys).orderBy(*map(direction, order))
-    return ordered.rowsBetween(Window.unboundedPreceding, end)
+def _earlier(ordered: WindowSpec) -> WindowSpec:
+    return ordered.rowsBetween(Window.unboundedPreceding, -1)

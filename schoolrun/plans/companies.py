@@ -1,12 +1,14 @@
 """How the bus companies perform: scores over time, and how fair those scores are."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from schoolrun.catalog import query
 from schoolrun.functions.incidents import (
+    LONG_DELAY_MIN,
     has_borough,
     has_company,
     has_known_delay,
@@ -14,7 +16,6 @@ from schoolrun.functions.incidents import (
     one_if,
 )
 from schoolrun.functions.scoring import CAUSES, POINTS_PER_UNIT, ScoreRule, score_of
-from schoolrun.functions.text import fingerprint, name_form
 from schoolrun.functions.times import (
     HOUR,
     MINUTE,
@@ -27,11 +28,10 @@ from schoolrun.functions.times import (
     window_start,
 )
 from schoolrun.operators.effects import fit_effects, to_cells
-from schoolrun.operators.graph import SMALL_GRAPH_EDGES, linked_components
-from schoolrun.operators.ranking import most_frequent, rank_all, top_k
+from schoolrun.operators.groups import with_group_figures
+from schoolrun.operators.ranking import rank_all, top_k
 from schoolrun.operators.records import once_per_record
 from schoolrun.operators.reports import TOP_COMPANIES, TopCompanies
-from schoolrun.operators.windows import WINDOW, add_up
 from schoolrun.sinks.scratch import materialize
 from schoolrun.sources import tables
 
@@ -53,6 +53,28 @@ def scorecard(
     )
 
 
+def compare_rankings(report: TopCompanies, hours: int, **bases: DataFrame) -> DataFrame:
+    """Rank the companies on two or more named sets of incidents, side by side.
+
+    A company that is among a window's leaders on any basis has ``<basis>_rank`` and
+    ``<basis>_score`` for all of them, null where it has no counted incident.
+    """
+    labelled = (rows.withColumn("basis", F.lit(name)) for name, rows in bases.items())
+    points = materialize(
+        reduce(DataFrame.unionByName, labelled)
+        .where(report.counted())
+        .groupBy("basis", window_start(hours), "company")
+        .agg(F.sum(report.rule.incident_points()).alias("points"))
+    )
+    return (
+        rank_all(points, ["basis", "window_start"], "points", "company")
+        .groupBy("window_start", "company")
+        .pivot("basis", list(bases))
+        .agg(F.max("rank").alias("rank"), F.max(score_of(F.col("points"))).alias("score"))
+        .where(F.least(*(f"{name}_rank" for name in bases)) <= report.k)
+    )
+
+
 def monthly_statements(records: DataFrame, report: TopCompanies = TOP_COMPANIES) -> DataFrame:
     """Per company and calendar month: its score, also per bus, as a share and to date."""
     month_start = F.trunc(utc_date("occurred_at"), "month").alias("month_start")
@@ -66,10 +88,9 @@ def monthly_statements(records: DataFrame, report: TopCompanies = TOP_COMPANIES)
             F.countDistinct(F.when(F.col("bus") != "", F.col("bus"))).alias("buses"),
         )
     )
-    of_all = monthly.groupBy("month_start").agg(F.sum("points").alias("month_points"))
     score = score_of(F.col("points"))
     to_date = Window.partitionBy("company").orderBy("month_start")
-    return monthly.join(of_all, "month_start").select(
+    return with_group_figures(monthly, ["month_start"], month_points=F.sum("points")).select(
         "company",
         "month_start",
         "incidents",
@@ -155,53 +176,35 @@ def _contenders(counts: DataFrame, keys: list[str], k: int) -> DataFrame:
     return counts.join(bars, keys).where(best >= F.col("bar")).drop("bar")
 
 
-def name_clusters(records: DataFrame, small_graph: int = SMALL_GRAPH_EDGES) -> DataFrame:
-    """Group company names that chains of single typing slips lead from one to another.
+def delays_near_threshold(
+    records: DataFrame, long_over: int = LONG_DELAY_MIN, margin_min: int = 10
+) -> DataFrame:
+    """Per company, its delays just short of counting twice and those just past that.
 
-    Names are never compared in pairs. Each form lists its patterns instead: what stands before
-    and after one of its characters, or before and after one of its gaps. Two forms are within one
-    edit exactly if they have a pattern in common.
+    People round, so all companies have more of the first kind. ``z_score`` is the two-proportion
+    test of a company's share against that of all others. Above about 3, chance is no explanation.
     """
-    names = materialize(
-        records.where(has_company())
+    near = F.col("delay_min").between(long_over - margin_min + 1, long_over + margin_min)
+    counts = materialize(
+        once_per_record(records.where(near & has_company()), "company", "delay_min")
         .groupBy("company")
-        .agg(F.countDistinct("record_id").alias("incidents"))
-        .withColumn("form", name_form("company"))
-        .where(F.col("form") != "")
-        .withColumn("node", fingerprint("form"))
-    )
-    form, cut, skip = map(F.col, ("form", "cut", "skip"))
-    # No form holds a space, so a space marks the place of the edit unambiguously.
-    pattern = F.concat_ws(" ", F.left(form, cut), F.substr(form, cut + skip + 1))
-    patterns = (
-        names.select("node", "form")
-        .distinct()
-        .withColumn("skip", F.explode(F.array(F.lit(0), F.lit(1))))
-        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(form) - skip)))
-        .select("node", fingerprint(pattern).alias("link"))
-    )
-    members = names.join(linked_components(patterns, small_graph), "node", "left").select(
-        "company", "incidents", F.coalesce("component", "node").alias("cluster")
-    )
-    clusters = members.groupBy("cluster").agg(
-        most_frequent(F.col("company"), F.col("incidents")).alias("cluster_name"),
-        F.count("*").alias("cluster_size"),
+        .agg(
+            F.count_if(~has_long_delay(long_over)).alias("just_under"),
+            F.count_if(has_long_delay(long_over)).alias("just_over"),
+        )
     )
-    return members.join(clusters, "cluster").drop("cluster")
-
-
-def leaders_by_cluster(
-    records: DataFrame, report: TopCompanies = TOP_COMPANIES, hours: int = WEEKLY
-) -> DataFrame:
-    """The leaders of each window when all spellings of a company are scored as one."""
-    clusters = materialize(name_clusters(records).select("company", "cluster_name"))
-    renamed = (
-        report.totals(records, [hours])
-        .join(clusters, "company", "left")
-        .withColumn("company", F.coalesce("cluster_name", "company"))
-        .drop("cluster_name")
+    under, own = F.col("just_under"), F.col("just_under") + F.col("just_over")
+    overall = counts.agg(F.struct(F.sum(under).alias("under"), F.sum(own).alias("near"))).scalar()
+    all_under, all_near = F.col("overall.under"), F.col("overall.near")
+    others = F.nullif(all_near - own, F.lit(0))
+    share, others_share, pooled = under / own, (all_under - under) / others, all_under / all_near
+    error = F.sqrt(pooled * (1 - pooled) * (1 / own + 1 / others))
+    return counts.withColumn("overall", overall).select(
+        *counts.columns,
+        share.alias("under_share"),
+        others_share.alias("others_under_share"),
+        F.try_divide(share - others_share, error).alias("z_score"),
     )
-    return report.results(add_up(renamed, [*WINDOW, "company"]))
 
 
 def notifications(incidents: DataFrame, hours: int = THIRTY_DAYS) -> DataFrame:
@@ -264,15 +267,9 @@ def score_weight_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def company_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spellings that probably name one company, whose score is now split among them."""
-    return name_clusters(tables.archive(spark, data_dir))
-
-
-@query
-def top_companies_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly top five of the archive once misspelt names no longer hide part of a score."""
-    return leaders_by_cluster(tables.archive(spark, data_dir))
+def threshold_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a company's delays crowd suspiciously just below the length that counts twice."""
+    return delays_near_threshold(tables.archive(spark, data_dir))
 
 
 @query

@@ -1,177 +1,24 @@
-"""Incidents as they get corrected: current versions, their history, and what corrections change.
+"""What corrections change: between the two sources, in the ranking, and per company.
 
 Lines with the same non-empty incident number are versions of one incident.
 """
 
-from itertools import pairwise
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolrun.catalog import query
-from schoolrun.functions.scoring import score_of
-from schoolrun.functions.times import MINUTE, WEEKLY, floor_time, parse_time, utc_date, window_start
-from schoolrun.operators.decoding import (
-    INCIDENT_VALUES,
-    decode_messages,
-    is_accepted,
-    parse_messages,
-)
-from schoolrun.operators.ranking import latest, rank_all
-from schoolrun.operators.records import between_cuts, time_cuts
+from schoolrun.functions.incidents import LONG_DELAY_MIN, has_number
+from schoolrun.functions.times import HOUR, WEEKLY, elapsed, utc_date
+from schoolrun.operators.decoding import INCIDENT_VALUES
+from schoolrun.operators.ranking import latest
 from schoolrun.operators.reports import TOP_COMPANIES, TopCompanies
-from schoolrun.operators.running import max_before, min_after, running_sum, with_running
-from schoolrun.sinks.scratch import cached, materialize, scratch_path, scratch_scope
+from schoolrun.plans.companies import compare_rankings
+from schoolrun.sinks.scratch import job_folder, materialize
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
 
-BUCKETS = 32
-
-# Incidents with more messages than this in one increment are worked on by several tasks.
-CROWDED_INCIDENT = 10_000
-
-# Of two versions the greater in these columns is current. "feed" sorts after "export".
-_PRECEDENCE = ("updated_at", "origin", "file_name", "sequence_no")
-_SOURCE = ("origin", "file_name", "sequence_no")
 _AGREEMENTS = ("matching", "differing", "export_only", "feed_only")
-
-
-def has_number() -> Column:
-    """The line says which incident it is about."""
-    return F.col("incident_no") != ""
-
-
-def _bucket(buckets: int) -> Column:
-    # Numbers issued close together share a bucket, so that a small increment touches only a few.
-    series = F.left("incident_no", F.length("incident_no") - 4)
-    return F.pmod(F.xxhash64(series), F.lit(buckets)).alias("bucket")
-
-
-class CurrentIncidents:
-    """The current version of each incident. Merges may come in any order, any number of times."""
-
-    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
-        self.table = Table(spark, f"{path}/current", partition_by="bucket")
-        self.quarantine = Table(spark, f"{path}/quarantine", partition_by="origin", regroup=False)
-        self._buckets = self.table.notes.get("buckets", buckets)
-
-    def merge_export(self, lines: DataFrame) -> "CurrentIncidents":
-        """Merge export lines, which must not include the headers."""
-        sourced = lines.select(
-            F.lit("export").alias("origin"),
-            "file_name",
-            F.col("line_no").alias("sequence_no"),
-            F.col("line_text").cast("binary").alias("payload"),
-        )
-        return self._merge(sourced)
-
-    def merge_feed(self, messages: DataFrame) -> "CurrentIncidents":
-        """Merge topic messages."""
-        sourced = messages.select(
-            F.lit("feed").alias("origin"),
-            F.lit("").alias("file_name"),
-            F.col("message_id").alias("sequence_no"),
-            "payload",
-        )
-        return self._merge(sourced)
-
-    def read(self) -> DataFrame:
-        """One row per incident number."""
-        return self.table.read().select("incident_no", "updated_at", "origin", *INCIDENT_VALUES)
-
-    def _merge(self, sourced: DataFrame) -> "CurrentIncidents":
-        stated = ["incident_no", *INCIDENT_VALUES]
-        fault = F.coalesce("reject_reason", F.when(~has_number(), "no_number"))
-        parsed = parse_messages(sourced, *sourced.columns, *stated, "updated_text", "reject_reason")
-        triaged = parsed.select(
-            *_SOURCE,
-            *stated,
-            parse_time(F.col("updated_text")).alias("updated_at"),
-            fault.alias("reject_reason"),
-            F.when(fault.isNotNull(), F.col("payload")).alias("payload"),
-        )
-        with cached(triaged):
-            rejects = triaged.where(~is_accepted()).select(*_SOURCE, "reject_reason", "payload")
-            self.quarantine.insert_new(rejects, _SOURCE)
-            self.table.merge(
-                triaged.where(is_accepted()).select(*stated, *_PRECEDENCE, _bucket(self._buckets)),
-                lambda versions: latest(versions, ["incident_no"], _PRECEDENCE),
-                buckets=self._buckets,
-            )
-        return self
-
-
-class IncidentHistory:
-    """Every version of each incident, with the span of arrival time in which it was current."""
-
-    _SCHEMA = (
-        "incident_no string, version_no bigint, valid_from timestamp, valid_to timestamp, "
-        "occurred_at timestamp, borough string, reason string, company string, delay_min bigint, "
-        "bucket bigint"
-    )
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        buckets: int = BUCKETS,
-        crowded: int = CROWDED_INCIDENT,
-    ):
-        self.table = Table(spark, path, self._SCHEMA, partition_by="bucket")
-        self._buckets = self.table.notes.get("buckets", buckets)
-        self._crowded = crowded
-
-    def extend(self, messages: DataFrame, until: int) -> "IncidentHistory":
-        """Apply the messages that arrived since the last call, up to ``until`` (microseconds)."""
-        if self.table.has_reached(until):
-            return self
-        new = between_cuts(messages, "arrived_at", self.table.notes.get("position"), until)
-        reports = decode_messages(new, "incident_no", "arrived_at", "message_id", *INCIDENT_VALUES)
-        with scratch_scope(self.table.spark):
-            reports = materialize(reports.where(has_number()).select("*", _bucket(self._buckets)))
-            touched = self.table.touched_by(reports)
-            stored = self.table.read(touched)
-            still_open = F.col("valid_to").isNull()
-            candidates = stored.where(still_open).unionByName(
-                reports.withColumnRenamed("arrived_at", "valid_from"), allowMissingColumns=True
-            )
-            crowded = materialize(
-                reports.groupBy("incident_no").count().where(F.col("count") > self._crowded)
-            )
-            versions = _versions(candidates.join(crowded, "incident_no", "anti"), split=False)
-            if not crowded.isEmpty():
-                of_crowded = candidates.join(crowded, "incident_no", "semi")
-                versions = versions.union(_versions(of_crowded, split=True))
-            rows = stored.where(~still_open).union(versions.select(stored.columns))
-            self.table.rewrite(touched, rows, position=until, buckets=self._buckets)
-        return self
-
-    def read(self) -> DataFrame:
-        """One row per version. The current one has no ``valid_to``."""
-        return self.table.read().drop("bucket")
-
-    def as_of(self, time: Column) -> DataFrame:
-        """The version of each incident that was known at ``time``."""
-        superseded = F.coalesce(F.col("valid_to") <= time, F.lit(False))
-        return self.read().where((F.col("valid_from") <= time) & ~superseded)
-
-
-def _versions(candidates: DataFrame, split: bool) -> DataFrame:
-    """Keep the reports that change something, number them, and end each where the next starts.
-
-    A stored version comes first among its incident's rows and brings its number along.
-    """
-    keys, order = ["incident_no"], ["valid_from", "message_id"]
-    segment = [floor_time("valid_from", MINUTE)] if split else []
-    values = F.struct(*INCIDENT_VALUES).alias("values")
-    compared = with_running(
-        candidates, keys, order, segment, {"previous": max_before(F.struct(*order, values))}
-    )
-    changes = compared.where(~values.eqNullSafe(F.col("previous.values")))
-    step = F.coalesce("version_no", F.lit(1)).alias("step")
-    steps = changes.select(*keys, *order, *INCIDENT_VALUES, "bucket", step)
-    spans = {"version_no": running_sum(F.col("step")), "valid_to": min_after(F.col("valid_from"))}
-    return with_running(materialize(steps) if split else steps, keys, order, segment, spans)
+_ARRIVAL = ("arrived_at", "message_id")
 
 
 def compare_sources(exported: DataFrame, streamed: DataFrame) -> DataFrame:
@@ -208,57 +55,65 @@ def restate_top_companies(
 ) -> DataFrame:
     """The leaders over all messages, beside the leaders over each incident's last message."""
     incidents = materialize(incidents)
-    numbered = incidents.where(has_number())
-    last_words = latest(numbered, ["incident_no"], ["arrived_at", "message_id"])
+    last_words = latest(incidents.where(has_number()), ["incident_no"], _ARRIVAL)
     restated = last_words.unionByName(incidents.where(~has_number()))
-    points = materialize(
-        incidents.withColumn("basis", F.lit("reported"))
-        .unionByName(restated.withColumn("basis", F.lit("restated")))
-        .where(report.counted())
-        .groupBy("basis", window_start(hours), "company")
-        .agg(F.sum(report.rule.incident_points()).alias("points"))
-    )
-    return (
-        rank_all(points, ["basis", "window_start"], "points", "company")
-        .groupBy("window_start", "company")
-        .pivot("basis", ["reported", "restated"])
-        .agg(F.max("rank").alias("rank"), F.max(score_of(F.col("points"))).alias("score"))
-        .where(F.least("reported_rank", "restated_rank") <= report.k)
-    )
-
+    return compare_rankings(report, hours, reported=incidents, restated=restated)
 
-@query
-def incident_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each incident's current version, from the export and then from the feed in increments."""
-    current = CurrentIncidents(spark, scratch_path(spark, "current"))
-    current.merge_export(tables.export(spark, data_dir))
-    messages = tables.feed(spark, data_dir)
-    for after, until in pairwise([None, *time_cuts(messages, "arrived_at", increments=2)]):
-        current.merge_feed(between_cuts(messages, "arrived_at", after, until))
-    return current.read()
 
+def corrections_by_company(incidents: DataFrame) -> DataFrame:
+    """Per company, as first reported: how its incidents' last messages differ from their first.
 
-@query
-def incident_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What was known about each incident of the feed at any time, built in increments."""
-    history = IncidentHistory(spark, scratch_path(spark, "history"))
-    messages = tables.feed(spark, data_dir)
-    for until in time_cuts(messages, "arrived_at", increments=2):
-        history.extend(messages, until)
-    return history.read()
+    A long delay is withdrawn if the last message gives a short or unreadable one. That takes half
+    or all of the incident's points out of a restated score.
+    """
+    stated, arrival = F.struct(*INCIDENT_VALUES), F.struct(*_ARRIVAL)
+    first, last = F.col("first"), F.col("last")
+    corrected = first != last
+    fields = {"time": "occurred_at", "borough": "borough", "reason": "reason", "delay": "delay_min"}
+    was_long, is_long = (F.zeroifnull(end["delay_min"]) > LONG_DELAY_MIN for end in (first, last))
+    return (
+        incidents.where(has_number())
+        .groupBy("incident_no")
+        .agg(
+            F.min_by(stated, arrival).alias("first"),
+            F.max_by(stated, arrival).alias("last"),
+            (elapsed(F.min("arrived_at"), F.max("arrived_at")) / HOUR).alias("open_hours"),
+        )
+        .groupBy(first["company"].alias("company"))
+        .agg(
+            F.count("*").alias("incidents"),
+            F.count_if(corrected).alias("corrected"),
+            *(
+                F.count_if(~first[field].eqNullSafe(last[field])).alias(f"{name}_changed")
+                for name, field in fields.items()
+            ),
+            F.count_if(was_long & ~is_long).alias("long_delays_withdrawn"),
+            F.count_if(is_long & ~was_long).alias("long_delays_admitted"),
+            F.avg(F.when(corrected, F.col("open_hours"))).alias("avg_hours_to_settle"),
+        )
+    )
 
 
 @query
-def feed_export_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_export_reconcile(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Per day, how many incidents agree between export and feed, differ, or are in only one."""
     columns = ["incident_no", *INCIDENT_VALUES]
     exported = tables.export_incidents(spark, data_dir, *columns)
     streamed = tables.feed_incidents(spark, data_dir, *columns)
-    return reconcile(exported, streamed, scratch_path(spark, "mismatches"))
+    return reconcile(exported, streamed, job_folder(spark, store))
 
 
 @query
 def top_companies_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly top five as first reported and after corrections and resends are resolved."""
-    columns = ["incident_no", "arrived_at", "message_id", *TOP_COMPANIES.inputs]
+    columns = ["incident_no", *_ARRIVAL, *TOP_COMPANIES.inputs]
     return restate_top_companies(tables.feed_incidents(spark, data_dir, *columns))
+
+
+@query
+def correction_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each company changes after its first report, and whether long delays shrink."""
+    columns = ["incident_no", *_ARRIVAL, *INCIDENT_VALUES]
+    return corrections_by_company(tables.feed_incidents(spark, data_dir, *columns))

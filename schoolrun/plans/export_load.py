@@ -1,14 +1,13 @@
 """Loading export files, with an account of what became of every line."""
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from schoolrun.operators.decoding import INCIDENT_COLUMNS, is_accepted, triage_lines
-from schoolrun.operators.running import max_before, with_running
+from schoolrun.operators.decoding import INCIDENT_COLUMNS, is_accepted
+from schoolrun.operators.triage import triage_lines
 from schoolrun.sinks.table import Table
-from schoolrun.sources.exports import BLOCK, read_export_blocks, with_row_numbers
-
-_PLACE = ("file_name", *BLOCK, "row_no")
+from schoolrun.sources.exports import BLOCK, as_read, list_exports, read_export_blocks
 
 
 class ExportStore:
@@ -19,21 +18,14 @@ class ExportStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._lines = Table(spark, path, partition_by="outcome", regroup=False)
 
     def load(self, folder: str) -> "ExportStore":
-        """Add the exports in a folder, except those that have been loaded before."""
-        blocks = read_export_blocks(self._lines.spark, folder)
-        if self._lines.exists():
-            blocks = blocks.join(self._lines.read({"header"}), "file_name", "anti")
-        triaged = triage_lines(blocks, "file_name", *BLOCK, "read_order", *INCIDENT_COLUMNS)
-        outcome = (
-            F.when(F.col("is_header"), "header")
-            .when(is_accepted(), "incident")
-            .otherwise("quarantine")
-        )
-        filed = with_row_numbers(triaged).withColumn("outcome", outcome).drop("is_header")
-        self._lines.append(filed)
+        """Add the exports in a folder. Those that have been loaded before are not even opened."""
+        names = self._not_loaded(folder) if self._lines.exists() else None
+        if names != []:
+            self._lines.append(_filed(read_export_blocks(self._spark, folder, names)))
         return self
 
     def incidents(self) -> DataFrame:
@@ -42,28 +34,76 @@ class ExportStore:
 
     def quarantine(self) -> DataFrame:
         """The rejected lines, where they stood and why they were rejected."""
-        return self._lines.read({"quarantine"}).select(*_PLACE, "line_text", "reject_reason")
+        return self._lines.read({"quarantine"}).select("file_name", *BLOCK, "row_no", "evidence.*")
 
     def ledger(self) -> DataFrame:
-        """Per export: its lines by outcome, its span of time and how often that time goes back."""
+        """Per export: its lines by outcome, its span of time and how often that time goes back.
+
+        Steps back within a block were marked by the load. Those from one block to the next
+        follow from each block's first and last incident.
+        """
         outcome = F.col("outcome")
         fault = F.when(outcome == "quarantine", F.col("reject_reason"))
-        time = F.when(outcome == "incident", F.col("occurred_at"))
-        second = F.unix_seconds(time)
-        mark = F.when(time.isNotNull(), F.struct(*BLOCK, "row_no", second.alias("second")))
-        lines = with_running(
-            self._lines.read().select(*_PLACE, "outcome", "reject_reason", "occurred_at"),
-            keys=["file_name"],
-            order=["row_no"],
-            segment=[F.col(name) for name in BLOCK],
-            columns={"previous": max_before(mark)},
+        time, second = _incident_time(), F.unix_seconds(_incident_time())
+        incident_row = F.when(outcome == "incident", F.col("row_no"))
+        counts = {
+            "data_lines": outcome != "header",
+            "accepted": outcome == "incident",
+            "bad_field_count": fault == "field_count",
+            "bad_timestamp": fault == "timestamp",
+        }
+        blocks = (
+            self._lines.read()
+            .groupBy("file_name", *BLOCK)
+            .agg(
+                *(F.count_if(condition).alias(name) for name, condition in counts.items()),
+                F.min(time).alias("earliest"),
+                F.max(time).alias("latest"),
+                F.count_if("steps_back").alias("steps_within"),
+                F.min_by(second, incident_row).alias("opening"),
+                F.max_by(second, incident_row).alias("closing"),
+            )
         )
-        return lines.groupBy("file_name").agg(
-            F.count_if(outcome != "header").alias("data_lines"),
-            F.count(time).alias("accepted"),
-            F.count_if(fault == "field_count").alias("bad_field_count"),
-            F.count_if(fault == "timestamp").alias("bad_timestamp"),
-            F.min(time).alias("first_occurred_at"),
-            F.max(time).alias("last_occurred_at"),
-            F.count_if(second < F.col("previous.second")).alias("steps_back"),
+        in_file = Window.partitionBy("file_name").orderBy(*BLOCK)
+        opens_earlier = F.col("opening") < _last_before(F.col("closing"), in_file)
+        return (
+            blocks.withColumn("opens_earlier", opens_earlier)
+            .groupBy("file_name")
+            .agg(
+                *(F.sum(name).alias(name) for name in counts),
+                F.min("earliest").alias("first_occurred_at"),
+                F.max("latest").alias("last_occurred_at"),
+                (F.sum("steps_within") + F.count_if("opens_earlier")).alias("steps_back"),
+            )
         )
+
+    def _not_loaded(self, folder: str) -> list[str]:
+        names = pa.array(list_exports(self._spark, folder), pa.string())
+        listed = self._spark.createDataFrame(pa.table({"file_name": names}))
+        missing = listed.join(self._lines.read({"header"}), "file_name", "anti")
+        return [row.file_name for row in missing.collect()]
+
+
+def _filed(blocks: DataFrame) -> DataFrame:
+    outcome = (
+        F.when((F.col("block_start") == 0) & (F.col("row_no") == 1), "header")
+        .when(is_accepted(), "incident")
+        .otherwise("quarantine")
+    )
+    second = F.unix_seconds(_incident_time())
+    return (
+        triage_lines(blocks, "file_name", *BLOCK, "read_order", *INCIDENT_COLUMNS)
+        .withColumn("row_no", F.row_number().over(as_read()))
+        .withColumn("outcome", outcome)
+        .withColumn("steps_back", second < _last_before(second, as_read()))
+        .drop("read_order")
+    )
+
+
+def _incident_time() -> Column:
+    # A header may look like an incident, but has no time of its own.
+    return F.when(F.col("outcome") == "incident", F.col("occurred_at"))
+
+
+def _last_before(value: Column, ordered: WindowSpec) -> Column:
+    return F.last(value, ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, -1))

@@ -9,6 +9,7 @@ from schoolrun.functions.text import fingerprint, list_items
 from schoolrun.functions.times import THIRTY_DAYS, occurred_on, window_start
 from schoolrun.operators.decoding import decode_lines
 from schoolrun.operators.graph import SMALL_GRAPH_EDGES, linked_components
+from schoolrun.operators.groups import with_group_figures
 from schoolrun.operators.ranking import most_frequent, top_k
 from schoolrun.operators.records import once_per_record
 from schoolrun.sinks.scratch import materialize
@@ -98,12 +99,13 @@ def route_groups(incidents: DataFrame, small_graph: int = SMALL_GRAPH_EDGES) ->
         .join(components, "route", "left")
         .withColumn("component", F.coalesce("component", "route"))
     )
-    groups = routes.groupBy("component").agg(
-        F.min("route").alias("group_route"),
-        F.count("*").alias("group_routes"),
-        F.sum("incidents").alias("group_incidents"),
-    )
-    return routes.join(groups, "component").drop("component", "incidents")
+    return with_group_figures(
+        routes,
+        ["component"],
+        group_route=F.min("route"),
+        group_routes=F.count("*"),
+        group_incidents=F.sum("incidents"),
+    ).drop("component", "incidents")
 
 
 @query

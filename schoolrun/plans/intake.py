@@ -1,19 +1,14 @@
 """Decoding the feed once into an incident table, with a quarantine for all other messages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolrun.catalog import query
 from schoolrun.functions.times import occurred_on, parse_time_leniently
 from schoolrun.operators.cleaning import with_slot
-from schoolrun.operators.decoding import (
-    INCIDENT_COLUMNS,
-    is_accepted,
-    parse_messages,
-    rejected_messages,
-    triage_messages,
-)
-from schoolrun.sinks.scratch import cached, scratch_path
+from schoolrun.operators.decoding import INCIDENT_COLUMNS, parse_messages
+from schoolrun.operators.triage import accepted, rejected, triage_messages
+from schoolrun.sinks.scratch import cached, job_folder
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
 
@@ -28,9 +23,8 @@ class IncidentStore:
     def rebuild(self, messages: DataFrame) -> "IncidentStore":
         """Replace both tables from one pass of decoding, and check that no message got lost."""
         with cached(triage_messages(messages, "message_id", *INCIDENT_COLUMNS)) as triaged:
-            accepted = triaged.where(is_accepted())
-            self.incidents.replace(_as_stored(accepted.withColumn("time_text", F.lit(None))))
-            self.quarantine.replace(rejected_messages(triaged))
+            self.incidents.replace(_as_stored(accepted(triaged), recovered_from=F.lit(None)))
+            self.quarantine.replace(rejected(triaged))
         stored = self.incidents.read().count() + self.quarantine.read().count()
         if stored != (received := messages.count()):
             raise RuntimeError(f"stored {stored} of {received} messages")
@@ -48,44 +42,46 @@ class IncidentStore:
         if not readable.isEmpty():
             parsed = parse_messages(readable, "message_id", "time_text", *INCIDENT_COLUMNS)
             recovered = with_slot(parsed.withColumn("occurred_at", time))
-            self.incidents.insert_new(_as_stored(recovered), ["message_id"])
+            self.incidents.insert_new(_as_stored(recovered, F.col("time_text")), ["message_id"])
             self.quarantine.replace(held.where(time.isNull()))
         return self
 
 
-def _as_stored(incidents: DataFrame) -> DataFrame:
-    recovered_from = F.col("time_text").cast("string").alias("recovered_from")
-    return incidents.select("message_id", *INCIDENT_COLUMNS, recovered_from, occurred_on())
+def _as_stored(incidents: DataFrame, recovered_from: Column) -> DataFrame:
+    odd_time = recovered_from.cast("string").alias("recovered_from")
+    return incidents.select("message_id", *INCIDENT_COLUMNS, odd_time, occurred_on())
 
 
 def write_quarantine(messages: DataFrame, output: str) -> DataFrame:
     """Store only the messages that are no incidents, so that their senders can correct them."""
-    rejects = rejected_messages(triage_messages(messages))
+    rejects = rejected(triage_messages(messages))
     return Table(messages.sparkSession, output).replace(rejects).read()
 
 
 @query
-def decode_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_incidents(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The whole feed decoded into the typed incident table that reports can share."""
-    store = IncidentStore(spark, scratch_path(spark, "incidents"))
-    store.rebuild(tables.feed(spark, data_dir))
-    return store.incidents.read().select("message_id", *INCIDENT_COLUMNS)
+    decoded = IncidentStore(spark, job_folder(spark, store))
+    decoded.rebuild(tables.feed(spark, data_dir))
+    return decoded.incidents.read().select("message_id", *INCIDENT_COLUMNS)
 
 
 @query
-def reject_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_malformed(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The quarantined messages of the feed, each with what is wrong with it."""
-    rejects = write_quarantine(tables.feed(spark, data_dir), scratch_path(spark, "quarantine"))
+    rejects = write_quarantine(tables.feed(spark, data_dir), job_folder(spark, store))
     return rejects.select("message_id", "reject_reason", "field_count", "time_text")
 
 
 @query
-def reprocess_rejected_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def reprocess_rejected_times(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """The incidents that a lenient reading of their time brings back from the quarantine."""
-    store = IncidentStore(spark, scratch_path(spark, "incidents"))
-    store.rebuild(tables.feed(spark, data_dir)).recover_times()
+    decoded = IncidentStore(spark, job_folder(spark, store))
+    decoded.rebuild(tables.feed(spark, data_dir)).recover_times()
     time_text = F.col("recovered_from").alias("time_text")
-    recovered = store.incidents.read().where(time_text.isNotNull())
+    recovered = decoded.incidents.read().where(time_text.isNotNull())
     return recovered.select(
         "message_id", time_text, "occurred_at", "slot", "borough", "reason", "company", "delay_min"
     )

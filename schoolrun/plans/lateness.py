@@ -1,31 +1,24 @@
-"""What the live reports lose to late messages, and how disorderly the topic is."""
+"""What the live reports lose to late messages."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolrun.catalog import query
-from schoolrun.functions.times import DAILY, MILLISECOND, WINDOW_SIZES, elapsed, floor_div
-from schoolrun.operators.closings import ALLOWANCE_S, in_closed_windows, window_closings
-from schoolrun.operators.decoding import decode_messages, parse_messages
-from schoolrun.operators.reports import BOROUGH_DELAY
-from schoolrun.operators.running import max_before, with_running
-from schoolrun.operators.windows import WINDOW, each_of, with_windows
-from schoolrun.sinks.scratch import materialize, scratch_path
+from schoolrun.functions.times import DAILY, MILLISECOND, WINDOW_SIZES, elapsed
+from schoolrun.operators.closings import in_closed_windows, is_late, late_incidents
+from schoolrun.operators.decoding import decode_messages
+from schoolrun.operators.reports import BOROUGH_DELAY, TOP_COMPANIES, TopCompanies
+from schoolrun.operators.windows import WINDOW, each_of
+from schoolrun.plans.companies import compare_rankings
+from schoolrun.sinks.scratch import job_folder, materialize
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
 
 # A second, a minute, an hour, six hours, a day and a week.
 CANDIDATE_ALLOWANCES_S = (1, 60, 3_600, 21_600, 86_400, 604_800)
 
-_OFFSETS_PER_SEGMENT = 2**15
-
-
-def is_late() -> Column:
-    """The incident arrived after its window had closed."""
-    return F.col("arrived_at") > F.col("closed_at")
-
 
 def write_late_messages(
     messages: DataFrame, output: str, sizes: Sequence[int] = WINDOW_SIZES
@@ -35,9 +28,10 @@ def write_late_messages(
     The feed is decoded twice, which costs less than writing out all payloads in between.
     """
     incidents = decode_messages(messages, "message_id", "occurred_at", "arrived_at", "payload")
-    timed = with_windows(incidents, sizes).join(window_closings(incidents, sizes), list(WINDOW))
     missed_by = elapsed("closed_at", "arrived_at", MILLISECOND).alias("missed_by_ms")
-    late = timed.where(is_late()).select("message_id", *WINDOW, "closed_at", missed_by, "payload")
+    late = late_incidents(incidents, sizes).select(
+        "message_id", *WINDOW, "closed_at", missed_by, "payload"
+    )
     return Table(messages.sparkSession, output).replace(late).read()
 
 
@@ -58,6 +52,14 @@ def published_and_complete(incidents: DataFrame, hours: int = DAILY) -> DataFram
     )
 
 
+def published_and_complete_leaders(
+    incidents: DataFrame, report: TopCompanies = TOP_COMPANIES, hours: int = DAILY
+) -> DataFrame:
+    """Each closed window's leading companies at its closing, and once all reports are in."""
+    complete = in_closed_windows(materialize(incidents), [hours])
+    return compare_rankings(report, hours, published=complete.where(~is_late()), complete=complete)
+
+
 def losses_by_allowance(
     incidents: DataFrame,
     allowances_s: Sequence[int] = CANDIDATE_ALLOWANCES_S,
@@ -67,8 +69,7 @@ def losses_by_allowance(
     setting = ["allowance_s", "window_hours"]
     incidents = materialize(incidents.select("occurred_at", "arrived_at"))
     losses = (
-        in_closed_windows(incidents, sizes, allowances_s)
-        .where(is_late())
+        late_incidents(incidents, sizes, allowances_s)
         .groupBy(setting)
         .agg(
             F.count("*").alias("dropped"),
@@ -85,34 +86,10 @@ def losses_by_allowance(
     return completed.select(*setting, "dropped", share, "windows_affected")
 
 
-def partition_health(messages: DataFrame, allowance_s: int = ALLOWANCE_S) -> DataFrame:
-    """Per topic partition: gaps in its offsets, disorder in event time, and lag behind the rest."""
-    timed = materialize(parse_messages(messages, "partition_no", "log_offset", "occurred_at"))
-    replayed = with_running(
-        timed,
-        keys=["partition_no"],
-        order=["log_offset"],
-        segment=[floor_div(F.col("log_offset"), _OFFSETS_PER_SEGMENT)],
-        columns={"newest_before": max_before(F.col("occurred_at"))},
-    )
-    disorder_ms = elapsed("occurred_at", F.greatest("newest_before", "occurred_at"), MILLISECOND)
-    partitions = replayed.groupBy("partition_no").agg(
-        F.count("*").alias("messages"),
-        (F.max("log_offset") - F.min("log_offset") + 1 - F.count("*")).alias("missing_offsets"),
-        F.count("occurred_at").alias("incidents"),
-        F.count_if(disorder_ms > allowance_s * 1_000).alias("out_of_order"),
-        F.max(disorder_ms).alias("max_disorder_ms"),
-        F.max("occurred_at").alias("newest"),
-    )
-    newest_of_all = timed.agg(F.max("occurred_at")).scalar()
-    lag_ms = elapsed("newest", newest_of_all, MILLISECOND)
-    return partitions.withColumn("lag_ms", lag_ms).drop("newest")
-
-
 @query
-def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_message_audit(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The messages that the live reports drop because their window has closed."""
-    late = write_late_messages(tables.feed(spark, data_dir), scratch_path(spark, "late"))
+    late = write_late_messages(tables.feed(spark, data_dir), job_folder(spark, store))
     return late.drop("payload")
 
 
@@ -124,12 +101,13 @@ def late_data_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def lateness_allowance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the feed would be lost at each allowance for disorder, to choose one."""
-    return losses_by_allowance(tables.feed_incidents(spark, data_dir, "occurred_at", "arrived_at"))
+def late_ranking_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily top five as published live and in the end, to see who gains by reporting late."""
+    incidents = tables.feed_incidents(spark, data_dir, "arrived_at", *TOP_COMPANIES.inputs)
+    return published_and_complete_leaders(incidents)
 
 
 @query
-def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing offsets, disorder and lag of each partition of the topic."""
-    return partition_health(tables.feed(spark, data_dir))
+def lateness_allowance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the feed would be lost at each allowance for disorder, to choose one."""
+    return losses_by_allowance(tables.feed_incidents(spark, data_dir, "occurred_at", "arrived_at"))

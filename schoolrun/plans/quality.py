@@ -20,6 +20,7 @@ from schoolrun.operators.decoding import (
     pin,
     split_fields,
 )
+from schoolrun.operators.groups import with_group_figures
 from schoolrun.operators.ranking import most_frequent, top_k
 from schoolrun.operators.reports import BOROUGH_DELAY, TOP_COMPANIES, TOP_REASONS
 from schoolrun.operators.windows import add_up
@@ -36,11 +37,8 @@ def delay_readings(incidents: DataFrame) -> DataFrame:
 def company_spellings(incidents: DataFrame) -> DataFrame:
     """Each different ``company_text`` with its cleaned name and how many texts share that name."""
     texts = incidents.groupBy("company_text").agg(F.count("*").alias("incidents"))
-    named = materialize(with_company(texts))
-    sizes = named.groupBy(F.col("company").alias("name")).agg(F.count("*").alias("spellings"))
-    return named.join(sizes, F.col("company").eqNullSafe(F.col("name"))).select(
-        "company_text", "company", "incidents", "spellings"
-    )
+    named = materialize(with_company(texts).select("company_text", "company", "incidents"))
+    return with_group_figures(named, ["company"], spellings=F.count("*"))
 
 
 def exclusion_funnel(incidents: DataFrame) -> DataFrame:

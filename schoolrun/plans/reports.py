@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from schoolrun.catalog import query
 from schoolrun.functions.times import DAILY, utc_date, window_start
-from schoolrun.operators.decoding import is_accepted, triage_lines
+from schoolrun.operators.decoding import is_accepted
 from schoolrun.operators.reports import BOROUGH_DELAY, TOP_COMPANIES, TOP_REASONS, Report
+from schoolrun.operators.triage import accepted, group_incidents, triage_lines
 from schoolrun.operators.windows import WINDOW, roll_up, sums
-from schoolrun.sinks.scratch import materialize, scratch_path, scratch_scope
+from schoolrun.sinks.scratch import job_folder, materialize, scratch_scope
 from schoolrun.sinks.table import Table
 from schoolrun.sinks.text import publish_lines
 from schoolrun.sources import tables
@@ -43,23 +44,16 @@ def write_export_report(
     spark = lines.sparkSession
     sizes = sizes or report.sizes
     store = f"{output}/query{report.query_no}"
-    fault = ["line_text", "reject_reason"]
-    totals = (
-        triage_lines(lines, *report.inputs)
-        .where(report.counted() | ~is_accepted())
-        .groupBy(window_start(gcd(*sizes)), report.key, *fault)
-        .agg(*sums(report.measures()))
-    )
+    triaged = triage_lines(lines, *report.inputs)
+    groups = group_incidents(triaged, report.counted(), window_start(gcd(*sizes)), report.key)
     with scratch_scope(spark):
-        totals = materialize(totals)
-        rejects = totals.where(~is_accepted()).select(*fault, F.col("incidents").alias("copies"))
+        totals = materialize(groups.agg(*sums(report.measures())))
+        copies = F.col("incidents").alias("copies")
+        rejects = totals.where(~is_accepted()).select("evidence.*", copies)
         Table(spark, f"{store}/quarantine").replace(rejects)
-        counted = totals.where(is_accepted()).drop(*fault)
-        windows = report.windows(roll_up(counted, [report.key], sizes))
+        windows = report.windows(roll_up(accepted(totals), [report.key], sizes))
         stored = Table(spark, f"{store}/lines").replace(windows.select(*WINDOW, "line")).read()
-    for hours in sizes:
-        of_size = stored.where(F.col("window_hours") == hours)
-        publish_lines(of_size, output, f"{report.name(hours)}.txt")
+    publish_lines(stored, output, {hours: report.file_name(hours) for hours in sizes})
     return stored
 
 
@@ -96,6 +90,6 @@ def write_digest(incidents: DataFrame, output: str) -> DataFrame:
 
 
 @query
-def daily_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_digest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """One dashboard record per archived day with the answers of all three reports."""
-    return write_digest(tables.archive(spark, data_dir), scratch_path(spark, "digest"))
+    return write_digest(tables.archive(spark, data_dir), job_folder(spark, store))

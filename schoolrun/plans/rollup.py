@@ -20,7 +20,7 @@ from schoolrun.functions.times import midnight, occurred_on, require_whole_days
 from schoolrun.operators.records import between_cuts, time_cuts
 from schoolrun.operators.reports import REPORTS, BoroughDelay, Report, TopCompanies, TopReasons
 from schoolrun.operators.windows import WINDOW, add_up, window_totals
-from schoolrun.sinks.scratch import scratch_path
+from schoolrun.sinks.scratch import job_folder
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
 
@@ -76,16 +76,16 @@ def report_totals(
 
 
 @query
-def daily_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_rollup_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The daily totals of the archive, loaded in increments that amend past days."""
-    rollup = DailyRollup(spark, scratch_path(spark, "rollup"))
+    rollup = DailyRollup(spark, job_folder(spark, store))
     return rollup.catch_up(tables.archive(spark, data_dir), increments=2).table.read()
 
 
 @query
-def reports_from_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def reports_from_rollup(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The text of all three reports over the archive, worked out from its daily totals alone."""
-    rollup = DailyRollup(spark, scratch_path(spark, "rollup"))
+    rollup = DailyRollup(spark, job_folder(spark, store))
     days = rollup.catch_up(tables.archive(spark, data_dir)).table.read()
 
     def lines(report: Report) -> DataFrame:

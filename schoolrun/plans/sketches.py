@@ -17,7 +17,7 @@ from schoolrun.functions.times import (
     window_start,
 )
 from schoolrun.operators.windows import WINDOW, with_windows
-from schoolrun.sinks.scratch import scratch_path
+from schoolrun.sinks.scratch import job_folder
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
 
@@ -75,8 +75,10 @@ def approx_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def approx_affected_buses(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_affected_buses(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """About how many buses had incidents per borough and window, from stored daily sketches."""
-    sketches = Table(spark, scratch_path(spark, "bus-sketches"))
+    sketches = Table(spark, job_folder(spark, store))
     sketches.replace(daily_bus_sketches(tables.archive(spark, data_dir)))
     return affected_buses(sketches.read())

@@ -18,7 +18,7 @@ from schoolrun.operators.reports import BOROUGH_DELAY, TOP_COMPANIES, TOP_REASON
 from schoolrun.operators.running import max_before, with_running
 from schoolrun.operators.windows import WINDOW, collect_entries, window_totals
 from schoolrun.plans.reports import report_lines, report_results
-from schoolrun.sinks.scratch import materialize, scratch_path
+from schoolrun.sinks.scratch import job_folder, materialize
 from schoolrun.sinks.text import publish_lines
 from schoolrun.sources import tables
 
@@ -172,8 +172,9 @@ def render_company_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def text_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_sink(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The daily borough report over the whole feed, as it stands in its published text file."""
     lines = report_lines(_input(spark, data_dir, BOROUGH_DELAY), BOROUGH_DELAY, [DAILY])
-    path = publish_lines(lines, scratch_path(spark, "report"), f"{BOROUGH_DELAY.name(DAILY)}.txt")
-    return spark.read.text(path, lineSep="\n").toDF("line")
+    folder, name = job_folder(spark, store), BOROUGH_DELAY.file_name(DAILY)
+    publish_lines(lines, folder, {DAILY: name})
+    return spark.read.text(f"{folder}/{name}", lineSep="\n").toDF("line")

@@ -1,4 +1,4 @@
-"""Rates and latencies of the reports, worked out from recorded times and meter readings."""
+"""Rates and latencies of the reports, worked out from recorded times."""
 
 from collections.abc import Sequence
 
@@ -18,6 +18,7 @@ from schoolrun.functions.times import (
 )
 from schoolrun.operators.closings import earliest_arrivals, in_closed_windows
 from schoolrun.operators.decoding import INCIDENT_COLUMNS
+from schoolrun.operators.groups import with_group_figures
 from schoolrun.operators.reports import BOROUGH_DELAY, REPORTS, TOP_COMPANIES, counting_reports
 from schoolrun.operators.running import running_sum, with_running
 from schoolrun.operators.windows import WINDOW, each_of
@@ -25,7 +26,6 @@ from schoolrun.sinks.scratch import materialize
 from schoolrun.sources import tables
 
 _SETTING = ("query_no", "window_hours")
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def rates(
@@ -78,43 +78,6 @@ def window_latencies(incidents: DataFrame) -> DataFrame:
     )
 
 
-def meter_readings(polls: DataFrame) -> DataFrame:
-    """One row per poll and ``direction``, repeated polls counting once.
-
-    ``rate`` is the number under ``avg`` in the first object of a JSON array, and null for any
-    other reply.
-    """
-    reply, parts = F.col("reply"), F.col("parts")
-    # The JSON reader ignores what follows a complete value and keeps what precedes an error.
-    # With an empty array placed behind the reply, only a well-formed reply lets both come out.
-    framed = F.when(reply.rlike(r"\A\s*\[\s*\{"), F.concat(F.lit("["), reply, F.lit(",[]]")))
-    first = F.when(F.slice(parts, 2, 2) == F.array(F.array()), parts[0][0])
-    directions = [F.col(f"reply_{name}").alias(name) for name in ("in", "out")]
-    return (
-        polls.distinct()
-        .unpivot(["run_id", *_SETTING, "polled_at"], directions, "direction", "reply")
-        .withColumn("parts", F.from_json(framed, "array<array<string>>", _STRICT_JSON))
-        .withColumn("rate", F.from_json(first, "avg double", _STRICT_JSON)["avg"])
-        .drop("reply", "parts")
-    )
-
-
-def meter_summary(polls: DataFrame) -> DataFrame:
-    """Per run and direction: polls, failed replies, and the mean, peak and last rate."""
-    rate = F.col("rate")
-    return (
-        meter_readings(polls)
-        .groupBy("run_id", *_SETTING, "direction")
-        .agg(
-            F.count("*").alias("polls"),
-            F.count_if(rate.isNull()).alias("failed"),
-            F.avg(rate).alias("mean_rate"),
-            F.max(rate).alias("peak_rate"),
-            F.max_by(rate, F.when(rate.isNotNull(), F.col("polled_at"))).alias("last_rate"),
-        )
-    )
-
-
 def last_ingests(records: DataFrame, hours: int = WEEKLY) -> DataFrame:
     """Per window and borough, reason or company: its newest record, and whether it came last."""
     names = [
@@ -129,10 +92,10 @@ def last_ingests(records: DataFrame, hours: int = WEEKLY) -> DataFrame:
         .groupBy("window_start", "key_kind", "key_name")
         .agg(F.count("*").alias("incidents"), F.max("ingested_at").alias("last_ingested_at"))
     )
-    group = ["window_start", "key_kind"]
-    settled = per_key.groupBy(group).agg(F.max("last_ingested_at").alias("settled_at"))
+    newest = F.max("last_ingested_at")
+    settled = with_group_figures(per_key, ["window_start", "key_kind"], settled_at=newest)
     settled_last = (F.col("last_ingested_at") == F.col("settled_at")).alias("settled_last")
-    return per_key.join(settled, group).select(*per_key.columns, settled_last)
+    return settled.select(*per_key.columns, settled_last)
 
 
 @query
@@ -156,19 +119,6 @@ def window_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_latencies(tables.feed_incidents(spark, data_dir, "arrived_at", *INCIDENT_COLUMNS))
 
 
-@query
-def meter_rate_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The input and output rate of each instrumented run at every poll that was answered."""
-    readings = meter_readings(tables.read_table(spark, data_dir, "meter_polls"))
-    return readings.where(F.col("rate").isNotNull())
-
-
-@query
-def throughput_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged meter replies of each instrumented run, to compare reports and window sizes."""
-    return meter_summary(tables.read_table(spark, data_dir, "meter_polls"))
-
-
 @query
 def latest_ingest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each weekly figure of the archive got its last record, and which one settled last."""

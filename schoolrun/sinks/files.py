@@ -1,11 +1,17 @@
 """Small file operations on whichever file system the cluster is set up for."""
 
 import posixpath
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def without_globs(path: str) -> str:
+    """A path escaped so that Spark and Hadoop take it literally and not as a pattern."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
 class Folder:
     """A folder on HDFS, an object store or the local disk. Names are relative to it."""
 
@@ -22,14 +28,22 @@ class Folder:
         """How many names the folder's absolute path has."""
         return self._files.makeQualified(self._root).depth()
 
+    def is_on_local_disk(self) -> bool:
+        """Whether the folder is reached through the operating system's own file calls."""
+        return self._files.getUri().getScheme() == "file"
+
     def has(self, name: str) -> bool:
         """Whether there is a file or folder of this name."""
         return self._files.exists(self._path(name))
 
     def names(self, pattern: str) -> list[str]:
         """The last path component of everything that matches a glob, sorted."""
-        found = self._files.globStatus(self._path(pattern)) or []
-        return sorted(status.getPath().getName() for status in found)
+        found = self._files.globStatus(self._path(pattern))
+        if not found:
+            return []
+        # The paths leave the JVM as one text, since fetching each would take several calls.
+        paths = self._jvm.scala.Predef.genericWrapArray(self._hadoop.FileUtil.stat2Paths(found))
+        return sorted(map(posixpath.basename, paths.mkString("\0").split("\0")))
 
     def read(self, name: str) -> str:
         """The content of a small text file."""

@@ -7,10 +7,13 @@ from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from schoolrun.session import PARQUET_TIMES, default_settings, is_local
 from schoolrun.sinks.files import Folder
 
+BROADCAST_BYTES = 32 * 2**20
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -31,6 +34,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, store: str | None) -> str:
+    """Where a named query keeps its tables: in ``store``, to carry on from, or in a new folder."""
+    return store or scratch_path(spark, "job")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
@@ -47,9 +55,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_small(stored: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark a narrow stored table for broadcast if it has few rows; else its joins shuffle."""
-    return stored.hint("broadcast") if stored.count() <= max_rows else stored
+def broadcast_if_small(stored: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a stored table for broadcast if it is small even as text; else its joins shuffle."""
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return stored.hint("broadcast") if size <= max_bytes else stored
 
 
 @contextmanager

@@ -9,6 +9,7 @@ names the folders that make up the table. Nothing is overwritten or deleted::
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from itertools import count
 from typing import Any, Self
@@ -18,15 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from schoolrun.session import PARQUET_TIMES, default_settings
+from schoolrun.session import FEW_PARTITIONS, PARQUET_TIMES, default_settings
 from schoolrun.sinks.files import Folder
 
-# This many appended writes of one tier are packed into a single write of the next.
+# This many writes to one partition are packed into a single write of the next tier.
 PACK_WRITES = 32
 
 # Small partitions cost by the file and not by the byte, so they are spread over all cores.
 _SPREAD_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+# Gets stored rows together with changes to them, and returns what stays.
+Combine = Callable[[DataFrame], DataFrame]
+
 
 class Table:
     """A table with one writer and any number of readers.
@@ -93,13 +97,8 @@ class Table:
         return self.rewrite(None, rows, **notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> Self:
-        """Add ``rows``. Earlier appends are packed now and then, so that the files stay few."""
-        self.rewrite((), rows, **notes)
-        for tier in count():
-            folders = [name for name in self._folders() if name.startswith(f"write={tier}_")]
-            if len(set(map(_write_of, folders))) < PACK_WRITES:
-                return self
-            self._swap(folders, self._read(folders), {}, tier + 1)
+        """Add ``rows``."""
+        return self.rewrite((), rows, **notes)
 
     def insert_new(self, rows: DataFrame, key: Sequence[str], **notes: Any) -> Self:
         """Add the rows whose non-null key is not yet in their partition.
@@ -111,31 +110,43 @@ class Table:
             rows = rows.join(known, list(key), "anti").select(rows.columns)
         return self.append(rows, **notes)
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: Any
-    ) -> Self:
-        """Rewrite only the partitions that ``changes`` touch.
+    def merge(self, changes: DataFrame, combine: Combine, **notes: Any) -> Self:
+        """Combine ``changes`` with the partitions that they fall in, and rewrite only those.
 
-        ``combine`` gets their stored rows together with the changes and returns what stays.
         ``changes`` is read twice, so it should be cached or stored.
         """
+        return self._combine(self.touched_by(changes), changes, combine, notes)
+
+    def upsert(self, changes: DataFrame, key: str, combine: Combine, **notes: Any) -> Self:
+        """Like ``merge``, for changes that can move a key from one partition to another.
+
+        The key column is searched for the partitions that hold a changed key, and only those are
+        rewritten. New keys are just added.
+        """
         if not self.exists():
             return self.replace(combine(changes), **notes)
-        touched = self.touched_by(changes)
-        return self.rewrite(touched, combine(self.read(touched).unionByName(changes)), **notes)
+        matched = self.read().join(changes.select(key).distinct(), key, "semi")
+        return self._combine(self.touched_by(matched), changes, combine, notes)
 
     def rewrite(self, partitions: Collection[str] | None, rows: DataFrame, **notes: Any) -> Self:
         """Retire some partitions, or all for None, and add ``rows``, in one commit."""
         if not self.has_reached(notes.get("position")):
             self._swap(self._folders(partitions), rows, notes)
+            self._pack()
         return self
 
     def retired_folders(self) -> list[str]:
         """The writes that are no longer part of the table, for a retention job to clear."""
-        live = set(map(_write_of, self._folders()))
+        live = {folder.partition("/")[0] for folder in self._folders()}
         written = Folder(self.spark, f"{self.path}/data").names("write=*")
         return [f"{self.path}/data/{name}" for name in written if name not in live]
 
+    def _combine(
+        self, touched: set[str] | None, changes: DataFrame, combine: Combine, notes: dict
+    ) -> Self:
+        rows = self.read(touched).unionByName(changes) if self.exists() else changes
+        return self.rewrite(touched, combine(rows), **notes)
+
     def _folders(self, partitions: Collection[str] | None = None) -> list[str]:
         folders = self._current()["folders"]
         return [name for name in folders if partitions is None or _partition_of(name) in partitions]
@@ -153,6 +164,16 @@ class Table:
             stored = reader.parquet(*(f"{data}/{name}" for name in folders))
         return stored.select(self._schema.names)
 
+    def _pack(self) -> None:
+        """Keep the files of each partition few, while rewriting no row more than a few times."""
+        for tier in count():
+            of_tier = [name for name in self._folders() if name.startswith(f"write={tier}_")]
+            writes = Counter(map(_partition_of, of_tier))
+            scattered = [name for name in of_tier if writes[_partition_of(name)] >= PACK_WRITES]
+            if not scattered:
+                return
+            self._swap(scattered, self._read(scattered), {}, tier + 1)
+
     def _swap(self, retired: Sequence[str], rows: DataFrame, notes: dict, tier: int = 0) -> None:
         """Commit ``rows`` in place of some folders. Fails if another writer commits first."""
         kept = set(self._commit["folders"]).difference(retired)
@@ -172,7 +193,8 @@ class Table:
             return [name]
         if self._regroup:
             rows = rows.hint("rebalance", self._partition_by)
-        with default_settings(rows.sparkSession, {**PARQUET_TIMES, **_SPREAD_WRITES}):
+        layout = _SPREAD_WRITES if self._regroup else FEW_PARTITIONS
+        with default_settings(rows.sparkSession, {**PARQUET_TIMES, **layout}):
             rows.write.partitionBy(self._partition_by).parquet(path)
         return [f"{name}/{part}" for part in Folder(self.spark, path).names("*=*")]
 
@@ -198,9 +220,5 @@ def _commit_name(version: int) -> str:
     return f"{version:012d}.json"
 
 
-def _write_of(folder: str) -> str:
-    return folder.partition("/")[0]
-
-
 def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    return folder.partition("/")[2].partition("=")[2]

@@ -1,5 +1,6 @@
-"""Text reports: one file, one line per window."""
+"""Text reports: one file per window size, one line per window."""
 
+from collections.abc import Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,24 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 from schoolrun.sinks.files import Folder
 
 
-def publish_lines(lines: DataFrame, folder: str, name: str, order: str = "window_start") -> str:
-    """Write the column ``line`` to the file ``name``, which takes the place of an earlier edition.
+def publish_lines(lines: DataFrame, folder: str, names: Mapping[int, str]) -> None:
+    """Write the column ``line`` in window order, to the file that ``names`` gives for each size.
 
-    A report has one line per window, so its length follows the calendar and not the amount of
-    input, and one task can write it. Readers never see a half-written file. Returns its path.
+    Each file takes the place of its earlier edition, and readers never see it half-written. Its
+    length follows the calendar and not the amount of input, so one task can write it.
     """
     output = Folder(lines.sparkSession, folder)
     draft = f"_draft-{uuid4().hex}"
-    in_order = lines.select(order, "line").repartition(1).sortWithinPartitions(order)
+    writer = (
+        lines.repartition(len(names), "window_hours")
+        .sortWithinPartitions("window_hours", "window_start")
+        .select("window_hours", "line")
+        .write.partitionBy("window_hours")
+        .option("maxRecordsPerFile", 0)
+    )
     try:
-        in_order.select("line").write.option("maxRecordsPerFile", 0).text(
-            f"{folder}/{draft}", compression="none"
-        )
-        (part,) = output.names(f"{draft}/part-*")
-        output.move(f"{draft}/{part}", name, replace=True)
+        writer.text(f"{folder}/{draft}", compression="none")
+        for hours, name in names.items():
+            of_size = f"{draft}/window_hours={hours}"
+            if parts := output.names(f"{of_size}/part-*"):
+                (part,) = parts
+                output.move(f"{of_size}/{part}", name, replace=True)
+            else:
+                output.create(name, "", replace=True)
     finally:
         output.discard(draft)
-    return f"{folder}/{name}"
 
 
 def publish_nothing(spark: SparkSession, folder: str, name: str) -> None:

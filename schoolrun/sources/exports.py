@@ -4,10 +4,12 @@ An export is either one file, or a subfolder that holds its consecutive parts in
 Large files are read in blocks by many tasks.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from schoolrun.sinks.files import Folder
+from schoolrun.sinks.files import Folder, without_globs
 
 # The CSV reader is the one that can skip a header without a shuffle. No line holds a carriage
 # return, so with that as its separator and quote it leaves every line whole.
@@ -16,17 +18,44 @@ _WHOLE_LINES = {"header": True, "sep": "\r\r", "quote": "\r", "recursiveFileLook
 BLOCK = ("part", "block_start")
 
 
-def scan_exports(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+def list_exports(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the exports in a folder. Like Spark's readers, this passes over hidden ones."""
+    return [name for name in Folder(spark, folder).names("*") if not name.startswith(("_", "."))]
+
+
+def scan_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The ``line_text`` of all lines that are neither a header nor blank, in no order."""
-    reader = spark.readStream if streaming else spark.read
-    return reader.schema("line_text string").options(**_WHOLE_LINES).csv(folder)
+    return spark.read.schema("line_text string").options(**_WHOLE_LINES).csv(folder)
+
 
+def stream_exports(
+    spark: SparkSession, folder: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The same lines as a stream of messages, so that live jobs can run without a broker.
+
+    A line's sender is its file, and it arrives when the file was written. It has no id or offset.
+    """
+    reader = spark.readStream.schema("line_text string").options(**_WHOLE_LINES, **(options or {}))
+    unknown = ("message_id", "partition_no", "log_offset")
+    return reader.csv(folder).select(
+        *(F.lit(None).cast("long").alias(name) for name in unknown),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("_metadata.file_path").alias("sender"),
+        F.col("line_text").cast("binary").alias("payload"),
+    )
 
-def read_export_blocks(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line, headers and blank ones too, with its export's ``file_name`` and its block."""
+
+def read_export_blocks(
+    spark: SparkSession, folder: str, names: Sequence[str] | None = None
+) -> DataFrame:
+    """Every line of the named exports or of all, with the export's ``file_name`` and its block.
+
+    Headers and blank lines are included.
+    """
+    paths = [folder] if names is None else [without_globs(f"{folder}/{name}") for name in names]
     below_folder = rf"\A[^:/]+:(?://[^/]*)?/(?:[^/]+/){{{Folder(spark, folder).depth()}}}([^/]+)"
     encoded_name = F.regexp_extract("_metadata.file_path", below_folder, 1)
-    return spark.read.text(folder, recursiveFileLookup=True).select(
+    return spark.read.text(paths, recursiveFileLookup=True).select(
         F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_path").alias("part"),
         F.col("_metadata.file_block_start").alias("block_start"),
@@ -35,14 +64,6 @@ def read_export_blocks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def with_row_numbers(blocks: DataFrame) -> DataFrame:
-    """Number the lines of each block in ``row_no`` and mark the headers in ``is_header``.
-
-    This shuffles by block, so narrow the lines down to the wanted columns first.
-    """
-    as_read = Window.partitionBy("file_name", *BLOCK).orderBy("read_order")
-    return (
-        blocks.withColumn("row_no", F.row_number().over(as_read))
-        .withColumn("is_header", (F.col("block_start") == 0) & (F.col("row_no") == 1))
-        .drop("read_order")
-    )
+def as_read() -> WindowSpec:
+    """The lines of one block in their order. This shuffles, so narrow the lines down first."""
+    return Window.partitionBy("file_name", *BLOCK).orderBy("read_order")

@@ -1,12 +1,13 @@
 """The four input tables, stored as ``<data folder>/<table>.parquet``: one file or a folder."""
 
-import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolrun.operators.cleaning import with_slot
 from schoolrun.operators.decoding import decode_lines, decode_messages
+from schoolrun.sinks.files import without_globs
 
 SCHEMAS = {
     "feed_messages": (
@@ -30,11 +31,18 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
+def stream_folder(
+    spark: SparkSession, folder: str, table: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The rows of the Parquet files that appear in a folder and have the columns of ``table``."""
+    return spark.readStream.schema(SCHEMAS[table]).options(**(options or {})).parquet(folder)
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table as a stream that delivers all stored rows as one backlog."""
     # A file stream refuses the path of a single file, but takes a glob that matches one.
-    literal_dir = re.sub(r"([\\{}\[\]*?])", r"\\\1", str(data_dir))
-    return spark.readStream.schema(SCHEMAS[table]).parquet(f"{literal_dir}/{{{table}.parquet}}")
+    pattern = f"{without_globs(str(data_dir))}/{{{table}.parquet}}"
+    return stream_folder(spark, pattern, table)
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:

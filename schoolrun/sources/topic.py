@@ -1,4 +1,4 @@
-"""The incident feed as a stream of messages, from a Kafka topic or from a folder.
+"""The incident feed as a stream of messages, from a Kafka topic, a folder or export files.
 
 Every reader yields the columns of the ``feed_messages`` table, so each live job runs on any of
 them.
@@ -10,7 +10,10 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schoolrun.sources.tables import SCHEMAS
+from schoolrun.sources.exports import stream_exports
+from schoolrun.sources.tables import stream_folder
+
+_EXPORTS = "exports:"
 
 # A message's id is its partition followed by this many bits of offset.
 _OFFSET_BITS = 48
@@ -49,14 +52,19 @@ def read_message_folder(
     spark: SparkSession, folder: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Messages from the Parquet files that appear in a folder."""
-    reader = spark.readStream.schema(SCHEMAS["feed_messages"])
-    return reader.options(**(options or {})).parquet(folder)
+    return stream_folder(spark, folder, "feed_messages", options)
 
 
 def read_messages(
     spark: SparkSession, source: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Messages from ``kafka://host:port[,host:port]/topic``, or else from a folder."""
+    """Messages from the source that an address names.
+
+    That is a topic as in ``kafka://host:port[,host:port]/topic``, export files as in
+    ``exports:<folder>``, or else a folder of messages.
+    """
+    if source.startswith(_EXPORTS):
+        return stream_exports(spark, source.removeprefix(_EXPORTS), options)
     address = urlsplit(source)
     if address.scheme != "kafka":
         return read_message_folder(spark, source, options)

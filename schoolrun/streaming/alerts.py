@@ -25,7 +25,7 @@ from schoolrun.operators.ranking import cumulative_histogram, percentile_of, top
 from schoolrun.operators.records import once_per_record
 from schoolrun.operators.reports import BOROUGH_DELAY, TOP_COMPANIES, TopCompanies
 from schoolrun.operators.windows import add_up
-from schoolrun.sinks.scratch import broadcast_if_small, cached, scratch_path
+from schoolrun.sinks.scratch import broadcast_if_small, cached, job_folder
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
 from schoolrun.streaming.run import Appended, Run
@@ -210,33 +210,39 @@ def start_silence_alerts(messages: DataFrame, run: Run, silent_hours: int = 96)
 
 
 @query
-def company_score_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_score_alert_stream(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """The moment at which a company's disruption score for a day first reached 1.5."""
-    with Run(spark, scratch_path(spark, "score-alerts")) as run:
+    with Run(spark, job_folder(spark, store)) as run:
         alerts = start_score_alerts(tables.archive_stream(spark, data_dir), run)
     return alerts.read()
 
 
 @query
-def borough_baseline_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def borough_baseline_alert_stream(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Live incidents whose delay is unusually long for their borough and slot in the archive."""
     history = tables.archive(spark, data_dir)
-    with Run(spark, scratch_path(spark, "baseline-alerts")) as run:
+    with Run(spark, job_folder(spark, store)) as run:
         alerts = start_baseline_alerts(history, tables.feed_stream(spark, data_dir), run)
     return alerts.read()
 
 
 @query
-def breakdown_follow_up_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def breakdown_follow_up_stream(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Buses in trouble again within a day of a mechanical problem, a sign of a poor repair."""
-    with Run(spark, scratch_path(spark, "follow-ups")) as run:
+    with Run(spark, job_folder(spark, store)) as run:
         alerts = start_follow_up_alerts(tables.archive_stream(spark, data_dir), run)
     return alerts.read()
 
 
 @query
-def silent_sender_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def silent_sender_stream(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Senders that stopped reporting for over four days, which flatters their score."""
-    with Run(spark, scratch_path(spark, "silences")) as run:
+    with Run(spark, job_folder(spark, store)) as run:
         silences = start_silence_alerts(tables.feed_stream(spark, data_dir), run)
     return silences.read().drop("week")

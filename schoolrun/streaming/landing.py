@@ -7,7 +7,8 @@ from schoolrun.catalog import query
 from schoolrun.functions.text import fingerprint, message_line
 from schoolrun.functions.times import utc_date, week_of
 from schoolrun.operators.decoding import INCIDENT_VALUES
-from schoolrun.sinks.scratch import scratch_path
+from schoolrun.operators.triage import triage_messages
+from schoolrun.sinks.scratch import job_folder
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
 from schoolrun.streaming.run import Appended, Run
@@ -50,22 +51,22 @@ def start_deduplication(messages: DataFrame, run: Run) -> Table:
         distinct.insert_new(lines, ["digest"], position=delivery)
 
     stamped = messages.withColumn("digest", fingerprint(message_line(F.col("payload"))))
-    columns = ["digest", "incident_no", *INCIDENT_VALUES]
-    run.handle_incidents(stamped, "distinct_incidents", columns, deliver)
+    triaged = triage_messages(stamped, "digest", "incident_no", *INCIDENT_VALUES)
+    run.handle_incidents(triaged, "distinct_incidents", deliver)
     return distinct
 
 
 @query
-def topic_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_landing_stream(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Every message of the topic, landed once as text for later jobs to replay."""
-    with Run(spark, scratch_path(spark, "landing")) as run:
+    with Run(spark, job_folder(spark, store)) as run:
         landed = start_landing(tables.feed_stream(spark, data_dir), run)
     return landed.read().drop("arrived_at", "sender")
 
 
 @query
-def dedupe_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_feed_stream(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The incidents of the feed with each line passed on once, however often it was sent."""
-    with Run(spark, scratch_path(spark, "distinct")) as run:
+    with Run(spark, job_folder(spark, store)) as run:
         distinct = start_deduplication(tables.feed_stream(spark, data_dir), run)
     return distinct.read().select("incident_no", *INCIDENT_VALUES)

@@ -13,8 +13,9 @@ from schoolrun.catalog import query
 from schoolrun.functions.times import HOUR, MILLISECOND, SECOND, THIRTY_DAYS, WEEKLY, elapsed
 from schoolrun.operators.closings import ALLOWANCE_S, Clock, window_closings, with_ingest_time
 from schoolrun.operators.reports import BOROUGH_DELAY, TOP_COMPANIES, TOP_REASONS, Report
+from schoolrun.operators.triage import triage_messages
 from schoolrun.operators.windows import WINDOW, with_windows
-from schoolrun.sinks.scratch import scratch_path
+from schoolrun.sinks.scratch import job_folder
 from schoolrun.sinks.text import publish_lines, publish_nothing
 from schoolrun.sources import tables
 from schoolrun.streaming.reports import finished_windows
@@ -50,8 +51,8 @@ class InstrumentedReport:
         self.meter = run.table(f"{name}_meter")
         if not self.windows.exists():
             publish_nothing(run.spark, run.output, self._file_name)
-        columns = ["ingested_at", *report.inputs]
-        run.handle_incidents(with_ingest_time(messages, clock), name, columns, self._deliver)
+        triaged = triage_messages(with_ingest_time(messages, clock), "ingested_at", *report.inputs)
+        run.handle_incidents(triaged, name, self._deliver)
 
     def latencies(self) -> DataFrame:
         """One row per emitted window."""
@@ -73,7 +74,7 @@ class InstrumentedReport:
         closed = self.totals.read({str(delivery)})
         if str(delivery) in self.totals.partitions():
             self.windows.append(self._emit(closed), position=delivery)
-            publish_lines(self.windows.read(), self._run.output, self._file_name)
+            publish_lines(self.windows.read(), self._run.output, {self._hours: self._file_name})
         self.meter.append(self._meter_reading(seen, closed, delivery), position=delivery)
 
     def _updated_totals(self, incidents: DataFrame, delivery: int) -> DataFrame:
@@ -136,26 +137,32 @@ class InstrumentedReport:
 
 
 def _recorded_latencies(
-    spark: SparkSession, data_dir: str, report: Report, hours: int
+    spark: SparkSession, data_dir: str, store: str | None, report: Report, hours: int
 ) -> DataFrame:
-    with Run(spark, scratch_path(spark, "latency")) as run:
+    with Run(spark, job_folder(spark, store)) as run:
         job = InstrumentedReport(tables.feed_stream(spark, data_dir), run, report, hours)
     return job.latencies()
 
 
 @query
-def borough_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def borough_latency_report(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """How long after its last input each 30-day window of borough averages comes out."""
-    return _recorded_latencies(spark, data_dir, BOROUGH_DELAY, THIRTY_DAYS)
+    return _recorded_latencies(spark, data_dir, store, BOROUGH_DELAY, THIRTY_DAYS)
 
 
 @query
-def reason_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def reason_latency_report(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Each week's top reasons, and how long after their last input they come out."""
-    return _recorded_latencies(spark, data_dir, TOP_REASONS, WEEKLY)
+    return _recorded_latencies(spark, data_dir, store, TOP_REASONS, WEEKLY)
 
 
 @query
-def company_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_latency_report(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """How long after its last input each week's company ranking comes out."""
-    return _recorded_latencies(spark, data_dir, TOP_COMPANIES, WEEKLY)
+    return _recorded_latencies(spark, data_dir, store, TOP_COMPANIES, WEEKLY)

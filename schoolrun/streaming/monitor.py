@@ -2,21 +2,31 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from schoolrun.catalog import query
 from schoolrun.functions.times import MILLISECOND, elapsed
-from schoolrun.sinks.scratch import scratch_path
+from schoolrun.sinks.scratch import job_folder
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
 from schoolrun.streaming.reports import LiveReport, all_windows, choose_settings, launch
 from schoolrun.streaming.run import Run
 
 _DELIVERY = ["query_no", "window_hours", "delivery"]
-_PROGRESS = (
-    "query_no int, window_hours int, delivery bigint, began_at string, duration_ms bigint, "
-    "input_records bigint, state_rows bigint, late_groups bigint"
+_PROGRESS = pa.schema(
+    {
+        "query_no": pa.int32(),
+        "window_hours": pa.int32(),
+        "delivery": pa.int64(),
+        "began_at": pa.string(),
+        "duration_ms": pa.int64(),
+        "input_records": pa.int64(),
+        "state_rows": pa.int64(),
+        "late_groups": pa.int64(),
+    }
 )
 
 
@@ -42,22 +52,24 @@ def record_progress(metrics: Table, reports: Sequence[LiveReport]) -> None:
         for progress in live.query.recentProgress:
             if "addBatch" in progress.durationMs and progress.batchId > recorded.get(name, -1):
                 recorded[name] = progress.batchId
-                (state,) = progress.stateOperators
-                rows.append(
-                    (
-                        live.report.query_no,
-                        live.hours,
-                        progress.batchId,
-                        progress.timestamp,
-                        progress.batchDuration,
-                        progress.numInputRows,
-                        state.numRowsTotal,
-                        state.numRowsDroppedByWatermark,
-                    )
-                )
+                rows.append(_progress_row(live, progress))
     if rows or not metrics.exists():
-        deliveries = metrics.spark.createDataFrame(rows, _PROGRESS).coalesce(1)
-        metrics.append(_with_output(deliveries, reports), recorded=recorded)
+        deliveries = metrics.spark.createDataFrame(pa.Table.from_pylist(rows, _PROGRESS))
+        metrics.append(_with_output(deliveries, reports).hint("rebalance"), recorded=recorded)
+
+
+def _progress_row(live: LiveReport, progress: StreamingQueryProgress) -> dict[str, object]:
+    (state,) = progress.stateOperators
+    return {
+        "query_no": live.report.query_no,
+        "window_hours": live.hours,
+        "delivery": progress.batchId,
+        "began_at": progress.timestamp,
+        "duration_ms": progress.batchDuration,
+        "input_records": progress.numInputRows,
+        "state_rows": state.numRowsTotal,
+        "late_groups": state.numRowsDroppedByWatermark,
+    }
 
 
 def _with_output(deliveries: DataFrame, reports: Sequence[LiveReport]) -> DataFrame:
@@ -98,8 +110,8 @@ def summarise_metrics(metrics: DataFrame) -> DataFrame:
 
 
 @query
-def live_latency_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_latency_monitor(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Wall-clock latency and rates of all live reports while they work off the feed."""
-    with Run(spark, scratch_path(spark, "monitored")) as run:
+    with Run(spark, job_folder(spark, store)) as run:
         metrics = monitor(run, launch(tables.feed_stream(spark, data_dir), run, choose_settings()))
     return summarise_metrics(metrics.read())

@@ -18,7 +18,7 @@ from schoolrun.operators.reports import (
     choose_reports,
 )
 from schoolrun.operators.windows import WINDOW, sums
-from schoolrun.sinks.scratch import cached, scratch_path
+from schoolrun.sinks.scratch import cached, job_folder
 from schoolrun.sinks.table import no_rows
 from schoolrun.sinks.text import publish_lines, publish_nothing
 from schoolrun.sources import tables
@@ -53,7 +53,7 @@ class LiveReport:
     ):
         self.report, self.hours, self._run = report, hours, run
         self._table = run.table(report.name(hours))
-        self._file_name = f"{report.name(hours)}.txt"
+        self._file_name = report.file_name(hours)
         if not self._table.exists():
             publish_nothing(run.spark, run.output, self._file_name)
 
@@ -78,7 +78,7 @@ class LiveReport:
             # Counting visits every partition, which Spark needs in order to commit its state.
             if totals.count():
                 self._table.append(self._finish(totals, delivery), position=delivery)
-                publish_lines(self._table.read(), self._run.output, self._file_name)
+                publish_lines(self._table.read(), self._run.output, {self.hours: self._file_name})
 
     def _finish(self, totals: DataFrame, delivery: int) -> DataFrame:
         return finished_windows(self.report, totals).withColumns(
@@ -130,33 +130,35 @@ def all_windows(reports: Sequence[LiveReport], *columns: str) -> DataFrame:
     return reduce(DataFrame.union, (live.windows().select(*columns) for live in reports))
 
 
-def _daily_results(spark: SparkSession, data_dir: str, report: Report) -> DataFrame:
-    with Run(spark, scratch_path(spark, "live")) as run:
+def _daily_results(
+    spark: SparkSession, data_dir: str, store: str | None, report: Report
+) -> DataFrame:
+    with Run(spark, job_folder(spark, store)) as run:
         live = start_report(tables.feed_stream(spark, data_dir), run, report, DAILY)
     return live.results()
 
 
 @query
-def borough_delay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def borough_delay_stream(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The average delay per borough of each day that the live job has closed."""
-    return _daily_results(spark, data_dir, BOROUGH_DELAY).drop("incidents")
+    return _daily_results(spark, data_dir, store, BOROUGH_DELAY).drop("incidents")
 
 
 @query
-def top_reasons_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_reasons_stream(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The three commonest reasons per slot of each day that the live job has closed."""
-    return _daily_results(spark, data_dir, TOP_REASONS)
+    return _daily_results(spark, data_dir, store, TOP_REASONS)
 
 
 @query
-def top_companies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_companies_stream(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The five most disruptive companies of each day that the live job has closed."""
-    return _daily_results(spark, data_dir, TOP_COMPANIES)
+    return _daily_results(spark, data_dir, store, TOP_COMPANIES)
 
 
 @query
-def report_launcher(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_launcher(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The lines of all three live reports at all their window sizes, run together on one feed."""
-    with Run(spark, scratch_path(spark, "live")) as run:
+    with Run(spark, job_folder(spark, store)) as run:
         reports = launch(tables.feed_stream(spark, data_dir), run, choose_settings())
     return all_windows(reports, "query_no", *WINDOW, "incidents", "line")

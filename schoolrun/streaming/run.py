@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from schoolrun.operators.decoding import is_accepted, rejected_messages, triage_messages
-from schoolrun.session import PARQUET_TIMES, default_settings, is_local
+from schoolrun.operators.decoding import is_accepted
+from schoolrun.operators.triage import accepted, rejected, triage_messages
+from schoolrun.session import FEW_PARTITIONS, PARQUET_TIMES, default_settings, is_local
 from schoolrun.sinks.files import Folder
 from schoolrun.sinks.scratch import cached, scratch_scope
 from schoolrun.sinks.table import Table
@@ -19,6 +20,14 @@ Handler = Callable[[DataFrame, int], None]
 
 _POLL_S = 0.5
 
+# On a local disk a plain rename is atomic, and the default kind starts a process for each file.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 class Appended:
     """The Parquet files that a query appends, each row exactly once."""
@@ -52,7 +61,7 @@ class Run:
         self.output = output
         self._every = every
         self._queries: list[StreamingQuery] = []
-        self._quarantines: list[Appended | Table] = []
+        self._quarantines: list[Callable[[], DataFrame]] = []
 
         runs = Folder(spark, f"{output}/runs")
         newest = max(map(int, runs.names("[0-9]*")), default=0)
@@ -61,6 +70,13 @@ class Run:
         self.start_no = len(runs.names(f"{number}/starts/[0-9]*")) + 1
         runs.create(f"{number}/starts/{self.start_no:06d}", spark.sparkContext.applicationId)
 
+        self._settings: dict[str, object] = dict(PARQUET_TIMES)
+        if runs.is_on_local_disk():
+            self._settings |= _PLAIN_RENAMES
+        if is_local(spark):
+            # State partitions are never merged, and Spark's default of 200 swamps one machine.
+            self._settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+
     def __enter__(self) -> "Run":
         return self
 
@@ -98,18 +114,26 @@ class Run:
         return self._start(stream.writeStream.foreachBatch(deliver), name, {})
 
     def handle_incidents(
-        self, messages: DataFrame, name: str, columns: Sequence[str], handler: Handler
+        self,
+        triaged: DataFrame,
+        name: str,
+        handler: Handler,
+        condense: Callable[[DataFrame], DataFrame] | None = None,
     ) -> StreamingQuery:
-        """Start decoding messages: rejects go to a quarantine, cached incidents to ``handler``."""
+        """Start parting triaged messages: rejects to a quarantine, incidents to ``handler``.
+
+        A delivery is decoded once and cached for both. ``condense`` aggregates it beforehand by
+        way of ``group_incidents``, so that only totals are cached and handled.
+        """
         quarantine = self.table(f"{name}_quarantine")
-        self._quarantines.append(quarantine)
+        self._quarantines.append(quarantine.read)
 
-        def deliver(triaged: DataFrame, delivery: int) -> None:
-            with cached(triaged):
-                quarantine.append(rejected_messages(triaged), position=delivery)
-                handler(triaged.where(is_accepted()).select(*columns), delivery)
+        def deliver(rows: DataFrame, delivery: int) -> None:
+            with cached(condense(rows) if condense else rows) as decoded:
+                quarantine.append(rejected(decoded), position=delivery)
+                handler(accepted(decoded), delivery)
 
-        return self.handle(triage_messages(messages, *columns), name, deliver)
+        return self.handle(triaged, name, deliver)
 
     def decode(self, messages: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
         """The incidents among some messages, as a stream that any number of queries can read.
@@ -118,16 +142,15 @@ class Run:
         query reads and decodes the feed, once, and files each message as accepted or not.
         """
         triaged = triage_messages(messages, *columns).withColumn("accepted", is_accepted())
-        intake = self.append(triaged, f"{name}_intake", partition_by=["accepted"])
-        self._quarantines.append(intake)
+        intake = self.append(triaged, f"{name}_intake", ["accepted"], FEW_PARTITIONS)
+        self._quarantines.append(lambda: rejected(intake.read().where("NOT accepted")))
         if not self._every:
             self.wait()
         return intake.follow().where("accepted").select(*columns)
 
     def rejects(self) -> DataFrame:
         """The malformed messages that this run has set aside so far."""
-        stored = (rejected_messages(quarantine.read()) for quarantine in self._quarantines)
-        return reduce(DataFrame.union, stored)
+        return reduce(DataFrame.union, (read() for read in self._quarantines))
 
     def wait(self, timeout_s: float = float("inf")) -> bool:
         """Whether all queries end within the timeout. The failure of any one is raised."""
@@ -145,13 +168,9 @@ class Run:
     def _start(
         self, writer: DataStreamWriter, name: str, settings: Mapping[str, object]
     ) -> StreamingQuery:
-        if is_local(self.spark):
-            # State partitions are never merged, and Spark's default of 200 swamps one machine.
-            cores = self.spark.sparkContext.defaultParallelism
-            settings = {"spark.sql.shuffle.partitions": cores, **settings}
         trigger = {"processingTime": self._every} if self._every else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
-        with default_settings(self.spark, {**PARQUET_TIMES, **settings}):
+        with default_settings(self.spark, {**self._settings, **settings}):
             query = writer.outputMode("append").trigger(**trigger).start()
         self._queries.append(query)
         return query

@@ -6,7 +6,7 @@ rewrites only the weeks that it touches.
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from schoolrun.catalog import query
@@ -15,8 +15,9 @@ from schoolrun.functions.scoring import score_of
 from schoolrun.functions.times import DAILY, WEEKLY, week_of, window_start
 from schoolrun.operators.ranking import top_k
 from schoolrun.operators.reports import BOROUGH_DELAY, TOP_COMPANIES, TopCompanies
+from schoolrun.operators.triage import group_incidents, triage_messages
 from schoolrun.operators.windows import add_up, sums
-from schoolrun.sinks.scratch import cached, scratch_path
+from schoolrun.sinks.scratch import cached, job_folder
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
 from schoolrun.streaming.run import Run
@@ -35,6 +36,11 @@ _AVERAGES = (
 _COUNTERS = "window_start timestamp, company string, week date, incidents bigint"
 
 
+def _window_keys(hours: int, key: str, time: str = "occurred_at") -> list[Column | str]:
+    start = window_start(hours, time)
+    return [start, key, week_of(start)]
+
+
 def start_score_table(
     messages: DataFrame, run: Run, hours: int = WEEKLY, report: TopCompanies = TOP_COMPANIES
 ) -> Table:
@@ -48,18 +54,18 @@ def start_score_table(
             F.max("last_arrived_at").alias("last_arrived_at"),
         )
 
-    def deliver(incidents: DataFrame, delivery: int) -> None:
-        changes = incidents.where(report.counted()).select(
-            window_start(hours),
-            "company",
-            week_of(window_start(hours)),
-            F.lit(1).alias("incidents"),
-            report.rule.incident_points().alias("points"),
-            F.col("arrived_at").alias("last_arrived_at"),
+    def total(triaged: DataFrame) -> DataFrame:
+        return group_incidents(triaged, report.counted(), *_window_keys(hours, "company")).agg(
+            F.count("*").alias("incidents"),
+            F.sum(report.rule.incident_points()).alias("points"),
+            F.max("arrived_at").alias("last_arrived_at"),
         )
+
+    def deliver(changes: DataFrame, delivery: int) -> None:
         scores.merge(changes, combine, position=delivery)
 
-    run.handle_incidents(messages, "company_scores", ["arrived_at", *report.inputs], deliver)
+    triaged = triage_messages(messages, "arrived_at", *report.inputs)
+    run.handle_incidents(triaged, "company_scores", deliver, condense=total)
     return scores
 
 
@@ -78,42 +84,42 @@ def start_backfilled_averages(
     cutover is committed with the totals, and a restart keeps it even if the export has grown.
     """
     totals = run.table("borough_totals", _AVERAGES, partition_by="week")
-    keys = ["window_start", "borough", "week"]
-
-    def contribution(rows: DataFrame, time: str, **measures) -> DataFrame:
-        start = window_start(hours, time)
-        return rows.groupBy(start, "borough", week_of(start)).agg(*sums(measures))
-
     if not totals.exists():
-        day = window_start(DAILY).alias("day")
-        days = exported.groupBy(day, "borough", BOROUGH_DELAY.counted().alias("counted"))
-        with cached(days.agg(*sums(BOROUGH_DELAY.measures()))) as daily:
-            cutover = daily.agg(F.unix_micros(F.max("day"))).first()[0]
-            history = contribution(
-                daily.where(F.col("counted") & (F.unix_micros("day") < F.lit(cutover))),
-                "day",
-                from_export=F.col("incidents"),
-                from_feed=F.lit(0),
-                delay_sum=F.col("delay_sum"),
-            )
-            totals.replace(history, cutover=cutover)
-
-    def deliver(incidents: DataFrame, delivery: int) -> None:
-        if (cutover := totals.notes["cutover"]) is not None:
-            incidents = incidents.where(F.unix_micros("occurred_at") >= cutover)
-        changes = contribution(
-            incidents.where(BOROUGH_DELAY.counted()),
-            "occurred_at",
-            from_export=F.lit(0),
-            from_feed=F.lit(1),
-            delay_sum=F.col("delay_min"),
-        )
-        totals.merge(changes, partial(add_up, keys=keys), position=delivery)
-
-    run.handle_incidents(messages, "borough_totals", BOROUGH_DELAY.inputs, deliver)
+        _backfill(totals, exported, hours)
+    counted = BOROUGH_DELAY.counted()
+    if (cutover := totals.notes["cutover"]) is not None:
+        counted &= F.unix_micros("occurred_at") >= cutover
+
+    def total(triaged: DataFrame) -> DataFrame:
+        measures = {"from_export": F.lit(0), "from_feed": F.lit(1), "delay_sum": F.col("delay_min")}
+        groups = group_incidents(triaged, counted, *_window_keys(hours, "borough"))
+        return groups.agg(*sums(measures))
+
+    def deliver(changes: DataFrame, delivery: int) -> None:
+        combine = partial(add_up, keys=["window_start", "borough", "week"])
+        totals.merge(changes, combine, position=delivery)
+
+    triaged = triage_messages(messages, *BOROUGH_DELAY.inputs)
+    run.handle_incidents(triaged, "borough_totals", deliver, condense=total)
     return totals
 
 
+def _backfill(totals: Table, exported: DataFrame, hours: int) -> None:
+    """Daily totals give both the cutover and the history, so the export is read only once."""
+    day = window_start(DAILY).alias("day")
+    days = exported.groupBy(day, "borough", BOROUGH_DELAY.counted().alias("counted"))
+    measures = {
+        "from_export": F.col("incidents"),
+        "from_feed": F.lit(0),
+        "delay_sum": F.col("delay_sum"),
+    }
+    with cached(days.agg(*sums(BOROUGH_DELAY.measures()))) as daily:
+        cutover = daily.agg(F.unix_micros(F.max("day"))).first()[0]
+        complete = daily.where(F.col("counted") & (F.unix_micros("day") < F.lit(cutover)))
+        history = complete.groupBy(_window_keys(hours, "borough", "day")).agg(*sums(measures))
+        totals.replace(history, cutover=cutover)
+
+
 def current_averages(totals: DataFrame) -> DataFrame:
     """The backfilled borough totals as averages."""
     average = F.col("delay_sum") / (F.col("from_export") + F.col("from_feed"))
@@ -126,16 +132,16 @@ def start_company_counters(
     """Keep a fixed number of company counters per window, and under a null company its total."""
     summaries = run.table("company_counters", _COUNTERS, partition_by="week")
 
-    def deliver(incidents: DataFrame, delivery: int) -> None:
-        changes = incidents.where(has_company()).select(
-            window_start(hours),
-            F.explode(F.array("company", F.lit(None))).alias("company"),
-            week_of(window_start(hours)),
-            F.lit(1).alias("incidents"),
-        )
+    def count(triaged: DataFrame) -> DataFrame:
+        groups = group_incidents(triaged, has_company(), *_window_keys(hours, "company"))
+        return groups.agg(F.count("*").alias("incidents"))
+
+    def deliver(counts: DataFrame, delivery: int) -> None:
+        changes = counts.withColumn("company", F.explode(F.array("company", F.lit(None))))
         summaries.merge(changes, partial(_merge_counters, counters=counters), position=delivery)
 
-    run.handle_incidents(messages, "company_counters", ["occurred_at", "company"], deliver)
+    triaged = triage_messages(messages, "occurred_at", "company")
+    run.handle_incidents(triaged, "company_counters", deliver, condense=count)
     return summaries
 
 
@@ -167,25 +173,29 @@ def frequent_companies(
 
 
 @query
-def company_score_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_score_upsert_stream(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Every company's weekly score in a serving table that late reports keep amending."""
-    with Run(spark, scratch_path(spark, "scores")) as run:
+    with Run(spark, job_folder(spark, store)) as run:
         scores = start_score_table(tables.feed_stream(spark, data_dir), run)
     return current_scores(scores.read())
 
 
 @query
-def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_then_stream(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Weekly borough averages from the export and then the feed, their overlap counted once."""
     exported = tables.export_incidents(spark, data_dir, *BOROUGH_DELAY.inputs)
-    with Run(spark, scratch_path(spark, "backfill")) as run:
+    with Run(spark, job_folder(spark, store)) as run:
         totals = start_backfilled_averages(exported, tables.feed_stream(spark, data_dir), run)
     return current_averages(totals.read())
 
 
 @query
-def frequent_companies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_companies_stream(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """The companies behind two percent or more of a week's reports, tracked in bounded memory."""
-    with Run(spark, scratch_path(spark, "counters")) as run:
+    with Run(spark, job_folder(spark, store)) as run:
         summaries = start_company_counters(tables.feed_stream(spark, data_dir), run)
     return frequent_companies(summaries.read())

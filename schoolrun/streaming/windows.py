@@ -10,7 +10,7 @@ from schoolrun.operators.closings import ALLOWANCE_S
 from schoolrun.operators.reports import BOROUGH_DELAY, TOP_REASONS, Report
 from schoolrun.operators.windows import sums
 from schoolrun.session import ROCKSDB_STATE
-from schoolrun.sinks.scratch import scratch_path
+from schoolrun.sinks.scratch import job_folder
 from schoolrun.sources import tables
 from schoolrun.streaming.event_time import closed_windows, watermarked
 from schoolrun.streaming.run import Appended, Run
@@ -55,24 +55,28 @@ def start_route_episodes(
 
 
 @query
-def emit_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def emit_closed_windows(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Every reason's morning and afternoon count, as the watermark releases each day."""
-    with Run(spark, scratch_path(spark, "closed")) as run:
+    with Run(spark, job_folder(spark, store)) as run:
         totals = start_window_totals(tables.feed_stream(spark, data_dir), run, TOP_REASONS, DAILY)
     return totals.read().select("window_start", "reason", "am_count", "pm_count")
 
 
 @query
-def sliding_borough_delay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def sliding_borough_delay_stream(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """The average delay per borough over the past seven days, published every day."""
-    with Run(spark, scratch_path(spark, "sliding")) as run:
+    with Run(spark, job_folder(spark, store)) as run:
         totals = start_window_totals(tables.feed_stream(spark, data_dir), run)
     return totals.read().select("window_start", *BOROUGH_DELAY.outputs)
 
 
 @query
-def route_episodes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_episodes_stream(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Disruption episodes: incidents on one route with no quiet hour between them."""
-    with Run(spark, scratch_path(spark, "episodes")) as run:
+    with Run(spark, job_folder(spark, store)) as run:
         episodes = start_route_episodes(tables.archive_stream(spark, data_dir), run)
     return episodes.read()

@@ -14,11 +14,15 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs end before the optimising compiler could pay off.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
     }
-    session = build_session("local[4]", settings)
+    # Four threads, and a second attempt for a failed task, as on a cluster.
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

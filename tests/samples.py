@@ -84,12 +84,12 @@ def records(spark: SparkSession, rows: list[dict]) -> DataFrame:
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
-    """Store all input tables, each as a folder of two files. Those not given are empty."""
+    """Add two files to the folder of each input table. Those not given get no rows."""
     for name, schema in SCHEMAS.items():
-        (folder / f"{name}.parquet").mkdir(parents=True)
+        (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
         for part in range(2):
             rows = arrow_table(tables.get(name, [])[part::2], schema)
-            pq.write_table(rows, folder / f"{name}.parquet" / f"part-{part}.parquet")
+            pq.write_table(rows, folder / f"{name}.parquet" / f"part-{next(_ids)}.parquet")
     return str(folder)
 
 

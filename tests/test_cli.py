@@ -7,7 +7,7 @@ import pytest
 from schoolrun import cli
 from schoolrun.sinks.table import Table
 from tests import golden
-from tests.samples import Inbox, message
+from tests.samples import Inbox, message, record
 
 
 @pytest.fixture
@@ -58,6 +58,36 @@ def test_stream_prints_where_its_table_is(spark, main, source, output, capsys):
     assert Table(spark, capsys.readouterr().out.strip()).read().count() == 13
 
 
+def test_a_stream_job_takes_its_numbers_as_options(spark, main, tmp_path, output, capsys):
+    inbox = Inbox(spark, tmp_path, "incident_archive")
+    inbox.deliver([record(), record(company="BRAVO", delay_min=45)])
+    main("stream score-alerts --threshold 0.4 --source", inbox.folder, "--output", output)
+
+    main("table", capsys.readouterr().out.strip())
+    shown = capsys.readouterr().out
+    assert "BRAVO" in shown and "ALFA" not in shown
+
+
+def test_live_reports_can_follow_export_files(main, exports, output):
+    main("live --queries 2 --hours 24 --source", f"exports:{exports}", "--output", output)
+    assert Path(output, "query2_24.txt").read_text().splitlines() == golden.DAILY_TEXT[2][:1]
+
+
+def test_a_table_is_copied_without_its_retired_rows(spark, main, tmp_path, output, capsys):
+    table = Table(spark, str(tmp_path / "table")).replace(spark.range(5)).replace(spark.range(2))
+
+    main("table --output", output, table.path)
+    main("table --retired", table.path)
+
+    assert spark.read.parquet(output).count() == 2
+    assert spark.read.parquet(*capsys.readouterr().out.split()).count() == 5
+
+
+def test_a_store_is_refused_for_a_query_that_keeps_nothing(main):
+    with pytest.raises(SystemExit, match="no tables of its own"):
+        main("query rank_boroughs --data tables --store kept")
+
+
 def test_report(main, exports, output):
     main("report --queries 3 --hours 24 --exports", exports, "--output", output)
     assert Path(output, "query3_24.txt").read_text().splitlines() == golden.DAILY_TEXT[3]

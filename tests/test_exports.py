@@ -4,10 +4,13 @@ import gzip
 from datetime import timedelta
 
 import pytest
+from pyspark.sql.types import StructType
 
 from schoolrun.plans.export_load import ExportStore
 from schoolrun.session import default_settings
 from schoolrun.sources.exports import scan_exports
+from schoolrun.sources.tables import SCHEMAS
+from schoolrun.sources.topic import read_messages
 from schoolrun.streaming.run import Run
 from tests.compare import rows_of
 from tests.samples import at, line
@@ -33,11 +36,13 @@ def test_scan_skips_each_header_and_keeps_lines_whole(spark, folder):
     assert scanned == sorted((text,) for text in [*unusual * 40, "zipped"])
 
 
-def test_scan_as_a_stream(spark, folder, output):
+def test_exports_as_a_stream_of_messages(spark, folder, output):
     (folder / "a.csv").write_text("header\nfirst\n")
     with Run(spark, output) as run:
-        lines = run.append(scan_exports(spark, str(folder), streaming=True), "lines")
-    assert rows_of(lines.read()) == [("first",)]
+        lines = run.append(read_messages(spark, f"exports:{folder}"), "lines")
+    assert rows_of(lines.read().select("payload")) == [(b"first",)]
+    expected = StructType.fromDDL(SCHEMAS["feed_messages"])
+    assert lines.read().schema.simpleString() == expected.simpleString()
 
 
 def test_every_line_is_accounted_for(spark, folder, output):
@@ -81,3 +86,17 @@ def test_loading_a_file_again_adds_nothing(spark, folder, output):
 
     assert rows_of(store.incidents().select("file_name")) == [("a.csv",), ("a.csv",), ("b.csv",)]
     assert store.quarantine().count() == 1
+
+
+def test_a_later_load_opens_only_the_new_files(spark, folder, output):
+    (folder / "old.csv.gz").write_bytes(gzip.compress(f"header\n{line()}\n".encode()))
+    ExportStore(spark, output).load(str(folder))
+    # Made-up damage, on which any reader of the file would fail.
+    (folder / "old.csv.gz").write_text("no longer zipped")
+    (folder / "new [1] {a,b}*.csv").write_text(f"header\n{line()}\n")
+    (folder / "_upload").write_text(f"header\n{line()}\n")
+
+    store = ExportStore(spark, output).load(str(folder))
+
+    loaded = store.incidents().select("file_name")
+    assert rows_of(loaded) == [("new [1] {a,b}*.csv",), ("old.csv.gz",)]

@@ -8,7 +8,7 @@ from datetime import timedelta
 import pytest
 
 from schoolrun.operators.reports import TOP_COMPANIES
-from schoolrun.plans import companies, fleet, sketches
+from schoolrun.plans import companies, fleet, names, sketches
 from schoolrun.plans.reports import report_results
 from schoolrun.sources import tables
 from schoolrun.streaming.serving import frequent_companies_stream
@@ -50,21 +50,31 @@ def expected_clusters(ids_and_names):
 
 def test_name_clusters(spark, folder):
     expected = expected_clusters(archived(spark, folder, "record_id", "company"))
-    assert rows_of(companies.company_name_clusters(spark, folder)) == expected
+    assert rows_of(names.company_name_clusters(spark, folder)) == expected
 
 
 def test_name_clusters_follow_chains_but_not_swaps(spark):
     chain = ["K" * length for length in range(5, 14)]
     long_name = "LONG" * 100
-    names = [*chain, "ABCD", "BACD", "é.x", "Éx", "𝔸x", " .", None, long_name, long_name[:-1] + "X"]
-    rows = [record(company=name) for name in names]
+    typed = [*chain, "ABCD", "BACD", "é.x", "Éx", "𝔸x", " .", None, long_name, long_name[:-1] + "X"]
+    rows = [record(company=name) for name in typed]
 
-    found = rows_of(companies.name_clusters(records(spark, rows * 2), small_graph=2))
+    found = rows_of(names.name_clusters(records(spark, rows * 2), small_graph=2))
 
     assert found == expected_clusters([(row["record_id"], row["company"]) for row in rows])
     assert Counter(size for *_, size in found) == {9: 9, 3: 3, 2: 2, 1: 2}
 
 
+def test_name_clusters_see_one_slip_anywhere_in_a_huge_name(spark):
+    huge = "".join(str(number) for number in range(12_000))
+    slips = [huge, huge[1:], huge[:25_600] + "X" + huge[25_600:], huge[:-1] + "X"]
+    rows = [record(company=name) for name in [*slips, "XX" + huge]]
+
+    found = names.name_clusters(records(spark, rows)).select("company", "cluster_size")
+
+    assert dict(rows_of(found)) == {**dict.fromkeys(slips, 4), "XX" + huge: 1}
+
+
 def test_ranking_by_cluster_equals_ranking_renamed_records(spark, awkward_data_dir):
     rows = tables.read_table(spark, awkward_data_dir, "incident_archive").toArrow().to_pylist()
     clusters = expected_clusters([(row["record_id"], row["company"]) for row in rows])
@@ -72,7 +82,7 @@ def test_ranking_by_cluster_equals_ranking_renamed_records(spark, awkward_data_d
     renamed = [{**row, "company": proper.get(row["company"], row["company"])} for row in rows]
 
     expected = report_results(records(spark, renamed), TOP_COMPANIES, [168])
-    assert rows_of(companies.top_companies_by_cluster(spark, awkward_data_dir)) == rows_of(expected)
+    assert rows_of(names.top_companies_by_cluster(spark, awkward_data_dir)) == rows_of(expected)
 
 
 def test_route_groups(spark, folder):

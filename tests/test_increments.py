@@ -6,17 +6,18 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from schoolrun.catalog import sql_statements
+from schoolrun.catalog import named_queries, sql_statements
 from schoolrun.functions.scoring import ScoreRule
 from schoolrun.operators.records import time_cuts
 from schoolrun.operators.reports import BOROUGH_DELAY, TopCompanies
-from schoolrun.plans.corrections import CurrentIncidents, IncidentHistory
 from schoolrun.plans.intake import IncidentStore
 from schoolrun.plans.lateness import write_late_messages
 from schoolrun.plans.rollup import DailyRollup, report_totals
+from schoolrun.plans.versions import CurrentIncidents, IncidentHistory
 from schoolrun.sources import tables
+from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, rows_of
-from tests.samples import at, line, message, messages, record, records
+from tests.samples import at, line, message, messages, record, records, write_tables
 
 SQL = sql_statements()
 
@@ -26,7 +27,7 @@ def test_current_versions_ignore_order_and_repetition_of_merges(spark, awkward_d
     random.Random(4).shuffle(sent)
     first, second = messages(spark, sent[:600]), messages(spark, sent[600:])
 
-    CurrentIncidents(spark, output, buckets=3).merge_feed(second).merge_feed(first)
+    CurrentIncidents(spark, output).merge_feed(second).merge_feed(first)
     current = CurrentIncidents(spark, output).merge_export(tables.export(spark, awkward_data_dir))
     quarantined = rows_of(current.quarantine.read())
     current.merge_feed(second)
@@ -41,7 +42,7 @@ def test_history_is_the_same_in_any_increments(spark, awkward_data_dir, output,
     feed = tables.feed(spark, awkward_data_dir)
     first, second, third = time_cuts(feed, "arrived_at", 3)
     for until in (first, first, second, third, second):
-        history = IncidentHistory(spark, output, buckets=3, crowded=crowded).extend(feed, until)
+        history = IncidentHistory(spark, output, crowded=crowded).extend(feed, until)
     assert_matches_sql(history.read(), SQL["incident_history"], awkward_data_dir)
 
 
@@ -60,6 +61,54 @@ def test_history_tells_what_was_known_at_a_time(spark, output):
     assert list(map(known_on, (9, 11, 12, 20))) == [[], [(1, 5)], [(2, 9)], [(3, 5)]]
 
 
+def report_of(number, occurred, arrived, **fields):
+    return message(line(at(occurred), incident_no=number, **fields), at(arrived))
+
+
+def test_a_correction_moves_its_incident_and_rewrites_no_other_week(spark, output):
+    first = [report_of("1", "2024-01-04", "2024-01-04"), report_of("2", "2024-01-11", "2024-01-11")]
+    current = CurrentIncidents(spark, output).merge_feed(messages(spark, first))
+    (untouched,) = current.table.read({"2024-01-04"}).inputFiles()
+
+    later = [report_of("2", "2024-01-18", "2024-02-01"), report_of("3", "2024-01-05", "2024-02-01")]
+    current.merge_feed(messages(spark, later))
+
+    times = dict(rows_of(current.read().select("incident_no", "occurred_at")))
+    assert times == {"1": at("2024-01-04"), "2": at("2024-01-18"), "3": at("2024-01-05")}
+    assert current.table.partitions() == {"2024-01-04", "2024-01-18"}
+    assert untouched in current.read().inputFiles()
+
+
+def test_history_rewrites_only_the_week_of_the_open_version(spark, output):
+    days = ["2024-01-04", "2024-01-11", "2024-01-18"]
+    sent = [report_of("7", days[0], day, delay_text=day[-2:]) for day in days]
+    history = IncidentHistory(spark, output).catch_up(messages(spark, sent[:2]))
+    closed_week = history.table.read({days[0]}).inputFiles()
+
+    history.catch_up(messages(spark, sent))
+
+    spans = history.read().select("version_no", "valid_to")
+    assert rows_of(spans) == [(1, at(days[1])), (2, at(days[2])), (3, None)]
+    assert history.table.read({days[0]}).inputFiles() == closed_week
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["daily_rollup_refresh", "incident_history", "company_score_upsert_stream", "daily_digest"],
+)
+def test_a_query_with_a_store_carries_on_when_its_tables_grow(spark, tmp_path, output, name):
+    query, everything = named_queries()[name], awkward_tables()
+    clocks = {"feed_messages": "arrived_at", "incident_archive": "ingested_at"}
+    for later in (False, True):
+        delivered = {
+            table: [row for row in everything[table] if (row[clock] > at("2024-03-20")) == later]
+            for table, clock in clocks.items()
+        }
+        data_dir = write_tables(tmp_path / "tables", **delivered)
+        result = query(spark, data_dir, store=output)
+    assert_matches_sql(result, SQL[name], data_dir)
+
+
 def test_rollup_resumes_and_equals_a_rebuild(spark, awkward_data_dir, output):
     archive = tables.archive(spark, awkward_data_dir)
     DailyRollup(spark, output).refresh(archive, time_cuts(archive, "ingested_at", 5)[1])

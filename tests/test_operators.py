@@ -11,11 +11,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from schoolrun.functions.times import floor_div
-from schoolrun.operators.closings import window_closings
+from schoolrun.operators.closings import late_incidents, window_closings
 from schoolrun.operators.effects import fit_effects, to_cells
 from schoolrun.operators.graph import connected_components
+from schoolrun.operators.groups import with_group_figures
 from schoolrun.operators.ranking import rank_all, top_k
-from schoolrun.operators.running import max_before, min_after, running_sum, with_running
+from schoolrun.operators.running import following, max_before, previous, running_sum, with_running
+from schoolrun.operators.similarity import one_edit_links
 from tests import brute_force
 from tests.compare import rows_of
 from tests.samples import at, frame
@@ -32,16 +34,22 @@ few_examples = settings(max_examples=12, deadline=None, derandomize=True, databa
 )
 def test_running_values_do_not_depend_on_the_segments(spark, values, width):
     rows = frame(spark, [(*at, value) for at, value in values.items()], "key string, n int, x int")
-    x = F.col("x")
-    wanted = {"sum": running_sum(F.zeroifnull(x)), "max": max_before(x), "min": min_after(x)}
+    wanted = {
+        "sum": running_sum(F.zeroifnull("x")),
+        "max": max_before(F.col("x")),
+        "last_n": previous(F.col("n")),
+        "next_n": following(F.col("n")),
+    }
     segment = [floor_div(F.col("n"), width)] if width else []
 
     expected = []
     for (key, n), value in sorted(values.items()):
-        known = {m: x for (other, m), x in values.items() if other == key and x is not None}
-        before, after = ([x for m, x in known.items() if side * (m - n) > 0] for side in (-1, 1))
+        group = {m: x for (other, m), x in values.items() if other == key}
+        before = [x for m, x in group.items() if m < n and x is not None]
+        last_n = max((m for m in group if m < n), default=None)
+        next_n = min((m for m in group if m > n), default=None)
         total = sum(before) + (value or 0)
-        expected.append((key, n, value, total, max(before, default=None), min(after, default=None)))
+        expected.append((key, n, value, total, max(before, default=None), last_n, next_n))
     assert rows_of(with_running(rows, ["key"], ["n"], segment, wanted)) == expected
 
 
@@ -68,11 +76,37 @@ def test_closings_equal_a_replay_of_the_arrivals(spark, draws):
     rows = frame(spark, incidents, "occurred_at timestamp, arrived_at timestamp")
     closings = {row[:3]: row[3] for row in rows_of(window_closings(rows, [2, 3], [1, 7_200]))}
 
-    for allowance, hours, (occurred, _) in itertools.product([1, 7_200], [2, 3], incidents):
+    too_late = []
+    for allowance, hours, (occurred, came) in itertools.product([1, 7_200], [2, 3], incidents):
         start = occurred - (occurred - origin) % timedelta(hours=hours)
         due = start + timedelta(hours=hours, seconds=allowance)
         closed_at = min((arrived for time, arrived in incidents if time >= due), default=None)
         assert closings.get((allowance, hours, start)) == closed_at
+        if closed_at and came > closed_at:
+            too_late.append((allowance, hours, occurred, came))
+
+    late = late_incidents(rows, [2, 3], [1, 7_200])
+    assert rows_of(late.select("allowance_s", "window_hours", *rows.columns)) == sorted(too_late)
+
+
+def test_group_figures_treat_null_as_a_key(spark):
+    rows = frame(spark, [("a", 1), ("a", 2), (None, 3), (None, 4), ("", 5)], "key string, x int")
+    found = with_group_figures(rows, ["key"], total=F.sum("x"))
+    assert rows_of(found) == [(None, 3, 7), (None, 4, 7), ("", 5, 5), ("a", 1, 3), ("a", 2, 3)]
+
+
+@pytest.mark.parametrize("block_chars", [1, 2, 3, 256])
+def test_texts_share_a_link_exactly_if_they_are_within_one_edit(spark, block_chars):
+    texts = ["".join(chars) for size in range(6) for chars in itertools.product("1 𝔸", repeat=size)]
+    rows = frame(spark, [(text, text) for text in texts], "node string, text string")
+
+    members = defaultdict(set)
+    for text, link in rows_of(one_edit_links(rows, block_chars)):
+        members[link].add(text)
+
+    linked = {pair for met in members.values() for pair in itertools.combinations(sorted(met), 2)}
+    pairs = itertools.combinations(sorted(texts), 2)
+    assert linked == {pair for pair in pairs if brute_force.within_one_edit(*pair)}
 
 
 @pytest.mark.parametrize("small_graph", [0, 100, 10_000])

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from schoolrun.catalog import named_queries
 from schoolrun.operators.decoding import decode_messages
+from schoolrun.operators.groups import with_group_figures
+from schoolrun.session import default_settings
 from schoolrun.sources import tables
 
 
@@ -56,3 +58,17 @@ def test_a_filter_on_the_envelope_passes_through_decoding(spark, small_data_dir,
 def test_settings_and_calendars_need_no_cross_join(plan_of, name):
     plan = plan_of(name)
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_a_giant_group_is_split_when_its_figures_cannot_be_broadcast(spark, plan_of):
+    small_limits = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": 30,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    }
+    rows = spark.range(0, 30_000, numPartitions=4).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    with default_settings(spark, small_limits):
+        sized = with_group_figures(rows, ["key"], members=F.count("*"))
+        assert sum(row.members == 10_000 for row in sized.collect()) == 10_000
+    assert "skew=true" in plan_of(sized)

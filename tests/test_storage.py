@@ -5,15 +5,17 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from schoolrun.operators.windows import add_up
 from schoolrun.session import default_settings
-from schoolrun.sinks.scratch import materialize, scratch_scope, shared_folder
+from schoolrun.sinks.scratch import broadcast_if_small, materialize, scratch_scope, shared_folder
 from schoolrun.sinks.table import Table
+from schoolrun.sinks.text import publish_lines
 from tests.compare import rows_of
-from tests.samples import frame
+from tests.samples import at, frame
 
 SCHEMA = "part bigint, name string, total bigint"
 combine = partial(add_up, keys=["part", "name"])
@@ -72,13 +74,58 @@ def test_only_new_keys_are_inserted(spark, table):
 
 def test_appends_are_packed_and_their_old_files_only_retired(spark, table, monkeypatch):
     monkeypatch.setattr("schoolrun.sinks.table.PACK_WRITES", 2)
+    untouched = table.read({"2"}).inputFiles()
     for position in (1, 2, 3):
         table.append(frame(spark, [(1, "z", position)], SCHEMA), position=position)
 
     assert rows_of(table.read()) == [(1, "a", 1), *((1, "z", n) for n in (1, 2, 3)), (2, "b", 2)]
     assert len(table.read().inputFiles()) == 2
+    assert table.read({"2"}).inputFiles() == untouched
     assert table.notes["position"] == 3
-    assert [Path(folder).is_dir() for folder in table.retired_folders()] == [True] * 6
+    assert [Path(folder).is_dir() for folder in table.retired_folders()] == [True] * 5
+
+
+def test_appends_to_a_table_without_partitions_are_packed_too(spark, output, monkeypatch):
+    monkeypatch.setattr("schoolrun.sinks.table.PACK_WRITES", 3)
+    table = Table(spark, output)
+    for number in range(4):
+        table.append(frame(spark, [(number,)], "number int"))
+
+    assert rows_of(table.read()) == [(0,), (1,), (2,), (3,)]
+    assert len(table.retired_folders()) == 3
+
+
+def test_a_task_that_dies_half_way_leaves_no_rows_behind(spark, output):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    rows = spark.range(0, 100, numPartitions=2).mapInArrow(die_once, "id long")
+    table = Table(spark, output, partition_by="part", regroup=False)
+    table.append(rows.withColumn("part", F.col("id") % 2))
+
+    assert rows_of(table.read()) == [(number, number % 2) for number in range(100)]
+
+
+def test_each_window_size_gets_its_file_in_order_even_without_lines(spark, output):
+    days = [(24, at(f"2024-01-{day}"), f"line {50 - day}") for day in range(30, 10, -1)]
+    schema = "window_hours int, window_start timestamp, line string"
+    lines = frame(spark, [*days, (168, at("2024-01-04"), "week")], schema).repartition(4)
+
+    publish_lines(lines, output, {24: "days.txt", 168: "weeks.txt", 720: "blocks.txt"})
+
+    assert {path.name: path.read_text() for path in Path(output).glob("[!.]*")} == {
+        "days.txt": "".join(f"{text}\n" for *_, text in reversed(days)),
+        "weeks.txt": "week\n",
+        "blocks.txt": "",
+    }
+
+
+def test_a_broadcast_goes_by_bytes_and_not_by_rows(spark):
+    short, long = (frame(spark, [("x" * length,)], "name string") for length in (10, 2_000))
+    assert broadcast_if_small(long, max_bytes=1_000) is long
+    assert broadcast_if_small(short, max_bytes=1_000) is not short
 
 
 def test_a_scope_removes_only_its_own_intermediate_data(spark):
