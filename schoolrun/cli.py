@@ -89,7 +89,7 @@ def _query(arguments: argparse.Namespace) -> None:
     function = named_queries()[arguments.name]
     if arguments.store and not takes_store(function):
         raise SystemExit(f"{arguments.name} has no tables of its own to keep in --store")
-    lasting = {"store": arguments.store} if arguments.store else {}
+    lasting = {"store": f"{arguments.store}/{arguments.name}"} if arguments.store else {}
     spark = build_session()
     with scratch_scope(spark):
         _present(function(spark, arguments.data, **lasting), arguments.output)
@@ -241,7 +241,7 @@ def _parser() -> argparse.ArgumentParser:
     named = add("query", _query, _add_parquet_output)
     named.add_argument("name", choices=named_queries(), metavar="name")
     named.add_argument("--data", required=True, help="folder of the input tables")
-    named.add_argument("--store", help="folder in which the query keeps its tables between runs")
+    named.add_argument("--store", help="folder in which queries keep their tables between runs")
 
     table = add("table", _table, _add_parquet_output)
     table.add_argument("path", help="folder of the table")

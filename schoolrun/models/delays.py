@@ -8,7 +8,7 @@ output folder.
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolrun.catalog import query
@@ -30,17 +30,19 @@ _PENALTY = 10.0
 _DECIMALS = 6
 
 
-def delay_features(records: DataFrame) -> DataFrame:
-    """One row per record with its factors, its delay, and whether it is held out for testing."""
-    return once_per_record(
-        records,
+def delay_factors() -> list[Column | str]:
+    """The ``FACTORS`` of an incident, none of them null."""
+    return [
         F.coalesce(name_form("company"), F.lit("")).alias("company"),
         "borough",
         "reason",
         floor_div(time_of_day("occurred_at"), HOUR).cast("string").alias("hour"),
-        "delay_min",
-        held_out(records),
-    )
+    ]
+
+
+def delay_features(records: DataFrame) -> DataFrame:
+    """One row per record with its factors, its delay, and whether it is held out for testing."""
+    return once_per_record(records, *delay_factors(), "delay_min", held_out(records))
 
 
 def _apply(model: Table, features: DataFrame) -> DataFrame:

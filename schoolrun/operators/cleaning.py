@@ -34,36 +34,31 @@ def with_delay(rows: DataFrame, source: str = "delay_text", cap: int = DELAY_CAP
     * ``month``: a range that was turned into a date gives the month's number.
     * ``invalid``: everything else, with a null delay.
     """
-    text, number, month, rule = map(F.col, ("_text", "_number", "_month", "delay_rule"))
-    starts_with_digit = text.substr(1, 1).between("0", "9")
+    text, number = F.col("_text"), F.col("_number")
+    starts_with_digit = (text >= "0") & (text < ":")
     leading_number = F.regexp_extract(text, "^[0-9]+", 0).try_cast("long")
     like_a_date = (text.substr(4, 1) == "-") & ~text.contains("---")
     month_no = F.find_in_set(ascii_lower(text.substr(1, 3)), F.lit(",".join(MONTHS)))
     in_hours = text.contains("h") | text.contains("H")
+    minutes = (
+        F.when(text == "", 0)
+        .when(number.isNull(), F.when(like_a_date, F.nullifzero(month_no)))
+        .when(in_hours, F.when(number <= MAX_HOURS, number * 60))
+        .when(number <= cap, number)
+    )
+    rule = (
+        F.when(F.col("delay_min").isNull(), "invalid")
+        .when(text == "", "blank")
+        .when(number.isNull(), "month")
+        .when(in_hours, "hours")
+        .otherwise("minutes")
+    )
     return (
         rows.withColumn("_text", trimmed(F.col(source)))
-        .withColumns(
-            {
-                "_number": F.when(starts_with_digit, leading_number),
-                "_month": F.when(like_a_date, month_no),
-            }
-        )
-        .withColumn(
-            "delay_rule",
-            F.when(text == "", "blank")
-            .when((number <= cap) & ~in_hours, "minutes")
-            .when((number <= MAX_HOURS) & in_hours, "hours")
-            .when(month > 0, "month")
-            .otherwise("invalid"),
-        )
-        .withColumn(
-            "delay_min",
-            F.when(rule == "minutes", number)
-            .when(rule == "blank", 0)
-            .when(rule == "hours", number * 60)
-            .when(rule == "month", month),
-        )
-        .drop("_text", "_number", "_month")
+        .withColumn("_number", F.when(starts_with_digit, leading_number))
+        .withColumn("delay_min", minutes)
+        .withColumn("delay_rule", rule)
+        .drop("_text", "_number")
     )
 
 

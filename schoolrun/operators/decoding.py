@@ -77,18 +77,14 @@ def parse_lines(rows: DataFrame, line: Column | str, columns: Sequence[str]) ->
     """
     cleaning = dict(_CLEANED[name] for name in columns if name in _CLEANED)
     needed = {"time_text", *cleaning, *columns}
-    fields = F.col("_fields")
-    count = F.coalesce(F.array_size(fields), F.lit(0))
-    complete = count == FIELD_COUNT
-    verbatim = {
-        name: F.when(complete, fields[position])
-        for name, position in FIELDS.items()
-        if name in needed
-    }
-    fault = F.when(~complete, "field_count").when(F.col("occurred_at").isNull(), "timestamp")
+    fields, complete = F.col("_fields"), F.col("_complete")
+    count = F.zeroifnull(F.array_size(fields))
+    verbatim = {name: F.get(complete, place) for name, place in FIELDS.items() if name in needed}
+    fault = F.when(complete.isNull(), "field_count").when(F.isnull("occurred_at"), "timestamp")
     parsed = (
         rows.withColumn("_fields", split_fields(line))
-        .withColumns({"field_count": count, **verbatim})
+        .withColumns({"field_count": count, "_complete": F.when(count == FIELD_COUNT, fields)})
+        .withColumns(verbatim)
         .transform(with_event_time)
         .withColumn("reject_reason", fault)
     )

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from schoolrun.sinks.scratch import materialize
+
 
 @dataclass(frozen=True)
 class Running:
@@ -95,5 +97,14 @@ def with_running(
     return segmented.join(carried, place).withColumns(results).select(*wanted)
 
 
+def in_even_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add a ``segment`` from sampled bounds, for an order that offers no natural place to cut.
+
+    The result is stored, so that every later read sees the same cuts.
+    """
+    ranged = rows.repartitionByRange(*keys, *order)
+    return materialize(ranged.withColumn("segment", F.spark_partition_id()))
+
+
 def _earlier(ordered: WindowSpec) -> WindowSpec:
     return ordered.rowsBetween(Window.unboundedPreceding, -1)

@@ -5,14 +5,12 @@ out by week. Corrections follow soon after the first report, so an increment rew
 recent weeks, however long the table has grown.
 """
 
-from itertools import pairwise
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolrun.catalog import query
 from schoolrun.functions.incidents import has_number
-from schoolrun.functions.times import MINUTE, floor_time, parse_time, week_of
+from schoolrun.functions.times import parse_time, week_of
 from schoolrun.operators.decoding import (
     INCIDENT_VALUES,
     decode_messages,
@@ -21,7 +19,13 @@ from schoolrun.operators.decoding import (
 )
 from schoolrun.operators.ranking import latest
 from schoolrun.operators.records import between_cuts, time_cuts
-from schoolrun.operators.running import following, previous, running_sum, with_running
+from schoolrun.operators.running import (
+    following,
+    in_even_segments,
+    previous,
+    running_sum,
+    with_running,
+)
 from schoolrun.sinks.scratch import cached, job_folder, materialize, scratch_scope
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
@@ -33,6 +37,8 @@ CROWDED_INCIDENT = 10_000
 _SOURCE = ("origin", "file_name", "sequence_no")
 _PRECEDENCE = ("updated_at", *_SOURCE)
 
+_INCIDENT = ("incident_no",)
+_AS_ARRIVED = ("valid_from", "message_id")
 _HISTORY = (
     "incident_no string, version_no bigint, valid_from timestamp, valid_to timestamp, "
     "occurred_at timestamp, borough string, reason string, company string, delay_min bigint, "
@@ -57,21 +63,29 @@ class CurrentIncidents:
         )
         return self._merge(sourced)
 
-    def merge_feed(self, messages: DataFrame) -> "CurrentIncidents":
-        """Merge topic messages."""
+    def merge_feed(self, messages: DataFrame, **notes: int) -> "CurrentIncidents":
+        """Merge topic messages, and commit ``notes`` with them."""
         sourced = messages.select(
             F.lit("feed").alias("origin"),
             F.lit("").alias("file_name"),
             F.col("message_id").alias("sequence_no"),
             "payload",
         )
-        return self._merge(sourced)
+        return self._merge(sourced, **notes)
+
+    def catch_up(self, messages: DataFrame, increments: int = 1) -> "CurrentIncidents":
+        """Merge the messages that arrived since the last call, in some increments of time."""
+        for until in time_cuts(messages, "arrived_at", increments):
+            if not self.table.has_reached(until):
+                after = self.table.notes.get("position")
+                self.merge_feed(between_cuts(messages, "arrived_at", after, until), position=until)
+        return self
 
     def read(self) -> DataFrame:
         """One row per incident number."""
         return self.table.read().select("incident_no", "updated_at", "origin", *INCIDENT_VALUES)
 
-    def _merge(self, sourced: DataFrame) -> "CurrentIncidents":
+    def _merge(self, sourced: DataFrame, **notes: int) -> "CurrentIncidents":
         stated = ["incident_no", *INCIDENT_VALUES]
         fault = F.coalesce("reject_reason", F.when(~has_number(), "no_number"))
         parsed = parse_messages(sourced, *sourced.columns, *stated, "updated_text", "reject_reason")
@@ -88,7 +102,8 @@ class CurrentIncidents:
             self.table.upsert(
                 triaged.where(is_accepted()).select(*stated, *_PRECEDENCE, week_of("occurred_at")),
                 "incident_no",
-                lambda versions: latest(versions, ["incident_no"], _PRECEDENCE),
+                lambda versions: latest(versions, _INCIDENT, _PRECEDENCE),
+                **notes,
             )
         return self
 
@@ -139,26 +154,29 @@ class IncidentHistory:
         sizes = reports.groupBy("incident_no").count()
         crowded = materialize(sizes.where(F.col("count") > self._crowded))
         if crowded.isEmpty():
-            return _versions(candidates, split=False)
+            return _versions(candidates)
         of_others = candidates.join(crowded, "incident_no", "anti")
         of_crowded = candidates.join(crowded, "incident_no", "semi")
-        return _versions(of_others, split=False).union(_versions(of_crowded, split=True))
+        segmented = in_even_segments(of_crowded, _INCIDENT, _AS_ARRIVED)
+        return _versions(of_others).union(_versions(segmented, F.col("segment")).drop("segment"))
 
 
-def _versions(candidates: DataFrame, split: bool) -> DataFrame:
+def _versions(candidates: DataFrame, *segment: Column) -> DataFrame:
     """Keep the reports that change something, number them, and end each where the next starts.
 
     A stored version comes first among its incident's rows and brings its number along.
     """
-    keys, order = ["incident_no"], ["valid_from", "message_id"]
-    segment = [floor_time("valid_from", MINUTE)] if split else []
     stated = F.struct(*INCIDENT_VALUES)
-    compared = with_running(candidates, keys, order, segment, {"previous": previous(stated)})
-    changes = compared.where(~stated.eqNullSafe(F.col("previous")))
     step = F.coalesce("version_no", F.lit(1)).alias("step")
-    steps = changes.select(*keys, *order, *INCIDENT_VALUES, step, week_of("valid_from"))
+    changes = (
+        with_running(candidates, _INCIDENT, _AS_ARRIVED, segment, {"previous": previous(stated)})
+        .where(~stated.eqNullSafe(F.col("previous")))
+        .select(*_INCIDENT, *_AS_ARRIVED, *INCIDENT_VALUES, *segment, step, week_of("valid_from"))
+    )
+    if segment:
+        changes = materialize(changes)
     spans = {"version_no": running_sum(F.col("step")), "valid_to": following(F.col("valid_from"))}
-    return with_running(materialize(steps) if split else steps, keys, order, segment, spans)
+    return with_running(changes, _INCIDENT, _AS_ARRIVED, segment, spans)
 
 
 @query
@@ -166,10 +184,7 @@ def incident_upsert(spark: SparkSession, data_dir: str, store: str | None = None
     """Each incident's current version, from the export and then from the feed in increments."""
     current = CurrentIncidents(spark, job_folder(spark, store))
     current.merge_export(tables.export(spark, data_dir))
-    messages = tables.feed(spark, data_dir)
-    for after, until in pairwise([None, *time_cuts(messages, "arrived_at", increments=2)]):
-        current.merge_feed(between_cuts(messages, "arrived_at", after, until))
-    return current.read()
+    return current.catch_up(tables.feed(spark, data_dir), increments=2).read()
 
 
 @query

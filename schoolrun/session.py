@@ -11,6 +11,9 @@ PARQUET_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # A task that writes to only a few partitions keeps a file open for each and sorts nothing.
 FEW_PARTITIONS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
+# By default a file stream silently skips a file that is dated a week before the newest one.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 # For streaming state that may outgrow the executors' memory.
 ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from schoolrun.session import FILES_OF_ANY_AGE
 from schoolrun.sinks.files import Folder, without_globs
 
 # The CSV reader is the one that can skip a header without a shuffle. No line holds a carriage
@@ -35,9 +36,10 @@ def stream_exports(
 
     A line's sender is its file, and it arrives when the file was written. It has no id or offset.
     """
-    reader = spark.readStream.schema("line_text string").options(**_WHOLE_LINES, **(options or {}))
+    reader = spark.readStream.schema("line_text string").options(**_WHOLE_LINES, **FILES_OF_ANY_AGE)
     unknown = ("message_id", "partition_no", "log_offset")
-    return reader.csv(folder).select(
+    lines = reader.options(**(options or {})).csv(folder)
+    return lines.select(
         *(F.lit(None).cast("long").alias(name) for name in unknown),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("_metadata.file_path").alias("sender"),

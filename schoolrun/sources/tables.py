@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from schoolrun.operators.cleaning import with_slot
 from schoolrun.operators.decoding import decode_lines, decode_messages
+from schoolrun.session import FILES_OF_ANY_AGE
 from schoolrun.sinks.files import without_globs
 
 SCHEMAS = {
@@ -35,7 +36,8 @@ def stream_folder(
     spark: SparkSession, folder: str, table: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that appear in a folder and have the columns of ``table``."""
-    return spark.readStream.schema(SCHEMAS[table]).options(**(options or {})).parquet(folder)
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**FILES_OF_ANY_AGE)
+    return reader.options(**(options or {})).parquet(folder)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -53,6 +53,7 @@ def start_score_alerts(
     needed = ceil(Fraction(str(threshold)) * POINTS_PER_UNIT)
     # Every instant adds points, so the threshold falls within this many after the carried score.
     deciding_steps = 1 + ceil(needed / report.rule.least_points)
+    run.fix("score_alerts", points=needed, rule=report.rule)
     alerts = run.table("score_alerts", _SCORE_ALERTS)
     scores = run.table("day_scores", _DAY_SCORES, partition_by="week")
     day = ["company", "occurred_on", "week"]
@@ -102,6 +103,7 @@ def start_baseline_alerts(
     history: DataFrame, messages: DataFrame, run: Run, percent: int = 95
 ) -> Appended:
     """Flag incidents above the baseline of their borough and slot, which a restart keeps."""
+    run.fix("baselines", percent=percent)
     baselines = run.table("baselines")
     if not baselines.exists():
         baselines.replace(delay_baselines(history, percent))
@@ -173,6 +175,7 @@ def start_silence_alerts(messages: DataFrame, run: Run, silent_hours: int = 96)
     ``resumed_at`` when the sender returns. None fits within one period of that length, so only a
     sender's first and last arrival per period are looked at.
     """
+    run.fix("silences", silent_hours=silent_hours)
     limit = silent_hours * HOUR
     silences = run.table("silences", _SILENCES, partition_by="week")
     last_seen = run.table("last_seen", "sender string, last_at timestamp")

@@ -45,6 +45,7 @@ class InstrumentedReport:
         self._run, self._report, self._hours = run, report, hours
         self._clock, self._allowance_s = clock, allowance_s
         name = f"{report.name(hours)}_latency"
+        run.fix(name, report=report, clock=str(clock), allowance_s=allowance_s)
         self._file_name = f"{name}.txt"
         self.totals = run.table(f"{name}_totals", partition_by="closed_in", regroup=False)
         self.windows = run.table(name, _LATENCIES)

@@ -52,6 +52,7 @@ class LiveReport:
         allowance_s: int = ALLOWANCE_S,
     ):
         self.report, self.hours, self._run = report, hours, run
+        run.fix(report.name(hours), report=report)
         self._table = run.table(report.name(hours))
         self._file_name = report.file_name(hours)
         if not self._table.exists():

@@ -87,6 +87,14 @@ class Run:
         finally:
             self.stop()
 
+    def fix(self, name: str, **parameters: object) -> None:
+        """Record the parameters that stored results depend on, and refuse to resume with others."""
+        recorded, stated = Folder(self.spark, f"{self.folder}/parameters"), repr(parameters)
+        if not recorded.has(name):
+            recorded.create(name, stated)
+        elif (before := recorded.read(name)) != stated:
+            raise ValueError(f"{name} began with {before}, so {stated} needs a fresh start")
+
     def table(self, name: str, schema: str | None = None, **layout) -> Table:
         """A table that belongs to this run."""
         return Table(self.spark, f"{self.folder}/{name}", schema, **layout)

@@ -45,6 +45,7 @@ def start_score_table(
     messages: DataFrame, run: Run, hours: int = WEEKLY, report: TopCompanies = TOP_COMPANIES
 ) -> Table:
     """Keep every company's points per window up to date."""
+    run.fix("company_scores", hours=hours, rule=report.rule)
     scores = run.table("company_scores", _SCORES, partition_by="week")
 
     def combine(rows: DataFrame) -> DataFrame:
@@ -83,6 +84,7 @@ def start_backfilled_averages(
     The export's last day may be incomplete, so the feed takes over at the start of that day. This
     cutover is committed with the totals, and a restart keeps it even if the export has grown.
     """
+    run.fix("borough_totals", hours=hours)
     totals = run.table("borough_totals", _AVERAGES, partition_by="week")
     if not totals.exists():
         _backfill(totals, exported, hours)
@@ -130,6 +132,7 @@ def start_company_counters(
     messages: DataFrame, run: Run, hours: int = WEEKLY, counters: int = COUNTERS
 ) -> Table:
     """Keep a fixed number of company counters per window, and under a null company its total."""
+    run.fix("company_counters", hours=hours, counters=counters)
     summaries = run.table("company_counters", _COUNTERS, partition_by="week")
 
     def count(triaged: DataFrame) -> DataFrame:

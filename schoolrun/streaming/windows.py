@@ -31,6 +31,7 @@ def start_window_totals(
 ) -> Appended:
     """Append a report's figures for every key, over windows that start every ``slide_hours``."""
     name = f"{report.name(hours)}_every_{slide_hours}"
+    run.fix(name, report=report)
     counted = watermarked(run.decode(messages, name, report.inputs), report.counted(), allowance_s)
     totals = closed_windows(counted, report.key, sums(report.measures()), hours, slide_hours)
     return run.append(totals.withColumns(report.figures()), name)
@@ -40,6 +41,7 @@ def start_route_episodes(
     records: DataFrame, run: Run, quiet_min: int = 60, allowance_s: int = ALLOWANCE_S
 ) -> Appended:
     """Append each burst of incidents on a route once the route has been quiet for long enough."""
+    run.fix("episodes", quiet_min=quiet_min)
     episodes = (
         watermarked(records, F.col("route") != "", allowance_s)
         .groupBy("route", F.session_window("event_time", f"{quiet_min} minutes"))

@@ -100,8 +100,11 @@ def test_companies(spark):
     assert dict(rows_of(with_company(texts(spark, COMPANIES), "text"))) == COMPANIES
 
 
-def test_times(spark):
-    assert dict(rows_of(with_event_time(texts(spark, TIMES), "text"))) == TIMES
+@pytest.mark.parametrize("zone", ["UTC", "America/St_Johns", "Europe/London"])
+def test_times(spark, zone):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", zone)
+    assert dict(rows_of(with_event_time(texts(session, TIMES), "text"))) == TIMES
 
 
 def test_lenient_times(spark):

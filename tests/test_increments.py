@@ -14,6 +14,7 @@ from schoolrun.plans.intake import IncidentStore
 from schoolrun.plans.lateness import write_late_messages
 from schoolrun.plans.rollup import DailyRollup, report_totals
 from schoolrun.plans.versions import CurrentIncidents, IncidentHistory
+from schoolrun.session import default_settings
 from schoolrun.sources import tables
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, rows_of
@@ -41,8 +42,10 @@ def test_current_versions_ignore_order_and_repetition_of_merges(spark, awkward_d
 def test_history_is_the_same_in_any_increments(spark, awkward_data_dir, output, crowded):
     feed = tables.feed(spark, awkward_data_dir)
     first, second, third = time_cuts(feed, "arrived_at", 3)
-    for until in (first, first, second, third, second):
-        history = IncidentHistory(spark, output, crowded=crowded).extend(feed, until)
+    # Spark would otherwise merge the segments of so few rows into one.
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        for until in (first, first, second, third, second):
+            history = IncidentHistory(spark, output, crowded=crowded).extend(feed, until)
     assert_matches_sql(history.read(), SQL["incident_history"], awkward_data_dir)
 
 
@@ -94,7 +97,13 @@ def test_history_rewrites_only_the_week_of_the_open_version(spark, output):
 
 @pytest.mark.parametrize(
     "name",
-    ["daily_rollup_refresh", "incident_history", "company_score_upsert_stream", "daily_digest"],
+    [
+        "company_score_upsert_stream",
+        "daily_digest",
+        "daily_rollup_refresh",
+        "incident_history",
+        "incident_upsert",
+    ],
 )
 def test_a_query_with_a_store_carries_on_when_its_tables_grow(spark, tmp_path, output, name):
     query, everything = named_queries()[name], awkward_tables()

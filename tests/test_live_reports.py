@@ -2,6 +2,7 @@
 
 import time
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -152,6 +153,19 @@ def test_broker_records_become_messages(spark):
     ]
 
 
+def test_a_topic_is_read_from_its_start_with_the_given_options(spark):
+    session = Mock()
+    read_messages(session, "kafka://one:9092/buses", {"maxOffsetsPerTrigger": "5"})
+
+    session.readStream.format.assert_called_once_with("kafka")
+    assert session.readStream.format.return_value.options.call_args.kwargs == {
+        "kafka.bootstrap.servers": "one:9092",
+        "subscribe": "buses",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "5",
+    }
+
+
 def test_a_broker_address_names_servers_and_topic(spark, monkeypatch):
     monkeypatch.setattr("schoolrun.sources.topic.read_topic", lambda *arguments: arguments[1:3])
     assert read_messages(spark, "kafka://one:9092,two:9092/buses") == ("one:9092,two:9092", "buses")

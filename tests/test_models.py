@@ -13,6 +13,7 @@ from schoolrun.models import boroughs, delays, forecast, regimes, segments
 from schoolrun.models.holdout import held_out
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
+from schoolrun.streaming.predictions import long_delay_warning_stream
 from tests.compare import rows_of
 from tests.samples import at, record, records
 
@@ -85,6 +86,16 @@ def test_long_delays_are_told_from_short_ones(spark, archive, truth, output):
     pd.testing.assert_series_equal(again["probability"], chance)
 
 
+def test_warnings_on_the_feed_of_another_year_mostly_come_true(spark, data_dir):
+    warnings = rows_of(long_delay_warning_stream(spark, data_dir).select("message_id"))
+
+    incidents = rows_of(tables.feed_incidents(spark, data_dir, "message_id", "delay_min"))
+    is_long = pd.Series({number: delay > 30 for number, delay in incidents if delay})
+    warned = is_long.index.isin([number for (number,) in warnings])
+    assert len(set(warnings)) == len(warnings)
+    assert is_long[warned].mean() > 0.6 and is_long[~warned].mean() < 0.3
+
+
 def test_inferred_boroughs_are_as_good_as_going_by_the_route(spark, archive, truth, output):
     found = by_record(boroughs.infer_boroughs(archive, output))
 

@@ -16,8 +16,16 @@ from schoolrun.operators.effects import fit_effects, to_cells
 from schoolrun.operators.graph import connected_components
 from schoolrun.operators.groups import with_group_figures
 from schoolrun.operators.ranking import rank_all, top_k
-from schoolrun.operators.running import following, max_before, previous, running_sum, with_running
+from schoolrun.operators.running import (
+    following,
+    in_even_segments,
+    max_before,
+    previous,
+    running_sum,
+    with_running,
+)
 from schoolrun.operators.similarity import one_edit_links
+from schoolrun.session import default_settings
 from tests import brute_force
 from tests.compare import rows_of
 from tests.samples import at, frame
@@ -53,6 +61,16 @@ def test_running_values_do_not_depend_on_the_segments(spark, values, width):
     assert rows_of(with_running(rows, ["key"], ["n"], segment, wanted)) == expected
 
 
+def test_one_group_with_one_time_is_still_cut_evenly(spark):
+    rows = spark.range(900).selectExpr("'hot' AS key", "0 AS time", "id")
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        cut = in_even_segments(rows, ["key"], ["time", "id"])
+
+    segments = [segment for *_, segment in rows_of(cut)]
+    assert segments == sorted(segments)
+    assert max(map(segments.count, set(segments))) < 450
+
+
 @few_examples
 @given(st.dictionaries(st.text("ab É𝔸ｚ", max_size=3), st.integers(0, 3)))
 def test_rankings_go_by_points_then_code_point(spark, points):

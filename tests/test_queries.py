@@ -1,5 +1,7 @@
 """Every named query against the plain SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from schoolrun.catalog import named_queries, sql_statements
@@ -7,26 +9,38 @@ from tests.compare import assert_matches_sql
 
 QUERIES = named_queries()
 STATEMENTS = sql_statements()
+CASES = [
+    *((name, tables) for tables in ("awkward", "small") for name in STATEMENTS),
+    *((name, "empty") for name in QUERIES),
+]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_sql_on_awkward_tables(spark, awkward_data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_data_dir), STATEMENTS[name], awkward_data_dir)
+def check(spark, name, data_dir):
+    result = QUERIES[name](spark.newSession(), data_dir)
+    if name in STATEMENTS:
+        assert_matches_sql(result, STATEMENTS[name], data_dir)
+    else:
+        assert result.isEmpty()
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_sql_on_sample_tables(spark, small_data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_data_dir), STATEMENTS[name], small_data_dir)
+@pytest.fixture(scope="module")
+def checks(request, spark, awkward_data_dir, small_data_dir, empty_data_dir):
+    """Start all selected cases side by side. On such small tables, one leaves most cores idle."""
+    folders = {"awkward": awkward_data_dir, "small": small_data_dir, "empty": empty_data_dir}
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if item.function is test_query
+    ]
+    pool = ThreadPoolExecutor(6)
+    yield {(name, kind): pool.submit(check, spark, name, folders[kind]) for name, kind in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-def test_every_statement_belongs_to_a_query():
-    assert set(STATEMENTS) <= set(QUERIES)
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_query(checks, name, tables):
+    checks[name, tables].result()
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_data_dir, name):
-    result = QUERIES[name](spark, empty_data_dir)
-    if name in STATEMENTS:
-        assert_matches_sql(result, STATEMENTS[name], empty_data_dir)
-    else:
-        assert result.isEmpty()
+def test_every_statement_belongs_to_a_query():
+    assert set(STATEMENTS) <= set(QUERIES)

@@ -1,5 +1,7 @@
 """Streaming jobs give the same result however their input is cut, even across failures."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -8,6 +10,7 @@ from schoolrun.operators.decoding import INCIDENT_VALUES, decode_messages
 from schoolrun.operators.reports import TOP_REASONS
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
+from schoolrun.sources.topic import read_messages
 from schoolrun.streaming import alerts, landing, serving, windows
 from schoolrun.streaming.latency import InstrumentedReport
 from schoolrun.streaming.run import Run
@@ -176,6 +179,12 @@ def test_a_score_alert_is_raised_once_at_the_chosen_threshold(after):
     assert raised(11, 12, 13) == raised(14) == [(at("2023-01-05T12:00"), 0.6, 3)]
 
 
+def test_a_job_does_not_resume_with_another_window_size(after):
+    assert after(serving.start_score_table, [message(line())], hours=24).count() == 1
+    with pytest.raises(ValueError, match="needs a fresh start"):
+        after(serving.start_score_table, [message(line())], hours=168)
+
+
 def test_company_counters_stay_bounded_and_keep_the_frequent(after):
     for delivery in range(3):
         rare = [f"rare {delivery} {n}" for n in range(60)]
@@ -190,6 +199,18 @@ def test_company_counters_stay_bounded_and_keep_the_frequent(after):
     assert 90 - 300 / 10 <= estimate <= 90
 
 
+def test_a_file_that_turns_up_with_an_old_date_is_not_skipped(spark, tmp_path, output):
+    inbox = Inbox(spark, tmp_path)
+    for age_days in (0, 400):
+        inbox.deliver([message(line())])
+        newest = max(inbox.folder.iterdir())
+        dated = newest.stat().st_mtime - age_days * 86_400
+        os.utime(newest, (dated, dated))
+        with Run(spark, output) as run:
+            landed = landing.start_landing(read_messages(spark, str(inbox.folder)), run)
+    assert landed.read().count() == 2
+
+
 def test_landed_messages_can_be_replayed(after):
     landed = after(landing.start_landing, [message(line(borough="Île")), message(None)])
     assert rows_of(decode_messages(landing.replay(landed), "borough")) == [("Île",)]
