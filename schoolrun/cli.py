@@ -52,7 +52,8 @@ def _live(arguments: argparse.Namespace) -> None:
     """Run live reports on the feed, each with a text file of its own."""
     settings = choose_settings(arguments.queries, arguments.hours)
     with _open_run(arguments) as run:
-        reports = launch(_messages(run, arguments), run, settings, arguments.allowance)
+        messages = _messages(run, arguments)
+        reports = launch(messages, run, settings, arguments.allowance, arguments.max_ahead)
         if arguments.monitor:
             monitor(run, reports)
 
@@ -227,8 +228,12 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     live_options = (_add_stream_options, _add_choice_of_reports, _add_allowance)
-    add("live", _live, *live_options).add_argument(
-        "--monitor", action="store_true", help="record latency and rates in a metrics table"
+    live = add("live", _live, *live_options)
+    live.add_argument("--monitor", action="store_true", help="keep a table of latency and rates")
+    live.add_argument(
+        "--max-ahead",
+        type=_positive_number,
+        help="quarantine incidents dated more seconds after their arrival (default: no limit)",
     )
     add("latency", _latency, *live_options).add_argument(
         "--clock", type=Clock, choices=list(Clock), default=Clock.WALL

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from schoolrun.functions.times import SECOND, elapsed
 from schoolrun.operators.decoding import is_accepted, parse_lines, parse_messages
 
 # What is kept of a reject: where it came from, what is wrong, and what it said.
@@ -26,9 +27,17 @@ LINE_EVIDENCE = ("line_text", "reject_reason")
 _VERDICT = ("reject_reason", "evidence")
 
 
-def triage_messages(messages: DataFrame, *columns: str) -> DataFrame:
-    """All topic messages, decoded as far as ``columns`` need."""
-    parsed = parse_messages(messages, *columns, *MESSAGE_EVIDENCE)
+def triage_messages(
+    messages: DataFrame, *columns: str, max_ahead_s: int | None = None
+) -> DataFrame:
+    """All topic messages, decoded as far as ``columns`` need.
+
+    With ``max_ahead_s``, one that is dated further after its arrival is rejected as ``future``.
+    """
+    parsed = parse_messages(messages, *columns, "occurred_at", *MESSAGE_EVIDENCE)
+    if max_ahead_s is not None:
+        future = F.when(elapsed("arrived_at", "occurred_at") > max_ahead_s * SECOND, "future")
+        parsed = parsed.withColumn("reject_reason", F.coalesce("reject_reason", future))
     return _with_evidence(parsed, columns, MESSAGE_EVIDENCE)
 
 

@@ -17,6 +17,7 @@ from schoolrun.operators.reports import (
     Report,
     choose_reports,
 )
+from schoolrun.operators.triage import triage_messages
 from schoolrun.operators.windows import WINDOW, sums
 from schoolrun.sinks.scratch import cached, job_folder
 from schoolrun.sinks.table import no_rows
@@ -100,7 +101,7 @@ def start_report(
     allowance_s: int = ALLOWANCE_S,
 ) -> LiveReport:
     """Start one report on a feed, decoding only what that report needs."""
-    incidents = run.decode(messages, report.name(hours), report.inputs)
+    incidents = run.share_incidents(triage_messages(messages, *report.inputs), report.name(hours))
     return LiveReport(incidents, run, report, hours, allowance_s)
 
 
@@ -120,9 +121,14 @@ def launch(
     run: Run,
     settings: Sequence[tuple[Report, int]],
     allowance_s: int = ALLOWANCE_S,
+    max_ahead_s: int | None = None,
 ) -> list[LiveReport]:
-    """Start several reports on one feed. One that is added at a later start catches up."""
-    incidents = run.decode(messages, "reports", INCIDENT_COLUMNS)
+    """Start several reports on one feed. One that is added at a later start catches up.
+
+    ``max_ahead_s`` keeps out incidents from the future, which would close all windows up to then.
+    """
+    triaged = triage_messages(messages, *INCIDENT_COLUMNS, max_ahead_s=max_ahead_s)
+    incidents = run.share_incidents(triaged, "reports")
     return [LiveReport(incidents, run, report, hours, allowance_s) for report, hours in settings]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from schoolrun.operators.decoding import is_accepted
-from schoolrun.operators.triage import accepted, rejected, triage_messages
+from schoolrun.operators.triage import accepted, rejected
 from schoolrun.session import FEW_PARTITIONS, PARQUET_TIMES, default_settings, is_local
 from schoolrun.sinks.files import Folder
 from schoolrun.sinks.scratch import cached, scratch_scope
@@ -143,18 +143,18 @@ class Run:
 
         return self.handle(triaged, name, deliver)
 
-    def decode(self, messages: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
-        """The incidents among some messages, as a stream that any number of queries can read.
+    def share_incidents(self, triaged: DataFrame, name: str) -> DataFrame:
+        """The incidents among triaged messages, as a stream that any number of queries can read.
 
         A stateful query has only one output, which leaves no place for the rejects. So a first
         query reads and decodes the feed, once, and files each message as accepted or not.
         """
-        triaged = triage_messages(messages, *columns).withColumn("accepted", is_accepted())
-        intake = self.append(triaged, f"{name}_intake", ["accepted"], FEW_PARTITIONS)
+        filed = triaged.withColumn("accepted", is_accepted())
+        intake = self.append(filed, f"{name}_intake", ["accepted"], FEW_PARTITIONS)
         self._quarantines.append(lambda: rejected(intake.read().where("NOT accepted")))
         if not self._every:
             self.wait()
-        return intake.follow().where("accepted").select(*columns)
+        return accepted(intake.follow().where("accepted").drop("accepted"))
 
     def rejects(self) -> DataFrame:
         """The malformed messages that this run has set aside so far."""

@@ -8,6 +8,7 @@ from schoolrun.functions.incidents import valid_delay
 from schoolrun.functions.times import DAILY, WEEKLY
 from schoolrun.operators.closings import ALLOWANCE_S
 from schoolrun.operators.reports import BOROUGH_DELAY, TOP_REASONS, Report
+from schoolrun.operators.triage import triage_messages
 from schoolrun.operators.windows import sums
 from schoolrun.session import ROCKSDB_STATE
 from schoolrun.sinks.scratch import job_folder
@@ -32,7 +33,8 @@ def start_window_totals(
     """Append a report's figures for every key, over windows that start every ``slide_hours``."""
     name = f"{report.name(hours)}_every_{slide_hours}"
     run.fix(name, report=report)
-    counted = watermarked(run.decode(messages, name, report.inputs), report.counted(), allowance_s)
+    incidents = run.share_incidents(triage_messages(messages, *report.inputs), name)
+    counted = watermarked(incidents, report.counted(), allowance_s)
     totals = closed_windows(counted, report.key, sums(report.measures()), hours, slide_hours)
     return run.append(totals.withColumns(report.figures()), name)
 

@@ -1,6 +1,7 @@
 """Slow and obvious ways to compute what the distributed operators compute."""
 
 from collections.abc import Hashable, Iterable, Sequence
+from functools import cache
 
 import numpy as np
 
@@ -27,3 +28,18 @@ def ridge_effects(levels: Sequence[tuple], targets: Sequence[float], penalty: fl
     equations = design.T @ design + penalty * np.eye(len(columns))
     centred = np.array(targets) - np.mean(targets)
     return dict(zip(columns, np.linalg.solve(equations, design.T @ centred)))
+
+
+def least_cost_of_periods(days: Sequence[list[float]], penalty: float, min_days: int) -> float:
+    """Try every end for the first period, and then the same for the days that are left."""
+
+    @cache
+    def from_day(first: int) -> float:
+        if first == len(days):
+            return 0.0
+        ends = range(first + min_days, len(days) + 1)
+        periods = ((np.concatenate(days[first:end]), end) for end in ends)
+        costs = (values.var() * len(values) + penalty + from_day(end) for values, end in periods)
+        return min(costs, default=np.inf)
+
+    return from_day(0)

@@ -1,20 +1,27 @@
 """The live reports: when windows close, what is dropped, and what survives a stop."""
 
 import time
+from collections import Counter
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
+from schoolrun.catalog import sql_statements
 from schoolrun.operators.closings import Clock
 from schoolrun.operators.reports import BOROUGH_DELAY, TOP_COMPANIES, TOP_REASONS
 from schoolrun.sources.topic import from_broker_records, read_messages
 from schoolrun.streaming.latency import InstrumentedReport
-from schoolrun.streaming.monitor import monitor, record_progress, summarise_metrics
+from schoolrun.streaming.monitor import (
+    live_latency_monitor,
+    monitor,
+    record_progress,
+    summarise_metrics,
+)
 from schoolrun.streaming.reports import choose_settings, launch, start_report
 from schoolrun.streaming.run import Run
 from tests import golden
-from tests.compare import rows_of
+from tests.compare import rows_of, run_sql
 from tests.samples import Inbox, at, frame, line, message
 
 
@@ -79,6 +86,18 @@ def test_a_report_added_later_catches_up_and_rejects_are_kept_once(spark, inbox,
     assert rows_of(rejects) == [("timestamp", "not-a-date")]
 
 
+def test_an_incident_from_the_future_can_be_kept_from_closing_windows(spark, inbox, output):
+    arrival = at("2024-01-04T08:00")
+    times = ["2024-01-04T09:00:00.000", "2024-01-04T09:00:00.001", "2042-01-04T08:00:00.000"]
+    inbox.deliver([message(line(text), arrival) for text in times])
+    with Run(spark, output) as run:
+        launch(inbox.stream(), run, choose_settings([1], [24]), max_ahead_s=3_600)
+
+    assert Path(output, "query1_24.txt").read_text() == ""
+    rejects = run.rejects().select("reject_reason", "time_text")
+    assert rows_of(rejects) == [("future", times[1]), ("future", times[2])]
+
+
 def test_a_polling_job_publishes_as_messages_come(spark, inbox, output):
     published = Path(output, "query1_24.txt")
     with Run(spark, output, every="100 milliseconds") as run:
@@ -144,6 +163,19 @@ def test_the_monitor_records_each_delivery_once(spark, inbox, output):
     assert (block.input_records, block.emitted_windows, block.max_latency_ms) == (13, 0, None)
 
 
+def test_the_monitor_counts_what_the_reports_take_in_and_publish(spark, awkward_data_dir):
+    incidents, lines = (
+        rows_of(run_sql(sql_statements()[name], awkward_data_dir))
+        for name in ("decode_incidents", "report_launcher")
+    )
+    published = Counter(row[:2] for row in lines)
+
+    summary = live_latency_monitor(spark, awkward_data_dir)
+
+    counts = summary.select("query_no", "window_hours", "input_records", "emitted_windows")
+    assert rows_of(counts) == [(*key, len(incidents), n) for key, n in published.items()]
+
+
 def test_broker_records_become_messages(spark):
     sent = [(b"op-1", b"a", 0, 5, at("2024-01-04")), (None, None, 1, 5, at("2024-01-05"))]
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"

@@ -13,9 +13,11 @@ from schoolrun.models import boroughs, delays, forecast, regimes, segments
 from schoolrun.models.holdout import held_out
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
-from schoolrun.streaming.predictions import long_delay_warning_stream
+from schoolrun.streaming.predictions import long_delay_warning_stream, start_long_delay_warnings
+from schoolrun.streaming.run import Run
+from tests import brute_force
 from tests.compare import rows_of
-from tests.samples import at, record, records
+from tests.samples import Inbox, at, line, message, record, records
 
 NEWEST = at("2023-06-01T08:00")
 OLD = NEWEST - timedelta(days=28)
@@ -130,6 +132,42 @@ def test_one_training_record_answers_for_unseen_values(spark, output, job, expec
     assert rows_of(answered) == [(unseen["record_id"], *expected)]
 
 
+def two_kinds_of_company(occurred_at, each):
+    """Long delays in the south and short ones in the north, with odd values and copies."""
+    kinds = [
+        {"company": "SLOW", "route": "R2", "borough": "South", "delay_min": 60},
+        {"company": "s.low", "route": None, "borough": "South", "delay_min": 60, "bus": ""},
+        {"company": None, "route": "R1", "borough": "North", "delay_min": 10, "reason": ""},
+    ]
+    rows = [record(occurred_at, **kind) for kind in kinds for _ in range(each)]
+    return rows + rows[:1]
+
+
+@pytest.mark.parametrize(
+    ("job", "column", "expected"),
+    [
+        (delays.impute_delays, "predicted_min", pytest.approx([60, 60, 10], rel=0.1)),
+        (delays.classify_long_delays, "probability", pytest.approx([1, 1, 0], abs=0.05)),
+        (boroughs.infer_boroughs, "predicted_borough", ["South", "South", "North"]),
+    ],
+)
+def test_a_planted_pattern_is_found_in_held_out_records(spark, output, job, column, expected):
+    rows = two_kinds_of_company(OLD, each=100) + two_kinds_of_company(NEWEST, each=1)
+    assert list(by_record(job(records(spark, rows), output))[column]) == expected
+
+
+def test_a_restart_warns_with_the_model_of_the_first_start(spark, tmp_path, output):
+    inbox = Inbox(spark, tmp_path)
+    risky = line(company_text="Slow, Inc.", borough="South", delay_text="")
+    harmless = [line(company_text="", reason=""), line(company_text="NEW", reason=""), None, "cut"]
+    for number, history in enumerate([two_kinds_of_company(OLD, each=100), []]):
+        inbox.deliver([message(risky, message_id=-number), *map(message, harmless)])
+        with Run(spark, output) as run:
+            warnings = start_long_delay_warnings(records(spark, history), inbox.stream(), run)
+
+    assert rows_of(warnings.read().select("message_id")) == [(-1,), (0,)]
+
+
 def test_the_forecast_beats_the_daily_mean(spark, archive, truth, output):
     found = forecast.forecast_volumes(archive, output).toArrow().to_pandas()
 
@@ -207,6 +245,23 @@ def test_the_cut_into_periods_is_the_cheapest(seed):
     assert list(np.unique(regimes.best_periods(counts, totals, 3.0, 3))) == min(allowed, key=cost)
 
 
+def test_periods_of_the_awkward_archive_cost_no_more_than_any_others(spark, awkward_data_dir):
+    archive = tables.archive(spark, awkward_data_dir)
+    known = archive.toArrow().to_pandas().drop_duplicates("record_id")
+    known = known[known["delay_min"].between(1, 720) & (known["borough"] != "")]
+    found = rows_of(regimes.delay_regimes(archive, min_days=5, strictness=0.2))
+
+    assert {row[0] for row in found} == set(known["borough"]) and len(found) > 16
+    for borough, rows in known.groupby("borough"):
+        day, delay = rows["occurred_at"].dt.date, rows["delay_min"]
+        penalty = 0.2 * delay.var(ddof=0) * np.log(len(delay))
+        chosen = [delay[day.between(*row[1:3])] for row in found if row[0] == borough]
+        cost = sum(period.var(ddof=0) * len(period) + penalty for period in chosen)
+        by_day = [list(values) for _, values in delay.groupby(day)]
+        assert sum(map(len, chosen)) == len(delay)
+        assert cost == pytest.approx(brute_force.least_cost_of_periods(by_day, penalty, 5))
+
+
 def test_road_works_show_as_a_period(spark):
     chance = random.Random(5)
     days = [OLD + timedelta(days=2 * step) for step in range(60)]
