@@ -13,8 +13,8 @@ from schoolrun.operators.closings import ALLOWANCE_S, Clock
 from schoolrun.operators.reports import choose_reports
 from schoolrun.plans.export_load import ExportStore
 from schoolrun.plans.reports import write_export_report
+from schoolrun.scratch import scratch_scope
 from schoolrun.session import build_session
-from schoolrun.sinks.scratch import scratch_scope
 from schoolrun.sinks.table import Table
 from schoolrun.sources.exports import scan_exports
 from schoolrun.sources.tables import stream_folder

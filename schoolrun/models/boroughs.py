@@ -8,7 +8,7 @@ from schoolrun.functions.incidents import one_if
 from schoolrun.models.holdout import held_out, write_measures
 from schoolrun.operators.ranking import most_frequent
 from schoolrun.operators.records import once_per_record
-from schoolrun.sinks.scratch import cached, job_folder
+from schoolrun.scratch import cached, job_folder
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
 

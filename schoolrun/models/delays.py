@@ -18,7 +18,7 @@ from schoolrun.functions.times import HOUR, floor_div, time_of_day
 from schoolrun.models.holdout import held_out, write_measures
 from schoolrun.operators.effects import Effects, fit_effects, to_cells
 from schoolrun.operators.records import once_per_record
-from schoolrun.sinks.scratch import cached, job_folder, scratch_scope
+from schoolrun.scratch import cached, job_folder, scratch_scope
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
 

@@ -8,7 +8,7 @@ from schoolrun.functions.incidents import has_borough
 from schoolrun.models.holdout import HOLDOUT_DAYS, write_measures
 from schoolrun.operators.windows import date_span, fill_calendar
 from schoolrun.plans.boroughs import daily_counts
-from schoolrun.sinks.scratch import cached, job_folder
+from schoolrun.scratch import cached, job_folder
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
 

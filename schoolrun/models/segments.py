@@ -15,7 +15,7 @@ from schoolrun.functions.incidents import (
     one_if,
 )
 from schoolrun.operators.records import once_per_record
-from schoolrun.sinks.scratch import job_folder, materialize
+from schoolrun.scratch import job_folder, materialize
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
 

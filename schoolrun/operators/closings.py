@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from schoolrun.functions.times import HOUR, SECOND, floor_time, shifted, window_start
 from schoolrun.operators.windows import WINDOW, each_of, with_windows
-from schoolrun.sinks.scratch import broadcast_if_small, materialize
+from schoolrun.scratch import broadcast_if_small, materialize
 
 # How many seconds out of order an incident may be before its window closes on it.
 ALLOWANCE_S = 1

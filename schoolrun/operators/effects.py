@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from schoolrun.functions.tasks import runs_in_tasks
-from schoolrun.sinks.scratch import materialize
+from schoolrun.scratch import materialize
 
 # The direct method holds a dense matrix with this many rows and columns at most.
 DIRECT_LEVELS = 512

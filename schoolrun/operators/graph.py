@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from schoolrun.functions.tasks import runs_in_tasks
 from schoolrun.operators.groups import with_group_figures
-from schoolrun.sinks.scratch import materialize
+from schoolrun.scratch import materialize
 
 # A graph that has shrunk to this many edges is finished within one task.
 SMALL_GRAPH_EDGES = 200_000

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from schoolrun.sinks.scratch import materialize
+from schoolrun.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -93,8 +93,9 @@ def with_running(
     of_others = (run.scan(F.col(name), across).alias(name) for name, run in columns.items())
     carried = summaries.select(*place, F.struct(*of_others).alias("_carried"))
     results = {name: result(run, F.col("_carried")[name]) for name, run in columns.items()}
-    wanted = dict.fromkeys([*rows.columns, *columns])
-    return segmented.join(carried, place).withColumns(results).select(*wanted)
+    # The window needs the rows shuffled by segment anyway, so the join shares that shuffle.
+    joined = segmented.join(carried.hint("shuffle_hash"), place)
+    return joined.withColumns(results).select(*dict.fromkeys([*rows.columns, *columns]))
 
 
 def in_even_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

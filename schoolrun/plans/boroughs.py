@@ -28,7 +28,7 @@ from schoolrun.operators.ranking import cumulative_histogram, most_frequent, per
 from schoolrun.operators.records import once_per_record
 from schoolrun.operators.reports import BOROUGH_DELAY, TOP_REASONS
 from schoolrun.operators.windows import WINDOW, date_span, fill_calendar, sums
-from schoolrun.sinks.scratch import materialize
+from schoolrun.scratch import materialize
 from schoolrun.sources import tables
 
 

@@ -32,7 +32,7 @@ from schoolrun.operators.groups import with_group_figures
 from schoolrun.operators.ranking import rank_all, top_k
 from schoolrun.operators.records import once_per_record
 from schoolrun.operators.reports import TOP_COMPANIES, TopCompanies
-from schoolrun.sinks.scratch import materialize
+from schoolrun.scratch import materialize
 from schoolrun.sources import tables
 
 # Notice of an incident is prompt if it is given within this time.

@@ -13,7 +13,7 @@ from schoolrun.operators.decoding import INCIDENT_VALUES
 from schoolrun.operators.ranking import latest
 from schoolrun.operators.reports import TOP_COMPANIES, TopCompanies
 from schoolrun.plans.companies import compare_rankings
-from schoolrun.sinks.scratch import job_folder, materialize
+from schoolrun.scratch import job_folder, materialize
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
 

@@ -12,7 +12,7 @@ from schoolrun.operators.graph import SMALL_GRAPH_EDGES, linked_components
 from schoolrun.operators.groups import with_group_figures
 from schoolrun.operators.ranking import most_frequent, top_k
 from schoolrun.operators.records import once_per_record
-from schoolrun.sinks.scratch import materialize
+from schoolrun.scratch import materialize
 from schoolrun.sources import tables
 
 

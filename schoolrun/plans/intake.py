@@ -8,7 +8,7 @@ from schoolrun.functions.times import occurred_on, parse_time_leniently
 from schoolrun.operators.cleaning import with_slot
 from schoolrun.operators.decoding import INCIDENT_COLUMNS, parse_messages
 from schoolrun.operators.triage import accepted, rejected, triage_messages
-from schoolrun.sinks.scratch import cached, job_folder
+from schoolrun.scratch import cached, job_folder
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
 

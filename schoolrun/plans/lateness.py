@@ -12,7 +12,7 @@ from schoolrun.operators.decoding import decode_messages
 from schoolrun.operators.reports import BOROUGH_DELAY, TOP_COMPANIES, TopCompanies
 from schoolrun.operators.windows import WINDOW, each_of
 from schoolrun.plans.companies import compare_rankings
-from schoolrun.sinks.scratch import job_folder, materialize
+from schoolrun.scratch import job_folder, materialize
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
 

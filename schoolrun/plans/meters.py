@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from schoolrun.catalog import query
 from schoolrun.functions.times import HOUR, SECOND, elapsed, floor_time
 from schoolrun.operators.running import previous, with_running
-from schoolrun.sinks.scratch import materialize
+from schoolrun.scratch import materialize
 from schoolrun.sources import tables
 
 _RUN = ("run_id", "query_no", "window_hours")

@@ -14,7 +14,7 @@ from schoolrun.operators.ranking import most_frequent
 from schoolrun.operators.reports import TOP_COMPANIES, TopCompanies
 from schoolrun.operators.similarity import one_edit_links
 from schoolrun.operators.windows import WINDOW, add_up
-from schoolrun.sinks.scratch import materialize
+from schoolrun.scratch import materialize
 from schoolrun.sources import tables
 
 

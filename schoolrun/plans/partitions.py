@@ -12,7 +12,7 @@ from schoolrun.functions.times import DAY, HOUR, MILLISECOND, elapsed, floor_div
 from schoolrun.operators.closings import ALLOWANCE_S
 from schoolrun.operators.decoding import parse_messages
 from schoolrun.operators.running import max_before, running_sum, with_running
-from schoolrun.sinks.scratch import materialize
+from schoolrun.scratch import materialize
 from schoolrun.sources import tables
 
 _OFFSETS_PER_SEGMENT = 2**15

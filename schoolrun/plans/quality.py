@@ -24,7 +24,7 @@ from schoolrun.operators.groups import with_group_figures
 from schoolrun.operators.ranking import most_frequent, top_k
 from schoolrun.operators.reports import BOROUGH_DELAY, TOP_COMPANIES, TOP_REASONS
 from schoolrun.operators.windows import add_up
-from schoolrun.sinks.scratch import materialize
+from schoolrun.scratch import materialize
 from schoolrun.sources import tables
 
 

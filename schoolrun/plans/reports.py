@@ -12,7 +12,7 @@ from schoolrun.operators.decoding import is_accepted
 from schoolrun.operators.reports import BOROUGH_DELAY, TOP_COMPANIES, TOP_REASONS, Report
 from schoolrun.operators.triage import accepted, group_incidents, triage_lines
 from schoolrun.operators.windows import WINDOW, roll_up, sums
-from schoolrun.sinks.scratch import job_folder, materialize, scratch_scope
+from schoolrun.scratch import job_folder, materialize, scratch_scope
 from schoolrun.sinks.table import Table
 from schoolrun.sinks.text import publish_lines
 from schoolrun.sources import tables

@@ -20,7 +20,7 @@ from schoolrun.functions.times import midnight, occurred_on, require_whole_days
 from schoolrun.operators.records import between_cuts, time_cuts
 from schoolrun.operators.reports import REPORTS, BoroughDelay, Report, TopCompanies, TopReasons
 from schoolrun.operators.windows import WINDOW, add_up, window_totals
-from schoolrun.sinks.scratch import job_folder
+from schoolrun.scratch import job_folder
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
 

@@ -17,7 +17,7 @@ from schoolrun.functions.times import (
     window_start,
 )
 from schoolrun.operators.windows import WINDOW, with_windows
-from schoolrun.sinks.scratch import job_folder
+from schoolrun.scratch import job_folder
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
 

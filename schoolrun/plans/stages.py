@@ -18,7 +18,7 @@ from schoolrun.operators.reports import BOROUGH_DELAY, TOP_COMPANIES, TOP_REASON
 from schoolrun.operators.running import max_before, with_running
 from schoolrun.operators.windows import WINDOW, collect_entries, window_totals
 from schoolrun.plans.reports import report_lines, report_results
-from schoolrun.sinks.scratch import job_folder, materialize
+from schoolrun.scratch import job_folder, materialize
 from schoolrun.sinks.text import publish_lines
 from schoolrun.sources import tables
 

@@ -22,7 +22,7 @@ from schoolrun.operators.groups import with_group_figures
 from schoolrun.operators.reports import BOROUGH_DELAY, REPORTS, TOP_COMPANIES, counting_reports
 from schoolrun.operators.running import running_sum, with_running
 from schoolrun.operators.windows import WINDOW, each_of
-from schoolrun.sinks.scratch import materialize
+from schoolrun.scratch import materialize
 from schoolrun.sources import tables
 
 _SETTING = ("query_no", "window_hours")

@@ -26,7 +26,7 @@ from schoolrun.operators.running import (
     running_sum,
     with_running,
 )
-from schoolrun.sinks.scratch import cached, job_folder, materialize, scratch_scope
+from schoolrun.scratch import cached, job_folder, materialize, scratch_scope
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
 

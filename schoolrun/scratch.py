@@ -9,8 +9,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from schoolrun.files import Folder
 from schoolrun.session import PARQUET_TIMES, default_settings, is_local
-from schoolrun.sinks.files import Folder
 
 BROADCAST_BYTES = 32 * 2**20
 

@@ -1 +1 @@
-"""Writers for result tables, text reports and intermediate data."""
+"""Writers for result tables and text reports."""

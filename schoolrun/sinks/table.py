@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from schoolrun.files import Folder
 from schoolrun.session import FEW_PARTITIONS, PARQUET_TIMES, default_settings
-from schoolrun.sinks.files import Folder
 
 # This many writes to one partition are packed into a single write of the next tier.
 PACK_WRITES = 32

@@ -5,7 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schoolrun.sinks.files import Folder
+from schoolrun.files import Folder
 
 
 def publish_lines(lines: DataFrame, folder: str, names: Mapping[int, str]) -> None:

@@ -9,8 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from schoolrun.files import Folder, without_globs
 from schoolrun.session import FILES_OF_ANY_AGE
-from schoolrun.sinks.files import Folder, without_globs
 
 # The CSV reader is the one that can skip a header without a shuffle. No line holds a carriage
 # return, so with that as its separator and quote it leaves every line whole.

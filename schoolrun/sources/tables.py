@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from schoolrun.files import without_globs
 from schoolrun.operators.cleaning import with_slot
 from schoolrun.operators.decoding import decode_lines, decode_messages
 from schoolrun.session import FILES_OF_ANY_AGE
-from schoolrun.sinks.files import without_globs
 
 SCHEMAS = {
     "feed_messages": (

@@ -25,7 +25,7 @@ from schoolrun.operators.ranking import cumulative_histogram, percentile_of, top
 from schoolrun.operators.records import once_per_record
 from schoolrun.operators.reports import BOROUGH_DELAY, TOP_COMPANIES, TopCompanies
 from schoolrun.operators.windows import add_up
-from schoolrun.sinks.scratch import broadcast_if_small, cached, job_folder
+from schoolrun.scratch import broadcast_if_small, cached, job_folder
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
 from schoolrun.streaming.run import Appended, Run
@@ -119,28 +119,29 @@ def start_baseline_alerts(
 def follow_ups(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Match each breakdown in ``earlier`` with its vehicle's records in ``later`` within a day.
 
-    A breakdown looks only at its own date and the next, so the records of a busy vehicle are
-    spread over its dates and the work follows the number of matches.
+    The search runs once per instant, however many breakdowns share it, and looks only at that
+    instant's date and the next. So the records of a busy vehicle are spread over its dates, and
+    the work follows the number of matches.
     """
-    date = utc_date("occurred_at")
-    breakdowns = earlier.where(F.col("reason") == MECHANICAL).select(
-        F.col("record_id").alias("breakdown_id"),
-        "company",
-        "bus",
-        F.col("occurred_at").alias("broke_down_at"),
-        F.explode(F.array(date, F.date_add(date, 1))).alias("occurred_on"),
+    instant = ["company", "bus", "broke_down_at"]
+    breakdowns = earlier.where(F.col("reason") == MECHANICAL).withColumnsRenamed(
+        {"record_id": "breakdown_id", "occurred_at": "broke_down_at"}
     )
-    return (
-        breakdowns.join(later.select("*", occurred_on()), ["company", "bus", "occurred_on"])
+    date = utc_date("broke_down_at")
+    followed = (
+        breakdowns.select(instant)
+        .distinct()
+        .withColumn("occurred_on", F.explode(F.array(date, F.date_add(date, 1))))
+        .join(later.select("*", occurred_on()), ["company", "bus", "occurred_on"])
         .where(elapsed("broke_down_at", "occurred_at").between(1, DAY))
-        .select(
-            "breakdown_id",
-            F.col("record_id").alias("follow_up_id"),
-            "company",
-            "bus",
-            F.col("reason").alias("follow_up_reason"),
-            elapsed("broke_down_at", "occurred_at", SECOND).alias("gap_s"),
-        )
+    )
+    return followed.join(breakdowns.select(*instant, "breakdown_id"), instant).select(
+        "breakdown_id",
+        F.col("record_id").alias("follow_up_id"),
+        "company",
+        "bus",
+        F.col("reason").alias("follow_up_reason"),
+        elapsed("broke_down_at", "occurred_at", SECOND).alias("gap_s"),
     )
 
 

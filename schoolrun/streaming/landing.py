@@ -8,7 +8,7 @@ from schoolrun.functions.text import fingerprint, message_line
 from schoolrun.functions.times import utc_date, week_of
 from schoolrun.operators.decoding import INCIDENT_VALUES
 from schoolrun.operators.triage import triage_messages
-from schoolrun.sinks.scratch import job_folder
+from schoolrun.scratch import job_folder
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
 from schoolrun.streaming.run import Appended, Run

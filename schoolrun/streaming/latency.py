@@ -15,7 +15,7 @@ from schoolrun.operators.closings import ALLOWANCE_S, Clock, window_closings, wi
 from schoolrun.operators.reports import BOROUGH_DELAY, TOP_COMPANIES, TOP_REASONS, Report
 from schoolrun.operators.triage import triage_messages
 from schoolrun.operators.windows import WINDOW, with_windows
-from schoolrun.sinks.scratch import job_folder
+from schoolrun.scratch import job_folder
 from schoolrun.sinks.text import publish_lines, publish_nothing
 from schoolrun.sources import tables
 from schoolrun.streaming.reports import finished_windows

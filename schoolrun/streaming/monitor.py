@@ -9,7 +9,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from schoolrun.catalog import query
 from schoolrun.functions.times import MILLISECOND, elapsed
-from schoolrun.sinks.scratch import job_folder
+from schoolrun.scratch import job_folder
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
 from schoolrun.streaming.reports import LiveReport, all_windows, choose_settings, launch

@@ -7,7 +7,7 @@ from schoolrun.catalog import query
 from schoolrun.models.delays import classify, delay_factors, train_classifier
 from schoolrun.operators.decoding import decode_messages
 from schoolrun.operators.records import once_per_record
-from schoolrun.sinks.scratch import job_folder
+from schoolrun.scratch import job_folder
 from schoolrun.sources import tables
 from schoolrun.streaming.run import Appended, Run
 

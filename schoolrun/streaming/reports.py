@@ -19,7 +19,7 @@ from schoolrun.operators.reports import (
 )
 from schoolrun.operators.triage import triage_messages
 from schoolrun.operators.windows import WINDOW, sums
-from schoolrun.sinks.scratch import cached, job_folder
+from schoolrun.scratch import cached, job_folder
 from schoolrun.sinks.table import no_rows
 from schoolrun.sinks.text import publish_lines, publish_nothing
 from schoolrun.sources import tables

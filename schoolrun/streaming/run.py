@@ -7,11 +7,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from schoolrun.files import Folder
 from schoolrun.operators.decoding import is_accepted
 from schoolrun.operators.triage import accepted, rejected
-from schoolrun.session import FEW_PARTITIONS, PARQUET_TIMES, default_settings, is_local
-from schoolrun.sinks.files import Folder
-from schoolrun.sinks.scratch import cached, scratch_scope
+from schoolrun.scratch import cached, scratch_scope
+from schoolrun.session import (
+    FEW_PARTITIONS,
+    PARQUET_TIMES,
+    ROCKSDB_STATE,
+    default_settings,
+    is_local,
+)
 from schoolrun.sinks.table import Table
 
 # Handles one delivery, that is, one micro-batch, given its rows and its number. After a failure
@@ -69,13 +75,7 @@ class Run:
         self.folder = f"{output}/runs/{number}"
         self.start_no = len(runs.names(f"{number}/starts/[0-9]*")) + 1
         runs.create(f"{number}/starts/{self.start_no:06d}", spark.sparkContext.applicationId)
-
-        self._settings: dict[str, object] = dict(PARQUET_TIMES)
-        if runs.is_on_local_disk():
-            self._settings |= _PLAIN_RENAMES
-        if is_local(spark):
-            # State partitions are never merged, and Spark's default of 200 swamps one machine.
-            self._settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+        self._settings = _stream_defaults(spark, runs)
 
     def __enter__(self) -> "Run":
         return self
@@ -182,3 +182,11 @@ class Run:
             query = writer.outputMode("append").trigger(**trigger).start()
         self._queries.append(query)
         return query
+
+
+def _stream_defaults(spark: SparkSession, checkpoints: Folder) -> dict[str, object]:
+    # State partitions are never merged, and Spark's default of 200 swamps one machine.
+    one_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    state = one_per_core if is_local(spark) else ROCKSDB_STATE
+    renames = _PLAIN_RENAMES if checkpoints.is_on_local_disk() else {}
+    return {**PARQUET_TIMES, **state, **renames}

@@ -17,7 +17,7 @@ from schoolrun.operators.ranking import top_k
 from schoolrun.operators.reports import BOROUGH_DELAY, TOP_COMPANIES, TopCompanies
 from schoolrun.operators.triage import group_incidents, triage_messages
 from schoolrun.operators.windows import add_up, sums
-from schoolrun.sinks.scratch import cached, job_folder
+from schoolrun.scratch import cached, job_folder
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
 from schoolrun.streaming.run import Run

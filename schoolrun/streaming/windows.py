@@ -10,15 +10,19 @@ from schoolrun.operators.closings import ALLOWANCE_S
 from schoolrun.operators.reports import BOROUGH_DELAY, TOP_REASONS, Report
 from schoolrun.operators.triage import triage_messages
 from schoolrun.operators.windows import sums
+from schoolrun.scratch import job_folder
 from schoolrun.session import ROCKSDB_STATE
-from schoolrun.sinks.scratch import job_folder
 from schoolrun.sources import tables
 from schoolrun.streaming.event_time import closed_windows, watermarked
 from schoolrun.streaming.run import Appended, Run
 
-# Each task merges its own rows into sessions first, so a busy route is small before the shuffle.
-_MERGE_SESSIONS_EARLY = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+# A backlog holds nearly as many episodes as records, so their state is on disk even locally.
+_EPISODE_STATE = {
+    **ROCKSDB_STATE,
+    # Counting the rows of the state would take a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Each task merges its own rows first, so a busy route is small before the shuffle.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
@@ -55,7 +59,7 @@ def start_route_episodes(
         )
         .drop("session_window")
     )
-    return run.append(episodes, "episodes", settings={**ROCKSDB_STATE, **_MERGE_SESSIONS_EARLY})
+    return run.append(episodes, "episodes", settings=_EPISODE_STATE)
 
 
 @query

@@ -62,6 +62,13 @@ def test_a_resumed_job_drops_late_rows_and_a_fresh_one_starts_over(daily_text):
     assert daily_text(fresh=True) == ["2024-01-04T00:00, North, 255.0", second_day]
 
 
+def test_on_a_cluster_open_windows_are_kept_on_disk(daily_text, output, monkeypatch):
+    monkeypatch.setattr("schoolrun.streaming.run.is_local", lambda spark: False)
+    assert daily_text(line()) == []
+    assert daily_text(line("2024-01-05T08:00:00.0")) == ["2024-01-04T00:00, North, 10.0"]
+    assert list(Path(output).rglob("*.changelog"))
+
+
 def test_a_fresh_start_without_closed_windows_empties_the_text(daily_text, output):
     Path(output).mkdir()
     Path(output, "query1_24.txt").write_text("from an earlier run\n")

@@ -8,6 +8,7 @@ from schoolrun.operators.decoding import decode_messages
 from schoolrun.operators.groups import with_group_figures
 from schoolrun.session import default_settings
 from schoolrun.sources import tables
+from schoolrun.streaming.alerts import follow_ups
 
 
 @pytest.fixture
@@ -72,3 +73,15 @@ def test_a_giant_group_is_split_when_its_figures_cannot_be_broadcast(spark, plan
         sized = with_group_figures(rows, ["key"], members=F.count("*"))
         assert sum(row.members == 10_000 for row in sized.collect()) == 10_000
     assert "skew=true" in plan_of(sized)
+
+
+def test_simultaneous_breakdowns_are_not_compared_with_one_another(spark):
+    flood = spark.range(0, 300_001, numPartitions=4).selectExpr(
+        "id AS record_id",
+        "'ALFA' AS company",
+        "'V1' AS bus",
+        "'Mechanical Problem' AS reason",
+        "timestamp_seconds(if(id = 0, 60, 0)) AS occurred_at",
+    )
+    found = follow_ups(flood, flood).groupBy("follow_up_id", "gap_s").count()
+    assert found.collect() == [(0, 60, 300_000)]

@@ -10,8 +10,8 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from schoolrun.operators.windows import add_up
+from schoolrun.scratch import broadcast_if_small, materialize, scratch_scope, shared_folder
 from schoolrun.session import default_settings
-from schoolrun.sinks.scratch import broadcast_if_small, materialize, scratch_scope, shared_folder
 from schoolrun.sinks.table import Table
 from schoolrun.sinks.text import publish_lines
 from tests.compare import rows_of
