@@ -93,6 +93,16 @@ def test_a_report_added_later_catches_up_and_rejects_are_kept_once(spark, inbox,
     assert rows_of(rejects) == [("timestamp", "not-a-date")]
 
 
+def test_a_backlog_that_is_read_in_pieces_loses_nothing_as_late(spark, inbox, output):
+    for day in ("09", "08", "07", "04"):
+        inbox.deliver([message(line(f"2024-01-{day}T08:00:00.0"))])
+    with Run(spark, output) as run:
+        piecemeal = read_messages(spark, str(inbox.folder), {"maxFilesPerTrigger": "1"})
+        live = start_report(piecemeal, run, BOROUGH_DELAY)
+
+    assert [start.day for start, *_ in rows_of(live.results())] == [4, 7, 8]
+
+
 def test_an_incident_from_the_future_can_be_kept_from_closing_windows(spark, inbox, output):
     arrival = at("2024-01-04T08:00")
     times = ["2024-01-04T09:00:00.000", "2024-01-04T09:00:00.001", "2042-01-04T08:00:00.000"]

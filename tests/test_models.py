@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from schoolrun.models import boroughs, delays, forecast, regimes, segments
+from schoolrun.models import boroughs, completion, delays, forecast, regimes, segments
 from schoolrun.models.holdout import held_out
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
@@ -156,6 +156,22 @@ def test_a_planted_pattern_is_found_in_held_out_records(spark, output, job, colu
     assert list(by_record(job(records(spark, rows), output))[column]) == expected
 
 
+def test_gaps_are_filled_and_stated_values_stay(spark, output):
+    slow = {"company": "SLOW", "route": "R2"}
+    recent = [
+        record(NEWEST, borough="South", delay_min=30, **slow),
+        record(NEWEST, borough="South", delay_min=0, **slow),
+        record(NEWEST, borough=" ", delay_min=90, **slow),
+        record(NEWEST, borough="", delay_min=-1, **slow),
+        record(NEWEST.replace(hour=2), borough="", delay_min=721, **slow),
+    ]
+    rows = records(spark, two_kinds_of_company(OLD, each=100) + recent * 2)
+
+    *_, last_week = rows_of(completion.completed_averages(rows, output))
+
+    assert last_week == (at("2023-06-01"), "South", 4, 2, 2, 30.0, pytest.approx(60, rel=0.05))
+
+
 def test_a_restart_warns_with_the_model_of_the_first_start(spark, tmp_path, output):
     inbox = Inbox(spark, tmp_path)
     risky = line(company_text="Slow, Inc.", borough="South", delay_text="")
