@@ -14,6 +14,13 @@ from schoolrun.session import PARQUET_TIMES, default_settings, is_local
 
 BROADCAST_BYTES = 32 * 2**20
 
+_SHORT_LIVED_CACHE = {
+    # Encoding the columns would take nearly as long as decoding the feed, for only a few reads.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Otherwise a small result keeps all shuffle partitions, and as many tasks and files follow.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -77,9 +84,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for a block. Lost parts are recomputed from their source."""
-    # Encoding the columns would take nearly as long as decoding the feed, for only a few reads.
-    plain_columns = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
-    with default_settings(rows.sparkSession, plain_columns):
+    with default_settings(rows.sparkSession, _SHORT_LIVED_CACHE):
         rows.persist()
     try:
         yield rows
