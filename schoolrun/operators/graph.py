@@ -1,89 +1,65 @@
 """Connected components, for grouping things that are tied together by chains of links."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from schoolrun.functions.tasks import runs_in_tasks
 from schoolrun.operators.groups import with_group_figures
 from schoolrun.scratch import materialize
 
-# A graph that has shrunk to this many edges is finished within one task.
-SMALL_GRAPH_EDGES = 200_000
+_ENDS = ("node", "neighbour")
 
 
-def linked_components(memberships: DataFrame, small_graph: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def linked_components(memberships: DataFrame) -> DataFrame:
     """The ``component`` of each ``node`` that shares a ``link`` with another node.
 
     The members of a link are tied to its least member, not to one another, so a link with many
     members yields as many edges and no more.
     """
-    tied = with_group_figures(
-        materialize(memberships), ["link"], neighbour=F.min("node"), members=F.count("*")
-    )
-    return connected_components(tied.where(F.col("members") > 1), small_graph)
+    tied = with_group_figures(materialize(memberships), ["link"], neighbour=F.min("node"))
+    return connected_components(tied)
 
 
-def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of edges ``(node, neighbour)`` with one node of their ``component``.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). In each pass every node merges into the neighbour with the least hash. That
-    removes a constant share of the nodes whatever the graph's shape, so even one long chain takes
-    only a logarithmic number of passes.
+    In each pass every node merges into a neighbour that it points to, until no edge is left. The
+    first pass follows the edges as given, which folds a star into its centre at once. After that,
+    edges point to the end with the lesser hash. This is randomised contraction (Bögeholz, Brand
+    and Todor, "In-database connected component analysis", 2020): it removes a constant share of
+    the nodes whatever the graph's shape, so even one long chain takes few passes.
     """
-    edges = materialize(_simplified(edges))
+    edges = _stored(edges)
     merges = []
-    while edges.count() > small_graph:
+    while not edges.isEmpty():
         merge = materialize(_merge_targets(edges, seed=len(merges)))
         merges.append(merge)
         contracted = _relabel(_relabel(edges, "node", merge), "neighbour", merge)
-        edges = materialize(_simplified(contracted))
+        ends = [_priority(end, seed=len(merges)) for end in _ENDS]
+        edges = _stored(contracted.select(F.greatest(*ends).id, F.least(*ends).id).toDF(*_ENDS))
 
-    schema = edges.toDF("node", "component").schema
-    labels = materialize(edges.coalesce(1).mapInArrow(_label_small_graph, schema))
+    labels = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
         labels = materialize(_relabel(merge, "component", labels))
     return labels
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    ends = ("node", "neighbour")
-    proper = edges.where(F.col("node") != F.col("neighbour"))
-    return proper.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct()
+def _stored(edges: DataFrame) -> DataFrame:
+    return materialize(edges.select(*_ENDS).where(F.col("node") != F.col("neighbour")).distinct())
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))
+def _priority(end: str, seed: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))
+
 
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """The first neighbour that each node points to, or the node itself if it points to none."""
     offers = edges.select(
-        F.least(priority("node"), priority("neighbour")).alias("target"),
-        F.explode(F.array("node", "neighbour")).alias("node"),
+        F.posexplode(F.array(*_ENDS)).alias("stays", "node"),
+        _priority("neighbour", seed).alias("target"),
     )
-    return offers.groupBy("node").agg(F.min("target")["id"].alias("component"))
+    return offers.groupBy("node").agg(F.min(F.struct("stays", "target")).target.id.alias("component"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     joined = rows.join(labels.toDF(column, "_label"), column, "left")
     return joined.withColumn(column, F.coalesce("_label", column)).select(rows.columns)
-
-
-@runs_in_tasks
-def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hang the greater root of every edge under the lesser one until both ends agree."""
-    edges = list(batches)
-    if not edges:
-        return
-    names = [batch[end] for end in ("node", "neighbour") for batch in edges]
-    coded = pa.concat_arrays(names).dictionary_encode()
-    nodes, ends = coded.dictionary, coded.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes.take(root)})

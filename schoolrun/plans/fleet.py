@@ -8,7 +8,7 @@ from schoolrun.functions.incidents import DELAY_CAP_MIN, MECHANICAL, has_borough
 from schoolrun.functions.text import fingerprint, list_items
 from schoolrun.functions.times import THIRTY_DAYS, occurred_on, window_start
 from schoolrun.operators.decoding import decode_lines
-from schoolrun.operators.graph import SMALL_GRAPH_EDGES, linked_components
+from schoolrun.operators.graph import linked_components
 from schoolrun.operators.groups import with_group_figures
 from schoolrun.operators.ranking import most_frequent, top_k
 from schoolrun.operators.records import once_per_record
@@ -88,11 +88,11 @@ def repeated_failures(records: DataFrame) -> DataFrame:
     )
 
 
-def route_groups(incidents: DataFrame, small_graph: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def route_groups(incidents: DataFrame) -> DataFrame:
     """Group the routes that are connected through the schools they serve."""
     served = materialize(incidents.where(F.col("route") != "").groupBy("route", "schools").count())
     stops = served.select("route", F.explode(list_items("schools"))).distinct().toDF("node", "link")
-    components = linked_components(stops, small_graph).withColumnRenamed("node", "route")
+    components = linked_components(stops).withColumnRenamed("node", "route")
     routes = (
         served.groupBy("route")
         .agg(F.sum("count").alias("incidents"))

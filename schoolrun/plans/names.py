@@ -8,7 +8,7 @@ from schoolrun.functions.incidents import has_company, has_valid_delay, in_servi
 from schoolrun.functions.scoring import STANDARD_RULE, ScoreRule, score_of
 from schoolrun.functions.text import fingerprint, name_form
 from schoolrun.functions.times import WEEKLY
-from schoolrun.operators.graph import SMALL_GRAPH_EDGES, linked_components
+from schoolrun.operators.graph import linked_components
 from schoolrun.operators.groups import with_group_figures
 from schoolrun.operators.ranking import most_frequent
 from schoolrun.operators.reports import TOP_COMPANIES, TopCompanies
@@ -18,7 +18,7 @@ from schoolrun.scratch import materialize
 from schoolrun.sources import tables
 
 
-def name_clusters(records: DataFrame, small_graph: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def name_clusters(records: DataFrame) -> DataFrame:
     """Group company names that chains of single typing slips lead from one to another.
 
     Case, spaces, commas and full stops do not count as slips. A cluster is named after the
@@ -35,7 +35,7 @@ def name_clusters(records: DataFrame, small_graph: int = SMALL_GRAPH_EDGES) -> D
     # Each form is about to become dozens of links, so its present size says nothing of the work.
     cores = records.sparkSession.sparkContext.defaultParallelism
     forms = names.select("node", "text").distinct().repartition(cores, "node")
-    components = linked_components(one_edit_links(forms), small_graph)
+    components = linked_components(one_edit_links(forms))
     members = names.join(components, "node", "left").select(
         "company", "incidents", F.coalesce("component", "node").alias("cluster")
     )

@@ -59,7 +59,7 @@ def test_name_clusters_follow_chains_but_not_swaps(spark):
     typed = [*chain, "ABCD", "BACD", "é.x", "Éx", "𝔸x", " .", None, long_name, long_name[:-1] + "X"]
     rows = [record(company=name) for name in typed]
 
-    found = rows_of(names.name_clusters(records(spark, rows * 2), small_graph=2))
+    found = rows_of(names.name_clusters(records(spark, rows * 2)))
 
     assert found == expected_clusters([(row["record_id"], row["company"]) for row in rows])
     assert Counter(size for *_, size in found) == {9: 9, 3: 3, 2: 2, 1: 2}

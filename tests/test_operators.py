@@ -127,8 +127,7 @@ def test_texts_share_a_link_exactly_if_they_are_within_one_edit(spark, block_cha
     assert linked == {pair for pair in pairs if brute_force.within_one_edit(*pair)}
 
 
-@pytest.mark.parametrize("small_graph", [0, 100, 10_000])
-def test_components_of_a_chain_a_hub_and_scattered_edges(spark, small_graph):
+def test_components_of_a_chain_a_hub_and_scattered_edges(spark):
     chance = random.Random(2)
     edges = [
         *itertools.pairwise(chance.sample(range(150), 150)),
@@ -138,7 +137,7 @@ def test_components_of_a_chain_a_hub_and_scattered_edges(spark, small_graph):
     rows = frame(spark, [*edges, *edges[:9], (7, 7)], "node int, neighbour int")
 
     found = defaultdict(list)
-    for node, component in rows_of(connected_components(rows, small_graph)):
+    for node, component in rows_of(connected_components(rows)):
         found[component].append(node)
 
     expected = brute_force.groups(itertools.chain(*edges), edges)
