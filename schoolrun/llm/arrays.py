@@ -61,6 +61,11 @@ def codes_of(values: np.ndarray | pa.Array) -> np.ndarray:
     return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)
 
 
+def is_first(codes: np.ndarray) -> np.ndarray:
+    """Where each of the numbers given by ``codes_of`` appears for the first time."""
+    return np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+
+
 def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """The values cut into lists at the offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schoolrun.llm.arrays import Words, codes_of, covered, offsets_of, slices
+from schoolrun.llm.arrays import Words, codes_of, covered, is_first, offsets_of, slices
 from schoolrun.llm.boosting import Forest, fit_forest
 from schoolrun.llm.corpus import broadcast_if_few, stored, text_of, with_computed
 
@@ -134,7 +134,7 @@ def _repetition_counts(words: Words) -> dict[str, np.ndarray]:
         phrases = codes_of(phrases * len(words) + codes[starts + step])
     starts = starts[np.bincount(phrases)[phrases] > 1]
     return {
-        "n_distinct_words": words.totals(_is_first(codes)),
+        "n_distinct_words": words.totals(is_first(codes)),
         "n_repeat_words": words.totals(covered(starts, starts + 3, len(words))),
     }
 
@@ -146,7 +146,7 @@ def _line_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     codes = codes_of(owners * len(owners) + codes_of(split.flatten().filter(has_word)))
     return {
         "n_lines": np.bincount(owners, minlength=len(texts)),
-        "n_dup_lines": np.bincount(owners[~_is_first(codes)], minlength=len(texts)),
+        "n_dup_lines": np.bincount(owners[~is_first(codes)], minlength=len(texts)),
     }
 
 
@@ -161,7 +161,3 @@ def _character_counts(texts: pa.Array) -> dict[str, np.ndarray]:
         name: np.diff(np.searchsorted(np.flatnonzero(kinds == kind), offsets))
         for kind, name in enumerate(_COUNTED, 1)
     }
-
-
-def _is_first(codes: np.ndarray) -> np.ndarray:
-    return np.diff(np.maximum.accumulate(codes), prepend=-1) > 0

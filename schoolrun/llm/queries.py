@@ -3,17 +3,37 @@
 Texts and token ids are reported as digests, so that runs can be compared without keeping copies.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schoolrun.llm import bpe, language, quality, substrings, token_counts
+from schoolrun.llm import (
+    bpe,
+    decontamination,
+    language,
+    lines,
+    near_duplicates,
+    pii,
+    quality,
+    substrings,
+    token_counts,
+    urls,
+)
 from schoolrun.llm.corpus import read_table
+from schoolrun.llm.pii_labelers import BASE_KINDS
 from schoolrun.llm.pretokens import vocabulary_path
 
 CONTEXT_TOKENS = 1024
 COUNTING_VOCABULARY = "byte_bpe_50k.json"
 ENCODING_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
+URL_RULES = (
+    (urls.ALLOW, "com", "/"),
+    (urls.BLOCK, "example.com", "/en/"),
+    (urls.ALLOW, "www.example.com", "/en/"),
+    (urls.BLOCK, "net", "/es/"),
+    (urls.BLOCK, "net", "/fr/"),
+)
+
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document. A quarter is held out of training, to measure accuracy."""
@@ -60,5 +80,52 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "quality_score")
 
 
+def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the lines that ten documents or more have."""
+    cleaned = lines.remove_common_lines(_texts(spark, data_dir))
+    digest = F.sha2("kept_text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains benchmark items, and which."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return decontamination.flag_contamination(_texts(spark, data_dir), benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.array_join(F.col("item_ids").cast("array<string>"), ",").alias("item_ids"),
+        "min_edits",
+    )
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of exact and near copies that each document belongs to."""
+    return near_duplicates.near_duplicate_classes(_texts(spark, data_dir))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether ``URL_RULES`` allow or block each page. A page that no rule fits is allowed."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return urls.judge_urls(pages, urls.rule_table(spark, URL_RULES)).drop("url")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the base spans counted by kind and as a digest, and all spans written out."""
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("bigint")
+
+    return pii.find_personal_data(_texts(spark, data_dir)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(written(F.filter("spans", lambda span: span.base)), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
