@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from schoolrun.catalog import query
 from schoolrun.functions.incidents import has_known_delay, in_service_hours
 from schoolrun.functions.times import WEEKLY, window_start
-from schoolrun.models.boroughs import infer_boroughs
-from schoolrun.models.delays import impute_delays
+from schoolrun.models.boroughs import usual_boroughs, with_predicted_borough
+from schoolrun.models.delays import delay_factors, impute, train_imputer
 from schoolrun.operators.decoding import INCIDENT_COLUMNS
 from schoolrun.operators.records import once_per_record
 from schoolrun.scratch import job_folder, materialize
+from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
 
 
@@ -18,20 +19,32 @@ def completed_averages(records: DataFrame, output: str, hours: int = WEEKLY) ->
     """Per window and borough, the average delay of the complete records and of all of them.
 
     Each record in service hours counts once. A missing borough is inferred first, so that it can
-    help to estimate a blank, unreadable or absurd delay. Both models are written to ``output``.
+    help to estimate a blank, unreadable or absurd delay. Both models learn from every record that
+    states their answer, and are written to ``output``.
     """
-    boroughs = _gaps(infer_boroughs(records, f"{output}/boroughs"))
+    borough_model = Table(records.sparkSession, f"{output}/boroughs")
+    delay_model = Table(records.sparkSession, f"{output}/delays")
+    distinct = materialize(once_per_record(records, *INCIDENT_COLUMNS, "route", "bus"))
+
+    lacks_borough = F.trim("borough") == ""
+    borough_model.replace(usual_boroughs(distinct.where(~lacks_borough)))
+    inferred = with_predicted_borough(distinct.where(lacks_borough), borough_model.read())
     located = materialize(
-        once_per_record(records, *INCIDENT_COLUMNS)
-        .join(boroughs, "record_id", "left")
+        inferred.select(*distinct.columns, "predicted_borough")
+        .unionByName(distinct.where(~lacks_borough), allowMissingColumns=True)
         .withColumn("borough", F.coalesce("predicted_borough", "borough"))
+        .select("occurred_at", "slot", "delay_min", "predicted_borough", *delay_factors())
     )
-    delays = _gaps(impute_delays(located, f"{output}/delays"))
+
+    train_imputer(located.where(has_known_delay()), delay_model)
+    estimated = impute(delay_model, located.where(~has_known_delay()))
+    # Without any known delay there is no estimate, and the records stay as they are.
+    others = located.where(has_known_delay() | (not delay_model.notes["trained"]))
     known = F.when(has_known_delay(), F.col("delay_min"))
     stated = F.when(F.isnull("predicted_borough"), known)
     return (
-        located.where(in_service_hours())
-        .join(delays, "record_id", "left")
+        estimated.unionByName(others, allowMissingColumns=True)
+        .where(in_service_hours() & ~lacks_borough)
         .groupBy(window_start(hours), "borough")
         .agg(
             F.count("*").alias("incidents"),
@@ -43,10 +56,6 @@ def completed_averages(records: DataFrame, output: str, hours: int = WEEKLY) ->
     )
 
 
-def _gaps(predictions: DataFrame) -> DataFrame:
-    return predictions.where(F.col("subset") == "missing").drop("subset")
-
-
 @query
 def completed_borough_report(
     spark: SparkSession, data_dir: str, store: str | None = None

@@ -5,7 +5,6 @@ can have an effect of their own. A job writes ``model``, ``predictions`` and ``m
 output folder.
 """
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +14,7 @@ from schoolrun.catalog import query
 from schoolrun.functions.incidents import DELAY_CAP_MIN, has_known_delay, has_long_delay, one_if
 from schoolrun.functions.text import name_form
 from schoolrun.functions.times import HOUR, floor_div, time_of_day
-from schoolrun.models.holdout import held_out, write_measures
+from schoolrun.models.holdout import area_under_roc, held_out, write_measures
 from schoolrun.operators.effects import Effects, fit_effects, to_cells
 from schoolrun.operators.records import once_per_record
 from schoolrun.scratch import cached, job_folder, scratch_scope
@@ -123,7 +122,7 @@ def classify_long_delays(records: DataFrame, output: str) -> DataFrame:
         predictions.replace(scored.select("record_id", is_long, "probability"))
 
     tested = predictions.read().withColumn("label", F.col("is_long").cast("double"))
-    area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(tested)
+    area = area_under_roc(tested, "probability")
     model_error, share_error = (
         F.avg((F.col("label") - guess) ** 2)
         for guess in (F.col("probability"), F.lit(model.notes["mean"]))

@@ -1,11 +1,12 @@
 """How models are judged: trained on older records, and tested on the last four weeks."""
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schoolrun.functions.times import occurred_on, utc_date
 from schoolrun.operators.windows import date_span
-from schoolrun.sinks.table import Table
+from schoolrun.sinks.summary import publish_summary
 
 HOLDOUT_DAYS = 28
 
@@ -17,6 +18,11 @@ def held_out(records: DataFrame) -> Column:
     return (age < HOLDOUT_DAYS).alias("held_out")
 
 
+def area_under_roc(tested: DataFrame, score: str) -> float:
+    """The exact chance that a row with ``label`` 1 scores above one with 0, ties counting half."""
+    return BinaryClassificationEvaluator(rawPredictionCol=score, numBins=0).evaluate(tested)
+
+
 def write_measures(tested: DataFrame, output: str, **measures: tuple[Column, Column]) -> None:
     """Store each measure, given as two aggregates: the model's value and a simple baseline's."""
     rows = (
@@ -29,4 +35,4 @@ def write_measures(tested: DataFrame, output: str, **measures: tuple[Column, Col
         for name, (model, baseline) in measures.items()
     )
     summary = tested.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
-    Table(tested.sparkSession, f"{output}/measures").replace(summary)
+    publish_summary(summary, f"{output}/measures")

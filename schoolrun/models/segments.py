@@ -16,7 +16,7 @@ from schoolrun.functions.incidents import (
 )
 from schoolrun.operators.records import once_per_record
 from schoolrun.scratch import job_folder, materialize
-from schoolrun.sinks.table import Table
+from schoolrun.sinks.summary import publish_summary
 from schoolrun.sources import tables
 
 SHARES = ("mechanical_share", "traffic_share", "long_share")
@@ -50,18 +50,19 @@ def segment_companies(records: DataFrame, output: str, segments: int = 4) -> Dat
     centres = assigned.groupBy("segment").agg(
         F.count("*").alias("companies"), *(F.avg(name).alias(name) for name in SHARES)
     )
-    Table(records.sparkSession, output).replace(centres)
+    publish_summary(centres, output)
     return assigned
 
 
 def _settled_model(points: DataFrame, segments: int) -> KMeansModel:
-    """Run k-means until the centres rest, and start over if a segment ends up empty."""
+    """Run k-means until the centres rest, and start over if they don't or a segment is empty."""
     kmeans = KMeans(k=segments, predictionCol="segment", tol=1e-4, maxIter=500)
     for seed in _SEEDS:
         model = kmeans.setSeed(seed).setInitSteps(2 + seed).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
+        settled = model.summary.numIter < kmeans.getMaxIter()
+        if settled and sum(size > 0 for size in model.summary.clusterSizes) == segments:
             return model
-    raise ArithmeticError(f"k-means left a segment empty from {len(_SEEDS)} different starts")
+    raise ArithmeticError(f"k-means did not settle on full segments from {len(_SEEDS)} starts")
 
 
 @query

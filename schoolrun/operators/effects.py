@@ -5,22 +5,16 @@ minimise the sum of squared errors plus a penalty times the sum of squared effec
 first reduced to cells, one per combination of levels, and all further work is done on those.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from schoolrun.functions.tasks import runs_in_tasks
-from schoolrun.scratch import materialize
+from schoolrun.operators.windows import add_up
+from schoolrun.scratch import broadcast_if_small, is_small, materialize
 
-# The direct method holds a dense matrix with this many rows and columns at most.
-DIRECT_LEVELS = 512
-
-_EFFECTS_SCHEMA = pa.schema({"factor": pa.string(), "level": pa.string(), "effect": pa.float64()})
+_LEVEL = ["factor", "level"]
 _TOLERANCE = 1e-11
 _MAX_STEPS = 2_000
 
@@ -35,8 +29,13 @@ class Effects:
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the model's value for each row. A level that was never seen has no effect."""
-        joined = _with_level_sum(rows, self.factors, self.table, "effect")
-        return joined.select(*rows.columns, (F.col("level_sum") + self.mean).alias(name))
+        joined = rows
+        for factor in self.factors:
+            effects = self.table.where(F.col("factor") == factor).select("level", "effect")
+            effects = broadcast_if_small(effects.toDF(factor, f"_of_{factor}"))
+            joined = joined.join(effects, factor, "left")
+        value = sum(F.zeroifnull(f"_of_{factor}") for factor in self.factors) + self.mean
+        return joined.select(*rows.columns, value.alias(name))
 
 
 def to_cells(records: DataFrame, factors: Sequence[str], target: Column) -> DataFrame:
@@ -45,21 +44,39 @@ def to_cells(records: DataFrame, factors: Sequence[str], target: Column) -> Data
     return materialize(records.groupBy(*factors).agg(*totals))
 
 
-def fit_effects(
-    cells: DataFrame, factors: Sequence[str], penalty: float, direct_levels: int = DIRECT_LEVELS
-) -> Effects:
-    """Find the best effects. The first factor may have any number of levels.
+def fit_effects(cells: DataFrame, factors: Sequence[str], penalty: float) -> Effects:
+    """Find the best effects. Any factor may have any number of levels; put the widest first.
 
-    If the other factors have at most ``direct_levels`` levels between them, the equations are
-    solved directly in a few passes. Otherwise conjugate gradients solve them with every vector
-    kept as a table.
+    The first factor's levels never share a cell, so its best effects follow from the others' in
+    closed form. That leaves equations for the other factors alone (the Schur complement), which
+    conjugate gradients solve in few steps. Every vector is a table.
     """
+    wide, *narrow = factors
     mean = cells.agg(F.sum("total") / F.sum("records")).first()[0] or 0.0
-    centred = cells.withColumn("total", F.col("total") - F.col("records") * mean)
-    levels = cells.select(_each_level(factors[1:])).distinct().take(direct_levels + 1)
-    if 0 < len(levels) <= direct_levels:
-        return Effects(factors, mean, _solve_directly(centred, factors, penalty, sorted(levels)))
-    return Effects(factors, mean, _solve_iteratively(centred, factors, penalty))
+    records = F.sum("records").cast("double")
+    total = F.sum("total") - records * mean
+    number = 2 * F.monotonically_increasing_id()
+
+    # The equations are a weighted sum of outer products of sparse vectors: one for each
+    # combination of the other factors, less one for each level of the first.
+    shrink = -1 / (records + penalty)
+    eliminated = cells.groupBy(wide).agg(shrink.alias("weight"), (shrink * total).alias("target"))
+    eliminated = materialize(eliminated.withColumn("vector", number + 1))
+    combinations = (
+        cells.groupBy(narrow)
+        .agg(records.alias("weight"), total.alias("target"))
+        .withColumn("vector", number)
+        .select("vector", _each_level(narrow), F.lit(1.0).alias("value"), "weight", "target")
+    )
+    mixes = cells.select(wide, _each_level(narrow), "records").groupBy(wide, *_LEVEL)
+    mixes = mixes.agg(records.alias("value")).join(eliminated, wide).drop(wide)
+    entries = materialize(combinations.unionByName(mixes).hint("rebalance"))
+
+    effects = _solve(entries, penalty)
+    remainder = F.col("weight") * F.col("product") - F.col("target")
+    of_wide = eliminated.join(_products(entries, broadcast_if_small(effects), "effect"), "vector")
+    table = effects.union(of_wide.select(F.lit(wide), wide, remainder))
+    return Effects(factors, mean, materialize(table))
 
 
 def _each_level(factors: Sequence[str]) -> Column:
@@ -67,119 +84,41 @@ def _each_level(factors: Sequence[str]) -> Column:
     return F.inline(F.array(*pairs))
 
 
-def _with_level_sum(
-    rows: DataFrame, factors: Sequence[str], vector: DataFrame, value: str
-) -> DataFrame:
-    """Look up ``value`` for each of a row's levels and add them up in ``level_sum``."""
-    for name in factors:
-        values = vector.where(F.col("factor") == name).select("level", value)
-        rows = rows.join(values.toDF(name, f"_of_{name}"), name, "left")
-    return rows.withColumn("level_sum", sum(F.zeroifnull(f"_of_{name}") for name in factors))
-
+def _products(entries: DataFrame, levels: DataFrame, column: str) -> DataFrame:
+    """The inner ``product`` of each sparse vector with a column of values per level."""
+    terms = entries.join(levels.select(*_LEVEL, column), _LEVEL)
+    return terms.groupBy("vector").agg(F.sum(F.col("value") * F.col(column)).alias("product"))
 
-def _solve_directly(
-    cells: DataFrame, factors: Sequence[str], penalty: float, levels: list[Row]
-) -> DataFrame:
-    """Eliminate the first factor, whose levels never share a cell, and solve for the rest.
 
-    What remains (the Schur complement) is a sum of weighted outer products of sparse vectors:
-    one per combination of the other factors, less one per level of the first factor.
-    """
-    spark, size = cells.sparkSession, len(levels)
-    wide, *narrow = factors
-    factor_names, level_names = map(list, zip(*levels))
-
-    def level_table(values: np.ndarray) -> DataFrame:
-        return spark.createDataFrame(pa.table([factor_names, level_names, values], _EFFECTS_SCHEMA))
-
-    numbered = _with_level_sum(cells, narrow, F.broadcast(level_table(np.arange(size))), "effect")
-    numbered = numbered.withColumn("at", F.array(*(F.col(f"_of_{n}").cast("int") for n in narrow)))
-    combinations = numbered.groupBy("at").agg(
-        F.array_repeat(F.lit(1.0), len(narrow)).alias("values"),
-        F.sum("records").cast("double").alias("weight"),
-        F.sum("total").alias("target"),
-    )
-    # Each record shows up once per narrow factor below, hence the divisions by their number.
-    shrink = 1 / (F.sum("records") / len(narrow) + penalty)
-    eliminated = materialize(
-        numbered.withColumn("at", F.explode("at"))
-        .groupBy(wide, "at")
-        .agg(F.sum("records").cast("double").alias("records"), F.sum("total").alias("total"))
-        .groupBy(wide)
-        .agg(
-            F.collect_list(F.struct("at", "records")).alias("mix"),
-            shrink.alias("shrink"),
-            (F.sum("total") / len(narrow)).alias("total"),
-        )
-    )
-    vectors = combinations.union(
-        eliminated.select("mix.at", "mix.records", -F.col("shrink"), -F.expr("shrink * total"))
-    )
-    entries = (
-        vectors.mapInArrow(partial(_sum_outer_products, size), "position long, value double")
-        .groupBy("position")
-        .sum("value")
-        .collect()
-    )
-    system = penalty * np.eye(size, size + 1)
-    for position, value in entries:
-        system.flat[position] += value
-    narrow_effects = np.linalg.solve(system[:, :size], system[:, size])
-
-    effect_at = F.lit(narrow_effects)
-    explained = F.aggregate(
-        "mix", F.lit(0.0), lambda so_far, part: so_far + part["records"] * effect_at[part["at"]]
-    )
-    remainder = (F.col("total") - explained) * F.col("shrink")
-    return level_table(narrow_effects).union(eliminated.select(F.lit(wide), wide, remainder))
-
-
-@runs_in_tasks
-def _sum_outer_products(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's share of the equations, with the right-hand side as a last column."""
-    system = np.zeros((size, size + 1))
-    for batch in batches:
-        vectors = np.zeros((batch.num_rows, size))
-        rows, columns = batch["at"].value_parent_indices(), batch["at"].flatten()
-        vectors[rows.to_numpy(), columns.to_numpy()] = batch["values"].flatten().to_numpy()
-        system[:, :size] += (vectors.T * batch["weight"].to_numpy()) @ vectors
-        system[:, size] += vectors.T @ batch["target"].to_numpy()
-    positions = np.flatnonzero(system)
-    yield pa.record_batch({"position": positions, "value": system.flat[positions]})
-
-
-def _solve_iteratively(cells: DataFrame, factors: Sequence[str], penalty: float) -> DataFrame:
-    """Conjugate gradients, preconditioned by each level's number of records."""
-    level = ["factor", "level"]
+def _solve(entries: DataFrame, penalty: float) -> DataFrame:
+    """Conjugate gradients, preconditioned by the diagonal. A step is one write and one sum."""
     effect, residual, direction, image = map(F.col, ("effect", "residual", "direction", "image"))
-    scaled = residual / F.col("diagonal")
-
-    def total(vector: DataFrame, value: Column) -> float:
-        return vector.agg(F.sum(value)).first()[0] or 0.0
-
+    value, weight, diagonal = map(F.col, ("value", "weight", "diagonal"))
     state = materialize(
-        cells.select(_each_level(factors), "records", "total")
-        .groupBy(level)
-        .agg((F.sum("records") + penalty).alias("diagonal"), F.sum("total").alias("residual"))
-    ).withColumns({"effect": F.lit(0.0), "direction": scaled})
-    error = total(state, residual * scaled)
-    good_enough = error * _TOLERANCE**2
+        entries.groupBy(_LEVEL).agg(
+            (F.sum(weight * value * value) + penalty).alias("diagonal"),
+            F.sum(F.col("target") * value).alias("residual"),
+        )
+    ).withColumns({"effect": F.lit(0.0), "direction": residual / diagonal})
+    strategy, good_enough = "broadcast" if is_small(state) else "merge", None
 
     for _ in range(_MAX_STEPS):
-        if error <= good_enough:
-            return state.select(*level, "effect")
         pulls = (
-            _with_level_sum(cells, factors, state, "direction")
-            .select(_each_level(factors), (F.col("records") * F.col("level_sum")).alias("pull"))
-            .groupBy(level)
-            .agg(F.sum("pull").alias("pull"))
+            entries.join(_products(entries, state.hint(strategy), "direction"), "vector")
+            .select(*_LEVEL, (weight * value * F.col("product")).alias("image"))
+            .unionByName(state.withColumn("image", penalty * direction), allowMissingColumns=True)
         )
-        pulled = state.join(pulls, level).withColumn("image", F.col("pull") + penalty * direction)
-        state = materialize(pulled.drop("pull"))
-        step = error / total(state, direction * image)
+        state = materialize(add_up(pulls, _LEVEL))
+        pairs = [(residual, residual), (residual, image), (image, image)]
+        terms = [direction * image, *(one * other / diagonal for one, other in pairs)]
+        curvature, error, mixed, squared = state.agg(*map(F.zeroifnull, map(F.sum, terms))).first()
+        good_enough = good_enough or error * _TOLERANCE**2
+        if error <= good_enough:
+            return state.select(*_LEVEL, "effect")
+        step = error / curvature
+        # How much of the error this step leaves, known without another pass.
+        left = max(1 - (2 * step * mixed - step**2 * squared) / error, 0)
         state = state.withColumns(
             {"effect": effect + step * direction, "residual": residual - step * image}
-        )
-        previous, error = error, total(state, residual * scaled)
-        state = state.withColumn("direction", scaled + error / previous * direction)
+        ).withColumn("direction", residual / diagonal + left * direction)
     raise ArithmeticError(f"the effects did not settle within {_MAX_STEPS} steps")

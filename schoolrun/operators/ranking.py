@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from schoolrun.operators.running import running_sum, with_running
+from schoolrun.operators.running import in_even_segments, running_sum, with_running
 
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -25,10 +25,12 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 def rank_all(rows: DataFrame, keys: Sequence[str], points: str, name: str) -> DataFrame:
     """Number every row of each group by descending whole ``points``, then by ``name``.
 
-    A task sorts only the names with the same points and initial. ``rows`` is read twice.
+    The order is cut into even ranges, so no number of ties ends up in one task.
     """
-    segment = [-F.col(points), F.substring(name, 1, 1)]
-    return with_running(rows, keys, [name], segment, {"rank": running_sum(F.lit(1))})
+    order = ["_behind", name]
+    ranged = in_even_segments(rows.withColumn("_behind", -F.col(points)), keys, order)
+    ranked = with_running(ranged, keys, order, [F.col("segment")], {"rank": running_sum(F.lit(1))})
+    return ranked.drop("_behind", "segment")
 
 
 def most_frequent(value: Column, count: Column) -> Column:

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolrun.files import Folder
@@ -62,10 +62,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def size_as_text(*columns: str) -> Column:
+    """Aggregate: how many bytes some columns take as text, a safe bound for a broadcast."""
+    return F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*columns)))))
+
+
+def is_small(stored: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether a stored table is small enough to broadcast."""
+    return stored.agg(size_as_text("*")).first()[0] <= max_bytes
+
+
 def broadcast_if_small(stored: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Mark a stored table for broadcast if it is small even as text; else its joins shuffle."""
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return stored.hint("broadcast") if size <= max_bytes else stored
+    return stored.hint("broadcast") if is_small(stored, max_bytes) else stored
 
 
 @contextmanager

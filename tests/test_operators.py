@@ -145,8 +145,7 @@ def test_components_of_a_chain_a_hub_and_scattered_edges(spark):
     assert all(label in members for label, members in found.items())
 
 
-@pytest.mark.parametrize("direct_levels", [512, 0], ids=["direct", "iterative"])
-def test_effects_equal_a_dense_ridge_regression(spark, direct_levels):
+def test_effects_equal_a_dense_ridge_regression(spark):
     chance = random.Random(3)
     factors = ["a", "b", "c"]
     levels = [
@@ -157,7 +156,7 @@ def test_effects_equal_a_dense_ridge_regression(spark, direct_levels):
     schema = "a string, b string, c string"
     rows = frame(spark, [(*row, t) for row, t in zip(levels, targets)], f"{schema}, t double")
 
-    model = fit_effects(to_cells(rows, factors, F.col("t")), factors, 10.0, direct_levels)
+    model = fit_effects(to_cells(rows, factors, F.col("t")), factors, 10.0)
 
     expected = brute_force.ridge_effects(levels, targets, 10.0)
     found = {(factors.index(name), level): effect for name, level, effect in rows_of(model.table)}
