@@ -16,6 +16,12 @@ Query = Callable[..., DataFrame]
 _JOB_PACKAGES = ("schoolrun.plans", "schoolrun.streaming", "schoolrun.models")
 _QUERIES: dict[str, Query] = {}
 
+# Queries that work on the tables of another one.
+_SHARED_STORES = {
+    "reprocess_rejected_times": "decode_incidents",
+    "reports_from_rollup": "daily_rollup_refresh",
+}
+
 
 def query(function: Query) -> Query:
     """Offer a query on the command line, under the name of its function."""
@@ -36,6 +42,11 @@ def takes_store(function: Query) -> bool:
     return "store" in inspect.signature(function).parameters
 
 
+def store_name(query_name: str) -> str:
+    """The folder in which a query keeps its tables, within a store for all queries."""
+    return _SHARED_STORES.get(query_name, query_name)
+
+
 def sql_statements(*packages: str) -> dict[str, str]:
     """Self-contained DuckDB statements by query name, from the packages' ``sql`` folders."""
     views = _sql_files("schoolrun.operators")

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from schoolrun.catalog import named_queries, takes_store
+from schoolrun.catalog import named_queries, store_name, takes_store
 from schoolrun.operators.cleaning import with_slot
 from schoolrun.operators.closings import ALLOWANCE_S, Clock
 from schoolrun.operators.reports import choose_reports
@@ -17,9 +17,9 @@ from schoolrun.scratch import scratch_scope
 from schoolrun.session import build_session
 from schoolrun.sinks.table import Table
 from schoolrun.sources.exports import scan_exports
-from schoolrun.sources.tables import stream_folder
+from schoolrun.sources.tables import archive, stream_folder
 from schoolrun.sources.topic import read_messages
-from schoolrun.streaming import alerts, landing, serving, windows
+from schoolrun.streaming import alerts, landing, predictions, serving, windows
 from schoolrun.streaming.latency import InstrumentedReport
 from schoolrun.streaming.monitor import monitor
 from schoolrun.streaming.reports import choose_settings, launch
@@ -40,6 +40,12 @@ _RECORD_JOBS = {
     "score-alerts": alerts.start_score_alerts,
     "follow-ups": alerts.start_follow_up_alerts,
 }
+# Jobs that follow the feed after they have learnt from an input table, with the reader of that.
+_PRIMED_JOBS = {
+    "backfill": (serving.start_backfilled_averages, serving.exported_delays),
+    "baseline-alerts": (alerts.start_baseline_alerts, archive),
+    "delay-warnings": (predictions.start_long_delay_warnings, archive),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -70,7 +76,8 @@ def _stream(arguments: argparse.Namespace) -> None:
     """Run one of the jobs that keep a table up to date, and print where that table is."""
     parameters = {name: getattr(arguments, name) for name in _numbers_of(arguments.start)}
     with _open_run(arguments) as run:
-        print(arguments.start(arguments.read(run, arguments), run, **parameters).path)
+        history = [arguments.history(run.spark, arguments.data)] if arguments.history else []
+        print(arguments.start(*history, arguments.read(run, arguments), run, **parameters).path)
 
 
 def _report(arguments: argparse.Namespace) -> None:
@@ -90,7 +97,8 @@ def _query(arguments: argparse.Namespace) -> None:
     function = named_queries()[arguments.name]
     if arguments.store and not takes_store(function):
         raise SystemExit(f"{arguments.name} has no tables of its own to keep in --store")
-    lasting = {"store": f"{arguments.store}/{arguments.name}"} if arguments.store else {}
+    store = f"{arguments.store}/{store_name(arguments.name)}"
+    lasting = {"store": store} if arguments.store else {}
     spark = build_session()
     with scratch_scope(spark):
         _present(function(spark, arguments.data, **lasting), arguments.output)
@@ -202,18 +210,23 @@ def _add_parquet_output(parser: argparse.ArgumentParser) -> None:
 
 def _add_stream_jobs(parser: argparse.ArgumentParser) -> None:
     choices = parser.add_subparsers(required=True)
-    for jobs, read in ((_FEED_JOBS, _messages), (_RECORD_JOBS, _records)):
-        for name, start in jobs.items():
-            job = choices.add_parser(name, help=_summary(start), description=inspect.getdoc(start))
-            job.set_defaults(start=start, read=read)
-            _add_stream_options(job)
-            for parameter, default in _numbers_of(start).items():
-                job.add_argument(
-                    f"--{parameter.replace('_', '-')}",
-                    type=float if isinstance(default, float) else _positive_number,
-                    default=default,
-                    help="default: %(default)s",
-                )
+    for name, start, read, history in (
+        *((name, start, _messages, None) for name, start in _FEED_JOBS.items()),
+        *((name, start, _records, None) for name, start in _RECORD_JOBS.items()),
+        *((name, start, _messages, history) for name, (start, history) in _PRIMED_JOBS.items()),
+    ):
+        job = choices.add_parser(name, help=_summary(start), description=inspect.getdoc(start))
+        job.set_defaults(start=start, read=read, history=history)
+        _add_stream_options(job)
+        if history:
+            job.add_argument("--data", required=True, help="folder of the input tables")
+        for parameter, default in _numbers_of(start).items():
+            job.add_argument(
+                f"--{parameter.replace('_', '-')}",
+                type=float if isinstance(default, float) else _positive_number,
+                default=default,
+                help="default: %(default)s",
+            )
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -1,4 +1,4 @@
-"""Archived records without their copies, and inputs cut into increments of time."""
+"""Archived records without their copies."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,17 +11,3 @@ def once_per_record(rows: DataFrame, *columns: Column | str) -> DataFrame:
     are gone before the shuffle.
     """
     return rows.select("record_id", *columns).distinct()
-
-
-def time_cuts(rows: DataFrame, time: str, increments: int) -> list[int]:
-    """The ends of equally long periods that cover a time column, in microseconds since 1970."""
-    first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    if first is None:
-        return [0] * increments
-    return [first + (last - first) * step // increments for step in range(1, increments + 1)]
-
-
-def between_cuts(rows: DataFrame, time: str, after: int | None, until: int) -> DataFrame:
-    """The rows later than one cut, if there is one, and not later than the next."""
-    rows = rows.where(F.col(time) <= F.timestamp_micros(F.lit(until)))
-    return rows if after is None else rows.where(F.col(time) > F.timestamp_micros(F.lit(after)))

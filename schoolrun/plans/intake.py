@@ -1,55 +1,75 @@
 """Decoding the feed once into an incident table, with a quarantine for all other messages."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from schoolrun.catalog import query
-from schoolrun.functions.times import occurred_on, parse_time_leniently
+from schoolrun.functions.times import parse_time_leniently, utc_date
 from schoolrun.operators.cleaning import with_slot
-from schoolrun.operators.decoding import INCIDENT_COLUMNS, parse_messages
-from schoolrun.operators.triage import accepted, rejected, triage_messages
-from schoolrun.scratch import cached, job_folder
+from schoolrun.operators.decoding import INCIDENT_COLUMNS, is_accepted, parse_messages
+from schoolrun.operators.triage import rejected, triage_messages
+from schoolrun.scratch import job_folder
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
 
+_QUARANTINE = "quarantine"
+
 
 class IncidentStore:
-    """Cleaned incidents laid out by date, and the quarantine. Each message is in one of the two."""
+    """Cleaned incidents laid out by date, and the quarantine. Each message is in one of the two.
+
+    Both are partitions of one table, so they are written in one pass and change together.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.incidents = Table(spark, f"{path}/incidents", partition_by="occurred_on")
-        self.quarantine = Table(spark, f"{path}/quarantine")
+        self.table = Table(spark, path, partition_by="filed_under")
+
+    def incidents(self) -> DataFrame:
+        """The incidents. Those that came from the quarantine say what they were recovered from."""
+        dated = self.table.read(self.table.partitions() - {_QUARANTINE})
+        date = F.col("filed_under").cast("date").alias("occurred_on")
+        return dated.select("message_id", *INCIDENT_COLUMNS, "recovered_from", date)
+
+    def quarantine(self) -> DataFrame:
+        """The rejected messages, with their payload and what is wrong with it."""
+        return self.table.read({_QUARANTINE}).select("evidence.*")
 
     def rebuild(self, messages: DataFrame) -> "IncidentStore":
-        """Replace both tables from one pass of decoding, and check that no message got lost."""
-        with cached(triage_messages(messages, "message_id", *INCIDENT_COLUMNS)) as triaged:
-            self.incidents.replace(_as_stored(accepted(triaged), recovered_from=F.lit(None)))
-            self.quarantine.replace(rejected(triaged))
-        stored = self.incidents.read().count() + self.quarantine.read().count()
-        if stored != (received := messages.count()):
-            raise RuntimeError(f"stored {stored} of {received} messages")
+        """Replace everything from one pass of decoding, and check that no message got lost."""
+        outcomes = Observation()
+        triaged = triage_messages(messages, "message_id", *INCIDENT_COLUMNS)
+        counts = F.count_if(is_accepted()).alias("accepted"), F.count("evidence").alias("rejected")
+        self.table.replace(_filed(triaged.observe(outcomes, *counts), recovered_from=F.lit(None)))
+        if (received := messages.count()) and sum(outcomes.get.values()) != received:
+            raise RuntimeError(f"{outcomes.get} do not add up to {received} messages")
         return self
 
     def recover_times(self) -> "IncidentStore":
         """Move messages whose time can be read leniently from the quarantine to the incidents.
 
-        They are inserted by message id before they are released, so a run that stops in between
-        loses nothing and the next one completes it.
+        Only the quarantine is read, and nothing is written if there are none.
         """
-        held = self.quarantine.read()
-        time = parse_time_leniently(F.col("time_text"))
-        readable = held.where(time.isNotNull()).select("message_id", "payload")
+        held = self.table.read({_QUARANTINE})
+        time = parse_time_leniently(F.col("evidence.time_text"))
+        readable = held.where(time.isNotNull()).select("message_id", "evidence", "evidence.payload")
         if not readable.isEmpty():
-            parsed = parse_messages(readable, "message_id", "time_text", *INCIDENT_COLUMNS)
-            recovered = with_slot(parsed.withColumn("occurred_at", time))
-            self.incidents.insert_new(_as_stored(recovered, F.col("time_text")), ["message_id"])
-            self.quarantine.replace(held.where(time.isNull()))
+            columns = ("message_id", "evidence", "time_text", *INCIDENT_COLUMNS)
+            parsed = parse_messages(readable, *columns)
+            mended = with_slot(parsed.withColumns({"occurred_at": time, "evidence": F.lit(None)}))
+            rows = held.where(time.isNull()).unionByName(_filed(mended, F.col("time_text")))
+            self.table.rewrite({_QUARANTINE}, rows)
         return self
 
 
-def _as_stored(incidents: DataFrame, recovered_from: Column) -> DataFrame:
-    odd_time = recovered_from.cast("string").alias("recovered_from")
-    return incidents.select("message_id", *INCIDENT_COLUMNS, odd_time, occurred_on())
+def _filed(triaged: DataFrame, recovered_from: Column) -> DataFrame:
+    date = utc_date("occurred_at").cast("string")
+    return triaged.select(
+        "message_id",
+        *INCIDENT_COLUMNS,
+        recovered_from.cast("string").alias("recovered_from"),
+        "evidence",
+        F.when(F.isnull("evidence"), date).otherwise(_QUARANTINE).alias("filed_under"),
+    )
 
 
 def write_quarantine(messages: DataFrame, output: str) -> DataFrame:
@@ -63,7 +83,7 @@ def decode_incidents(spark: SparkSession, data_dir: str, store: str | None = Non
     """The whole feed decoded into the typed incident table that reports can share."""
     decoded = IncidentStore(spark, job_folder(spark, store))
     decoded.rebuild(tables.feed(spark, data_dir))
-    return decoded.incidents.read().select("message_id", *INCIDENT_COLUMNS)
+    return decoded.incidents().select("message_id", *INCIDENT_COLUMNS)
 
 
 @query
@@ -77,11 +97,16 @@ def reject_malformed(spark: SparkSession, data_dir: str, store: str | None = Non
 def reprocess_rejected_times(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
-    """The incidents that a lenient reading of their time brings back from the quarantine."""
+    """The incidents that a lenient reading of their time brings back from the quarantine.
+
+    It mends the store of ``decode_incidents``, and decodes the feed only if there is none yet.
+    """
     decoded = IncidentStore(spark, job_folder(spark, store))
-    decoded.rebuild(tables.feed(spark, data_dir)).recover_times()
+    if not decoded.table.exists():
+        decoded.rebuild(tables.feed(spark, data_dir))
+    decoded.recover_times()
     time_text = F.col("recovered_from").alias("time_text")
-    recovered = decoded.incidents.read().where(time_text.isNotNull())
+    recovered = decoded.incidents().where(time_text.isNotNull())
     return recovered.select(
         "message_id", time_text, "occurred_at", "slot", "borough", "reason", "company", "delay_min"
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,39 +18,40 @@ from schoolrun.functions.incidents import (
 )
 from schoolrun.functions.scoring import by_cause
 from schoolrun.functions.times import midnight, occurred_on, require_whole_days
-from schoolrun.operators.records import between_cuts, time_cuts
 from schoolrun.operators.reports import REPORTS, BoroughDelay, Report, TopCompanies, TopReasons
 from schoolrun.operators.windows import WINDOW, add_up, window_totals
 from schoolrun.scratch import job_folder
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
+from schoolrun.streaming.increments import load_new_rows
 
 _NAMES = ("borough", "reason", "company")
 _KEYS = ("occurred_on", "slot", *_NAMES)
+_TOTALS = (
+    "occurred_on date, slot string, borough string, reason string, company string, "
+    "incidents bigint, valid_delays bigint, delay_sum bigint, long_delays bigint"
+)
 
 
 class DailyRollup:
     """Totals per date, slot, borough, reason and company, laid out by date."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, partition_by="occurred_on")
+        self.table = Table(spark, path, _TOTALS, partition_by="occurred_on")
 
-    def refresh(self, records: DataFrame, until: int) -> "DailyRollup":
-        """Add the records ingested since the last refresh, up to ``until`` (microseconds).
+    def add(self, records: DataFrame, **notes: Any) -> "DailyRollup":
+        """Add records, and commit ``notes`` with them.
 
-        Only the days that these records occurred on are rewritten, however long ago. The new
-        totals and ``until`` are one commit, so no record is ever added twice.
+        Only the days that they occurred on are rewritten, however long ago.
         """
-        new = between_cuts(records, "ingested_at", self.table.notes.get("position"), until)
         measures = (value.cast("long").alias(name) for name, value in delay_measures().items())
-        changes = new.select(occurred_on(), slot_or_off(), *_NAMES, *measures)
-        self.table.merge(changes, partial(add_up, keys=_KEYS), position=until)
+        changes = records.select(occurred_on(), slot_or_off(), *_NAMES, *measures)
+        self.table.merge(changes, partial(add_up, keys=_KEYS), **notes)
         return self
 
     def catch_up(self, records: DataFrame, increments: int = 1) -> "DailyRollup":
-        """Add all records that are not in yet, in some increments of ingest time."""
-        for until in time_cuts(records, "ingested_at", increments):
-            self.refresh(records, until)
+        """Add the records that a stream has gained, in some increments of ingest time."""
+        load_new_rows(records, self.table, self.add, "ingested_at", increments)
         return self
 
 
@@ -79,14 +81,14 @@ def report_totals(
 def daily_rollup_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The daily totals of the archive, loaded in increments that amend past days."""
     rollup = DailyRollup(spark, job_folder(spark, store))
-    return rollup.catch_up(tables.archive(spark, data_dir), increments=2).table.read()
+    return rollup.catch_up(tables.archive_stream(spark, data_dir), increments=2).table.read()
 
 
 @query
 def reports_from_rollup(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The text of all three reports over the archive, worked out from its daily totals alone."""
     rollup = DailyRollup(spark, job_folder(spark, store))
-    days = rollup.catch_up(tables.archive(spark, data_dir)).table.read()
+    days = rollup.catch_up(tables.archive_stream(spark, data_dir)).table.read()
 
     def lines(report: Report) -> DataFrame:
         query_no = F.lit(report.query_no).alias("query_no")

@@ -1,24 +1,23 @@
 """Stored tables that follow incidents as they get corrected: current versions, and all versions.
 
-Lines with the same non-empty incident number are versions of one incident. Both tables are laid
-out by week. Corrections follow soon after the first report, so an increment rewrites only a few
-recent weeks, however long the table has grown.
+Lines with the same non-empty incident number are versions of one incident. An increment appends
+only the rows that it changes, however long the table has grown.
 """
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolrun.catalog import query
 from schoolrun.functions.incidents import has_number
-from schoolrun.functions.times import parse_time, week_of
+from schoolrun.functions.times import parse_time
 from schoolrun.operators.decoding import (
     INCIDENT_VALUES,
     decode_messages,
     is_accepted,
     parse_messages,
 )
-from schoolrun.operators.ranking import latest
-from schoolrun.operators.records import between_cuts, time_cuts
 from schoolrun.operators.running import (
     following,
     in_even_segments,
@@ -29,9 +28,8 @@ from schoolrun.operators.running import (
 from schoolrun.scratch import cached, job_folder, materialize, scratch_scope
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
-
-# Incidents with more messages than this in one increment are worked on by several tasks.
-CROWDED_INCIDENT = 10_000
+from schoolrun.streaming.increments import load_new_rows
+from schoolrun.streaming.run import Run
 
 # Of two versions the greater in these columns is current. "feed" sorts after "export".
 _SOURCE = ("origin", "file_name", "sequence_no")
@@ -39,10 +37,16 @@ _PRECEDENCE = ("updated_at", *_SOURCE)
 
 _INCIDENT = ("incident_no",)
 _AS_ARRIVED = ("valid_from", "message_id")
+_REPORT = (*_INCIDENT, *_AS_ARRIVED, *INCIDENT_VALUES)
+
+_VALUES = "occurred_at timestamp, borough string, reason string, company string, delay_min bigint"
+_CURRENT = (
+    f"incident_no string, {_VALUES}, updated_at timestamp, origin string, file_name string, "
+    "sequence_no bigint"
+)
 _HISTORY = (
-    "incident_no string, version_no bigint, valid_from timestamp, valid_to timestamp, "
-    "occurred_at timestamp, borough string, reason string, company string, delay_min bigint, "
-    "week date"
+    f"incident_no string, valid_from timestamp, message_id bigint, {_VALUES}, "
+    "version_no bigint, valid_to timestamp"
 )
 
 
@@ -50,8 +54,8 @@ class CurrentIncidents:
     """The current version of each incident. Merges may come in any order, any number of times."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, f"{path}/current", partition_by="week")
-        self.quarantine = Table(spark, f"{path}/quarantine")
+        self.table = Table(spark, f"{path}/current", _CURRENT, key=_INCIDENT, newest_by=_PRECEDENCE)
+        self.quarantine = Table(spark, f"{path}/quarantine", key=_SOURCE)
 
     def merge_export(self, lines: DataFrame) -> "CurrentIncidents":
         """Merge export lines, which must not include the headers."""
@@ -63,7 +67,7 @@ class CurrentIncidents:
         )
         return self._merge(sourced)
 
-    def merge_feed(self, messages: DataFrame, **notes: int) -> "CurrentIncidents":
+    def merge_feed(self, messages: DataFrame, **notes: Any) -> "CurrentIncidents":
         """Merge topic messages, and commit ``notes`` with them."""
         sourced = messages.select(
             F.lit("feed").alias("origin"),
@@ -73,19 +77,20 @@ class CurrentIncidents:
         )
         return self._merge(sourced, **notes)
 
-    def catch_up(self, messages: DataFrame, increments: int = 1) -> "CurrentIncidents":
-        """Merge the messages that arrived since the last call, in some increments of time."""
-        for until in time_cuts(messages, "arrived_at", increments):
-            if not self.table.has_reached(until):
-                after = self.table.notes.get("position")
-                self.merge_feed(between_cuts(messages, "arrived_at", after, until), position=until)
+    def catch_up(
+        self, lines: DataFrame, messages: DataFrame, increments: int = 1
+    ) -> "CurrentIncidents":
+        """Merge what two streams have gained: export lines, then messages in some increments."""
+        with Run(self.table.spark, self.table.path) as run:
+            run.handle(lines, "export", lambda delivered, _: self.merge_export(delivered))
+        load_new_rows(messages, self.table, self.merge_feed, "arrived_at", increments)
         return self
 
     def read(self) -> DataFrame:
         """One row per incident number."""
         return self.table.read().select("incident_no", "updated_at", "origin", *INCIDENT_VALUES)
 
-    def _merge(self, sourced: DataFrame, **notes: int) -> "CurrentIncidents":
+    def _merge(self, sourced: DataFrame, **notes: Any) -> "CurrentIncidents":
         stated = ["incident_no", *INCIDENT_VALUES]
         fault = F.coalesce("reject_reason", F.when(~has_number(), "no_number"))
         parsed = parse_messages(sourced, *sourced.columns, *stated, "updated_text", "reject_reason")
@@ -98,97 +103,70 @@ class CurrentIncidents:
         )
         with cached(triaged):
             rejects = triaged.where(~is_accepted()).select(*_SOURCE, "reject_reason", "payload")
-            self.quarantine.insert_new(rejects, _SOURCE)
-            self.table.upsert(
-                triaged.where(is_accepted()).select(*stated, *_PRECEDENCE, week_of("occurred_at")),
-                "incident_no",
-                lambda versions: latest(versions, _INCIDENT, _PRECEDENCE),
-                **notes,
-            )
+            self.quarantine.append(rejects)
+            self.table.append(triaged.where(is_accepted()).select(*stated, *_PRECEDENCE), **notes)
         return self
 
 
 class IncidentHistory:
-    """Every version of each incident, with the span of arrival time in which it was current."""
-
-    def __init__(self, spark: SparkSession, path: str, crowded: int = CROWDED_INCIDENT):
-        self.table = Table(spark, path, _HISTORY, partition_by="week")
-        self._crowded = crowded
-
-    def extend(self, messages: DataFrame, until: int) -> "IncidentHistory":
-        """Apply the messages that arrived since the last call, up to ``until`` (microseconds)."""
-        if self.table.has_reached(until):
-            return self
-        new = between_cuts(messages, "arrived_at", self.table.notes.get("position"), until)
-        reports = decode_messages(new, "incident_no", "arrived_at", "message_id", *INCIDENT_VALUES)
-        reports = reports.where(has_number()).withColumnRenamed("arrived_at", "valid_from")
+    """Every version of each incident, with the span of arrival time in which it was current.
+
+    The table also keeps, without a number, the reports that changed nothing: one of them becomes a
+    version if a message that arrived before it is loaded later.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = Table(spark, path, _HISTORY, key=[*_INCIDENT, "message_id"])
+
+    def extend(self, messages: DataFrame, **notes: Any) -> "IncidentHistory":
+        """Apply messages, in any order and any number of times, and commit ``notes`` with them."""
+        reports = decode_messages(messages.withColumn("valid_from", F.col("arrived_at")), *_REPORT)
         with scratch_scope(self.table.spark):
-            reports = materialize(reports)
-            numbers = reports.select("incident_no").distinct()
-            still_open = F.col("valid_to").isNull()
-            challenged = self.table.read().where(still_open).join(numbers, "incident_no", "semi")
-            touched = self.table.touched_by(challenged)
-            stored = self.table.read(touched)
-            versions = self._continue(stored.where(still_open), reports)
-            rows = stored.where(~still_open).union(versions.select(stored.columns))
-            self.table.rewrite(touched, rows, position=until)
+            reports = materialize(reports.where(has_number()))
+            stored = materialize(self.table.lookup(reports, _INCIDENT))
+            versions = _versions(stored.select(*_REPORT).union(reports).distinct())
+            changed = versions.select(stored.columns).subtract(stored)
+            # Sorted files let later lookups skip the incidents that they are not about.
+            self.table.append(changed.sortWithinPartitions(*_INCIDENT), **notes)
         return self
 
     def catch_up(self, messages: DataFrame, increments: int = 1) -> "IncidentHistory":
-        """Apply all messages that are not in yet, in some increments of arrival time."""
-        for until in time_cuts(messages, "arrived_at", increments):
-            self.extend(messages, until)
+        """Apply the messages that a stream has gained, in some increments of arrival time."""
+        load_new_rows(messages, self.table, self.extend, "arrived_at", increments)
         return self
 
     def read(self) -> DataFrame:
         """One row per version. The current one has no ``valid_to``."""
-        return self.table.read().drop("week")
+        versions = self.table.read().where(F.col("version_no").isNotNull())
+        return versions.select(*_INCIDENT, "version_no", "valid_from", "valid_to", *INCIDENT_VALUES)
 
     def as_of(self, time: Column) -> DataFrame:
         """The version of each incident that was known at ``time``."""
         superseded = F.coalesce(F.col("valid_to") <= time, F.lit(False))
         return self.read().where((F.col("valid_from") <= time) & ~superseded)
 
-    def _continue(self, open_versions: DataFrame, reports: DataFrame) -> DataFrame:
-        candidates = open_versions.unionByName(reports, allowMissingColumns=True)
-        sizes = reports.groupBy("incident_no").count()
-        crowded = materialize(sizes.where(F.col("count") > self._crowded))
-        if crowded.isEmpty():
-            return _versions(candidates)
-        of_others = candidates.join(crowded, "incident_no", "anti")
-        of_crowded = candidates.join(crowded, "incident_no", "semi")
-        segmented = in_even_segments(of_crowded, _INCIDENT, _AS_ARRIVED)
-        return _versions(of_others).union(_versions(segmented, F.col("segment")).drop("segment"))
 
-
-def _versions(candidates: DataFrame, *segment: Column) -> DataFrame:
-    """Keep the reports that change something, number them, and end each where the next starts.
-
-    A stored version comes first among its incident's rows and brings its number along.
-    """
-    stated = F.struct(*INCIDENT_VALUES)
-    step = F.coalesce("version_no", F.lit(1)).alias("step")
-    changes = (
-        with_running(candidates, _INCIDENT, _AS_ARRIVED, segment, {"previous": previous(stated)})
-        .where(~stated.eqNullSafe(F.col("previous")))
-        .select(*_INCIDENT, *_AS_ARRIVED, *INCIDENT_VALUES, *segment, step, week_of("valid_from"))
-    )
-    if segment:
-        changes = materialize(changes)
-    spans = {"version_no": running_sum(F.col("step")), "valid_to": following(F.col("valid_from"))}
-    return with_running(changes, _INCIDENT, _AS_ARRIVED, segment, spans)
+def _versions(reports: DataFrame) -> DataFrame:
+    """Number the reports that change something, and end each where the next starts."""
+    stated, segment = F.struct(*INCIDENT_VALUES), [F.col("segment")]
+    ranged = in_even_segments(reports, _INCIDENT, _AS_ARRIVED)
+    compared = with_running(ranged, _INCIDENT, _AS_ARRIVED, segment, {"repeats": previous(stated)})
+    compared = materialize(compared.withColumn("repeats", stated.eqNullSafe(F.col("repeats"))))
+    spans = {"version_no": running_sum(F.lit(1)), "valid_to": following(F.col("valid_from"))}
+    versions = with_running(compared.where("NOT repeats"), _INCIDENT, _AS_ARRIVED, segment, spans)
+    return versions.unionByName(compared.where("repeats"), allowMissingColumns=True)
 
 
 @query
 def incident_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each incident's current version, from the export and then from the feed in increments."""
     current = CurrentIncidents(spark, job_folder(spark, store))
-    current.merge_export(tables.export(spark, data_dir))
-    return current.catch_up(tables.feed(spark, data_dir), increments=2).read()
+    streams = tables.export_stream(spark, data_dir), tables.feed_stream(spark, data_dir)
+    return current.catch_up(*streams, increments=2).read()
 
 
 @query
 def incident_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """What was known about each incident of the feed at any time, built in increments."""
     history = IncidentHistory(spark, job_folder(spark, store))
-    return history.catch_up(tables.feed(spark, data_dir), increments=2).read()
+    return history.catch_up(tables.feed_stream(spark, data_dir), increments=2).read()

@@ -15,11 +15,13 @@ from itertools import count
 from typing import Any, Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from schoolrun.files import Folder
+from schoolrun.operators.ranking import latest
+from schoolrun.scratch import BROADCAST_BYTES, size_as_text
 from schoolrun.session import FEW_PARTITIONS, PARQUET_TIMES, default_settings
 
 # This many writes to one partition are packed into a single write of the next tier.
@@ -28,6 +30,8 @@ PACK_WRITES = 32
 # Small partitions cost by the file and not by the byte, so they are spread over all cores.
 _SPREAD_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+_WRITTEN_IN = "_written_in"
+
 # Gets stored rows together with changes to them, and returns what stays.
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -36,12 +40,16 @@ class Table:
     """A table with one writer and any number of readers.
 
     Every write takes keyword notes, which are committed together with the rows. The note
-    ``position`` is a whole number that grows with the input, such as a micro-batch number. A write
-    at a position that the table has reached is skipped, which makes replays harmless.
+    ``position`` grows with the input, as a micro-batch number does, or is a list of such numbers.
+    A write at a position that the table has reached is skipped, which makes replays harmless.
 
     ``schema`` lets the table be read before its first write. ``partition_by`` names a non-null
     date, number or plain word. Rows are shuffled by it to get few, evenly sized files; turn
     ``regroup`` off if it has only a handful of values.
+
+    With a non-null ``key``, an appended row supersedes those with the same key, so a change costs
+    only its own rows. The row that is greatest in ``newest_by`` counts, by default the last one
+    written. Superseded rows are left out on reading, and for good when writes are packed.
     """
 
     def __init__(
@@ -51,17 +59,19 @@ class Table:
         schema: str | None = None,
         partition_by: str | None = None,
         regroup: bool = True,
+        key: Sequence[str] = (),
+        newest_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self._schema = StructType.fromDDL(schema) if schema else None
         self._partition_by = partition_by
         self._regroup = regroup
+        self._key, self._newest_by = list(key), list(newest_by)
         self._commits = Folder(spark, f"{path}/commits")
         self._version = 0
         self._commit: dict[str, Any] = {"folders": [], "notes": {}}
-        if commits := self._commits.names("*.json"):
-            self._load(int(commits[-1].removesuffix(".json")))
+        self._current()
 
     @property
     def notes(self) -> dict[str, Any]:
@@ -72,26 +82,40 @@ class Table:
         """Whether anything has been committed."""
         return "schema" in self._current()
 
-    def has_reached(self, position: int | None) -> bool:
+    def has_reached(self, position: int | list[int] | None) -> bool:
         """Whether a write at this position or a later one has been committed."""
         reached = self.notes.get("position")
         return position is not None and reached is not None and position <= reached
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows of all partitions, or of the given ones. Later writes don't show."""
-        return self._read(self._folders(partitions))
+        return self._resolved(self._read(self._folders(partitions))).drop(_WRITTEN_IN)
+
+    def log(self) -> DataFrame:
+        """The rows as they are stored, some of them superseded. Reading these needs no shuffle."""
+        return self._read(self._folders()).drop(_WRITTEN_IN)
+
+    def lookup(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The stored rows that share their partition and the columns ``on`` with one of ``rows``.
+
+        Files outside the range of the first column are skipped, and the others are not shuffled
+        unless ``rows`` is large. It is read twice, so it should be cached or stored.
+        """
+        if not self._folders():
+            return self.read()
+        first = F.col(on[0])
+        has_range = dict(rows.dtypes)[on[0]] in ("string", "bigint")
+        bounds = [F.min(first), F.max(first)] if has_range else []
+        size, touched, *bounds = rows.agg(size_as_text(*on), self._partitions_of(), *bounds).first()
+        stored = self._read(self._folders(touched))
+        stored = stored.where(first.between(*map(F.lit, bounds))) if has_range else stored
+        wanted = rows.select(*on).hint("broadcast" if size <= BROADCAST_BYTES else "merge")
+        return self._resolved(stored.join(wanted, list(on), "semi")).select(self._schema.names)
 
     def partitions(self) -> set[str]:
         """The values of the partition column that have rows."""
         return {_partition_of(folder) for folder in self._folders() if self._partition_by}
 
-    def touched_by(self, rows: DataFrame) -> set[str] | None:
-        """The partitions that some rows fall in; None, for all, if the table has none."""
-        if not self.partitions():
-            return None
-        values = rows.select(F.col(self._partition_by).cast("string")).distinct()
-        return {row[0] for row in values.collect()}
-
     def replace(self, rows: DataFrame, **notes: Any) -> Self:
         """Make ``rows`` the whole table."""
         return self.rewrite(None, rows, **notes)
@@ -100,33 +124,19 @@ class Table:
         """Add ``rows``."""
         return self.rewrite((), rows, **notes)
 
-    def insert_new(self, rows: DataFrame, key: Sequence[str], **notes: Any) -> Self:
-        """Add the rows whose non-null key is not yet in their partition.
+    def insert_new(self, rows: DataFrame, on: Sequence[str], **notes: Any) -> Self:
+        """Add the cached or stored rows for which ``lookup`` finds nothing."""
+        known = self.lookup(rows, on).select(*on)
+        return self.append(rows.join(known, list(on), "anti").select(rows.columns), **notes)
 
-        ``rows`` is read twice, so it should be cached or stored.
-        """
-        if self.exists():
-            known = self.read(self.touched_by(rows)).select(*key)
-            rows = rows.join(known, list(key), "anti").select(rows.columns)
-        return self.append(rows, **notes)
+    def upsert(self, changes: DataFrame, combine: Combine, **notes: Any) -> Self:
+        """Combine cached or stored ``changes`` with their keys' rows, and write only those."""
+        return self.append(combine(self.lookup(changes, self._key).unionByName(changes)), **notes)
 
     def merge(self, changes: DataFrame, combine: Combine, **notes: Any) -> Self:
-        """Combine ``changes`` with the partitions that they fall in, and rewrite only those.
-
-        ``changes`` is read twice, so it should be cached or stored.
-        """
-        return self._combine(self.touched_by(changes), changes, combine, notes)
-
-    def upsert(self, changes: DataFrame, key: str, combine: Combine, **notes: Any) -> Self:
-        """Like ``merge``, for changes that can move a key from one partition to another.
-
-        The key column is searched for the partitions that hold a changed key, and only those are
-        rewritten. New keys are just added.
-        """
-        if not self.exists():
-            return self.replace(combine(changes), **notes)
-        matched = self.read().join(changes.select(key).distinct(), key, "semi")
-        return self._combine(self.touched_by(matched), changes, combine, notes)
+        """Combine cached or stored ``changes`` with their whole partitions, and rewrite those."""
+        touched = changes.agg(self._partitions_of()).first()[0] if self._folders() else None
+        return self.rewrite(touched, combine(self.read(touched).unionByName(changes)), **notes)
 
     def rewrite(self, partitions: Collection[str] | None, rows: DataFrame, **notes: Any) -> Self:
         """Retire some partitions, or all for None, and add ``rows``, in one commit."""
@@ -141,11 +151,13 @@ class Table:
         written = Folder(self.spark, f"{self.path}/data").names("write=*")
         return [f"{self.path}/data/{name}" for name in written if name not in live]
 
-    def _combine(
-        self, touched: set[str] | None, changes: DataFrame, combine: Combine, notes: dict
-    ) -> Self:
-        rows = self.read(touched).unionByName(changes) if self.exists() else changes
-        return self.rewrite(touched, combine(rows), **notes)
+    def _partitions_of(self) -> Column:
+        """Aggregate: the partitions that rows fall in; null, for all, if the table has none."""
+        column = self._partition_by
+        return F.collect_set(F.col(column).cast("string")) if column else F.lit(None)
+
+    def _resolved(self, stored: DataFrame) -> DataFrame:
+        return latest(stored, self._key, [*self._newest_by, _WRITTEN_IN]) if self._key else stored
 
     def _folders(self, partitions: Collection[str] | None = None) -> list[str]:
         folders = self._current()["folders"]
@@ -154,15 +166,18 @@ class Table:
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if self._schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
+        schema = StructType(list(self._schema))
+        if self._key:
+            schema.add(_WRITTEN_IN, "long")
         if not folders:
-            return no_rows(self.spark, self._schema)
+            return no_rows(self.spark, schema)
         data = f"{self.path}/data"
         cores = self.spark.sparkContext.defaultParallelism
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
         with default_settings(self.spark, listing):
-            reader = self.spark.read.schema(self._schema).option("basePath", data)
+            reader = self.spark.read.schema(schema).option("basePath", data)
             stored = reader.parquet(*(f"{data}/{name}" for name in folders))
-        return stored.select(self._schema.names)
+        return stored.select(schema.names)
 
     def _pack(self) -> None:
         """Keep the files of each partition few, while rewriting no row more than a few times."""
@@ -172,13 +187,17 @@ class Table:
             scattered = [name for name in of_tier if writes[_partition_of(name)] >= PACK_WRITES]
             if not scattered:
                 return
-            self._swap(scattered, self._read(scattered), {}, tier + 1)
+            self._swap(scattered, self._resolved(self._read(scattered)), {}, tier + 1)
 
     def _swap(self, retired: Sequence[str], rows: DataFrame, notes: dict, tier: int = 0) -> None:
         """Commit ``rows`` in place of some folders. Fails if another writer commits first."""
         kept = set(self._commit["folders"]).difference(retired)
+        if self._key and _WRITTEN_IN not in rows.columns:
+            rows = rows.withColumn(_WRITTEN_IN, F.lit(self._version + 1).cast("long"))
         commit = {
-            "schema": rows.schema.jsonValue(),
+            "schema": rows.drop(_WRITTEN_IN).schema.jsonValue(),
+            "key": self._key,
+            "newest_by": self._newest_by,
             "partition_by": self._partition_by,
             "folders": sorted(kept.union(self._write(rows, f"write={tier}_{uuid4().hex}"))),
             "notes": {**self._commit["notes"], **notes},
@@ -199,14 +218,20 @@ class Table:
         return [f"{name}/{part}" for part in Folder(self.spark, path).names("*=*")]
 
     def _current(self) -> dict[str, Any]:
-        while self._commits.has(_commit_name(following := self._version + 1)):
-            self._load(following)
+        """The newest commit. Versions have no gaps, so strides find it without a listing."""
+        newest, stride = self._version, 1
+        while stride:
+            found = self._commits.has(_commit_name(newest + stride))
+            newest, stride = (newest + stride, 2 * stride) if found else (newest, stride // 2)
+        if newest > self._version:
+            self._load(newest)
         return self._commit
 
     def _load(self, version: int) -> None:
         commit = json.loads(self._commits.read(_commit_name(version)))
         self._schema = StructType.fromJson(commit["schema"])
         self._partition_by = commit["partition_by"]
+        self._key, self._newest_by = commit["key"], commit["newest_by"]
         self._commit, self._version = commit, version
 
 

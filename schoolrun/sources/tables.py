@@ -67,6 +67,11 @@ def export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "export_lines").where(F.col("line_no") != 1)
 
 
+def export_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the export files without their headers, as a stream."""
+    return stream_table(spark, data_dir, "export_lines").where(F.col("line_no") != 1)
+
+
 def export_incidents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The incidents of the export files, decoded as far as ``columns`` need."""
     return decode_lines(export(spark, data_dir), *columns)

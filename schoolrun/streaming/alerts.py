@@ -14,10 +14,9 @@ from schoolrun.functions.times import (
     HOUR,
     SECOND,
     elapsed,
+    floor_div,
     floor_time,
     occurred_on,
-    shifted,
-    utc_date,
     week_of,
 )
 from schoolrun.operators.decoding import decode_messages
@@ -25,7 +24,7 @@ from schoolrun.operators.ranking import cumulative_histogram, percentile_of, top
 from schoolrun.operators.records import once_per_record
 from schoolrun.operators.reports import BOROUGH_DELAY, TOP_COMPANIES, TopCompanies
 from schoolrun.operators.windows import add_up
-from schoolrun.scratch import broadcast_if_small, cached, job_folder
+from schoolrun.scratch import broadcast_if_small, cached, job_folder, materialize
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
 from schoolrun.streaming.run import Appended, Run
@@ -33,51 +32,72 @@ from schoolrun.streaming.run import Appended, Run
 _SCORE_ALERTS = (
     "company string, occurred_on date, alerted_at timestamp, score double, incidents bigint"
 )
-_DAY_SCORES = "company string, occurred_on date, week date, points bigint, incidents bigint"
+_DAY_SCORES = (
+    "company string, occurred_on date, week date, points bigint, incidents bigint, "
+    "last_at timestamp, last_points bigint"
+)
 _FOLLOW_UPS = (
     "breakdown_id bigint, follow_up_id bigint, company string, bus string, "
     "follow_up_reason string, gap_s bigint"
 )
 _VEHICLE_RECORDS = (
-    "record_id bigint, company string, bus string, reason string, occurred_at timestamp, week date"
+    "record_id bigint, company string, bus string, reason string, occurred_at timestamp, "
+    "occurred_on date"
 )
-_SILENCES = "sender string, silent_from timestamp, week date, resumed_at timestamp"
+_SILENCES = "sender string, silent_from timestamp, resumed_at timestamp"
+
+# Breakdowns meet their follow-ups within stretches of this length, which divides a day.
+_STRETCH = 2 * HOUR
 
 
 def start_score_alerts(
     records: DataFrame, run: Run, threshold: float = 1.5, report: TopCompanies = TOP_COMPANIES
 ) -> Table:
-    """Raise one alert at the ingest time at which a company's day score reaches ``threshold``."""
+    """Raise one alert at the ingest time at which a company's day score reaches ``threshold``.
+
+    If a later delivery brings more records of that very instant, the alert's row is amended.
+    """
     if threshold <= 0:
         raise ValueError("the threshold must be positive")
     needed = ceil(Fraction(str(threshold)) * POINTS_PER_UNIT)
     # Every instant adds points, so the threshold falls within this many after the carried score.
     deciding_steps = 1 + ceil(needed / report.rule.least_points)
     run.fix("score_alerts", points=needed, rule=report.rule)
-    alerts = run.table("score_alerts", _SCORE_ALERTS)
-    scores = run.table("day_scores", _DAY_SCORES, partition_by="week")
     day = ["company", "occurred_on", "week"]
+    alerts = run.table("score_alerts", _SCORE_ALERTS, key=day[:2])
+    scores = run.table("day_scores", _DAY_SCORES, partition_by="week", key=day)
 
     def crossings(timeline: DataFrame) -> DataFrame:
         so_far = Window.partitionBy(*day).orderBy("ingested_at")
         reached = F.col("reached")
         return (
             top_k(timeline, day, ["ingested_at"], deciding_steps)
+            .withColumn("is_news", F.col("ingested_at").isNotNull() & (F.col("incidents") > 0))
             .withColumn("reached", F.sum("points").over(so_far))
             .withColumn("incidents", F.sum("incidents").over(so_far))
             .where((reached >= needed) & (reached - F.col("points") < needed))
-            .where(F.col("ingested_at").isNotNull())
+            .where("is_news")
             .withColumns({"alerted_at": F.col("ingested_at"), "score": score_of(reached)})
             .select("company", "occurred_on", "alerted_at", "score", "incidents")
         )
 
     def deliver(rows: DataFrame, delivery: int) -> None:
         with cached(add_up(rows, [*day, "ingested_at"])) as steps:
-            touched = scores.touched_by(steps)
-            # A carried score has no ingest time: it sorts first and raises no alert of its own.
-            timeline = steps.unionByName(scores.read(touched), allowMissingColumns=True)
+            # A stored score comes back in two steps. Its last instant may get more records, and
+            # all before it has no ingest time, so that it sorts first.
+            stored = materialize(scores.lookup(steps, day))
+            before_last = F.col("points") - F.col("last_points")
+            carried = stored.select(*day, "last_at", "last_points", F.lit(0)).union(
+                stored.select(*day, F.lit(None), before_last, "incidents")
+            )
+            timeline = add_up(steps.union(carried), [*day, "ingested_at"])
             alerts.append(crossings(timeline), position=delivery)
-            scores.rewrite(touched, add_up(timeline.drop("ingested_at"), day), position=delivery)
+            totals = timeline.groupBy(day).agg(
+                *(F.sum(name).alias(name) for name in ("points", "incidents")),
+                F.max("ingested_at").alias("last_at"),
+                F.max_by("points", "ingested_at").alias("last_points"),
+            )
+            scores.append(totals, position=delivery)
 
     scored = records.where(report.counted()).select(
         "company",
@@ -119,20 +139,20 @@ def start_baseline_alerts(
 def follow_ups(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Match each breakdown in ``earlier`` with its vehicle's records in ``later`` within a day.
 
-    The search runs once per instant, however many breakdowns share it, and looks only at that
-    instant's date and the next. So the records of a busy vehicle are spread over its dates, and
-    the work follows the number of matches.
+    The search runs once per instant, however many breakdowns share it, and looks only at the
+    stretches of time that the next day touches. So the records of a busy vehicle are spread over
+    many tasks, and the work follows the number of matches.
     """
     instant = ["company", "bus", "broke_down_at"]
     breakdowns = earlier.where(F.col("reason") == MECHANICAL).withColumnsRenamed(
         {"record_id": "breakdown_id", "occurred_at": "broke_down_at"}
     )
-    date = utc_date("broke_down_at")
+    first, own = (floor_div(F.unix_micros(at), _STRETCH) for at in ("broke_down_at", "occurred_at"))
     followed = (
         breakdowns.select(instant)
         .distinct()
-        .withColumn("occurred_on", F.explode(F.array(date, F.date_add(date, 1))))
-        .join(later.select("*", occurred_on()), ["company", "bus", "occurred_on"])
+        .withColumn("stretch", F.explode(F.sequence(first, first + DAY // _STRETCH)))
+        .join(later.withColumn("stretch", own), ["company", "bus", "stretch"])
         .where(elapsed("broke_down_at", "occurred_at").between(1, DAY))
     )
     return followed.join(breakdowns.select(*instant, "breakdown_id"), instant).select(
@@ -149,21 +169,23 @@ def start_follow_up_alerts(records: DataFrame, run: Run) -> Table:
     """Append each breakdown with each follow-up as soon as both have been delivered.
 
     Records can come weeks late, which a join of two streams would have to drop or hold in its
-    state. Past records are kept in a table instead, of which a delivery reads the nearby weeks.
+    state. Past records are kept in a table instead, in which a delivery looks up its own
+    vehicles on the nearby days.
     """
     alerts = run.table("follow_ups", _FOLLOW_UPS)
-    seen = run.table("vehicle_records", _VEHICLE_RECORDS, partition_by="week")
+    seen = run.table("vehicle_records", _VEHICLE_RECORDS, partition_by="occurred_on")
 
     def deliver(rows: DataFrame, delivery: int) -> None:
-        reach = F.array(*(week_of(shifted("occurred_at", step)) for step in (-DAY, DAY)))
-        nearby = seen.read(seen.touched_by(rows.select(F.explode(reach).alias("week"))))
+        reach = F.explode(F.array(*(F.date_add("occurred_on", step) for step in (-1, 0, 1))))
+        vehicles = rows.select("company", "bus", reach.alias("occurred_on")).distinct()
+        nearby = materialize(seen.lookup(vehicles, vehicles.columns))
         with cached(rows.distinct().join(nearby, "record_id", "anti")) as new:
             matches = follow_ups(new, new.unionByName(nearby)).union(follow_ups(nearby, new))
             alerts.append(matches, position=delivery)
             seen.append(new, position=delivery)
 
     of_vehicles = records.where(has_vehicle()).select(
-        "record_id", "company", "bus", "reason", "occurred_at", week_of("occurred_at")
+        "record_id", "company", "bus", "reason", "occurred_at", occurred_on()
     )
     run.handle(of_vehicles, "follow_ups", deliver)
     return alerts
@@ -174,40 +196,38 @@ def start_silence_alerts(messages: DataFrame, run: Run, silent_hours: int = 96)
 
     A silence is stored as soon as other messages show that it is long enough, and its row gets a
     ``resumed_at`` when the sender returns. None fits within one period of that length, so only a
-    sender's first and last arrival per period are looked at.
+    sender's first and last arrival per period are looked at. A delivery concerns only its own
+    senders and those whose time ran out during it.
     """
     run.fix("silences", silent_hours=silent_hours)
     limit = silent_hours * HOUR
-    silences = run.table("silences", _SILENCES, partition_by="week")
-    last_seen = run.table("last_seen", "sender string, last_at timestamp")
-
-    def complete(rows: DataFrame) -> DataFrame:
-        keys = ["sender", "silent_from", "week"]
-        return rows.groupBy(keys).agg(F.max("resumed_at").alias("resumed_at"))
+    silences = run.table("silences", _SILENCES, key=["sender", "silent_from"])
+    last_seen = run.table("last_seen", "sender string, last_at timestamp", key=["sender"])
 
     def deliver(arrivals: DataFrame, delivery: int) -> None:
-        periods = (
+        periods = materialize(
             arrivals.groupBy("sender", floor_time("arrived_at", limit))
             .agg(F.min("arrived_at").alias("first_at"), F.max("arrived_at").alias("last_at"))
             .select("sender", "first_at", "last_at")
-            .union(last_seen.read().select("sender", "last_at", "last_at"))
         )
+        if (now := periods.agg(F.unix_micros(F.max("last_at"))).first()[0]) is None:
+            return
+        periods = periods.where(F.col("sender").isNotNull())
+        deadline = F.unix_micros("last_at") + limit
+        due = last_seen.log().where(deadline.between(last_seen.notes.get("now", now), now))
+        concerned = periods.select("sender").union(due.select("sender"))
+        carried = last_seen.lookup(concerned, ["sender"]).select("sender", "last_at", "last_at")
+
         in_time = Window.partitionBy("sender").orderBy("first_at", "last_at")
-        with cached(periods):
-            now = F.timestamp_micros(F.lit(periods.agg(F.unix_micros(F.max("last_at"))).first()[0]))
-            found = (
-                periods.where(F.col("sender").isNotNull())
-                .select(
-                    "sender",
-                    F.col("last_at").alias("silent_from"),
-                    week_of("last_at"),
-                    F.lead("first_at").over(in_time).alias("resumed_at"),
-                )
-                .where(elapsed("silent_from", F.coalesce("resumed_at", now)) > limit)
-            )
-            silences.merge(found, complete, position=delivery)
-            newest = periods.groupBy("sender").agg(F.max("last_at").alias("last_at"))
-            last_seen.replace(newest, position=delivery)
+        found = (
+            periods.union(carried)
+            .withColumn("resumed_at", F.lead("first_at").over(in_time))
+            .where(F.coalesce(F.unix_micros("resumed_at"), F.lit(now)) > deadline)
+            .select("sender", F.col("last_at").alias("silent_from"), "resumed_at")
+        )
+        silences.append(found, position=delivery)
+        newest = periods.groupBy("sender").agg(F.max("last_at").alias("last_at"))
+        last_seen.append(newest, position=delivery, now=now)
 
     run.handle(messages.select("sender", "arrived_at"), "silences", deliver)
     return silences
@@ -249,4 +269,4 @@ def silent_sender_stream(spark: SparkSession, data_dir: str, store: str | None =
     """Senders that stopped reporting for over four days, which flatters their score."""
     with Run(spark, job_folder(spark, store)) as run:
         silences = start_silence_alerts(tables.feed_stream(spark, data_dir), run)
-    return silences.read().drop("week")
+    return silences.read()

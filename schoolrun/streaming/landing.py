@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from schoolrun.catalog import query
 from schoolrun.functions.text import fingerprint, message_line
-from schoolrun.functions.times import utc_date, week_of
+from schoolrun.functions.times import occurred_on, utc_date
 from schoolrun.operators.decoding import INCIDENT_VALUES
 from schoolrun.operators.triage import triage_messages
 from schoolrun.scratch import job_folder
@@ -16,7 +16,7 @@ from schoolrun.streaming.run import Appended, Run
 _ENVELOPE = ("message_id", "partition_no", "log_offset", "arrived_at", "sender")
 _DISTINCT_INCIDENTS = (
     "digest binary, incident_no string, occurred_at timestamp, borough string, reason string, "
-    "company string, delay_min bigint, week date"
+    "company string, delay_min bigint, occurred_on date"
 )
 
 
@@ -42,12 +42,12 @@ def start_deduplication(messages: DataFrame, run: Run) -> Table:
 
     A resend may come after any length of time, so the memory of seen lines is the output table
     itself and not Spark's state. Copies share their time of occurrence, and a delivery is checked
-    only against the weeks that it touches.
+    only against the days that it touches.
     """
-    distinct = run.table("distinct_incidents", _DISTINCT_INCIDENTS, partition_by="week")
+    distinct = run.table("distinct_incidents", _DISTINCT_INCIDENTS, partition_by="occurred_on")
 
     def deliver(incidents: DataFrame, delivery: int) -> None:
-        lines = incidents.select("*", week_of("occurred_at")).distinct()
+        lines = incidents.select("*", occurred_on()).distinct()
         distinct.insert_new(lines, ["digest"], position=delivery)
 
     stamped = messages.withColumn("digest", fingerprint(message_line(F.col("payload"))))

@@ -4,6 +4,9 @@ Spark's watermark moves only between deliveries, so it cannot say at which messa
 closed. These jobs work that out from the clock readings within each delivery, and keep the totals
 of open windows in a table. Unlike the plain reports they count incidents at any time of day,
 except for the reason report, which is about slots.
+
+A delivery can end between messages of the same instant. A window that closed at that instant is
+emitted at once, and amended if the next delivery has more for it.
 """
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -21,14 +24,14 @@ from schoolrun.sources import tables
 from schoolrun.streaming.reports import finished_windows
 from schoolrun.streaming.run import Run
 
-_STILL_OPEN = -1
+_STILL_OPEN, _AMENDABLE = "-1", "-2"
 _LATENCIES = "window_start timestamp, incidents bigint, latency_ms bigint, line string"
 
 
 class InstrumentedReport:
     """One report at one window size with its latency, started on messages in arrival order.
 
-    ``totals`` holds each key's figures, filed under the delivery that closed their window.
+    ``totals`` holds each key's figures, filed under the delivery that made them final.
     ``windows`` holds the emitted results and lines, and ``meter`` the counts and rates of each
     delivery.
     """
@@ -48,7 +51,7 @@ class InstrumentedReport:
         run.fix(name, report=report, clock=str(clock), allowance_s=allowance_s)
         self._file_name = f"{name}.txt"
         self.totals = run.table(f"{name}_totals", partition_by="closed_in", regroup=False)
-        self.windows = run.table(name, _LATENCIES)
+        self.windows = run.table(name, _LATENCIES, key=["window_start"])
         self.meter = run.table(f"{name}_meter")
         if not self.windows.exists():
             publish_nothing(run.spark, run.output, self._file_name)
@@ -69,37 +72,62 @@ class InstrumentedReport:
         if seen.newest is None:
             return
         if not self.totals.has_reached(delivery):
-            newest = max(seen.newest, self.totals.notes.get("newest", seen.newest))
-            updated = self._updated_totals(incidents, delivery)
-            self.totals.rewrite({str(_STILL_OPEN)}, updated, position=delivery, newest=newest)
-        closed = self.totals.read({str(delivery)})
-        if str(delivery) in self.totals.partitions():
-            self.windows.append(self._emit(closed), position=delivery)
+            updated = self._updated_totals(incidents, seen, delivery)
+            notes = self._progress(incidents, seen)
+            self.totals.rewrite({_STILL_OPEN, _AMENDABLE}, updated, position=delivery, **notes)
+        filed = {str(delivery), _AMENDABLE} & self.totals.partitions()
+        closed = self.totals.read(filed)
+        if filed:
+            changed = closed.join(closed.where("changed").select(*WINDOW), list(WINDOW), "semi")
+            self.windows.append(self._emit(changed), position=delivery)
             publish_lines(self.windows.read(), self._run.output, {self._hours: self._file_name})
         self.meter.append(self._meter_reading(seen, closed, delivery), position=delivery)
 
-    def _updated_totals(self, incidents: DataFrame, delivery: int) -> DataFrame:
-        """The open totals plus the incidents that came in time, marked where they now close."""
-        report, measures = self._report, self._report.measures()
+    def _progress(self, incidents: DataFrame, seen: Row) -> dict[str, int | None]:
+        """The clock's last ``instant``, the ``newest`` event time, and the newest before then."""
+        past = self.totals.notes
+        earlier = incidents.where(F.unix_micros("ingested_at") < seen.ended)
+        before = [
+            earlier.agg(F.unix_micros(F.max("occurred_at"))).first()[0],
+            past.get("newest_before" if past.get("instant") == seen.ended else "newest"),
+        ]
+        return {
+            "instant": seen.ended,
+            "newest": max(seen.newest, past.get("newest", seen.newest)),
+            "newest_before": max((time for time in before if time is not None), default=None),
+        }
+
+    def _updated_totals(self, incidents: DataFrame, seen: Row, delivery: int) -> DataFrame:
+        """The totals that can still change plus the incidents that came in time, filed anew."""
+        report, measures, closed_at = self._report, self._report.measures(), F.col("closed_at")
         rows = with_windows(incidents.where(report.usable()), [self._hours]).select(
             *WINDOW,
             report.key,
             *(value.alias(name) for name, value in measures.items()),
             F.col("ingested_at").alias("last_ingested_at"),
             F.lit(False).alias("carried"),
+            F.lit(False).alias("emitted"),
         )
         arrivals = incidents.select("occurred_at", F.col("ingested_at").alias("arrived_at"))
-        if self.totals.exists():
-            open_for = self._hours * HOUR + self._allowance_s * SECOND
-            closes_at = F.unix_micros("window_start") + open_for
-            carried = self.totals.read({str(_STILL_OPEN)}).withColumn("carried", F.lit(True))
-            rows = rows.where(closes_at > self.totals.notes["newest"])
+        if past := self.totals.notes:
+            if past["newest_before"] is not None:
+                open_for = self._hours * HOUR + self._allowance_s * SECOND
+                rows = rows.where(F.unix_micros("window_start") + open_for > past["newest_before"])
+            carried = self.totals.read({_STILL_OPEN, _AMENDABLE}).withColumns(
+                {"carried": F.lit(True), "emitted": closed_at.isNotNull()}
+            )
             rows = rows.union(carried.select(rows.columns))
+            stand_in = (F.timestamp_micros(F.lit(past[name])) for name in ("newest", "instant"))
             arrivals = arrivals.union(carried.select("window_start", F.lit(None)))
+            arrivals = arrivals.union(self._run.spark.range(0, 1, 1, 1).select(*stand_in))
 
-        closed_at = F.col("closed_at")
         in_time = closed_at.isNull() | F.col("carried") | (F.col("last_ingested_at") <= closed_at)
         closings = window_closings(arrivals, [self._hours], [self._allowance_s])
+        closed_in = (
+            F.when(closed_at.isNull(), _STILL_OPEN)
+            .when(F.unix_micros(closed_at) == seen.ended, _AMENDABLE)
+            .otherwise(str(delivery))
+        )
         return (
             rows.join(closings, list(WINDOW), "left")
             .where(in_time)
@@ -107,9 +135,11 @@ class InstrumentedReport:
             .agg(
                 *(F.sum(name).alias(name) for name in measures),
                 F.max("last_ingested_at").alias("last_ingested_at"),
+                F.bool_or("emitted").alias("emitted"),
+                F.bool_or(~F.col("emitted")).alias("changed"),
             )
             .withColumns(report.figures())
-            .withColumn("closed_in", F.when(closed_at.isNull(), _STILL_OPEN).otherwise(delivery))
+            .withColumn("closed_in", closed_in.cast("int"))
         )
 
     def _emit(self, closed: DataFrame) -> DataFrame:
@@ -124,12 +154,13 @@ class InstrumentedReport:
         )
 
     def _meter_reading(self, seen: Row, closed: DataFrame, delivery: int) -> DataFrame:
-        reading = closed.agg(
+        windows = closed.groupBy("window_start").agg(F.bool_or("emitted").alias("emitted"))
+        reading = windows.agg(
             F.lit(delivery).cast("long").alias("delivery"),
             F.timestamp_micros(F.lit(seen.began)).alias("began_at"),
             F.timestamp_micros(F.lit(seen.ended)).alias("ended_at"),
             F.lit(seen.records).cast("long").alias("records"),
-            F.countDistinct("window_start").alias("windows"),
+            F.count_if(~F.col("emitted")).alias("windows"),
         ).withColumn("ended_at", self._clock.reading("ended_at"))
         seconds = elapsed("began_at", "ended_at") / SECOND
         return reading.withColumns(

@@ -1,7 +1,7 @@
 """Tables that stay current: open windows show, and late incidents amend past ones.
 
 No window ever closes here, so the totals live in the tables and not in Spark's state. A delivery
-rewrites only the weeks that it touches.
+looks up and writes only the keys that it changes.
 """
 
 from functools import partial
@@ -46,7 +46,8 @@ def start_score_table(
 ) -> Table:
     """Keep every company's points per window up to date."""
     run.fix("company_scores", hours=hours, rule=report.rule)
-    scores = run.table("company_scores", _SCORES, partition_by="week")
+    key = ["company", "window_start"]
+    scores = run.table("company_scores", _SCORES, partition_by="week", key=key)
 
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy("window_start", "company", "week").agg(
@@ -63,7 +64,7 @@ def start_score_table(
         )
 
     def deliver(changes: DataFrame, delivery: int) -> None:
-        scores.merge(changes, combine, position=delivery)
+        scores.upsert(changes, combine, position=delivery)
 
     triaged = triage_messages(messages, "arrived_at", *report.inputs)
     run.handle_incidents(triaged, "company_scores", deliver, condense=total)
@@ -76,6 +77,11 @@ def current_scores(scores: DataFrame) -> DataFrame:
     return scores.select("window_start", "company", "incidents", score, "last_arrived_at")
 
 
+def exported_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export's incidents, decoded as far as the backfill needs."""
+    return tables.export_incidents(spark, data_dir, *BOROUGH_DELAY.inputs)
+
+
 def start_backfilled_averages(
     exported: DataFrame, messages: DataFrame, run: Run, hours: int = WEEKLY
 ) -> Table:
@@ -85,7 +91,8 @@ def start_backfilled_averages(
     cutover is committed with the totals, and a restart keeps it even if the export has grown.
     """
     run.fix("borough_totals", hours=hours)
-    totals = run.table("borough_totals", _AVERAGES, partition_by="week")
+    key = ["borough", "window_start"]
+    totals = run.table("borough_totals", _AVERAGES, partition_by="week", key=key)
     if not totals.exists():
         _backfill(totals, exported, hours)
     counted = BOROUGH_DELAY.counted()
@@ -99,7 +106,7 @@ def start_backfilled_averages(
 
     def deliver(changes: DataFrame, delivery: int) -> None:
         combine = partial(add_up, keys=["window_start", "borough", "week"])
-        totals.merge(changes, combine, position=delivery)
+        totals.upsert(changes, combine, position=delivery)
 
     triaged = triage_messages(messages, *BOROUGH_DELAY.inputs)
     run.handle_incidents(triaged, "borough_totals", deliver, condense=total)
@@ -188,7 +195,7 @@ def company_score_upsert_stream(
 @query
 def backfill_then_stream(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Weekly borough averages from the export and then the feed, their overlap counted once."""
-    exported = tables.export_incidents(spark, data_dir, *BOROUGH_DELAY.inputs)
+    exported = exported_delays(spark, data_dir)
     with Run(spark, job_folder(spark, store)) as run:
         totals = start_backfilled_averages(exported, tables.feed_stream(spark, data_dir), run)
     return current_averages(totals.read())

@@ -58,6 +58,11 @@ def test_stream_prints_where_its_table_is(spark, main, source, output, capsys):
     assert Table(spark, capsys.readouterr().out.strip()).read().count() == 13
 
 
+def test_a_backfill_reads_the_input_tables(spark, main, source, small_data_dir, output, capsys):
+    main("stream backfill --data", small_data_dir, "--source", source, "--output", output)
+    assert Table(spark, capsys.readouterr().out.strip()).read().where("from_export > 0").count()
+
+
 def test_a_stream_job_takes_its_numbers_as_options(spark, main, tmp_path, output, capsys):
     inbox = Inbox(spark, tmp_path, "incident_archive")
     inbox.deliver([record(), record(company="BRAVO", delay_min=45)])

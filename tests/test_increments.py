@@ -2,13 +2,14 @@
 
 import random
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from schoolrun.catalog import named_queries, sql_statements
 from schoolrun.functions.scoring import ScoreRule
-from schoolrun.operators.records import time_cuts
 from schoolrun.operators.reports import BOROUGH_DELAY, TopCompanies
 from schoolrun.plans.intake import IncidentStore
 from schoolrun.plans.lateness import write_late_messages
@@ -18,7 +19,7 @@ from schoolrun.session import default_settings
 from schoolrun.sources import tables
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, rows_of
-from tests.samples import at, line, message, messages, record, records, write_tables
+from tests.samples import Inbox, at, line, message, messages, record, records, write_tables
 
 SQL = sql_statements()
 
@@ -38,14 +39,13 @@ def test_current_versions_ignore_order_and_repetition_of_merges(spark, awkward_d
     assert {row[3] for row in quarantined} == {"field_count", "timestamp", "no_number"}
 
 
-@pytest.mark.parametrize("crowded", [0, 20], ids=["all split", "hot incident split"])
-def test_history_is_the_same_in_any_increments(spark, awkward_data_dir, output, crowded):
+def test_history_is_the_same_in_any_increments(spark, awkward_data_dir, output):
     feed = tables.feed(spark, awkward_data_dir)
-    first, second, third = time_cuts(feed, "arrived_at", 3)
     # Spark would otherwise merge the segments of so few rows into one.
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        for until in (first, first, second, third, second):
-            history = IncidentHistory(spark, output, crowded=crowded).extend(feed, until)
+        for part in (0, 0, 2, 1, 2):
+            increment = feed.where(f"pmod(message_id, 3) = {part}")
+            history = IncidentHistory(spark, output).extend(increment)
     assert_matches_sql(history.read(), SQL["incident_history"], awkward_data_dir)
 
 
@@ -54,8 +54,7 @@ def test_history_tells_what_was_known_at_a_time(spark, output):
         message(line(incident_no="7", delay_text=delay), at(f"2024-01-{day}"))
         for day, delay in [(10, "5"), (11, "5"), (12, "9"), (13, "5")]
     ]
-    feed = messages(spark, sent)
-    history = IncidentHistory(spark, output).extend(feed, *time_cuts(feed, "arrived_at", 1))
+    history = IncidentHistory(spark, output).extend(messages(spark, sent))
 
     def known_on(day):
         time = F.lit(f"2024-01-{day}T00:00:00Z").cast("timestamp")
@@ -68,31 +67,27 @@ def report_of(number, occurred, arrived, **fields):
     return message(line(at(occurred), incident_no=number, **fields), at(arrived))
 
 
-def test_a_correction_moves_its_incident_and_rewrites_no_other_week(spark, output):
+def test_a_correction_moves_its_incident_and_rewrites_nothing(spark, output):
     first = [report_of("1", "2024-01-04", "2024-01-04"), report_of("2", "2024-01-11", "2024-01-11")]
     current = CurrentIncidents(spark, output).merge_feed(messages(spark, first))
-    (untouched,) = current.table.read({"2024-01-04"}).inputFiles()
+    untouched = set(current.read().inputFiles())
 
     later = [report_of("2", "2024-01-18", "2024-02-01"), report_of("3", "2024-01-05", "2024-02-01")]
     current.merge_feed(messages(spark, later))
 
     times = dict(rows_of(current.read().select("incident_no", "occurred_at")))
     assert times == {"1": at("2024-01-04"), "2": at("2024-01-18"), "3": at("2024-01-05")}
-    assert current.table.partitions() == {"2024-01-04", "2024-01-18"}
-    assert untouched in current.read().inputFiles()
+    assert untouched < set(current.read().inputFiles())
 
 
-def test_history_rewrites_only_the_week_of_the_open_version(spark, output):
+def test_a_message_loaded_late_turns_a_repeat_into_a_version(spark, output):
     days = ["2024-01-04", "2024-01-11", "2024-01-18"]
-    sent = [report_of("7", days[0], day, delay_text=day[-2:]) for day in days]
-    history = IncidentHistory(spark, output).catch_up(messages(spark, sent[:2]))
-    closed_week = history.table.read({days[0]}).inputFiles()
+    sent = [report_of("7", days[0], day, delay_text=delay) for day, delay in zip(days, "595")]
+    history = IncidentHistory(spark, output).extend(messages(spark, sent[::2]))
+    assert history.read().count() == 1
 
-    history.catch_up(messages(spark, sent))
-
-    spans = history.read().select("version_no", "valid_to")
+    spans = history.extend(messages(spark, sent[1:2])).read().select("version_no", "valid_to")
     assert rows_of(spans) == [(1, at(days[1])), (2, at(days[2])), (3, None)]
-    assert history.table.read({days[0]}).inputFiles() == closed_week
 
 
 @pytest.mark.parametrize(
@@ -107,32 +102,40 @@ def test_history_rewrites_only_the_week_of_the_open_version(spark, output):
 )
 def test_a_query_with_a_store_carries_on_when_its_tables_grow(spark, tmp_path, output, name):
     query, everything = named_queries()[name], awkward_tables()
-    clocks = {"feed_messages": "arrived_at", "incident_archive": "ingested_at"}
-    for later in (False, True):
-        delivered = {
-            table: [row for row in everything[table] if (row[clock] > at("2024-03-20")) == later]
-            for table, clock in clocks.items()
-        }
+    # The second half has rows that are as old as those of the first, and older.
+    for half in (0, 1):
+        delivered = {table: rows[half::2] for table, rows in everything.items()}
         data_dir = write_tables(tmp_path / "tables", **delivered)
         result = query(spark, data_dir, store=output)
     assert_matches_sql(result, SQL[name], data_dir)
 
 
-def test_rollup_resumes_and_equals_a_rebuild(spark, awkward_data_dir, output):
-    archive = tables.archive(spark, awkward_data_dir)
-    DailyRollup(spark, output).refresh(archive, time_cuts(archive, "ingested_at", 5)[1])
-    rollup = DailyRollup(spark, output).catch_up(archive, increments=3).catch_up(archive)
-    assert_matches_sql(rollup.table.read(), SQL["daily_rollup_refresh"], awkward_data_dir)
+def test_a_load_that_stopped_between_increments_resumes(spark, tmp_path, output, monkeypatch):
+    inbox, add = Inbox(spark, tmp_path, "incident_archive"), DailyRollup.add
+    inbox.deliver([record(ingested_at=at(f"2023-01-05T{hour}")) for hour in range(10, 20)])
+
+    def add_then_fail(rollup, rows, **notes):
+        add(rollup, rows, **notes)
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(DailyRollup, "add", add_then_fail)
+        DailyRollup(spark, output).catch_up(inbox.stream(), increments=3)
+    assert rows_of(DailyRollup(spark, output).table.read().select("incidents")) == [(4,)]
+
+    inbox.deliver([record(ingested_at=at("2023-01-05T19"))])
+    rollup = DailyRollup(spark, output).catch_up(inbox.stream(), 2).catch_up(inbox.stream())
+    assert rows_of(rollup.table.read().select("incidents")) == [(11,)]
 
 
 def test_a_late_record_rewrites_only_its_own_day(spark, output):
     monday, tuesday = at("2023-01-02T08:00"), at("2023-01-03T08:00")
     on_time = [record(monday), record(tuesday)]
-    rollup = DailyRollup(spark, output).catch_up(records(spark, on_time))
+    rollup = DailyRollup(spark, output).add(records(spark, on_time))
     tuesday_files = rollup.table.read({"2023-01-03"}).inputFiles()
 
     late = record(monday, ingested_at=monday + timedelta(weeks=9))
-    days = rollup.catch_up(records(spark, [*on_time, late])).table.read()
+    days = rollup.add(records(spark, [late])).table.read()
 
     counts = dict(rows_of(days.select("occurred_on", "incidents")))
     assert counts == {monday.date(): 2, tuesday.date(): 1}
@@ -147,16 +150,17 @@ def test_recovery_moves_messages_once(spark, output):
     payloads = [line(), line("2024-1-4T8:00:00.0"), line("never"), None]
     feed = messages(spark, [message(payload, message_id=n) for n, payload in enumerate(payloads)])
     store = IncidentStore(spark, output).rebuild(feed).rebuild(feed)
-    held = store.quarantine.read()
+    held = store.quarantine()
     assert rows_of(held.select("message_id", "payload"))[1] == (2, f"{payloads[2]}\n".encode())
 
-    store.recover_times()
-    # As if the first run had stopped before it released the recovered message.
-    store.quarantine.replace(held)
-    store.recover_times().recover_times()
+    def recover():
+        found = named_queries()["reprocess_rejected_times"](spark, "no feed is needed", output)
+        return rows_of(found.select("message_id")), set(Path(output).rglob("*"))
 
-    assert rows_of(store.incidents.read().select("message_id", "slot")) == [(0, "AM"), (1, "AM")]
-    assert rows_of(store.quarantine.read().select("message_id")) == [(2,), (3,)]
+    first_run = recover()
+    assert recover() == first_run and first_run[0] == [(1,)]
+    assert rows_of(store.incidents().select("message_id", "slot")) == [(0, "AM"), (1, "AM")]
+    assert rows_of(store.quarantine().select("message_id")) == [(2,), (3,)]
 
 
 def test_late_messages_are_stored_with_their_payload(spark, output):

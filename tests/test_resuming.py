@@ -1,13 +1,14 @@
 """Streaming jobs give the same result however their input is cut, even across failures."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from schoolrun.catalog import sql_statements
 from schoolrun.operators.decoding import INCIDENT_VALUES, decode_messages
-from schoolrun.operators.reports import TOP_REASONS
+from schoolrun.operators.reports import TOP_COMPANIES, TOP_REASONS
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
 from schoolrun.sources.topic import read_messages
@@ -45,8 +46,7 @@ def reason_latency_report(stream, run, data_dir):
 
 
 def silent_sender_stream(stream, run, data_dir):
-    table = alerts.start_silence_alerts(stream, run)
-    return lambda: table.read().drop("week")
+    return alerts.start_silence_alerts(stream, run).read
 
 
 def borough_baseline_alert_stream(stream, run, data_dir):
@@ -65,8 +65,10 @@ FEED, ARCHIVE = ("feed_messages", "arrived_at"), ("incident_archive", "ingested_
 
 
 def in_time_order(rows, clock):
-    cut = sorted(row[clock] for row in rows)[len(rows) // 2]
-    return [[row for row in rows if (row[clock] > cut) == later] for later in (False, True)]
+    """Two deliveries that part between rows of the same instant."""
+    rows = sorted(rows, key=lambda row: row[clock])
+    cut = next(n for n in range(len(rows) // 2, len(rows)) if rows[n][clock] == rows[n - 1][clock])
+    return [rows[:cut], rows[cut:]]
 
 
 def in_any_order(rows, clock):
@@ -162,7 +164,7 @@ def test_sliding_windows_are_appended_once_each(after):
 def test_a_silence_is_recorded_before_the_sender_returns(after):
     def silences(*arrivals):
         sent = [message(None, at(f"2024-01-04T{time}"), sender=sender) for sender, time in arrivals]
-        return rows_of(after(alerts.start_silence_alerts, sent, silent_hours=2).drop("week"))
+        return rows_of(after(alerts.start_silence_alerts, sent, silent_hours=2))
 
     assert silences(("a", "08:00"), (None, "10:00")) == []
     assert silences((None, "10:01")) == [("a", at("2024-01-04T08:00"), None)]
@@ -179,6 +181,36 @@ def test_a_score_alert_is_raised_once_at_the_chosen_threshold(after):
     assert raised(11, 12, 13) == raised(14) == [(at("2023-01-05T12:00"), 0.6, 3)]
 
 
+def test_an_alert_counts_all_of_its_instant_wherever_deliveries_part(after):
+    def raised(*hours):
+        rows = [record(ingested_at=at(f"2023-01-05T{hour}:00")) for hour in hours]
+        stored = after(alerts.start_score_alerts, rows, threshold=0.4)
+        return rows_of(stored.select("alerted_at", "score", "incidents"))
+
+    assert raised(10, 11) == [(at("2023-01-05T11:00"), 0.4, 2)]
+    assert raised(11) == [(at("2023-01-05T11:00"), 0.6, 3)]
+    assert raised(11, 12) == raised(12) == [(at("2023-01-05T11:00"), 0.8, 4)]
+
+
+@pytest.mark.parametrize("early", [0, 1], ids=["no incident before", "one before"])
+def test_a_window_counts_all_of_its_closing_instant(spark, tmp_path, output, early):
+    inbox, closing = Inbox(spark, tmp_path), at("2024-01-11T09:00")
+    deliveries = [
+        [message(line(), at("2024-01-04T09:00"))] * early + [message(line(closing), closing)],
+        [message(line(), closing)],
+        [message(line(), closing), message(line(), at("2024-01-11T09:01"))],
+        [message(line(), at("2024-01-11T09:01"))],
+    ]
+    for delivery in deliveries:
+        inbox.deliver(delivery)
+        with Run(spark, output) as run:
+            job = InstrumentedReport(inbox.stream(), run, TOP_COMPANIES, 168)
+
+    assert rows_of(job.latencies()) == [(at("2024-01-04"), 2 + early, 0, "2024-01-04T00:00;0")]
+    assert Path(output, "query3_168_latency.txt").read_text() == "2024-01-04T00:00;0\n"
+    assert rows_of(job.meter.read().select("windows")) == [(0,), (0,), (0,), (1,)]
+
+
 def test_a_job_does_not_resume_with_another_window_size(after):
     assert after(serving.start_score_table, [message(line())], hours=24).count() == 1
     with pytest.raises(ValueError, match="needs a fresh start"):

@@ -72,6 +72,16 @@ def test_only_new_keys_are_inserted(spark, table):
     assert rows_of(table.read()) == [(1, "a", 1), (1, "z", 9), (2, "b", 2)]
 
 
+def test_an_upsert_writes_only_its_keys_and_packing_folds_them_in(spark, output, monkeypatch):
+    monkeypatch.setattr("schoolrun.sinks.table.PACK_WRITES", 3)
+    table = Table(spark, output, SCHEMA, partition_by="part", key=["name"])
+    table.append(frame(spark, [(1, "a", 1), (1, "b", 2)], SCHEMA))
+    for total, stored_rows in [(11, 3), (21, 2), (31, 3)]:
+        table.upsert(frame(spark, [(1, "a", 10)], SCHEMA), combine)
+        assert rows_of(Table(spark, output).read()) == [(1, "a", total), (1, "b", 2)]
+        assert table.log().count() == stored_rows
+
+
 def test_appends_are_packed_and_their_old_files_only_retired(spark, table, monkeypatch):
     monkeypatch.setattr("schoolrun.sinks.table.PACK_WRITES", 2)
     untouched = table.read({"2"}).inputFiles()
