@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from schoolrun.operators.decoding import INCIDENT_COLUMNS, is_accepted
 from schoolrun.operators.triage import triage_lines
 from schoolrun.sinks.table import Table
-from schoolrun.sources.exports import BLOCK, as_read, list_exports, read_export_blocks
+from schoolrun.sources.exports import BLOCK, is_header, list_exports, read_export_blocks
 
 
 class ExportStore:
@@ -39,8 +39,8 @@ class ExportStore:
     def ledger(self) -> DataFrame:
         """Per export: its lines by outcome, its span of time and how often that time goes back.
 
-        Steps back within a block were marked by the load. Those from one block to the next
-        follow from each block's first and last incident.
+        Steps back are counted within each block, of which only places and times are shuffled. Those
+        from one block to the next follow from each block's first and last incident.
         """
         outcome = F.col("outcome")
         fault = F.when(outcome == "quarantine", F.col("reject_reason"))
@@ -52,8 +52,10 @@ class ExportStore:
             "bad_field_count": fault == "field_count",
             "bad_timestamp": fault == "timestamp",
         }
+        in_block = Window.partitionBy("file_name", *BLOCK).orderBy("row_no")
         blocks = (
             self._lines.read()
+            .withColumn("steps_back", second < _last_before(second, in_block))
             .groupBy("file_name", *BLOCK)
             .agg(
                 *(F.count_if(condition).alias(name) for name, condition in counts.items()),
@@ -85,19 +87,9 @@ class ExportStore:
 
 
 def _filed(blocks: DataFrame) -> DataFrame:
-    outcome = (
-        F.when((F.col("block_start") == 0) & (F.col("row_no") == 1), "header")
-        .when(is_accepted(), "incident")
-        .otherwise("quarantine")
-    )
-    second = F.unix_seconds(_incident_time())
-    return (
-        triage_lines(blocks, "file_name", *BLOCK, "read_order", *INCIDENT_COLUMNS)
-        .withColumn("row_no", F.row_number().over(as_read()))
-        .withColumn("outcome", outcome)
-        .withColumn("steps_back", second < _last_before(second, as_read()))
-        .drop("read_order")
-    )
+    outcome = F.when(is_header(), "header").when(is_accepted(), "incident").otherwise("quarantine")
+    triaged = triage_lines(blocks, "file_name", *BLOCK, "row_no", *INCIDENT_COLUMNS)
+    return triaged.withColumn("outcome", outcome)
 
 
 def _incident_time() -> Column:

@@ -1,7 +1,6 @@
 """The three standing reports as batch jobs: from export files to text, and as a daily digest."""
 
 from collections.abc import Sequence
-from math import gcd
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +8,18 @@ from pyspark.sql import functions as F
 from schoolrun.catalog import query
 from schoolrun.functions.times import DAILY, utc_date, window_start
 from schoolrun.operators.decoding import is_accepted
-from schoolrun.operators.reports import BOROUGH_DELAY, TOP_COMPANIES, TOP_REASONS, Report
-from schoolrun.operators.triage import accepted, group_incidents, triage_lines
-from schoolrun.operators.windows import WINDOW, roll_up, sums
-from schoolrun.scratch import job_folder, materialize, scratch_scope
+from schoolrun.operators.reports import (
+    BOROUGH_DELAY,
+    REPORTS,
+    TOP_COMPANIES,
+    TOP_REASONS,
+    Report,
+    counting_reports,
+)
+from schoolrun.operators.triage import accepted, rejected, triage_lines
+from schoolrun.operators.windows import WINDOW, sums
+from schoolrun.scratch import cached, job_folder, materialize
+from schoolrun.sinks.summary import publish_summary
 from schoolrun.sinks.table import Table
 from schoolrun.sinks.text import publish_lines
 from schoolrun.sources import tables
@@ -37,31 +44,39 @@ def write_export_report(
 ) -> DataFrame:
     """Turn export lines into one text file per window size, replacing those of an earlier run.
 
-    The export is read and parsed once for all sizes. Malformed lines pass through the same
-    aggregation as groups of their own, and go to a quarantine table with their number of copies.
-    Returns the report lines.
+    The export is read and parsed once for all sizes. Malformed lines go to a quarantine table and
+    are never shuffled. Returns the report lines.
     """
     spark = lines.sparkSession
     sizes = sizes or report.sizes
     store = f"{output}/query{report.query_no}"
     triaged = triage_lines(lines, *report.inputs)
-    groups = group_incidents(triaged, report.counted(), window_start(gcd(*sizes)), report.key)
-    with scratch_scope(spark):
-        totals = materialize(groups.agg(*sums(report.measures())))
-        copies = F.col("incidents").alias("copies")
-        rejects = totals.where(~is_accepted()).select("evidence.*", copies)
-        Table(spark, f"{store}/quarantine").replace(rejects)
-        windows = report.windows(roll_up(accepted(totals), [report.key], sizes))
-        stored = Table(spark, f"{store}/lines").replace(windows.select(*WINDOW, "line")).read()
+    with cached(triaged.where(report.counted() | ~is_accepted())) as needed:
+        Table(spark, f"{store}/quarantine").replace(rejected(needed))
+        stored = publish_summary(report_lines(accepted(needed), report, sizes), f"{store}/lines")
     publish_lines(stored, output, {hours: report.file_name(hours) for hours in sizes})
     return stored
 
 
+def daily_totals(incidents: DataFrame) -> DataFrame:
+    """The totals of all three reports from one scan, each row with the ``query_no`` it is for."""
+    query_no = F.col("query_no")
+    keys = (F.when(query_no == each.query_no, F.col(each.key)).alias(each.key) for each in REPORTS)
+    measures = {name: value for report in REPORTS for name, value in report.measures().items()}
+    return (
+        incidents.withColumn("query_no", F.explode(counting_reports()))
+        .where(query_no.isNotNull())
+        .groupBy(query_no, F.lit(DAILY).alias("window_hours"), window_start(DAILY), *keys)
+        .agg(*sums(measures))
+    )
+
+
 def digest(incidents: DataFrame) -> DataFrame:
     """The answers of all three reports in one nested record per day."""
+    totals = materialize(daily_totals(incidents))
 
     def daily(report: Report, **lists: Column) -> DataFrame:
-        windows = report.windows(report.totals(incidents, [DAILY]))
+        windows = report.windows(totals.where(F.col("query_no") == report.query_no))
         return windows.select("window_start", *(value.alias(name) for name, value in lists.items()))
 
     averages = F.arrays_zip("entries.borough", "entries.avg_delay_min")
@@ -85,8 +100,8 @@ def digest(incidents: DataFrame) -> DataFrame:
 
 
 def write_digest(incidents: DataFrame, output: str) -> DataFrame:
-    """Store the digest for a dashboard, replacing that of an earlier run."""
-    return Table(incidents.sparkSession, output).replace(digest(incidents)).read()
+    """Store the digest as plain Parquet for a dashboard, replacing that of an earlier run."""
+    return publish_summary(digest(incidents), output)
 
 
 @query

@@ -6,15 +6,13 @@ Large files are read in blocks by many tasks.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from schoolrun.files import Folder, without_globs
 from schoolrun.session import FILES_OF_ANY_AGE
-
-# The CSV reader is the one that can skip a header without a shuffle. No line holds a carriage
-# return, so with that as its separator and quote it leaves every line whole.
-_WHOLE_LINES = {"header": True, "sep": "\r\r", "quote": "\r", "recursiveFileLookup": True}
+from schoolrun.sources.line_numbers import number_rows
 
 BLOCK = ("part", "block_start")
 
@@ -25,8 +23,9 @@ def list_exports(spark: SparkSession, folder: str) -> list[str]:
 
 
 def scan_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``line_text`` of all lines that are neither a header nor blank, in no order."""
-    return spark.read.schema("line_text string").options(**_WHOLE_LINES).csv(folder)
+    """The ``line_text`` of every line but the first of each file, blank ones too, in no order."""
+    lines = _numbered(spark.read.text(folder, recursiveFileLookup=True))
+    return lines.where(~is_header()).select("line_text")
 
 
 def stream_exports(
@@ -36,13 +35,17 @@ def stream_exports(
 
     A line's sender is its file, and it arrives when the file was written. It has no id or offset.
     """
-    reader = spark.readStream.schema("line_text string").options(**_WHOLE_LINES, **FILES_OF_ANY_AGE)
-    unknown = ("message_id", "partition_no", "log_offset")
-    lines = reader.options(**(options or {})).csv(folder)
-    return lines.select(
-        *(F.lit(None).cast("long").alias(name) for name in unknown),
+    reader = spark.readStream.options(**FILES_OF_ANY_AGE).options(**(options or {}))
+    lines = _numbered(
+        reader.text(folder, recursiveFileLookup=True),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("_metadata.file_path").alias("sender"),
+    )
+    unknown = ("message_id", "partition_no", "log_offset")
+    return lines.where(~is_header()).select(
+        *(F.lit(None).cast("long").alias(name) for name in unknown),
+        "arrived_at",
+        "sender",
         F.col("line_text").cast("binary").alias("payload"),
     )
 
@@ -52,20 +55,29 @@ def read_export_blocks(
 ) -> DataFrame:
     """Every line of the named exports or of all, with the export's ``file_name`` and its block.
 
-    Headers and blank lines are included.
+    Headers and blank lines are included, and ``row_no`` counts the lines of each block.
     """
     paths = [folder] if names is None else [without_globs(f"{folder}/{name}") for name in names]
     below_folder = rf"\A[^:/]+:(?://[^/]*)?/(?:[^/]+/){{{Folder(spark, folder).depth()}}}([^/]+)"
     encoded_name = F.regexp_extract("_metadata.file_path", below_folder, 1)
-    return spark.read.text(paths, recursiveFileLookup=True).select(
+    return _numbered(
+        spark.read.text(paths, recursiveFileLookup=True),
         F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_path").alias("part"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("line_text"),
     )
 
 
-def as_read() -> WindowSpec:
-    """The lines of one block in their order. This shuffles, so narrow the lines down first."""
-    return Window.partitionBy("file_name", *BLOCK).orderBy("read_order")
+def is_header() -> Column:
+    """The line is the first of its file, whatever it says."""
+    return (F.col("block_start") == 0) & (F.col("row_no") == 1)
+
+
+def _numbered(text: DataFrame, *columns: Column) -> DataFrame:
+    """The columns, ``block_start``, ``line_text`` and the line's ``row_no`` within its block."""
+    lines = text.select(
+        *columns,
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.make_valid_utf8("value").alias("line_text"),
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("block_id"),
+    )
+    return lines.mapInArrow(number_rows, StructType(lines.schema.fields[:-1]).add("row_no", "long"))

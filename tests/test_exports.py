@@ -16,7 +16,11 @@ from tests.compare import rows_of
 from tests.samples import at, line
 
 START = at("2024-01-04T08:00")
-SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1}
+SMALL_BLOCKS = {
+    "spark.sql.files.maxPartitionBytes": 700,
+    "spark.sql.files.openCostInBytes": 1,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 3,
+}
 
 
 @pytest.fixture
@@ -33,11 +37,11 @@ def test_scan_skips_each_header_and_keeps_lines_whole(spark, folder):
     with default_settings(spark, SMALL_BLOCKS):
         scanned = rows_of(scan_exports(spark, str(folder)))
 
-    assert scanned == sorted((text,) for text in [*unusual * 40, "zipped"])
+    assert scanned == sorted((text,) for text in [*unusual * 40, "zipped", ""])
 
 
 def test_exports_as_a_stream_of_messages(spark, folder, output):
-    (folder / "a.csv").write_text("header\nfirst\n")
+    (folder / "a.csv").write_text("\nfirst\n")
     with Run(spark, output) as run:
         lines = run.append(read_messages(spark, f"exports:{folder}"), "lines")
     assert rows_of(lines.read().select("payload")) == [(b"first",)]

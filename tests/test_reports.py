@@ -7,8 +7,15 @@ import pytest
 from schoolrun.functions.scoring import ScoreRule
 from schoolrun.operators.decoding import decode_lines
 from schoolrun.operators.reports import BOROUGH_DELAY, REPORTS, TopCompanies, TopReasons
-from schoolrun.plans.reports import digest, report_lines, report_results, write_export_report
+from schoolrun.plans.reports import (
+    digest,
+    report_lines,
+    report_results,
+    write_digest,
+    write_export_report,
+)
 from schoolrun.sinks.table import Table
+from schoolrun.sources.exports import scan_exports
 from tests import golden
 from tests.compare import rows_of
 from tests.samples import at, frame, line, record, records
@@ -35,10 +42,25 @@ def test_a_second_run_replaces_the_text_and_the_quarantine(spark, output):
 
     assert Path(output, "query1_24.txt").read_text() == "2024-01-04T00:00, North, 10.0\n"
     quarantine = Table(spark, f"{output}/query1/quarantine")
-    assert rows_of(quarantine.read()) == [("cut", "field_count", 2)]
+    assert rows_of(quarantine.read()) == [("cut", "field_count")] * 2
     assert not list(Path(output).glob("_draft*"))
 
 
+def test_an_empty_header_costs_no_incident_and_blank_lines_are_set_aside(spark, tmp_path, output):
+    (tmp_path / "a.csv").write_text(f"\n{line(delay_text='10')}\n \n\n{line(delay_text='30')}\n")
+    write_export_report(scan_exports(spark, str(tmp_path)), BOROUGH_DELAY, output, [24])
+
+    assert Path(output, "query1_24.txt").read_text() == "2024-01-04T00:00, North, 20.0\n"
+    quarantine = Table(spark, f"{output}/query1/quarantine")
+    assert rows_of(quarantine.read()) == [("", "field_count"), (" ", "field_count")]
+
+
+def test_a_plain_parquet_reader_sees_only_the_latest_digest(spark, output):
+    for company in ("ALFA", "BRAVO"):
+        write_digest(records(spark, [record(company=company)]), output)
+    assert rows_of(spark.read.parquet(output).select("companies")) == [(("BRAVO",),)]
+
+
 def test_weights_threshold_and_length_are_parameters(spark):
     incidents = decode_lines(export_lines(spark, golden.LINES))
     rule = ScoreRule(mechanical=1, traffic=1, other=8, long_over=44)
