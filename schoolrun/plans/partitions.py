@@ -47,7 +47,8 @@ def stalls(messages: DataFrame, least_expected: float = 10) -> DataFrame:
 
     Nights and holidays are quiet everywhere, so a silence is measured in messages and not in time:
     ``expected`` is how many the partition would have got at its usual ratio to the others. By
-    chance alone, ten expected messages all fail to come about once in 20,000 times.
+    chance alone, ten expected messages all fail to come about once in 20,000 times. A stall that
+    still lasts has no ``resumed_at``.
     """
     hourly = materialize(
         messages.groupBy("partition_no", floor_time("arrived_at", HOUR).alias("hour")).agg(
@@ -65,17 +66,18 @@ def stalls(messages: DataFrame, least_expected: float = 10) -> DataFrame:
     )
     partition = Window.partitionBy("partition_no")
     in_time = partition.orderBy("hour")
-    elsewhere = F.col("so_far") - F.col("in_hour") - F.lag("so_far").over(in_time)
     own, total = F.sum("messages").over(partition), hourly.agg(F.sum("messages")).scalar()
+    before_return = F.lead(F.col("so_far") - F.col("in_hour")).over(in_time)
+    elsewhere = F.coalesce(before_return, total) - F.col("so_far")
     return (
         hourly.join(topic, "hour")
         .select(
             "partition_no",
-            F.lag("last_at").over(in_time).alias("silent_from"),
-            F.col("first_at").alias("resumed_at"),
+            F.col("last_at").alias("silent_from"),
+            F.lead("first_at").over(in_time).alias("resumed_at"),
             elsewhere.alias("messages_elsewhere"),
             (elsewhere * F.try_divide(own, total - own)).alias("expected"),
-            F.col("messages").alias("messages_on_return"),
+            F.lead("messages").over(in_time).alias("messages_on_return"),
         )
         .where(F.col("expected") >= least_expected)
     )

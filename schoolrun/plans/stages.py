@@ -11,33 +11,17 @@ from schoolrun.functions.incidents import (
     in_service_hours,
 )
 from schoolrun.functions.scoring import CAUSES
-from schoolrun.functions.times import DAILY, HOUR, SECOND, WINDOW_SIZES, floor_time, shifted
-from schoolrun.operators.closings import ALLOWANCE_S, Clock, with_ingest_time
+from schoolrun.functions.times import DAILY, HOUR, WINDOW_SIZES, shifted
+from schoolrun.operators.closings import Clock, with_ingest_time
 from schoolrun.operators.decoding import FIELD_COUNT, INCIDENT_COLUMNS, parse_messages
 from schoolrun.operators.reports import BOROUGH_DELAY, TOP_COMPANIES, TOP_REASONS, Report
-from schoolrun.operators.running import max_before, with_running
 from schoolrun.operators.windows import WINDOW, collect_entries, window_totals
 from schoolrun.plans.reports import report_lines, report_results
-from schoolrun.scratch import job_folder, materialize
+from schoolrun.scratch import job_folder
 from schoolrun.sinks.text import publish_lines
 from schoolrun.sources import tables
 
 
-def watermark_timeline(incidents: DataFrame, allowance_s: int = ALLOWANCE_S) -> DataFrame:
-    """Each arrival time at which the watermark moved, and where it moved to."""
-    newest = F.col("newest")
-    arrivals = incidents.groupBy("arrived_at").agg(F.max("occurred_at").alias("newest"))
-    replayed = with_running(
-        materialize(arrivals),
-        keys=[],
-        order=["arrived_at"],
-        segment=[floor_time("arrived_at", HOUR)],
-        columns={"newest_before": max_before(newest)},
-    )
-    advances = replayed.where(F.coalesce(newest > F.col("newest_before"), F.lit(True)))
-    return advances.select("arrived_at", shifted(newest, -allowance_s * SECOND).alias("watermark"))
-
-
 def _passing(spark: SparkSession, data_dir: str, condition: Column) -> DataFrame:
     return tables.feed_incidents(spark, data_dir, "message_id", *INCIDENT_COLUMNS).where(condition)
 
@@ -101,12 +85,6 @@ def stamp_ingest_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return stamped.select(*columns, "ingested_at")
 
 
-@query
-def event_time_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the watermark of the live reports advances as the feed arrives."""
-    return watermark_timeline(tables.feed_incidents(spark, data_dir, "occurred_at", "arrived_at"))
-
-
 @query
 def keyed_tumbling_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bounds of every window with its incidents per borough, before any filter."""

@@ -22,6 +22,11 @@ def watermarked(incidents: DataFrame, counted: Column, allowance_s: int = ALLOWA
     return pin(marked.withColumn("counted", counted), "counted").where("counted").drop("counted")
 
 
+def true_watermark(reported: Column) -> Column:
+    """The time of occurrence that a watermark in Spark's progress stands for; null before any."""
+    return F.when(F.unix_micros(reported) > 0, shifted(reported, -_HEAD_START))
+
+
 def closed_windows(
     incidents: DataFrame,
     key: str,

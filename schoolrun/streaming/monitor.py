@@ -12,6 +12,7 @@ from schoolrun.functions.times import MILLISECOND, elapsed
 from schoolrun.scratch import job_folder
 from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
+from schoolrun.streaming.event_time import true_watermark
 from schoolrun.streaming.reports import LiveReport, all_windows, choose_settings, launch
 from schoolrun.streaming.run import Run
 
@@ -22,6 +23,7 @@ _PROGRESS = pa.schema(
         "window_hours": pa.int32(),
         "delivery": pa.int64(),
         "began_at": pa.string(),
+        "watermark": pa.string(),
         "duration_ms": pa.int64(),
         "input_records": pa.int64(),
         "state_rows": pa.int64(),
@@ -65,6 +67,7 @@ def _progress_row(live: LiveReport, progress: StreamingQueryProgress) -> dict[st
         "window_hours": live.hours,
         "delivery": progress.batchId,
         "began_at": progress.timestamp,
+        "watermark": progress.eventTime.get("watermark"),
         "duration_ms": progress.batchDuration,
         "input_records": progress.numInputRows,
         "state_rows": state.numRowsTotal,
@@ -84,7 +87,9 @@ def _with_output(deliveries: DataFrame, reports: Sequence[LiveReport]) -> DataFr
         )
     )
     joined = deliveries.join(emitted, _DELIVERY, "left").fillna(0, "emitted_windows")
-    return _with_rates(joined.withColumn("began_at", F.col("began_at").cast("timestamp")))
+    began_at, watermark = (F.col(name).cast("timestamp") for name in ("began_at", "watermark"))
+    times = {"began_at": began_at, "watermark": true_watermark(watermark)}
+    return _with_rates(joined.withColumns(times))
 
 
 def _with_rates(rows: DataFrame) -> DataFrame:

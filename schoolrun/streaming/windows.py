@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolrun.catalog import query
-from schoolrun.functions.incidents import valid_delay
+from schoolrun.functions.incidents import in_service_hours, valid_delay
 from schoolrun.functions.times import DAILY, WEEKLY
 from schoolrun.operators.closings import ALLOWANCE_S
+from schoolrun.operators.decoding import decode_messages
 from schoolrun.operators.reports import BOROUGH_DELAY, TOP_REASONS, Report
 from schoolrun.operators.triage import triage_messages
 from schoolrun.operators.windows import sums
@@ -62,6 +63,22 @@ def start_route_episodes(
     return run.append(episodes, "episodes", settings=_EPISODE_STATE)
 
 
+def start_hourly_volumes(messages: DataFrame, run: Run, allowance_s: int = ALLOWANCE_S) -> Appended:
+    """Append the incidents per hour and slot once the watermark has passed the hour."""
+    incidents = decode_messages(messages, "occurred_at", "slot")
+    counted = watermarked(incidents, in_service_hours(), allowance_s)
+    volumes = closed_windows(counted, "slot", [F.count("*").alias("incidents")], hours=1)
+    return run.append(volumes.drop("window_hours"), "hourly_volumes")
+
+
+@query
+def event_time_watermark(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The service hours that the watermark has passed, with their final number of incidents."""
+    with Run(spark, job_folder(spark, store)) as run:
+        volumes = start_hourly_volumes(tables.feed_stream(spark, data_dir), run)
+    return volumes.read()
+
+
 @query
 def emit_closed_windows(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Every reason's morning and afternoon count, as the watermark releases each day."""

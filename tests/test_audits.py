@@ -37,6 +37,15 @@ def test_a_stall_is_found_but_not_a_quiet_night(spark):
     ]
 
 
+def test_a_partition_that_never_returns_is_reported(spark):
+    sent = [
+        message(None, START + timedelta(hours=hour), partition_no=partition)
+        for partition, hours in enumerate([48, 24])
+        for hour in range(hours)
+    ]
+    assert rows_of(stalls(messages(spark, sent))) == [(1, at("2024-01-04T23"), None, 24, 12, None)]
+
+
 def test_a_company_that_shaves_its_delays_stands_out(spark):
     delays = {"SHAVES": [30] * 39 + [35], "ALFA": [25, 35] * 20, "BRAVO": [21, 40, 20, 41] * 20}
     rows = [record(company=name, delay_min=delay) for name in delays for delay in delays[name]]

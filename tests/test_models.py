@@ -9,9 +9,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from schoolrun.models import boroughs, completion, delays, forecast, regimes, segments
+from schoolrun.models import boroughs, breakdowns, completion, delays, forecast, regimes, segments
 from schoolrun.models.holdout import held_out
-from schoolrun.sinks.table import Table
 from schoolrun.sources import tables
 from schoolrun.streaming.predictions import long_delay_warning_stream, start_long_delay_warnings
 from schoolrun.streaming.run import Run
@@ -41,7 +40,7 @@ def by_record(result):
 
 
 def stored_measures(spark, output):
-    stored = rows_of(Table(spark, f"{output}/measures").read())
+    stored = rows_of(spark.read.parquet(f"{output}/measures"))
     return {name: pytest.approx((model, baseline), rel=1e-3) for name, model, baseline, _ in stored}
 
 
@@ -172,6 +171,37 @@ def test_gaps_are_filled_and_stated_values_stay(spark, output):
     assert last_week == (at("2023-06-01"), "South", 4, 2, 2, 30.0, pytest.approx(60, rel=0.05))
 
 
+def test_a_short_archive_gets_its_gaps_filled_from_its_newest_records(spark, output):
+    rows = [record(NEWEST, delay_min=20), record(NEWEST - timedelta(days=19), borough="", delay_min=-1)]
+    first_week, _ = rows_of(completion.completed_averages(records(spark, rows), output))
+    assert first_week == (at("2023-05-11"), "North", 1, 1, 1, None, 20.0)
+
+
+def test_breakdown_risks_hold_up_in_a_backtest_that_cannot_see_ahead(spark, archive, truth, output):
+    def risks(rows):
+        found = breakdowns.predict_breakdowns(rows, output).toArrow().to_pandas()
+        return (part.set_index("bus").sort_index() for _, part in found.groupby("as_of"))
+
+    backtest, present = risks(archive)
+    buses = truth[truth["bus"].fillna("") != ""]
+    failures = (buses["reason"] == "Mechanical Problem").groupby([buses["recent"], buses["bus"]]).sum()
+    failed = failures[True].reindex(failures[False].index, fill_value=0) > 0
+    assert dict(backtest["failed"]) == dict(failed)
+    assert list(present.index) == sorted(set(buses["bus"])) and present["failed"].isna().all()
+
+    def area(scores):
+        return (scores.rank()[failed].mean() - (failed.sum() + 1) / 2) / (~failed).sum()
+
+    areas = area(backtest["probability"]), area(failures[False])
+    errors = ((backtest["probability"] - failed) ** 2).mean(), failed.var(ddof=0)
+    assert areas[0] >= areas[1] - 0.03 and errors[0] <= 0.95 * errors[1]
+    assert stored_measures(spark, output) == {"area_under_roc": areas, "mean_squared_error": errors}
+
+    unchanged, changed = risks(with_recent(archive, "reason", "Other"))
+    np.testing.assert_allclose(unchanged["probability"], backtest["probability"], atol=2e-6)
+    assert changed["probability"].mean() < present["probability"].mean()
+
+
 def test_a_restart_warns_with_the_model_of_the_first_start(spark, tmp_path, output):
     inbox = Inbox(spark, tmp_path)
     risky = line(company_text="Slow, Inc.", borough="South", delay_text="")
@@ -229,7 +259,7 @@ def test_segments_are_settled_and_tight(spark, archive, truth, output):
     assert list(centres.index) == [0, 1, 2, 3]
     assert (own <= distances.min(axis=1) + 0.001).all()
     assert (own**2).sum() <= 0.6 * points.var(ddof=0).sum() * len(points)
-    stored = rows_of(Table(spark, output).read())
+    stored = rows_of(spark.read.parquet(output))
     np.testing.assert_allclose([row[2:] for row in stored], centres)
     assert [row[1] for row in stored] == list(found.groupby("segment").size())
 
