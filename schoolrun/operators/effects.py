@@ -70,7 +70,7 @@ def fit_effects(cells: DataFrame, factors: Sequence[str], penalty: float) -> Eff
     )
     mixes = cells.select(wide, _each_level(narrow), "records").groupBy(wide, *_LEVEL)
     mixes = mixes.agg(records.alias("value")).join(eliminated, wide).drop(wide)
-    entries = materialize(combinations.unionByName(mixes).hint("rebalance"))
+    entries = materialize(combinations.unionByName(mixes))
 
     effects = _solve(entries, penalty)
     remainder = F.col("weight") * F.col("product") - F.col("target")

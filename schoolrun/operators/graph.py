@@ -57,7 +57,8 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
         F.posexplode(F.array(*_ENDS)).alias("stays", "node"),
         _priority("neighbour", seed).alias("target"),
     )
-    return offers.groupBy("node").agg(F.min(F.struct("stays", "target")).target.id.alias("component"))
+    best = F.min(F.struct("stays", "target"))
+    return offers.groupBy("node").agg(best.target.id.alias("component"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

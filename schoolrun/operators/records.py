@@ -1,7 +1,6 @@
 """Archived records without their copies."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
 def once_per_record(rows: DataFrame, *columns: Column | str) -> DataFrame:

@@ -94,7 +94,8 @@ def test_sixth_place_or_an_empty_week_ends_a_streak(result):
 
 
 def test_the_leader_depends_on_weights_and_threshold(result):
-    rows = [record(company="A", reason=MECHANICAL), record(company="B", reason=TRAFFIC, delay_min=30)]
+    rows = [record(company="A", reason=MECHANICAL)]
+    rows += [record(company="B", reason=TRAFFIC, delay_min=30)]
     scenarios = result("score_weight_sensitivity", incident_archive=rows)
     leaders = {row[:4]: row[4] for row in scenarios if row[6]}
     cases = [(5, 3, 2, 30), (5, 3, 2, 15), (6, 3, 1, 15), (4, 4, 2, 60), (4, 5, 1, 60)]
@@ -127,7 +128,7 @@ def test_one_second_of_disorder_is_in_order(result):
 
 
 def test_only_a_number_in_the_first_element_is_a_rate(result):
-    replies = [('[{"avg": 6}, 1]', '[{"avg": "NaN"}]'), ('[{"avg": 2}]', '{"avg": 3}'), ("[]", None)]
+    replies = [('[{"avg": 6}, 1]', '[{"avg": "NaN"}]'), ('[{"avg":2}]', '{"avg":3}'), ("[]", None)]
     polls = [(1, 2, 24, week, *pair) for week, pair in zip(WEEKS, replies)]
     assert result("throughput_run_summary", meter_polls=polls + polls[:1]) == [
         (1, 2, 24, "in", 3, 1, 4, 6, 2),
@@ -162,7 +163,7 @@ def test_drift_counts_values_that_only_one_side_has(result):
 
 def test_the_effects_of_all_reasons_add_up_to_the_change(result):
     delays = [(0, "a", 10), (0, "", 30), (1, "a", 20), (1, "new", 60), (3, "a", 5)]
-    rows = [record(WEEKS[n] + MORNING, reason=reason, delay_min=delay) for n, reason, delay in delays]
+    rows = [record(WEEKS[n] + MORNING, reason=name, delay_min=delay) for n, name, delay in delays]
     assert result("delay_change_attribution", incident_archive=rows) == [
         (WEEKS[1], "North", "", 20, 0, 0),
         (WEEKS[1], "North", "a", 20, 0, 5),

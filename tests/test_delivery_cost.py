@@ -15,7 +15,7 @@ def rows_moved_by_stage(spark):
     no_quantiles = spark.sparkContext._gateway.new_array(jvm.double, 0)
     stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
     listed = jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages.take(300))
-    return {stage.stageId(): stage.shuffleWriteRecords() + stage.outputRecords() for stage in listed}
+    return {each.stageId(): each.shuffleWriteRecords() + each.outputRecords() for each in listed}
 
 
 def tables_of(names, time):

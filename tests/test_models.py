@@ -172,7 +172,8 @@ def test_gaps_are_filled_and_stated_values_stay(spark, output):
 
 
 def test_a_short_archive_gets_its_gaps_filled_from_its_newest_records(spark, output):
-    rows = [record(NEWEST, delay_min=20), record(NEWEST - timedelta(days=19), borough="", delay_min=-1)]
+    gap = record(NEWEST - timedelta(days=19), borough="", delay_min=-1)
+    rows = [record(NEWEST, delay_min=20), gap]
     first_week, _ = rows_of(completion.completed_averages(records(spark, rows), output))
     assert first_week == (at("2023-05-11"), "North", 1, 1, 1, None, 20.0)
 
@@ -184,7 +185,8 @@ def test_breakdown_risks_hold_up_in_a_backtest_that_cannot_see_ahead(spark, arch
 
     backtest, present = risks(archive)
     buses = truth[truth["bus"].fillna("") != ""]
-    failures = (buses["reason"] == "Mechanical Problem").groupby([buses["recent"], buses["bus"]]).sum()
+    is_failure = buses["reason"] == "Mechanical Problem"
+    failures = is_failure.groupby([buses["recent"], buses["bus"]]).sum()
     failed = failures[True].reindex(failures[False].index, fill_value=0) > 0
     assert dict(backtest["failed"]) == dict(failed)
     assert list(present.index) == sorted(set(buses["bus"])) and present["failed"].isna().all()
