@@ -6,9 +6,10 @@ Consecutive windows mostly share theirs, and travel together as one string, a su
 moves about three times the corpus where single windows would move twenty times. Each bucket sorts
 its windows and compares their words, so the result is exact.
 
-A passage that is everywhere would flood its bucket. A task that sees a minimiser often therefore
-scatters its super-k-mers over all buckets, and sends one home to say so. The buckets settle what
-they can, and pass on the earliest copy of each such window to a second shuffle by the window itself.
+A passage that is everywhere would flood its bucket. So of equal super-k-mers that lie close
+together, only the earliest is sent. And a task that sees a minimiser often scatters its
+super-k-mers over all buckets, and sends one home as a herald. The buckets settle what they can, and
+pass on their earliest copy of each such window to a second shuffle by the window itself.
 """
 
 from collections.abc import Callable, Iterator
@@ -27,6 +28,7 @@ from schoolrun.llm.arrays import (
     codes_of,
     covered,
     gram_hashes,
+    is_first,
     list_array,
     mix,
     offsets_of,
@@ -54,9 +56,13 @@ CROWD = 16
 
 # What travels with a super-k-mer. The tag is enough of its minimiser to tell it within a bucket.
 _HEADER = np.dtype(
-    [*((name, "<i8") for name in KEY), ("start", "<i4"), ("size", "<i4"), ("tag", "<u2")]
-    + [("scattered", "?")]
+    {
+        "names": [*KEY, "start", "words", "size", "tag", "role"],
+        "formats": ["<i8", "<i8", "<i4", "<i4", "<i4", "<u2", "u1"],
+    }
 )
+_AT_HOME, _HERALD, _SCATTERED, _KNOWN_REPEAT = range(4)
+
 _FINDINGS = f"{KEY_SCHEMA}, start bigint, end bigint, unsettled string"
 
 
@@ -105,8 +111,9 @@ def _packets(
     width: int, minimiser_words: int, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The super-k-mers that are bound for one bucket, compressed together."""
-    compress = zstandard.ZstdCompressor(level=1).compress
-    found = (_super_kmers(batch, width, minimiser_words, buckets) for batch in slices(batches))
+    compress = zstandard.ZstdCompressor().compress
+    heralded: set[int] = set()
+    found = (_super_kmers(docs, width, minimiser_words, buckets, heralded) for docs in slices(batches))
     for held, _ in _gathered(found, pa.RecordBatch.get_total_buffer_size):
         kmers = pa.concat_batches(held).sort_by("bucket")
         headers = np.rec.fromarrays([np.asarray(kmers[name]) for name in _HEADER.names], _HEADER)
@@ -134,8 +141,10 @@ def _unpacked_kmers(packets: list[bytes]) -> pa.RecordBatch:
 
 
 def _super_kmers(
-    docs: pa.RecordBatch, width: int, minimiser_words: int, buckets: int
+    docs: pa.RecordBatch, width: int, minimiser_words: int, buckets: int, heralded: set[int]
 ) -> pa.RecordBatch:
+    """The super-k-mers of some documents, each with its ``bucket`` and the fields of its header."""
+    docs = _in_order(docs, KEY)
     words = Words(docs["text"])
     windows = words.window_starts(width)
     minimisers = _minimisers(words.hashes(), width, minimiser_words)[windows]
@@ -145,26 +154,44 @@ def _super_kmers(
     firsts = np.flatnonzero(changes(minimisers) | changes(owners) | changes(stretch))
     sizes = np.diff(firsts, append=len(windows)) + width - 1
     starts, owners, minimisers = windows[firsts], owners[firsts], minimisers[firsts]
-
-    _, heralds, kinds, counts = np.unique_all(minimisers)
-    scattered = counts[kinds] > CROWD
-    salts = np.where(scattered, docs["key_hash"].to_numpy()[owners] + starts, 0)
-    salts[heralds] = 0
-    routes = mix(minimisers + salts.astype(np.uint64)) % np.uint64(buckets)
     texts = words.phrases(starts, sizes)
+
+    roles = _roles(minimisers, texts, heralded)
+    salts = (docs["key_hash"].to_numpy()[owners] + starts) * (roles >= _SCATTERED)
+    texts = pc.if_else(roles == _KNOWN_REPEAT, "", texts)
     return pa.record_batch(
         {
-            "bucket": routes.astype(np.int64),
+            "bucket": (mix(minimisers + salts.view(np.uint64)) % np.uint64(buckets)).view(np.int64),
             **{name: docs[name].take(owners) for name in KEY},
-            "start": (starts - words.offsets[owners]).astype(np.int32),
-            "tag": minimisers.astype(np.uint16),
-            "scattered": scattered,
+            "start": starts - words.offsets[owners],
+            "words": sizes * (roles == _KNOWN_REPEAT),
             "size": pc.binary_length(texts),
+            "tag": minimisers.astype(np.uint16),
+            "role": roles,
             "text": texts,
         }
     )
 
 
+def _roles(minimisers: np.ndarray, texts: pa.Array, heralded: set[int]) -> np.ndarray:
+    """How each super-k-mer travels. A task sends one herald per crowded minimiser."""
+    _, firsts, kinds, counts = np.unique_all(minimisers)
+    roles = np.where(counts[kinds] > CROWD, _SCATTERED, _AT_HOME)
+    recurring = np.flatnonzero(counts[kinds] > 1)
+    roles[recurring[~is_first(codes_of(texts.take(recurring)))]] = _KNOWN_REPEAT
+    for first in firsts[counts > CROWD]:
+        if minimisers[first] not in heralded:
+            heralded.add(minimisers[first])
+            roles[first] = _HERALD
+    return roles
+
+
+def _in_order(rows: pa.RecordBatch, columns: list[str]) -> pa.RecordBatch:
+    """Rows sorted and distinct by some columns: what is stored twice is no copy of itself."""
+    rows = rows.sort_by([(name, "ascending") for name in columns])
+    return rows.filter(np.any([changes(rows[name].to_numpy()) for name in columns], axis=0))
+
+
 def _minimisers(hashes: np.ndarray, width: int, minimiser_words: int) -> np.ndarray:
     """The least phrase hash of the window at each position, by doubling the stretch covered."""
     least, reach, phrases = gram_hashes(hashes, minimiser_words), 1, width - minimiser_words + 1
@@ -193,13 +220,15 @@ def _settle_bucket(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     decompress = zstandard.ZstdDecompressor().decompress
     packets = (decompress(packet) for batch in batches for packet in batch["packet"].to_pylist())
     for held, whole in _gathered(packets, len):
-        kmers = _unpacked_kmers(held).sort_by([(name, "ascending") for name in (*KEY, "start")])
-        tags = kmers["tag"].to_numpy()
-        scattered = np.isin(tags, tags[np.asarray(kmers["scattered"])]) | (not whole)
-        # A document that is stored twice must not count as a copy of itself.
-        distinct = np.any([changes(kmers[name].to_numpy()) for name in (*KEY, "start")], axis=0)
-        kmers, scattered = kmers.filter(distinct), scattered[distinct]
-
+        kmers = _unpacked_kmers(held)
+        roles = kmers["role"].to_numpy()
+        known = np.flatnonzero(roles == _KNOWN_REPEAT)
+        yield _findings(kmers, known, *(kmers[name].to_numpy()[known] for name in ("start", "words")))
+
+        heralds = kmers["tag"].to_numpy()[roles == _HERALD]
+        kmers = _in_order(kmers.filter(roles != _KNOWN_REPEAT), [*KEY, "start"])
+        scattered = np.isin(kmers["tag"], heralds) | (kmers["role"].to_numpy() == _SCATTERED)
+        scattered |= not whole
         words = Words(kmers["text"])
         windows = words.window_starts(width)
         owners = words.owners()[windows]
@@ -209,7 +238,7 @@ def _settle_bucket(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         repeats = np.flatnonzero(repeated)
         firsts = np.flatnonzero(changes(repeats - np.arange(len(repeats))) | changes(owners[repeats]))
         sizes, repeats = np.diff(firsts, append=len(repeats)) + width - 1, repeats[firsts]
-        yield _findings(kmers, owners[repeats], places[repeats], sizes, pa.nulls(len(sizes)))
+        yield _findings(kmers, owners[repeats], places[repeats], sizes)
 
         unsettled = np.flatnonzero(scattered[owners] & ~repeated)
         for some in np.array_split(unsettled, len(unsettled) * width // 2**20 + 1):
@@ -240,11 +269,16 @@ def _seen_before(codes: np.ndarray, windows: np.ndarray, width: int) -> np.ndarr
 
 
 def _findings(
-    kmers: pa.RecordBatch, owners: np.ndarray, starts: np.ndarray, sizes: np.ndarray, words: pa.Array
+    kmers: pa.RecordBatch,
+    owners: np.ndarray,
+    starts: np.ndarray,
+    sizes: np.ndarray,
+    unsettled: pa.Array | None = None,
 ) -> pa.RecordBatch:
+    starts = starts.astype(np.int64)
+    unsettled = pa.nulls(len(owners), pa.string()) if unsettled is None else unsettled
     keys = {name: kmers[name].take(owners) for name in KEY}
-    spans = {"start": starts, "end": starts + sizes, "unsettled": words.cast(pa.string())}
-    return pa.record_batch(keys | spans)
+    return pa.record_batch(keys | {"start": starts, "end": starts + sizes, "unsettled": unsettled})
 
 
 def _cut(batches: Iterator[pa.StructArray]) -> Iterator[pa.RecordBatch]:
