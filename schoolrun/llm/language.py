@@ -27,6 +27,7 @@ _STRIDE = WINDOW_BYTES - _REACH + 1
 # This byte never occurs in UTF-8.
 _PADDING = 0xFF
 _WINDOWS_PER_BATCH = 32
+_CHANCES = 2**40
 
 
 @dataclass(frozen=True)
@@ -101,17 +102,17 @@ def train_language_model(
     examples = labelled.select(text_of().alias("text"), F.col("lang").cast("string"))
     examples = examples.where(F.col("lang").isNotNull())
     sizes = broadcast_if_small(stored(examples.groupBy("lang").count()))
-    chance = F.pmod(F.xxhash64("text"), F.lit(2**40))
+    chance = F.pmod(F.xxhash64("text"), F.lit(_CHANCES))
     place = chance % F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1)) + 1
-    sample = (
-        examples.where(F.col("text").rlike(r"\p{L}"))
-        .select("lang", chance.alias("chance"), F.substring("text", place, excerpt_chars).alias("text"))
-        .join(sizes, "lang")
-        .orderBy(F.col("chance").cast("double") * F.col("count"), "lang", "text")
-        .limit(max_texts)
-        .select("text", "lang")
-        .collect()
+    # Each language has about n texts with a turn below n, so nearly all stay in their tasks.
+    turn = chance / _CHANCES * F.col("count")
+    drawn = (
+        examples.join(sizes, "lang")
+        .where(turn < max_texts)
+        .select(turn.alias("turn"), "lang", F.substring("text", place, excerpt_chars).alias("text"))
     )
+    drawn = stored(drawn.distinct()).where(F.col("text").rlike(r"\p{L}"))
+    sample = sorted(stored(drawn.orderBy(drawn.columns).limit(max_texts)).collect())
     return _fit([row.text for row in sample], [row.lang for row in sample], steps)
 
 
