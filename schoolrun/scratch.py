@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared checkpoint folder, safe from executor loss."""
 
+import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -25,14 +26,19 @@ _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", defau
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may go without one. It gets a temporary folder for as long as it runs.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="schoolrun-"))
+    temporary = tempfile.TemporaryDirectory(prefix="schoolrun-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 

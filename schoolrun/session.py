@@ -41,8 +41,8 @@ def build_session(
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all executors run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run within this session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager
