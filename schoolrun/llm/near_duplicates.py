@@ -37,8 +37,9 @@ from schoolrun.llm.probminhash import Shingles
 from schoolrun.operators.graph import connected_components
 from schoolrun.operators.groups import with_group_figures
 
-# Each side of a tile holds about this much text.
+# Each side of a tile holds about this much text, and about this many texts at most.
 TILE_BYTES = 2**20
+TILE_TEXTS = 128
 
 _ROUNDING = 1e-9
 
@@ -190,7 +191,8 @@ def _links(roles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     probe = F.col("probe")
 
     def blocks(side: Column) -> Column:
-        return F.ceil(F.sum(F.when(side, F.least("size", F.lit(TILE_BYTES)))) / TILE_BYTES)
+        share = F.greatest(F.col("size") / TILE_BYTES, F.lit(1 / TILE_TEXTS))
+        return F.ceil(F.sum(F.when(side, F.least(share, F.lit(1.0)))))
 
     sized = with_group_figures(roles, ["pivot"], down=blocks(probe), across=blocks(~probe)).dropna()
     own = F.pmod(F.xxhash64("node"), F.when(probe, F.col("down")).otherwise(F.col("across")))
