@@ -43,7 +43,7 @@ def id_of(column: str = "doc_id") -> Column:
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """The ``KEY`` and ``text`` of each row, with the row itself packed out of the way in ``row``."""
+    """The ``KEY`` and ``text`` of each row, with the row itself packed away in ``row``."""
     return docs.select(
         id_of().alias("key_id"),
         F.xxhash64(text_of()).alias("key_hash"),

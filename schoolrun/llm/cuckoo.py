@@ -22,7 +22,7 @@ _SPREAD = 0x5BD1E995
 
 
 class CuckooFilter:
-    """One shard. A key is known by its ``home``, a hash that picks a bucket, and its fingerprint."""
+    """One shard. A key is known by its fingerprint and its ``home``, a hash that picks a bucket."""
 
     def __init__(self, slots: list[int]):
         self.slots = slots
@@ -79,7 +79,7 @@ def addressed(rows: DataFrame, key: str, shards: int) -> DataFrame:
 
 
 def update_filters(filters: DataFrame, changes: DataFrame) -> DataFrame:
-    """Add the keys marked ``added`` and remove the others. A shard that overflows has null slots."""
+    """Add the keys marked ``added`` and remove the others. A shard that overflows becomes null."""
     by_shard = changes.select("shard", "home", "fingerprint", "added").groupBy("shard")
     return by_shard.cogroup(filters.groupBy("shard")).applyInArrow(_updated, FILTERS)
 

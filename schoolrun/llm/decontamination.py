@@ -46,7 +46,8 @@ def find_leaks(
     """
     if not 0 <= max_edit_share < 0.5:
         raise ValueError("max_edit_share must be at least 0 and below one half")
-    items = stored(benchmark.select(F.col("item_id").cast("bigint"), text_of().alias("text")).distinct())
+    items = benchmark.select(F.col("item_id").cast("bigint"), text_of().alias("text"))
+    items = stored(items.distinct())
     blocks = (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // block_bytes + 1
     leaks = []
     for block in range(blocks):

@@ -56,7 +56,7 @@ class LanguageModel:
         return totals / totals.sum(axis=1, keepdims=True)
 
     def gradients(self, windows: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
-        """The gradient of the mean cross-entropy. Only the position that won the pooling has one."""
+        """The gradient of the mean cross-entropy. It passes only through the pooling's winners."""
         patches, responses = self._responses(windows)
         hidden, error = self._classify(responses.max(axis=0))
         rows = np.arange(len(windows))

@@ -88,7 +88,8 @@ class LineIndex:
 
     def references(self, lines: DataFrame) -> DataFrame:
         """In how many documents each ``line`` of a stored table occurs, as ``refs``, if in any."""
-        return _summed(self.counts.join(broadcast_if_few(lines.select("line")), "line", "left_semi"))
+        wanted = broadcast_if_few(lines.select("line"))
+        return _summed(self.counts.join(wanted, "line", "left_semi"))
 
     def remove_common_lines(self, docs: DataFrame) -> DataFrame:
         """Add ``n_lines``, ``n_dropped`` and ``kept_text``, the text without its common lines.

@@ -16,6 +16,7 @@ import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -43,10 +44,12 @@ TILE_TEXTS = 128
 
 _ROUNDING = 1e-9
 
+Shares = TypeVar("Shares", Column, np.ndarray)
+
 
 @dataclass(frozen=True)
 class Likeness:
-    """When texts are near duplicates. By default, 99.995 % of pairs at the threshold share a band."""
+    """When texts are alike. By default, one pair in 20,000 at the threshold shares no band."""
 
     threshold: float = 0.8
     shingle_words: int = 5
@@ -69,8 +72,8 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row for each of the ``near_duplicate_classes``: its first document, unchanged."""
     is_duplicate, rows = F.col("is_duplicate"), keyed(docs).drop("text")
-    classes = _classes(docs, likeness)
-    affected = stored(classes.where(is_duplicate | (F.col("copies") > 1)).select(*KEY, is_duplicate))
+    affected = _classes(docs, likeness).where(is_duplicate | (F.col("copies") > 1))
+    affected = stored(affected.select(*KEY, is_duplicate))
     stored_twice = rows.join(broadcast_if_few(affected.where(~is_duplicate)), KEY, "left_semi")
     others = rows.join(broadcast_if_few(affected), KEY, "left_anti")
     return unpacked(others.union(stored_twice.dropDuplicates(KEY)))
@@ -91,8 +94,8 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     documents = sketches.groupBy(*KEY, "doc_id", "content").agg(F.count("*").alias("copies"))
     members = stored(_labelled(documents.join(nodes.select("content", "node"), "content"), labels))
     document = F.struct(*KEY, "doc_id")
-    classes = with_group_figures(members, ["component"], first=F.min(document), class_size=F.count("*"))
-    return classes.withColumns(
+    figures = {"first": F.min(document), "class_size": F.count("*")}
+    return with_group_figures(members, ["component"], **figures).withColumns(
         {"class_id": F.col("first.doc_id"), "is_duplicate": document != F.col("first")}
     )
 
@@ -104,12 +107,13 @@ def _components(nodes: DataFrame, rows: DataFrame, likeness: Likeness) -> DataFr
     texts = rows.join(broadcast_if_few(wanted), KEY).select("node", "text")
     texts = stored(texts.dropDuplicates(["node"]))
 
+    is_pivot = F.col("node") == F.col("pivot")
     stars = members.select("pivot", "node", "size").distinct()
-    stars = stars.withColumns({"component": F.col("node"), "probe": F.col("node") == F.col("pivot")})
+    stars = stars.withColumns({"component": F.col("node"), "probe": is_pivot})
     links = _links(stored(stars), texts, likeness)
     labels = connected_components(links)
 
-    undecided = _mixed(stored(_labelled(members.where(F.col("node") != F.col("pivot")), labels)))
+    undecided = _mixed(stored(_labelled(members.where(~is_pivot), labels)))
     if undecided.isEmpty():
         return labels
     more = _links(_outsiders_and_all(_within_reach(undecided, texts, likeness)), texts, likeness)
@@ -137,18 +141,17 @@ def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _mixed(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold more than one component."""
-    spans = members.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"))
-    return members.join(broadcast_if_few(stored(spans.where("mixed"))), "bucket", "left_semi")
+def _mixed(rows: DataFrame, group: str = "bucket") -> DataFrame:
+    """The rows of the groups that span more than one component."""
+    spans = rows.groupBy(group).agg((F.min("component") < F.max("component")).alias("mixed"))
+    return rows.join(broadcast_if_few(stored(spans.where("mixed"))), group, "left_semi")
 
 
 def _within_reach(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The members that could still be linked to another component in their bucket.
 
-    If a share s of one text's weight and t of another's lie on shingles that both have, their
-    probability Jaccard is at most 1 / (1/s + 1/t - 1). The share that a text has in common with
-    any other component at all bounds s without looking at a pair.
+    The share that a text has in common with all other components together is at least what it has
+    in common with any one of their texts, and is found without looking at a pair.
     """
     nodes = broadcast_if_few(stored(members.select("node", "component").distinct()))
     shingles = map_batches(
@@ -156,9 +159,8 @@ def _within_reach(members: DataFrame, texts: DataFrame, likeness: Likeness) -> D
         partial(_shingle_rows, likeness.shingle_words),
         "node bigint, component bigint, shingle bigint, weight double",
     )
-    spans = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("mixed"))
     shares = stored(
-        shingles.join(broadcast_if_few(stored(spans.where("mixed"))), "shingle", "left_semi")
+        _mixed(shingles, "shingle")
         .groupBy("node")
         .agg(F.sum("weight").alias("share"))
         .where(F.col("share") >= likeness.threshold - _ROUNDING)
@@ -169,17 +171,21 @@ def _within_reach(members: DataFrame, texts: DataFrame, likeness: Likeness) -> D
     return _mixed(stored(hopeful.select(members.columns)))
 
 
-def _may_reach(share: Column | np.ndarray, other: Column | np.ndarray, threshold: float):
+def _may_reach(share: Shares, other: Shares, threshold: float) -> Shares:
+    """Whether texts can be alike if these shares of their weights lie on shingles that both have.
+
+    For shares s and t, the probability Jaccard is at most 1 / (1/s + 1/t - 1).
+    """
     return share * other > (threshold - _ROUNDING) * (share + other - share * other)
 
 
 def _outsiders_and_all(members: DataFrame) -> DataFrame:
     """Per pivot, every node as a target, and as a probe too if it is outside the main component."""
     nodes = stored(members.select("pivot", "node", "size", "component").distinct())
-    sizes = nodes.groupBy("pivot", "component").count()
-    main = sizes.groupBy("pivot").agg(F.max(F.struct("count", "component")).component.alias("component"))
-    outsiders = nodes.join(main, ["pivot", "component"], "left_anti")
-    probes, targets = outsiders.withColumn("probe", F.lit(True)), nodes.withColumn("probe", F.lit(False))
+    largest = F.max(F.struct("count", "component")).component.alias("component")
+    main = nodes.groupBy("pivot", "component").count().groupBy("pivot").agg(largest)
+    probes = nodes.join(main, ["pivot", "component"], "left_anti").withColumn("probe", F.lit(True))
+    targets = nodes.withColumn("probe", F.lit(False))
     return stored(probes.unionByName(targets))
 
 
@@ -258,7 +264,8 @@ def _verify_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:
         weight_of[codes[own]] = shingles.weights[own]
         weights = weight_of[codes[theirs]]
         weight_of[codes[own]] = 0
-        shares = (np.add.reduceat(part, starts) for part in (weights, shingles.weights[theirs] * (weights > 0)))
+        in_common = weights, shingles.weights[theirs] * (weights > 0)
+        shares = (np.add.reduceat(side, starts) for side in in_common)
         hopeful = _may_reach(*shares, likeness.threshold) & (joined[:targets] != joined[probe])
         for target in np.flatnonzero(hopeful):
             if joined[target] == joined[probe]:

@@ -37,7 +37,7 @@ class SpanModel:
 
 
 def vote_on_candidates(docs: DataFrame) -> DataFrame:
-    """A stored table of every candidate's ``KEY``, ``kind``, ``start``, ``end``, votes and traits."""
+    """A stored table of each candidate's ``KEY``, ``kind``, place, votes and traits."""
     checked = _candidates(docs).withColumn("well_formed", pii_labelers.well_formed())
     signals = pii_labelers.labelers() | pii_labelers.shapes()
     return stored(
@@ -61,8 +61,8 @@ def train_span_model(voted: DataFrame) -> SpanModel:
     counts, votes, inputs = table[:, 0], table[:, 1 : 1 + len(names)], table[:, 1 + len(names) :]
     reliabilities = weak_labels.estimate_reliabilities(votes, counts)
     targets = weak_labels.soft_labels(votes, reliabilities, UNSUPPORTED_PRIOR)
-    weights = weak_labels.fit_logistic(inputs, targets, counts)
-    return SpanModel(dict(zip(names, reliabilities.tolist())), dict(zip(features, weights.tolist())))
+    weights = weak_labels.fit_logistic(inputs, targets, counts).tolist()
+    return SpanModel(dict(zip(names, reliabilities.tolist())), dict(zip(features, weights)))
 
 
 def find_personal_data(
@@ -104,8 +104,8 @@ def redacted(text: str = "text", spans: str = "spans") -> Column:
 
     def replace(done: Column, span: Column) -> Column:
         between = F.substring(text_of(text), done.end + 1, span.start - done.end)
-        written = F.concat(done.text, between, F.lit("["), span.kind, F.lit("]"))
-        return F.when(span.end > done.end, F.struct(written.alias("text"), span.end)).otherwise(done)
+        written = F.concat(done.text, between, F.lit("["), span.kind, F.lit("]")).alias("text")
+        return F.when(span.end > done.end, F.struct(written, span.end)).otherwise(done)
 
     def finish(done: Column) -> Column:
         return F.concat(done.text, F.substr(text_of(text), done.end + 1))

@@ -24,7 +24,8 @@ class Shingles:
     def __init__(self, texts: pa.Array, width: int):
         self.words = Words(pc.utf8_lower(texts))
         starts = self.words.window_starts(width)
-        hashes, owners = gram_hashes(self.words.hashes(), width)[starts], self.words.owners()[starts]
+        hashes = gram_hashes(self.words.hashes(), width)[starts]
+        owners = self.words.owners()[starts]
         codes = codes_of(hashes + owners.view(np.uint64))
         distinct = is_first(codes)
         self.hashes, self.owners = hashes[distinct], owners[distinct]
@@ -43,7 +44,8 @@ class Shingles:
         text. Most shingles of a long text thus arrive once, not once per register.
         """
         texts = len(self.offsets) - 1
-        earliest, winners = np.full(texts * registers, np.inf), np.zeros(texts * registers, np.uint64)
+        earliest = np.full(texts * registers, np.inf)
+        winners = np.zeros(texts * registers, np.uint64)
         live, clocks, drawn = np.arange(len(self.hashes)), np.zeros(len(self.hashes)), 0
         while len(live):
             draws = max(1, min(drawn // 2, _ARRIVALS_AT_ONCE // len(live)))

@@ -112,8 +112,8 @@ def _packets(
 ) -> Iterator[pa.RecordBatch]:
     """The super-k-mers that are bound for one bucket, compressed together."""
     compress = zstandard.ZstdCompressor().compress
-    heralded: set[int] = set()
-    found = (_super_kmers(docs, width, minimiser_words, buckets, heralded) for docs in slices(batches))
+    find = partial(_super_kmers, width, minimiser_words, buckets, heralded=set())
+    found = map(find, slices(batches))
     for held, _ in _gathered(found, pa.RecordBatch.get_total_buffer_size):
         kmers = pa.concat_batches(held).sort_by("bucket")
         headers = np.rec.fromarrays([np.asarray(kmers[name]) for name in _HEADER.names], _HEADER)
@@ -141,7 +141,7 @@ def _unpacked_kmers(packets: list[bytes]) -> pa.RecordBatch:
 
 
 def _super_kmers(
-    docs: pa.RecordBatch, width: int, minimiser_words: int, buckets: int, heralded: set[int]
+    width: int, minimiser_words: int, buckets: int, docs: pa.RecordBatch, heralded: set[int]
 ) -> pa.RecordBatch:
     """The super-k-mers of some documents, each with its ``bucket`` and the fields of its header."""
     docs = _in_order(docs, KEY)
@@ -223,7 +223,8 @@ def _settle_bucket(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         kmers = _unpacked_kmers(held)
         roles = kmers["role"].to_numpy()
         known = np.flatnonzero(roles == _KNOWN_REPEAT)
-        yield _findings(kmers, known, *(kmers[name].to_numpy()[known] for name in ("start", "words")))
+        starts, sizes = (kmers[name].to_numpy()[known] for name in ("start", "words"))
+        yield _findings(kmers, known, starts, sizes)
 
         heralds = kmers["tag"].to_numpy()[roles == _HERALD]
         kmers = _in_order(kmers.filter(roles != _KNOWN_REPEAT), [*KEY, "start"])
@@ -236,7 +237,8 @@ def _settle_bucket(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         places = windows - words.offsets[owners] + kmers["start"].to_numpy()[owners]
 
         repeats = np.flatnonzero(repeated)
-        firsts = np.flatnonzero(changes(repeats - np.arange(len(repeats))) | changes(owners[repeats]))
+        after_gap = changes(repeats - np.arange(len(repeats)))
+        firsts = np.flatnonzero(after_gap | changes(owners[repeats]))
         sizes, repeats = np.diff(firsts, append=len(repeats)) + width - 1, repeats[firsts]
         yield _findings(kmers, owners[repeats], places[repeats], sizes)
 

@@ -24,12 +24,12 @@ def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> Da
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that decides it and its ``verdict``.
+    """Add each ``url``'s ``host`` and ``path``, the ``rule`` that decides it and its ``verdict``.
 
-    ``rules`` has a ``host``, ``path`` and ``verdict``, and may be as large as the pages. A rule fits
-    its host and all subdomains if the path starts with its own. The longest rule wins, then the
-    one with the longer host, then a block. Rules with a null host or verdict are ignored, and a
-    null path fits all paths. Without a rule, the verdict is ``default``.
+    ``rules`` has a ``host``, ``path`` and ``verdict``, and may be as large as the pages. A rule
+    fits its host and all subdomains if the path starts with its own. The longest rule wins, then
+    the one with the longer host, then a block. Rules with a null host or verdict are ignored, and
+    a null path fits all paths. Without a rule, the verdict is ``default``.
 
     The host follows the first ``://``, has A-Z lower-cased and keeps any port. A URL that is null
     or has no ``://`` has an empty host and path.
@@ -78,7 +78,8 @@ def _decisions(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     )
     fitting = with_longest_prefix(stored(by_path), rules.select("prefix")).join(rules, "prefix")
     best = F.max(F.struct(F.length("rule"), F.length("site"), "rule", "verdict"))
-    return fitting.groupBy("host", "path").agg(best.rule.alias("rule"), best.verdict.alias("verdict"))
+    decision = best.rule.alias("rule"), best.verdict.alias("verdict")
+    return fitting.groupBy("host", "path").agg(*decision)
 
 
 def _lower(host: Column) -> Column:
@@ -86,5 +87,5 @@ def _lower(host: Column) -> Column:
 
 
 def _reversed(host: Column) -> Column:
-    """``www.example.com`` as ``com.example.www.``, so that a domain is a prefix of its subdomains."""
+    """``www.example.com`` as ``com.example.www.``, which makes a domain its subdomains' prefix."""
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))

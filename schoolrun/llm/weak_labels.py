@@ -41,7 +41,8 @@ def fit_logistic(
 
     def loss(weights: np.ndarray) -> float:
         margins = features @ weights
-        return counts @ (np.logaddexp(0, margins) - targets * margins) + ridge * weights @ weights / 2
+        cross_entropy = np.logaddexp(0, margins) - targets * margins
+        return counts @ cross_entropy + ridge * weights @ weights / 2
 
     weights = np.zeros(features.shape[1])
     while True:

@@ -34,12 +34,13 @@ def test_held_out_labels_have_no_influence(spark, sample, small_data_dir, output
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     relabelled = sample.withColumn("lang", F.when(held_out, "xx").otherwise(F.col("lang")))
     relabelled.write.parquet(f"{output}/documents.parquet")
-    first, second = (queries.document_languages(spark, folder) for folder in (small_data_dir, output))
+    first, second = (queries.document_languages(spark, data) for data in (small_data_dir, output))
     assert sorted(first.collect()) == sorted(second.collect())
 
 
 def test_the_whole_text_decides_and_not_its_start(spark, sample, model):
-    german, french = (" ".join(by_id(sample.where(f"lang = '{code}'"), "text")) for code in ("de", "fr"))
+    of_language = (sample.where(F.col("lang") == code) for code in ("de", "fr"))
+    german, french = (" ".join(by_id(docs, "text")) for docs in of_language)
     result = language.identify_language(documents(spark, [german[:20_000] + french * 40]), model)
     assert by_id(result, "lang_pred") == ["fr"]
 

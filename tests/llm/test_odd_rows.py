@@ -79,8 +79,8 @@ def check_odd_rows(spark, operator):
     text = f"http://example.com/en/ kim@example.org {prose(Random(1), 60)}"
     ids = [1, 1, 1, None, None, 2, 3]
     plain = documents(spark, [text, text, "other", text, None, None, "broken"], ids)
-    malformed = F.lit(b"bad \xff\xc3 bytes").cast("string")
-    plain = plain.withColumn("text", F.when(F.col("doc_id") == 3, malformed).otherwise(F.col("text")))
+    malformed = F.when(F.col("doc_id") == 3, F.lit(b"bad \xff\xc3 bytes").cast("string"))
+    plain = plain.withColumn("text", F.coalesce(malformed, "text"))
     expected = operator(plain).drop("text", "url")
     extra = [*CLASHING, *expected.columns[1:]]
     result = operator(plain.withColumns(dict.fromkeys(extra, F.lit("mine"))))
@@ -96,12 +96,10 @@ def check_odd_rows(spark, operator):
 @pytest.fixture(scope="module")
 def checks(request, spark):
     """Start all selected cases side by side. On such small tables, one leaves most cores idle."""
-    selected = [item.callspec.params for item in request.session.items if item.function is test_operator]
+    selected = (item.callspec for item in request.session.items if item.function is test_operator)
+    cases = [(case.params["check"], case.params["operator"]) for case in selected]
     with ThreadPoolExecutor(4) as pool:
-        yield {
-            (case["check"], case["operator"]): pool.submit(case["check"], spark.newSession(), case["operator"])
-            for case in selected
-        }
+        yield {(check, each): pool.submit(check, spark.newSession(), each) for check, each in cases}
 
 
 @pytest.mark.parametrize("operator", OPERATORS)

@@ -15,7 +15,8 @@ def digits_of(value):
 
 
 def passes_luhn(digits):
-    return sum(sum(divmod(digit << place % 2, 10)) for place, digit in enumerate(digits[::-1])) % 10 == 0
+    doubled = (digit << place % 2 for place, digit in enumerate(reversed(digits)))
+    return sum(sum(divmod(value, 10)) for value in doubled) % 10 == 0
 
 
 PLAIN_RULES = {
@@ -40,8 +41,8 @@ def base_spans(text):
 
 
 def test_base_spans_equal_the_plain_patterns(spark, random):
-    parts = [*"..@@+ -()_a😀\n", "0", "00", "25", "255", "256", "1.2.3", "a@b.c", "4111 1111 1111 1111"]
-    parts += ["+1 (555) 010-0199", "0000000", "099.", "199.", "0255."]
+    parts = [*"..@@+ -()_a😀\n", "0", "00", "25", "255", "256", "1.2.3", "a@b.c"]
+    parts += ["4111 1111 1111 1111", "+1 (555) 010-0199", "0000000", "099.", "199.", "0255."]
     texts = ["".join(random.choices(parts, k=40)) for _ in range(600)] + ODD_TEXTS[:-2]
     texts += ["a@b.c_d@e.f", "999.1.2.3.4", "1.2.3.4.5.6.7.8"]
     result = by_id(pii.find_personal_data(documents(spark, texts)), "spans")
@@ -80,7 +81,8 @@ def test_votes_add_spans_that_the_base_patterns_miss(spark):
 
 def test_reliabilities_are_recovered_without_labels():
     random = np.random.default_rng(0)
-    truth, reliabilities = random.choice([-1, 1], (20_000, 1)), np.array([0.97, 0.8, 0.6, 0.55, 0.7])
+    truth = random.choice([-1, 1], (20_000, 1))
+    reliabilities = np.array([0.97, 0.8, 0.6, 0.55, 0.7])
     votes = np.where(random.random((20_000, 5)) < reliabilities, truth, -truth)
     votes *= random.random(votes.shape) < 0.7
     cases, counts = np.unique(votes, axis=0, return_counts=True)
@@ -88,7 +90,8 @@ def test_reliabilities_are_recovered_without_labels():
     assert estimated == pytest.approx(reliabilities, abs=0.03)
 
     weights = weak_labels.fit_logistic(cases, weak_labels.soft_labels(cases, estimated), counts)
-    by_model, by_majority = ((votes @ each > 0) == (truth[:, 0] > 0) for each in (weights, np.ones(5)))
+    is_yes = truth[:, 0] > 0
+    by_model, by_majority = ((votes @ each > 0) == is_yes for each in (weights, np.ones(5)))
     assert by_model.mean() > by_majority.mean() + 0.05
 
 

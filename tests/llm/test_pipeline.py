@@ -18,7 +18,8 @@ def full_documents(spark, texts, ids=None):
 
 
 def test_each_stage_works_on_what_the_last_one_left(spark, random, output):
-    good, banner, item = [prose(random, 100) for _ in range(12)], prose(random, 80), prose(random, 30)
+    good = [prose(random, 100) for _ in range(12)]
+    banner, item = prose(random, 80), prose(random, 30)
     texts = [f"{banner}\n{text}" for text in good]
     # This is a near copy only once the banner is gone.
     texts += [with_words_replaced(random, good[0], 1), f"{prose(random, 90)} {item}", "short", None]

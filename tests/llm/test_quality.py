@@ -18,7 +18,8 @@ def statistics(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     phrases = list(zip(words, words[1:], words[2:]))
     counts = Counter(phrases)
-    repeats = {at + step for at, phrase in enumerate(phrases) if counts[phrase] > 1 for step in range(3)}
+    starts = [at for at, phrase in enumerate(phrases) if counts[phrase] > 1]
+    repeats = {at + step for at in starts for step in range(3)}
     return (
         len(words),
         sum(map(len, words)),
@@ -38,7 +39,8 @@ def test_statistics_equal_plain_python(spark, random, sample_texts):
 
 def test_the_fixed_rules_at_their_limits(spark, random):
     twice = " ".join([prose(random, 25)] * 2)
-    texts = [prose(random, 49), prose(random, 50), *(f"{twice} {prose(random, n)}" for n in (49, 50))]
+    texts = [prose(random, count) for count in (49, 50)]
+    texts += [f"{twice} {prose(random, count)}" for count in (49, 50)]
     measured = quality.with_statistics(documents(spark, texts))
     assert by_id(measured, "base_failed") == [True, False, True, False]
 
@@ -47,21 +49,24 @@ def test_held_out_documents_are_judged_like_their_labels(spark, data_dir):
     docs, labels = (read_table(spark, data_dir, table) for table in ("documents", "labels"))
     model = quality.train_quality_model(docs, labels.where("doc_id % 2 = 0"))
     judged = quality.judge_quality(docs, model).join(labels.where("doc_id % 2 = 1"), "doc_id")
-    kept = dict(judged.where("NOT base_failed").groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
+    by_label = judged.where("NOT base_failed").groupBy("quality")
+    kept = dict(by_label.agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] >= 0.99 and kept[0] <= 0.1
 
 
 def test_without_labels_only_the_fixed_rules_reject(spark, random):
     docs = documents(spark, [prose(random, 60), "short", None])
     labels = spark.createDataFrame([(0, None), (None, 1)], "doc_id long, quality int")
-    assert by_id(quality.keep_good(docs, quality.train_quality_model(docs, labels)), "doc_id") == [0]
+    model = quality.train_quality_model(docs, labels)
+    assert by_id(quality.keep_good(docs, model), "doc_id") == [0]
 
 
 def test_trees_learn_interactions_but_never_break_a_constraint():
     random = np.random.default_rng(0)
     rows = random.random((4_000, 3))
     # The truth falls and rises again along the first feature, and has a dip along the second.
-    outcomes = (np.abs(rows[:, 0] - 0.6) + rows[:, 1] * rows[:, 2] > 0.5) & (abs(rows[:, 1] - 0.5) > 0.1)
+    first, second, third = rows.T
+    outcomes = (abs(first - 0.6) + second * third > 0.5) & (abs(second - 0.5) > 0.1)
     free = fit_forest(rows[:3_000], outcomes[:3_000], [0, 0, 0])
     assert ((free.probabilities(rows[3_000:]) > 0.5) == outcomes[3_000:]).mean() > 0.93
 
@@ -69,5 +74,6 @@ def test_trees_learn_interactions_but_never_break_a_constraint():
     for feature, direction in enumerate([-1, 1]):
         grid = np.repeat(rows[:50], 100, axis=0)
         grid[:, feature] = np.tile(np.linspace(0, 1, 100), 50)
-        slopes = [direction * np.diff(each.probabilities(grid).reshape(50, 100)) for each in (bound, free)]
+        curves = (forest.probabilities(grid).reshape(50, 100) for forest in (bound, free))
+        slopes = [direction * np.diff(curve) for curve in curves]
         assert slopes[0].min() >= -1e-12 and slopes[0].max() > 0 > slopes[1].min()

@@ -69,7 +69,7 @@ def test_a_passage_in_every_document_floods_no_bucket(random):
     passage, count = prose(random, 25), 3_000
     texts = [f"{prose(random, 3)} {passage} {prose(random, 3)}" for _ in range(count)]
     docs = pa.record_batch({"key_id": range(count), "key_hash": range(count), "text": texts})
-    sizes = np.bincount(substrings._super_kmers(docs, 20, 4, 50, set())["bucket"])
+    sizes = np.bincount(substrings._super_kmers(20, 4, 50, docs, set())["bucket"])
     assert sizes.max() < 2 * sizes.mean()
 
 

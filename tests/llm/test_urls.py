@@ -19,8 +19,9 @@ def brute_force(host, path, rules):
 
 
 def test_cases_worked_out_by_hand(spark):
+    www = "www.example.com"
     cases = {
-        "https://WWW.Example.com/en/A?x=/#y": ("www.example.com", "/en/A", "www.example.com/en/", "allow"),
+        "https://WWW.Example.com/en/A?x=/#y": (www, "/en/A", f"{www}/en/", "allow"),
         "http://m.example.com/en/": ("m.example.com", "/en/", "example.com/en/", "block"),
         "http://awww.example.com/en/1": ("awww.example.com", "/en/1", "example.com/en/", "block"),
         "http://anexample.com/en/1": ("anexample.com", "/en/1", "com/", "allow"),
