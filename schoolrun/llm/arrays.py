@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**20
 
 Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
 

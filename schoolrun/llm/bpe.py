@@ -53,13 +53,12 @@ class ByteVocabulary:
 
 
 def encode(docs: DataFrame, vocabulary: ByteVocabulary, packed: bool = False) -> DataFrame:
-    """Add the ``token_ids`` of ``text``, none for a null or empty one, and their number ``n_tokens``.
+    """Add the ``token_ids`` of ``text``, none if it is null or empty, and their count ``n_tokens``.
 
     The ids are an array or, if ``packed``, little-endian unsigned 32-bit integers in one binary
     value, as training loaders map them. There are no special tokens.
     """
-    schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint"
-    return with_computed(docs, partial(_encode, vocabulary, packed), text_of(), schema)
+    return with_computed(docs, partial(_encode, vocabulary, packed), text_of(), _schema(packed))
 
 
 def decode(encoded: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
@@ -67,7 +66,27 @@ def decode(encoded: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
 
     They are null if the ids are null or hold one that is not in the vocabulary.
     """
-    return with_computed(encoded, partial(_decode, vocabulary), F.col("token_ids"), "decoded binary")
+
+    def routine(batches: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
+        tokens = _token_bytes(vocabulary)
+        return (pa.record_batch({"decoded": _decode(tokens, ids)}) for ids in batches)
+
+    return with_computed(encoded, routine, F.col("token_ids"), "decoded binary")
+
+
+def round_trip(docs: DataFrame, vocabulary: ByteVocabulary, packed: bool = False) -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker per task instead of two."""
+
+    def routine(batches: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
+        tokens = _token_bytes(vocabulary)
+        for encoded in _encode(vocabulary, packed, batches):
+            yield encoded.append_column("decoded", _decode(tokens, encoded["token_ids"]))
+
+    return with_computed(docs, routine, text_of(), f"{_schema(packed)}, decoded binary")
+
+
+def _schema(packed: bool) -> str:
+    return f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint"
 
 
 class _EncodedPreTokens(dict):
@@ -105,16 +124,18 @@ def _encode(
         )
 
 
-def _decode(vocabulary: ByteVocabulary, batches: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
+def _token_bytes(vocabulary: ByteVocabulary) -> pa.Array:
+    """The model's pieces mapped back to bytes, by id."""
     pieces = _pieces(vocabulary.processor())
-    tokens = pa.array(piece.translate(_CHARACTER_TO_BYTE).encode("latin-1") for piece in pieces)
-    for given in batches:
-        ids = given if pa.types.is_list(given.type) else _unpack(given.fill_null(b"").to_pylist())
-        flat = ids.flatten().fill_null(-1).to_numpy()
-        parts = tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(tokens))))
-        offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
-        decoded = pc.binary_join(list_array(offsets, parts), b"")
-        yield pa.record_batch({"decoded": pc.if_else(given.is_null(), None, decoded)})
+    return pa.array(piece.translate(_CHARACTER_TO_BYTE).encode("latin-1") for piece in pieces)
+
+
+def _decode(tokens: pa.Array, given: pa.Array) -> pa.Array:
+    ids = given if pa.types.is_list(given.type) else _unpack(given.fill_null(b"").to_pylist())
+    flat = ids.flatten().fill_null(-1).to_numpy()
+    parts = tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(tokens))))
+    offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+    return pc.if_else(given.is_null(), None, pc.binary_join(list_array(offsets, parts), b""))
 
 
 def _unpack(packed: list[bytes]) -> pa.ListArray:
@@ -169,5 +190,5 @@ def _varint(value: int) -> bytes:
 
 def _matches(pattern: str, text: str) -> str:
     ranks = {bytes([byte]): byte for byte in range(256)}
-    matcher = tiktoken.Encoding("matcher", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    matcher = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     return matcher.decode(matcher.encode_ordinary(text))

@@ -108,4 +108,4 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def _use_small_batches(spark: SparkSession) -> None:
     # Spark's default of 64 MB is held several times over between the JVM and Python.
     if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")

@@ -55,8 +55,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded as token ids and decoded again."""
     vocabulary = bpe.ByteVocabulary.from_file(vocabulary_path(ENCODING_VOCABULARY))
-    encoded = bpe.encode(_texts(spark, data_dir), vocabulary, packed=True).drop("text")
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(_texts(spark, data_dir), vocabulary, packed=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
@@ -114,7 +113,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the base spans counted by kind and as a digest, and all spans written out."""
 
     def written(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("bigint")
