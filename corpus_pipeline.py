@@ -62,7 +62,7 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null text is encoded as an empty one.
     """
     vocabulary = bpe.ByteVocabulary.from_file(vocabulary_path(ENCODING_VOCABULARY))
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    decoded = bpe.round_trip(docs.select("doc_id", "text"), vocabulary)
     intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.select("doc_id", "token_ids", "n_tokens", intact.alias("round_trip_ok"))
 
