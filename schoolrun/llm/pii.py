@@ -100,7 +100,10 @@ def find_personal_data(
 
 
 def redacted(text: str = "text", spans: str = "spans") -> Column:
-    """The text with ``[kind]`` in place of each span. A null text becomes empty."""
+    """The text with ``[kind]`` in place of each span. A null text becomes empty.
+
+    Each span costs one pass over its text.
+    """
 
     def replace(done: Column, span: Column) -> Column:
         between = F.substring(text_of(text), done.end + 1, span.start - done.end)
