@@ -30,7 +30,7 @@ _PUNCTUATION_TO_SPACE = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
-    max_edit_share: float = 0.1,
+    max_edit_share: float = 0.15,
     target_recall: float = 0.95,
     block_bytes: int = 2**23,
 ) -> DataFrame:
@@ -105,7 +105,7 @@ def _distinct_items(items: pa.Table) -> tuple[list[np.ndarray], list[list[int |
 def _scan(
     index: ItemIndex, ids: list[list[int | None]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, 2**20):
+    for batch in slices(batches):
         words = _plain_words(batch["text"])
         matches = index.matches(words.hashes(), words.offsets).items()
         if found := [(row, id_, edits) for (row, item), edits in matches for id_ in ids[item]]:

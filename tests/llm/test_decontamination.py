@@ -59,15 +59,15 @@ def test_the_scan_finds_every_window_whose_own_embedding_collides():
 def test_recall_reaches_its_target_and_every_match_is_true(spark, random):
     items = [prose(random, length) for length in range(10, 70, 2)]
     planted = [random.randrange(len(items)) for _ in range(600)]
-    allowed = [len(items[number].split()) // 10 for number in planted]
+    allowed = [len(items[number].split()) * 15 // 100 for number in planted]
     # Every second copy has more edits than are allowed.
     texts = [
-        f"{prose(random, 8)} {with_edits(random, items[number], limit + row % 2)} {prose(random, 8)}"
-        for row, (number, limit) in enumerate(zip(planted, allowed))
+        f"{prose(random, 8)} {with_edits(random, items[item], limit + row % 2)} {prose(random, 8)}"
+        for row, (item, limit) in enumerate(zip(planted, allowed))
     ]
     result = flag_contamination(documents(spark, texts), benchmark(spark, enumerate(items)))
-    found = []
-    for number, limit, text, got in zip(planted, allowed, texts, by_id(result, "item_ids", "min_edits")):
+    found, flags = [], by_id(result, "item_ids", "min_edits")
+    for number, limit, text, got in zip(planted, allowed, texts, flags):
         edits = least_edits(items[number].split(), text.split())
         assert got == ([], None) or (got == ([number], edits) and edits <= limit)
         found += [bool(got[0])] * (edits <= limit)
@@ -77,8 +77,10 @@ def test_recall_reaches_its_target_and_every_match_is_true(spark, random):
 def test_case_punctuation_and_place_do_not_hide_a_copy(spark, random):
     item, filler = prose(random, 30), prose(random, 50_000)
     words = item.split()
-    leaking = [item, f"{filler} {item}", f"«{item.upper().replace(' ', ',\n')}» {filler}"]
-    clean = [filler, " ".join(words[:15]), " ".join(words[15:]), with_words_replaced(random, item, 4)]
+    shouted = ",\n".join(words).upper()
+    leaking = [item, f"{filler} {item}", f"«{shouted}» {filler}"]
+    halves = [" ".join(words[:15]), " ".join(words[15:])]
+    clean = [filler, *halves, with_words_replaced(random, item, 5)]
     docs = documents(spark, leaking + clean + ODD_TEXTS).orderBy("doc_id").coalesce(1)
     kept = drop_contaminated(docs, benchmark(spark, [(1, item)]))
     assert by_id(kept, "text") == clean + ODD_TEXTS
@@ -86,7 +88,7 @@ def test_case_punctuation_and_place_do_not_hide_a_copy(spark, random):
 
 def test_odd_items_in_several_blocks(spark, random):
     first, second = prose(random, 20), prose(random, 20)
-    items = [(1, first), (1, first), (2, first), (None, second), (3, None), (4, " ?! "), (5, "Word")]
+    items = [(1, first), (1, first), (2, first), (None, second), (3, None), (4, "?!"), (5, "Word")]
     docs = documents(spark, [f"{first} word", second, "nothing", None])
     result = flag_contamination(docs, benchmark(spark, items), block_bytes=200)
     expected = [(True, [1, 2, 5]), (True, []), (False, []), (False, [])]
