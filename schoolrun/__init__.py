@@ -1,3 +1,3 @@
 """Batch and streaming analytics on school bus breakdowns and delays."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -1,6 +1,5 @@
 """Loading export files, with an account of what became of every line."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -80,8 +79,7 @@ class ExportStore:
         )
 
     def _not_loaded(self, folder: str) -> list[str]:
-        names = pa.array(list_exports(self._spark, folder), pa.string())
-        listed = self._spark.createDataFrame(pa.table({"file_name": names}))
+        listed = list_exports(self._spark, folder)
         missing = listed.join(self._lines.read({"header"}), "file_name", "anti")
         return [row.file_name for row in missing.collect()]
 

@@ -17,9 +17,10 @@ from schoolrun.sources.line_numbers import number_rows
 BLOCK = ("part", "block_start")
 
 
-def list_exports(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the exports in a folder. Like Spark's readers, this passes over hidden ones."""
-    return [name for name in Folder(spark, folder).names("*") if not name.startswith(("_", "."))]
+def list_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of each export in a folder. No file is opened."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return files.select(_export_name(spark, folder)).distinct()
 
 
 def scan_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,11 +59,9 @@ def read_export_blocks(
     Headers and blank lines are included, and ``row_no`` counts the lines of each block.
     """
     paths = [folder] if names is None else [without_globs(f"{folder}/{name}") for name in names]
-    below_folder = rf"\A[^:/]+:(?://[^/]*)?/(?:[^/]+/){{{Folder(spark, folder).depth()}}}([^/]+)"
-    encoded_name = F.regexp_extract("_metadata.file_path", below_folder, 1)
     return _numbered(
         spark.read.text(paths, recursiveFileLookup=True),
-        F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        _export_name(spark, folder),
         F.col("_metadata.file_path").alias("part"),
     )
 
@@ -72,6 +71,12 @@ def is_header() -> Column:
     return (F.col("block_start") == 0) & (F.col("row_no") == 1)
 
 
+def _export_name(spark: SparkSession, folder: str) -> Column:
+    below_folder = rf"\A[^:/]+:(?://[^/]*)?/(?:[^/]+/){{{Folder(spark, folder).depth()}}}([^/]+)"
+    encoded_name = F.regexp_extract("_metadata.file_path", below_folder, 1)
+    return F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
 def _numbered(text: DataFrame, *columns: Column) -> DataFrame:
     """The columns, ``block_start``, ``line_text`` and the line's ``row_no`` within its block."""
     lines = text.select(

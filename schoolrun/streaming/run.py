@@ -138,7 +138,8 @@ class Run:
 
         def deliver(rows: DataFrame, delivery: int) -> None:
             with cached(condense(rows) if condense else rows) as decoded:
-                quarantine.append(rejected(decoded), position=delivery)
+                if not quarantine.exists() or not rejected(decoded).isEmpty():
+                    quarantine.append(rejected(decoded), position=delivery)
                 handler(accepted(decoded), delivery)
 
         return self.handle(triaged, name, deliver)
