@@ -17,6 +17,7 @@ SAMPLED_STEPS = 4
 
 # Items share their hash tables if the longest is at most this many times as long as the shortest.
 _LENGTH_RATIO = 1.7
+_LEAST_PLACES = 3
 _TRIALS = 600
 _MAX_TABLES = 1_000
 _COMBINE = np.uint64(0x9E3779B97F4A7C15)
@@ -38,16 +39,23 @@ class HashTable:
         strata = np.array_split(np.arange(len(self.coins)), SAMPLED_STEPS)
         self.steps = [int(random.choice(stratum)) for stratum in strata if len(stratum)]
 
+        sampled = [offsets[:-1]]
+        for begin, end in zip([0, *self.steps], self.steps):
+            sampled.append(walk(symbols, sampled[-1], self.coins[begin:end]))
+        sampled = np.array(sampled[1:])
+        # An item whose walk lingered would be known by a symbol or two, and collide everywhere.
+        places = 1 + np.count_nonzero(np.diff(sampled, axis=0), axis=0)
+        telling = places >= min(_LEAST_PLACES, np.diff(offsets).min())
+
         # Bit n of the sieve is set for the hash of each item's first n + 1 samples.
         self._sieve, self._shift = np.zeros(2**sieve_bits, np.uint8), np.uint64(64 - sieve_bits)
-        pointers, hashes = offsets[:-1], np.zeros(len(items), np.uint64)
-        for sample, (begin, end) in enumerate(zip([0, *self.steps], self.steps)):
-            pointers = walk(symbols, pointers, self.coins[begin:end])
+        hashes = np.zeros(telling.sum(), np.uint64)
+        for sample, pointers in enumerate(sampled[:, telling]):
             hashes = hashes * _COMBINE + symbols[pointers]
             self._sieve[hashes >> self._shift] |= 1 << sample
         order = np.argsort(hashes)
-        self._hashes, self._items = hashes[order], np.array(list(items))[order]
-        self._walked = (pointers - offsets[:-1])[order]
+        self._hashes, self.items = hashes[order], np.array(list(items))[telling][order]
+        self._walked = (sampled[-1] - offsets[:-1])[telling][order]
 
     def collisions(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The items that share their hash with a window of the symbols, and where each would start.
@@ -65,7 +73,7 @@ class HashTable:
         firsts = np.searchsorted(self._hashes, hashes)
         counts = np.searchsorted(self._hashes, hashes, "right") - firsts
         found = ranges(firsts, counts)
-        return self._items[found], np.repeat(pointers, counts) - self._walked[found]
+        return self.items[found], np.repeat(pointers, counts) - self._walked[found]
 
     def _passing(self, hashes: np.ndarray, sample: int) -> np.ndarray:
         flags = self._sieve.take((hashes >> self._shift).view(np.int64))
@@ -76,7 +84,8 @@ class ItemIndex:
     """Items of 64-bit symbols, each to be found with edits of up to ``max_edit_share`` of it.
 
     Hash tables are added until ``target_recall`` of trial copies with the most edits allowed are
-    found, with two standard errors to spare. An unedited copy collides in every table.
+    found, with two standard errors to spare, and every item is in a table. An unedited copy
+    collides in every table that holds its item.
     """
 
     def __init__(self, items: Sequence[np.ndarray], max_edit_share: float, target_recall: float):
@@ -114,7 +123,7 @@ class ItemIndex:
         trials = [edited(self.items[n], self.max_edits[n], random) for n in originals]
         symbols, offsets = np.concatenate(trials), offsets_of(np.array(list(map(len, trials))))
         sieve_bits = min(max(len(numbers).bit_length() + 5, 14), 20)
-        recalled = np.zeros(_TRIALS, bool)
+        recalled, unfiled = np.zeros(_TRIALS, bool), np.array(numbers)
         for _ in range(_MAX_TABLES):
             table = HashTable({n: self.items[n] for n in numbers}, sieve_bits, random)
             yield table
@@ -122,7 +131,9 @@ class ItemIndex:
             slack = self.max_edits[items]
             trial = np.searchsorted(offsets[1:-1], starts + slack, "right")
             recalled[trial[(originals[trial] == items) & (starts - offsets[trial] <= slack)]] = True
-            if recalled.mean() - 2 * recalled.std() / np.sqrt(_TRIALS) >= target_recall:
+            recall = recalled.mean() - 2 * recalled.std() / np.sqrt(_TRIALS)
+            unfiled = np.setdiff1d(unfiled, table.items)
+            if recall >= target_recall and not len(unfiled):
                 return
         raise ValueError("the target recall is out of reach with so many edits")
 

@@ -7,7 +7,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from schoolrun.llm.arrays import Words, slices
@@ -32,6 +32,7 @@ def find_leaks(
     benchmark: DataFrame,
     max_edit_share: float = 0.15,
     target_recall: float = 0.95,
+    min_part_words: int = 8,
     block_bytes: int = 2**23,
 ) -> DataFrame:
     """The ``KEY`` of a document, the ``item_id`` of an item in it, and the word ``edits`` between.
@@ -40,6 +41,9 @@ def find_leaks(
     ``max_edit_share`` as many as the item has, turns a stretch of it into the item. Case and
     punctuation are ignored. An item without words, null included, is in no document.
 
+    Line dedup removes the inner lines of a much-quoted item and leaves the rest. So each line of
+    an item counts for it too, and its first and last together, from ``min_part_words`` words on.
+
     Every match is verified, and unedited copies are always found. Of those with the most edits
     allowed, at least ``target_recall`` are found. The benchmark is sent to the tasks in blocks of
     about ``block_bytes``, and the corpus is read once per block and never shuffled.
@@ -52,7 +56,7 @@ def find_leaks(
     leaks = []
     for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        sequences, ids = _distinct_items(chosen.toArrow())
+        sequences, ids = _distinct_forms(chosen.collect(), min_part_words)
         scan = partial(_scan, ItemIndex(sequences, max_edit_share, target_recall), ids)
         schema = f"{KEY_SCHEMA}, item_id bigint, edits bigint"
         leaks.append(stored(map_batches(keyed(docs).drop("row"), scan, schema).distinct()))
@@ -91,19 +95,26 @@ def _plain_words(texts: pa.Array) -> Words:
     return Words(pa.array(spaced, pa.binary()).view(pa.string()))
 
 
-def _distinct_items(items: pa.Table) -> tuple[list[np.ndarray], list[list[int | None]]]:
-    """The different sequences of word hashes, and the ids of the items that have each."""
-    words = _plain_words(items["text"].combine_chunks())
-    ids = defaultdict(list)
-    for item_id, hashes in zip(items["item_id"], np.split(words.hashes(), words.offsets[1:])):
-        if len(hashes):
-            ids[hashes.tobytes()].append(item_id.as_py())
+def _distinct_forms(
+    items: list[Row], min_part_words: int
+) -> tuple[list[np.ndarray], list[set[int | None]]]:
+    """The different sequences of word hashes to look for, and the ids of the items with each."""
+    forms = []
+    for item_id, text in items:
+        lines = text.strip().split("\n")
+        parts = [*lines, f"{lines[0]} {lines[-1]}"] if len(lines) > 1 else []
+        forms += [(text, item_id, 1), *((part, item_id, max(min_part_words, 1)) for part in parts)]
+    words = _plain_words(pa.array([text for text, *_ in forms], pa.string()))
+    ids = defaultdict(set)
+    for (_, item_id, min_words), hashes in zip(forms, np.split(words.hashes(), words.offsets[1:])):
+        if len(hashes) >= min_words:
+            ids[hashes.tobytes()].add(item_id)
     in_order = sorted(ids)
     return [np.frombuffer(key, np.uint64) for key in in_order], [ids[key] for key in in_order]
 
 
 def _scan(
-    index: ItemIndex, ids: list[list[int | None]], batches: Iterator[pa.RecordBatch]
+    index: ItemIndex, ids: list[set[int | None]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words = _plain_words(batch["text"])

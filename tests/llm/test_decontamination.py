@@ -86,6 +86,22 @@ def test_case_punctuation_and_place_do_not_hide_a_copy(spark, random):
     assert by_id(kept, "text") == clean + ODD_TEXTS
 
 
+def test_what_line_dedup_leaves_of_an_item_is_found(spark, random):
+    first, long, short, last = (prose(random, length) for length in (5, 8, 7, 4))
+    texts = [f"before {first}\n{last} after", f"only {long}", f"only {short}", f"only {first}"]
+    item = "\n".join([first, long, short, last])
+    result = flag_contamination(documents(spark, texts), benchmark(spark, [(1, item)]))
+    assert by_id(result, "contaminated") == [True, True, False, False]
+
+
+def test_no_unedited_copy_is_missed_however_short():
+    random = np.random.default_rng(2)
+    items = [random.integers(2**64, size=1 + number % 12, dtype=np.uint64) for number in range(600)]
+    offsets = np.cumsum([0, *map(len, items)])
+    found = cgk.ItemIndex(items, 0.15, 0.95).matches(np.concatenate(items), offsets)
+    assert found == {(number, number): 0 for number in range(600)}
+
+
 def test_odd_items_in_several_blocks(spark, random):
     first, second = prose(random, 20), prose(random, 20)
     items = [(1, first), (1, first), (2, first), (None, second), (3, None), (4, "?!"), (5, "Word")]
