@@ -51,9 +51,11 @@ from schoolrun.llm.corpus import (
 BUCKET_TEXT_BYTES = 2**21
 # The most super-k-mers, in bytes, that a task packs or sorts at once.
 WORKING_BYTES = 2**24
-# More super-k-mers of one minimiser than this, within a slice of the corpus, are scattered.
+# Once a task has seen this many super-k-mers of one minimiser, it scatters the others.
 CROWD = 16
 
+_COUNTERS = 2**22
+
 # What travels with a super-k-mer. The tag is enough of its minimiser to tell it within a bucket.
 _HEADER = np.dtype(
     {
@@ -102,7 +104,7 @@ def remove_repeats(docs: DataFrame, width: int = 20, minimiser_words: int = 4) -
     spans = repeated_spans(docs, width, minimiser_words)
     cuts = spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
     schema = "n_words bigint, n_removed bigint, kept_text string"
-    joined = keyed(docs).drop("text").join(cuts, KEY, "left")
+    joined = keyed(docs).drop("text").join(stored(cuts), KEY, "left")
     done = with_computed(joined, _cut, F.struct(text_of("row.text").alias("text"), "cuts"), schema)
     return unpacked(done, **{name: F.col(name) for name in ("n_words", "n_removed", "kept_text")})
 
@@ -111,24 +113,28 @@ def _packets(
     width: int, minimiser_words: int, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The super-k-mers that are bound for one bucket, compressed together."""
+    find = partial(_super_kmers, width, minimiser_words, buckets, crowds=_Crowds())
+    for held, _ in _gathered(map(find, slices(batches)), pa.RecordBatch.get_total_buffer_size):
+        if any(map(len, held)):
+            yield _packed_kmers(pa.concat_batches(held))
+
+
+def _packed_kmers(kmers: pa.RecordBatch) -> pa.RecordBatch:
+    """One packet per bucket: the number of its super-k-mers, their headers, and their texts."""
     compress = zstandard.ZstdCompressor().compress
-    find = partial(_super_kmers, width, minimiser_words, buckets, heralded=set())
-    found = map(find, slices(batches))
-    for held, _ in _gathered(found, pa.RecordBatch.get_total_buffer_size):
-        kmers = pa.concat_batches(held).sort_by("bucket")
-        headers = np.rec.fromarrays([np.asarray(kmers[name]) for name in _HEADER.names], _HEADER)
-        text, offsets = kmers["text"].buffers()[2], offsets_of(headers["size"])
-        targets = kmers["bucket"].to_numpy()
-        packets = [
-            compress(
-                (end - first).to_bytes(4, "little")
-                + headers[first:end].tobytes()
-                + text[offsets[first] : offsets[end]].to_pybytes()
-            )
-            for first, end in runs(targets)
-        ]
-        if packets:
-            yield pa.record_batch({"bucket": np.unique(targets), "packet": packets})
+    order = np.argsort(kmers["bucket"], kind="stable")
+    headers = np.rec.fromarrays([kmers[name].to_numpy()[order] for name in _HEADER.names], _HEADER)
+    text, offsets = kmers["text"].take(order).buffers()[2], offsets_of(headers["size"])
+    targets = kmers["bucket"].to_numpy()[order]
+    packets = (
+        compress(
+            (end - first).to_bytes(4, "little")
+            + headers[first:end].tobytes()
+            + text[offsets[first] : offsets[end]].to_pybytes()
+        )
+        for first, end in runs(targets)
+    )
+    return pa.record_batch({"bucket": np.unique(targets), "packet": pa.array(packets)})
 
 
 def _unpacked_kmers(packets: list[bytes]) -> pa.RecordBatch:
@@ -141,7 +147,7 @@ def _unpacked_kmers(packets: list[bytes]) -> pa.RecordBatch:
 
 
 def _super_kmers(
-    width: int, minimiser_words: int, buckets: int, docs: pa.RecordBatch, heralded: set[int]
+    width: int, minimiser_words: int, buckets: int, docs: pa.RecordBatch, crowds: "_Crowds"
 ) -> pa.RecordBatch:
     """The super-k-mers of some documents, each with its ``bucket`` and the fields of its header."""
     docs = _in_order(docs, KEY)
@@ -156,7 +162,7 @@ def _super_kmers(
     starts, owners, minimisers = windows[firsts], owners[firsts], minimisers[firsts]
     texts = words.phrases(starts, sizes)
 
-    roles = _roles(minimisers, texts, heralded)
+    roles = crowds.roles(minimisers, texts)
     salts = (docs["key_hash"].to_numpy()[owners] + starts) * (roles >= _SCATTERED)
     texts = pc.if_else(roles == _KNOWN_REPEAT, "", texts)
     return pa.record_batch(
@@ -173,17 +179,34 @@ def _super_kmers(
     )
 
 
-def _roles(minimisers: np.ndarray, texts: pa.Array, heralded: set[int]) -> np.ndarray:
-    """How each super-k-mer travels. A task sends one herald per crowded minimiser."""
-    _, firsts, kinds, counts = np.unique_all(minimisers)
-    roles = np.where(counts[kinds] > CROWD, _SCATTERED, _AT_HOME)
-    recurring = np.flatnonzero(counts[kinds] > 1)
-    roles[recurring[~is_first(codes_of(texts.take(recurring)))]] = _KNOWN_REPEAT
-    for first in firsts[counts > CROWD]:
-        if minimisers[first] not in heralded:
-            heralded.add(minimisers[first])
-            roles[first] = _HERALD
-    return roles
+class _Crowds:
+    """How often a task has seen each minimiser, in a fixed number of counters.
+
+    Minimisers that share a counter may be scattered needlessly, which changes no result.
+    """
+
+    def __init__(self):
+        self._counters, self._counted = np.zeros(_COUNTERS, np.uint8), 0
+        self._heralded: set[int] = set()
+
+    def roles(self, minimisers: np.ndarray, texts: pa.Array) -> np.ndarray:
+        """How each of some super-k-mers travels, given in the order of their places."""
+        if self._counted > _COUNTERS:
+            self._counters[:], self._counted, self._heralded = 0, 0, set()
+        distinct, firsts, kinds, counts = np.unique_all(minimisers)
+        slots = distinct % np.uint64(_COUNTERS)
+        totals = self._counters[slots] + counts
+        self._counters[slots] = np.minimum(totals, CROWD)
+        self._counted += len(distinct)
+
+        roles = np.where(totals[kinds] > CROWD, _SCATTERED, _AT_HOME)
+        recurring = np.flatnonzero(counts[kinds] > 1)
+        roles[recurring[~is_first(codes_of(texts.take(recurring)))]] = _KNOWN_REPEAT
+        for first in firsts[totals > CROWD]:
+            if minimisers[first] not in self._heralded:
+                self._heralded.add(minimisers[first])
+                roles[first] = _HERALD
+        return roles
 
 
 def _in_order(rows: pa.RecordBatch, columns: list[str]) -> pa.RecordBatch:
@@ -203,12 +226,16 @@ def _minimisers(hashes: np.ndarray, width: int, minimiser_words: int) -> np.ndar
 
 
 def _gathered(items: Iterator, size_of: Callable[..., int]) -> Iterator[tuple[list, bool]]:
-    """The items in parts of about ``WORKING_BYTES``, and whether a part is the only one."""
+    """The items in parts of about ``WORKING_BYTES``, and whether a part is the only one.
+
+    A part is emptied when the next is asked for.
+    """
     held, size, whole = [], 0, True
     for item in items:
         if size >= WORKING_BYTES:
             yield held, False
-            held, size, whole = [], 0, False
+            held.clear()
+            size, whole = 0, False
         held.append(item)
         size += size_of(item)
     if held:

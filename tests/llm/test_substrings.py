@@ -1,6 +1,7 @@
 """Substring dedup against a set of all windows."""
 
 import hashlib
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ def cleaned(spark, texts, *settings):
 
 
 def with_shared_passages(random, count):
-    """One passage is in most texts, and others in so many that only some tasks find them crowded."""
+    """One passage is in most texts, and others in so many that only some tasks see a crowd."""
     passages = [prose(random, 45) for _ in range(5)]
     chosen = random.choices(passages, [10, 2, 2, 2, 0.2], k=count)
     return [f"{prose(random, random.randrange(30))} {text} {prose(random, 9)}" for text in chosen]
@@ -69,7 +70,10 @@ def test_a_passage_in_every_document_floods_no_bucket(random):
     passage, count = prose(random, 25), 3_000
     texts = [f"{prose(random, 3)} {passage} {prose(random, 3)}" for _ in range(count)]
     docs = pa.record_batch({"key_id": range(count), "key_hash": range(count), "text": texts})
-    sizes = np.bincount(substrings._super_kmers(20, 4, 50, docs, set())["bucket"])
+    # No slice has the passage often enough to notice on its own.
+    find = partial(substrings._super_kmers, 20, 4, 50, crowds=substrings._Crowds())
+    found = [find(docs[first : first + 10])["bucket"] for first in range(0, count, 10)]
+    sizes = np.bincount(np.concatenate(found))
     assert sizes.max() < 2 * sizes.mean()
 
 
