@@ -1,6 +1,6 @@
 """Preparing a text corpus for training language models: filtering, deduplication and tokens.
 
-The operators take a table of documents with a ``doc_id`` and a ``text``, and share these rules:
+The operators take documents with an integer ``doc_id`` and a ``text``, and share these rules:
 
 - A null text is an empty text, and malformed UTF-8 is read as U+FFFD. Texts are never shortened.
 - Every input row gives one output row, with the operator's columns added. Other columns are

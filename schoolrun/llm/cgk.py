@@ -14,6 +14,8 @@ import numpy as np
 from schoolrun.llm.arrays import offsets_of, ranges
 
 SAMPLED_STEPS = 4
+# Over more symbols than this, with edits in proportion, two walks would hardly ever stay together.
+MAX_WINDOW = 64
 
 # Items share their hash tables if the longest is at most this many times as long as the shortest.
 _LENGTH_RATIO = 1.7
@@ -86,21 +88,30 @@ class ItemIndex:
     Hash tables are added until ``target_recall`` of trial copies with the most edits allowed are
     found, with two standard errors to spare, and every item is in a table. An unedited copy
     collides in every table that holds its item.
+
+    An item longer than ``MAX_WINDOW`` is filed as consecutive sections, of which one has no more
+    than its share of the edits. It is verified as a whole.
     """
 
     def __init__(self, items: Sequence[np.ndarray], max_edit_share: float, target_recall: float):
-        self.items = items
-        self.max_edits = np.array([int(len(item) * max_edit_share + 1e-9) for item in items])
+        self.items, self._max_edit_share = items, max_edit_share
+        self._sections, origins = [], []
+        for number, item in enumerate(items):
+            for places in np.array_split(np.arange(len(item)), -(-len(item) // MAX_WINDOW)):
+                self._sections.append(item[places])
+                origins.append((number, places[0], self._max_edits(item) + 1))
+        self._origins = np.array(origins)
+
         self.tables: list[HashTable] = []
         random = np.random.default_rng(0)
-        for numbers in _length_classes([len(item) for item in items]):
+        for numbers in _length_classes(list(map(len, self._sections))):
             self.tables += self._enough_tables(numbers, target_recall, random)
 
     def matches(self, symbols: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], int]:
         """The verified edit distance by sequence and item, for sequences laid end to end."""
         found: dict[tuple[int, int], int] = {}
         for number, start in self._candidates(symbols):
-            item, allowed = self.items[number], self.max_edits[number]
+            item, allowed = self.items[number], self._max_edits(self.items[number])
             owner = np.searchsorted(offsets[1:-1], start + len(item) // 2, "right").item()
             least = found.get((owner, number), allowed + 1)
             if least:
@@ -110,27 +121,35 @@ class ItemIndex:
                     found[owner, number] = edits
         return found
 
+    def _max_edits(self, item: np.ndarray) -> int:
+        return int(len(item) * self._max_edit_share + 1e-9)
+
     def _candidates(self, symbols: np.ndarray) -> set[tuple[int, int]]:
+        """Items and where they may start, rounded so that one copy is verified once or twice."""
         candidates = set()
         for table in self.tables:
-            candidates.update(zip(*(part.tolist() for part in table.collisions(symbols))))
+            sections, starts = table.collisions(symbols)
+            numbers, places, grains = self._origins[sections].T
+            starts = (starts - places + grains // 2) // grains * grains
+            candidates.update(zip(numbers.tolist(), starts.tolist()))
         return candidates
 
     def _enough_tables(
         self, numbers: list[int], target_recall: float, random: np.random.Generator
     ) -> Iterator[HashTable]:
+        sections = {number: self._sections[number] for number in numbers}
         originals = random.choice(numbers, _TRIALS)
-        trials = [edited(self.items[n], self.max_edits[n], random) for n in originals]
+        trials = [edited(sections[n], self._max_edits(sections[n]), random) for n in originals]
         symbols, offsets = np.concatenate(trials), offsets_of(np.array(list(map(len, trials))))
         sieve_bits = min(max(len(numbers).bit_length() + 5, 14), 20)
         recalled, unfiled = np.zeros(_TRIALS, bool), np.array(numbers)
         for _ in range(_MAX_TABLES):
-            table = HashTable({n: self.items[n] for n in numbers}, sieve_bits, random)
+            table = HashTable(sections, sieve_bits, random)
             yield table
-            items, starts = table.collisions(symbols)
-            slack = self.max_edits[items]
+            found, starts = table.collisions(symbols)
+            slack = np.array([self._max_edits(sections[number]) for number in found])
             trial = np.searchsorted(offsets[1:-1], starts + slack, "right")
-            recalled[trial[(originals[trial] == items) & (starts - offsets[trial] <= slack)]] = True
+            recalled[trial[(originals[trial] == found) & (starts - offsets[trial] <= slack)]] = True
             recall = recalled.mean() - 2 * recalled.std() / np.sqrt(_TRIALS)
             unfiled = np.setdiff1d(unfiled, table.items)
             if recall >= target_recall and not len(unfiled):

@@ -86,6 +86,14 @@ def test_case_punctuation_and_place_do_not_hide_a_copy(spark, random):
     assert by_id(kept, "text") == clean + ODD_TEXTS
 
 
+def test_a_long_item_is_verified_as_a_whole(spark, random):
+    item = prose(random, 5_000)
+    copies = [with_words_replaced(random, item, edits) for edits in (0, 750, 751)]
+    docs = documents(spark, [f"{prose(random, 99)} {text}" for text in [*copies, item[:9_000]]])
+    result = flag_contamination(docs, benchmark(spark, [(1, item)]))
+    assert by_id(result, "min_edits") == [0, 750, None, None]
+
+
 def test_what_line_dedup_leaves_of_an_item_is_found(spark, random):
     first, long, short, last = (prose(random, length) for length in (5, 8, 7, 4))
     texts = [f"before {first}\n{last} after", f"only {long}", f"only {short}", f"only {first}"]
