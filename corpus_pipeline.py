@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolrun.llm import bpe, decontamination, lines, near_duplicates, quality
-from schoolrun.llm.corpus import read_table, unpacked
+from schoolrun.llm.corpus import read_table, text_of, unpacked
 from schoolrun.llm.pretokens import vocabulary_path
 from schoolrun.llm.queries import ENCODING_VOCABULARY
 from schoolrun.scratch import scratch_path, scratch_scope
@@ -63,7 +63,7 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     vocabulary = bpe.ByteVocabulary.from_file(vocabulary_path(ENCODING_VOCABULARY))
     decoded = bpe.round_trip(docs.select("doc_id", "text"), vocabulary)
-    intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    intact = F.col("decoded") == text_of().cast("binary")
     return decoded.select("doc_id", "token_ids", "n_tokens", intact.alias("round_trip_ok"))
 
 
