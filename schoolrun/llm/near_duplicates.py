@@ -113,7 +113,7 @@ def _components(nodes: DataFrame, rows: DataFrame, likeness: Likeness) -> DataFr
     links = _links(stored(stars), texts, likeness)
     labels = connected_components(links)
 
-    undecided = _mixed(stored(_labelled(members.where(~is_pivot), labels)))
+    undecided = stored(_mixed(stored(_labelled(members.where(~is_pivot), labels))))
     if undecided.isEmpty():
         return labels
     more = _links(_outsiders_and_all(_within_reach(undecided, texts, likeness)), texts, likeness)
@@ -151,7 +151,8 @@ def _within_reach(members: DataFrame, texts: DataFrame, likeness: Likeness) -> D
     """The members that could still be linked to another component in their bucket.
 
     The share that a text has in common with all other components together is at least what it has
-    in common with any one of their texts, and is found without looking at a pair.
+    in common with any one of their texts. The number of those shingles in turn limits what they
+    can weigh in the other text. Both are found without looking at a pair.
     """
     nodes = broadcast_if_few(stored(members.select("node", "component").distinct()))
     shingles = map_batches(
@@ -159,15 +160,23 @@ def _within_reach(members: DataFrame, texts: DataFrame, likeness: Likeness) -> D
         partial(_shingle_rows, likeness.shingle_words),
         "node bigint, component bigint, shingle bigint, weight double",
     )
+    share, count, lightest = map(F.col, ("share", "count", "lightest"))
     shares = stored(
         _mixed(shingles, "shingle")
         .groupBy("node")
-        .agg(F.sum("weight").alias("share"))
-        .where(F.col("share") >= likeness.threshold - _ROUNDING)
+        .agg(F.sum("weight"), F.count("*"), F.min("weight"))
+        .toDF("node", "share", "count", "lightest")
+        .where(share >= likeness.threshold - _ROUNDING)
     )
-    rated = members.join(broadcast_if_few(shares), "node")
-    rated = with_group_figures(rated, ["bucket"], best=F.max("share"))
-    hopeful = rated.where(_may_reach(F.col("share"), F.col("best"), likeness.threshold))
+    rated = with_group_figures(
+        members.join(broadcast_if_few(shares), "node"),
+        ["bucket"],
+        best=F.max(share),
+        each=F.max(lightest),
+        excess=F.max(share - count * lightest),
+    )
+    theirs = F.least("best", count * F.col("each") + F.col("excess"))
+    hopeful = rated.where(_may_reach(share, theirs, likeness.threshold))
     return _mixed(stored(hopeful.select(members.columns)))
 
 
@@ -223,7 +232,7 @@ def _links(roles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _sketch(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     bands, band_size = likeness.bands, likeness.band_size
-    for batch in slices(batches, 2**20):
+    for batch in slices(batches):
         shingles = Shingles(batch["text"], likeness.shingle_words)
         has_shingles = np.diff(shingles.offsets) > 0
         signatures = shingles.signatures(bands * band_size)[has_shingles]

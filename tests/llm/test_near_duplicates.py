@@ -83,6 +83,13 @@ def test_links_between_two_outsiders_of_one_bucket_are_found(spark, random):
     assert by_id(result, "class_id") == [*range(12)] * 2
 
 
+def test_no_link_is_lost_among_texts_of_uneven_lengths_and_weights(spark, random):
+    verses = [prose(random, 40) for _ in range(5)]
+    texts = [" ".join(sorted(random.choices(verses, k=random.randint(4, 9)))) for _ in range(90)]
+    classes = by_id(near_duplicate_classes(documents(spark, texts)), "class_id")
+    assert classes == brute_force(texts) and 10 < len(set(classes)) < 80
+
+
 def test_one_row_of_each_class_stays(spark, random):
     text, other = prose(random, 200), prose(random, 200)
     texts = [text, text, with_words_replaced(random, text, 1), other, other, None, ""]
