@@ -1,10 +1,11 @@
-"""Token counts without token ids: each distinct pre-token is tokenised once for the whole corpus."""
+"""Token counts without token ids: each distinct pre-token of the corpus is tokenised once."""
 
 import json
 import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 from pathlib import Path
 
 import pyarrow as pa
@@ -32,7 +33,7 @@ class PieceCounter:
         self._tokenizer = Tokenizer.from_file(str(path))
         added = self._tokenizer.get_added_tokens_decoder().values()
         normalised = self._tokenizer.normalizer is not None
-        if any(t.lstrip or t.rstrip or t.single_word or (t.normalized and normalised) for t in added):
+        if any(t.lstrip or t.rstrip or t.single_word or t.normalized and normalised for t in added):
             raise ValueError("added tokens that are not matched literally are not supported")
         self._specials = {token.content for token in added}
         longest_first = sorted(self._specials, key=len, reverse=True)
@@ -80,16 +81,14 @@ def count_tokens(docs: DataFrame, counter: PieceCounter, max_common: int = 200_0
     """``doc_id``, ``n_bytes`` and ``n_tokens`` for each row. A null or empty text has 0 of both.
 
     Each document's pre-token frequencies are joined to ``pre_token_table``. Words are as skewed as
-    keys can be, so the join is split: the ``max_common`` most frequent pre-tokens are sent to the
+    keys can be, so the join is split: up to ``max_common`` frequent pre-tokens are sent to the
     tasks and summed there, and all others meet the table in a shuffle. Texts are never shuffled,
     which is why the other columns of ``docs`` are not returned.
     """
     table = pre_token_table(docs, counter)
-    short = table.where(F.length("pre_token") <= MAX_COMMON_CHARS)
-    common = short.orderBy(F.desc("occurrences")).limit(max_common).drop("occurrences").toArrow()
     terms = map_batches(
         keyed(docs).select(*KEY, F.col("row.doc_id").isNull().alias("anonymous"), "text"),
-        partial(_document_terms, counter, common),
+        partial(_document_terms, counter, _most_common(table, max_common)),
         f"{KEY_SCHEMA}, anonymous boolean, pre_token string, amount bigint, n_bytes bigint",
     )
     is_subtotal = F.col("pre_token").isNull()
@@ -113,6 +112,16 @@ def count_tokens(docs: DataFrame, counter: PieceCounter, max_common: int = 200_0
     ).drop("copy")
 
 
+def _most_common(table: DataFrame, max_common: int) -> pa.Table:
+    """The short pre-tokens down to the frequency at which there would be too many of them."""
+    short = table.where(F.length("pre_token") <= MAX_COMMON_CHARS)
+    grade = F.floor(4 * F.log2("occurrences"))
+    grades = sorted(short.groupBy(grade).count().collect(), reverse=True)
+    totals = accumulate(count for _, count in grades)
+    chosen = [value for (value, _), total in zip(grades, totals) if total <= max_common]
+    return short.where(grade.isin(chosen)).select("pre_token", "pieces").toArrow()
+
+
 def _tally(counter: PieceCounter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tally = Counter()
 
