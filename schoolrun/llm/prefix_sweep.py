@@ -18,7 +18,7 @@ _PUSH, _LOOK, _POP = 1, 0, -1
 _BEYOND = b"\xff"
 
 _DRAWS_PER_RANGE = 20
-_MAX_RANGES = 2**14
+_MAX_RANGES = 2**13
 _BOUNDARY_BYTES = 256
 
 
@@ -28,11 +28,12 @@ def with_longest_prefix(keys: DataFrame, prefixes: DataFrame) -> DataFrame:
     Both tables are read twice, and the keys should be distinct so that ranges can part them.
     """
     top = F.last("prefix", ignorenulls=True).over(_in_order("range", "depth"))
-    return _covered(_swept(keys, prefixes).withColumn("prefix", top)).select(*keys.columns, "prefix")
+    tops = _swept(keys, prefixes).withColumn("prefix", top)
+    return _covered(tops).select(*keys.columns, "prefix")
 
 
 def with_every_prefix(keys: DataFrame, prefixes: DataFrame, max_depth: int) -> DataFrame:
-    """As ``with_longest_prefix``, but a row for each prefix. At most ``max_depth`` may be nested."""
+    """As ``with_longest_prefix``, but a row for each prefix. They may nest ``max_depth`` deep."""
     slots = (
         F.last(F.when(F.col("depth") == depth, F.col("prefix")), True).over(_in_order("range"))
         for depth in range(1, max_depth + 1)
@@ -54,7 +55,8 @@ def _swept(keys: DataFrame, prefixes: DataFrame) -> DataFrame:
         F.struct(position.alias("position"), F.lit(move).alias("move"), pushed.alias("prefix"))
         for position, move, pushed in ((start, _PUSH, F.col("prefix")), (end, _POP, F.lit(None)))
     )
-    bounds = prefixes.withColumn("range", F.explode(touched)).select("range", F.inline(F.array(*moves)))
+    bounds = prefixes.withColumn("range", F.explode(touched))
+    bounds = bounds.select("range", F.inline(F.array(*moves)))
     events = looks.unionByName(bounds, allowMissingColumns=True)
     return events.withColumn("depth", F.sum("move").over(_in_order("range")).cast("int"))
 
@@ -70,13 +72,10 @@ def _in_order(*groups: str) -> Window:
 
 def _boundaries(positions: DataFrame) -> list[str]:
     """Where ranges begin, in hexadecimal, from a bounded draw. They affect only the balance."""
-    ranges = min(4 * shuffle_partitions(positions.sparkSession), _MAX_RANGES)
-    drawn = (
-        positions.select(F.xxhash64("key").alias("draw"), F.substring("key", 1, _BOUNDARY_BYTES))
-        .orderBy("draw")
-        .limit(ranges * _DRAWS_PER_RANGE)
-    )
-    return sorted(start.hex().upper() for _, start in drawn.collect())[::_DRAWS_PER_RANGE]
+    draws = min(4 * shuffle_partitions(positions.sparkSession), _MAX_RANGES) * _DRAWS_PER_RANGE
+    drawn = positions.where(F.pmod(F.xxhash64("key"), F.lit(positions.count() + 1)) < draws)
+    starts = drawn.select(F.hex(F.substring("key", 1, _BOUNDARY_BYTES))).take(2 * draws)
+    return sorted(start for (start,) in starts)[::_DRAWS_PER_RANGE]
 
 
 def _range_of(position: Column, boundaries: list[str]) -> Column:
