@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schoolrun.llm.arrays import (
@@ -46,6 +46,7 @@ from schoolrun.llm.corpus import (
     unpacked,
     with_computed,
 )
+from schoolrun.operators.groups import with_group_figures
 
 # A bucket receives the windows of about this much text.
 BUCKET_TEXT_BYTES = 2**21
@@ -86,12 +87,10 @@ def repeated_spans(docs: DataFrame, width: int = 20, minimiser_words: int = 4) -
     packets = map_batches(texts, pack, "bucket bigint, packet binary")
     findings = stored(packets.groupBy("bucket").applyInArrow(settle, _FINDINGS))
 
-    # A window is passed on once per bucket at most, however often it occurs.
-    place = F.struct(*KEY, "start")
-    contested = findings.where(F.col("unsettled").isNotNull())
-    earliest = F.first(place).over(Window.partitionBy("unsettled").orderBy(*KEY, "start"))
-    lost = contested.withColumn("lost", place > earliest).where("lost").drop("lost")
-    return findings.where(F.col("unsettled").isNull()).union(lost).drop("unsettled")
+    place, is_settled = F.struct(*KEY, "start"), F.col("unsettled").isNull()
+    contested = with_group_figures(findings.where(~is_settled), ["unsettled"], first=F.min(place))
+    later = contested.where(place > F.col("first")).drop("first")
+    return findings.where(is_settled).union(later).drop("unsettled")
 
 
 def remove_repeats(docs: DataFrame, width: int = 20, minimiser_words: int = 4) -> DataFrame:
