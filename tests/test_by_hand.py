@@ -13,6 +13,10 @@ WEEKS = [at("2023-01-05") + timedelta(weeks=number) for number in range(9)]
 MORNING = timedelta(hours=8)
 
 
+def exported(lines):
+    return [("week.csv", number, text) for number, text in enumerate(["header", *lines], 1)]
+
+
 @pytest.fixture
 def result(spark, tmp_path):
     def run(name, **tables):
@@ -169,3 +173,157 @@ def test_the_effects_of_all_reasons_add_up_to_the_change(result):
         (WEEKS[1], "North", "a", 20, 0, 5),
         (WEEKS[1], "North", "new", 20, 15, 0),
     ]
+
+
+def test_equal_means_go_by_name_and_a_borough_of_spaces_counts(result):
+    delays = [("b", 10), ("b", 20), (" ", 15), ("B", 16), ("", 99), ("B", -1)]
+    rows = [record(borough=borough, delay_min=delay) for borough, delay in delays]
+    ranked = result("rank_boroughs", incident_archive=rows)
+    assert [row[2:] for row in ranked] == [(1, "B", 1, 16), (2, " ", 1, 15), (3, "b", 2, 15)] * 3
+    assert ranked[-1][:2] == (720, at("2022-12-24"))
+
+
+def test_a_slot_without_incidents_has_no_shares(result):
+    times = {"04:59:59.999": "night", "12:00": "", "19:00": "late"}
+    rows = [record(at(f"2023-01-05T{t}"), reason=name, delay_min=-1) for t, name in times.items()]
+    counts = result("reason_slot_counts", incident_archive=rows)
+    assert [row[2:] for row in counts] == [("", 0, 1, None, 0.5), ("late", 0, 1, None, 0.5)] * 2
+
+
+def test_a_day_leaves_the_trend_after_seven(result):
+    delays = [(0, 10), (0, 20), (6, 60), (7, 0)]
+    rows = [record(WEEKS[0] + timedelta(day) + MORNING, delay_min=delay) for day, delay in delays]
+    assert [row[2:] for row in result("borough_delay_trend", incident_archive=rows)] == [
+        (2, 15, 15, None),
+        *[(0, None, 15, None)] * 5,
+        (1, 60, 30, None),
+        (1, 0, 30, 15),
+    ]
+
+
+def test_percentiles_are_delays_that_occurred(result):
+    rows = [record(delay_min=delay) for delay in (-1, 0, 1, 2, 3, 4, 20, 25, 30, 31, 900)]
+    expected = (WEEKS[0], "North", 10, 4, 31, 900, 900, 0.2)
+    assert result("delay_distribution", incident_archive=rows) == [expected]
+
+
+def test_weekdays_without_records_lower_the_daily_rate(result):
+    rows = [record(reason=reason, delay_min=-1) for reason in ("a", "")]
+    profile = result("weekday_hour_profile", incident_archive=[*rows, record(WEEKS[3], borough="")])
+    assert profile == [("North", 4, 8, 2, 0.5, None, "")]
+
+
+def test_a_statement_carries_its_score_into_the_next_month(result):
+    rows = [
+        record(at("2023-01-31T19:00"), reason=MECHANICAL, delay_min=31, bus=""),
+        *(record(at("2023-02-01T05:00"), reason=TRAFFIC, delay_min=30, bus=bus) for bus in "vV"),
+        record(at("2023-02-01T05:00"), company=""),
+    ]
+    expected = [
+        ("", date(2023, 2, 1), 1, 10, 0.2, 1, 0.2, 0.25, 0.2),
+        ("ALFA", date(2023, 1, 1), 1, 31, 1.0, 0, None, 1.0, 1.0),
+        ("ALFA", date(2023, 2, 1), 2, 60, 0.6, 2, 0.3, 0.75, 1.6),
+    ]
+    assert_same_rows(result("company_monthly_statement", incident_archive=rows), expected)
+
+
+def test_routes_without_riders_compete_by_name(result):
+    facts = [("b", 720, None), ("a", 5, -3), ("c", 2, 7), ("c", 721, 7), ("", 9, 9)]
+    rows = [record(route=route, delay_min=delay, riders=riders) for route, delay, riders in facts]
+    worst = [row[2:] for row in result("worst_routes", incident_archive=rows * 2)]
+    assert worst == [(1, "c", 1, 2, 14), (2, "a", 1, 5, 0), (3, "b", 1, 720, 0)]
+
+
+def test_a_school_counts_once_per_different_line(result):
+    first = line(schools=" a,,a\t,A", company_text="", delay_text="?")
+    lines = [first, first, *(line(schools="a", company_text=name) for name in "ZY")]
+    impact = result("school_impact", export_lines=exported(lines))
+    assert impact == [("A", 1, 1, 0, None), ("a", 3, 1, 20, "Y")]
+
+
+def test_thirty_dates_reach_twenty_nine_days_back(result):
+    rows = [record(WEEKS[0] + timedelta(day), reason=MECHANICAL) for day in (0, 1, 1.5, 29, 30)]
+    buses = result("repeat_breakdown_buses", incident_archive=rows)
+    assert buses == [("ALFA", "V1", 4, date(2023, 2, 4), 1, 10, 3)]
+
+
+def test_an_incident_matches_only_if_all_its_versions_do(result):
+    same, other = line(incident_no="1", company_text=""), line(incident_no="2")
+    sent = [same, same, other, line(at("2024-01-09"), incident_no="2"), line(incident_no="3")]
+    lines = exported([same, other, line(incident_no="03"), line()])
+    kinds = result("feed_export_reconcile", feed_messages=[*map(message, sent)], export_lines=lines)
+    assert kinds == [(date(2024, 1, 4), 1, 1, 1, 1)]
+
+
+def test_a_correction_out_of_service_hours_takes_the_score_back(result):
+    correction = line("2024-01-04T19:00:00.001", incident_no="1")
+    sent = [line(incident_no="1", reason=MECHANICAL), correction, *[line(company_text="B")] * 2]
+    restated = result("top_companies_restatement", feed_messages=list(map(message, sent)))
+    assert [row[1:] for row in restated] == [("ALFA", 1, 0.5, None, None), ("B", 2, 0.4, 1, 0.4)]
+
+
+def around_a_closing():
+    closing, after = at("2024-01-05T01:00"), at("2024-01-05T01:00:00.000001")
+    return [
+        message(line("2024-01-05T00:01:00.0"), closing),
+        message(line(), closing),
+        message(line(delay_text="30"), after),
+        message(line(borough="South"), after),
+    ]
+
+
+def test_what_arrives_with_the_closing_is_published(result):
+    impact = result("late_data_impact", feed_messages=around_a_closing())
+    assert [row[1:] for row in impact] == [("North", 1, 10, 2, 20), ("South", 0, None, 1, 10)]
+
+
+def test_an_allowance_that_is_just_reached_closes_the_day(result):
+    sweep = result("lateness_allowance_sweep", feed_messages=around_a_closing())
+    assert len(sweep) == 18
+    assert [row for row in sweep if row[2]] == [(1, 24, 2, 0.5, 1), (60, 24, 2, 0.5, 1)]
+
+
+def test_the_funnel_tells_blank_from_missing(result):
+    sent = [
+        line(borough=" ", company_text="(cut)", delay_text=""),
+        line(borough="", delay_text="721"),
+        line(company_text=" "),
+        line("2024-01-04T19:00:00.001"),
+    ]
+    funnel = result("report_exclusion_funnel", feed_messages=list(map(message, sent)))
+    assert funnel == [(date(2024, 1, 4), 4, 1, 1, 1, 1, 3, 2, 1)]
+
+
+def test_a_typed_zero_is_not_blank_and_twelve_hours_are_within_the_cap(result):
+    sent = [message(line(delay_text=text)) for text in (" ", "0", "12h", "13h")]
+    expected = (at("2023-12-19"), "North", 4, 1, 1, 375, 500, 240, 360)
+    assert result("delay_rule_sensitivity", feed_messages=sent) == [expected]
+
+
+def test_a_field_is_measured_in_code_points_and_ascii_digits(result):
+    lines = [line(borough=text) for text in ("", "12", "٣", "𝔸𝔸𝔸", "a;b")]
+    profile = result("line_field_profile", export_lines=exported(lines))
+    assert [profile[0], profile[9]] == [(0, 4, 0, 0, 0, None, 0), (9, 1, 3, 1, 3, "12", 1)]
+
+
+def test_input_is_counted_by_arrival_at_any_time_of_day(result):
+    times = ["00:59:59", "00:59:59.999999", "01:00"]
+    sent = [message(line("2024-01-04T02:00:00.0"), at(f"2024-02-01T{time}")) for time in times]
+    assert result("input_throughput", feed_messages=[*sent, message(line(borough=""))]) == [
+        (1, at("2024-02-01T00:59:59"), 2, 2, 2),
+        (1, at("2024-02-01T01:00"), 1, 3, 1),
+        (3_600, at("2024-02-01T00:00"), 2, 2, 2 / 3_600),
+        (3_600, at("2024-02-01T01:00"), 1, 3, 1 / 3_600),
+    ]
+
+
+def test_all_keys_with_the_latest_ingest_time_settled_last(result):
+    rows = [record(company=name, ingested_at=WEEKS[n]) for name, n in [("", 2), ("A", 1), ("B", 2)]]
+    rows += [record(company="A", delay_min=-1, ingested_at=WEEKS[3])]
+    assert [row[1:] for row in result("latest_ingest_per_key", incident_archive=rows)] == [
+        ("borough", "North", 3, WEEKS[2], True),
+        ("company", "", 1, WEEKS[2], True),
+        ("company", "A", 1, WEEKS[1], False),
+        ("company", "B", 1, WEEKS[2], True),
+        ("reason", "Other", 4, WEEKS[3], True),
+    ]
