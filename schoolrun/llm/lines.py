@@ -107,7 +107,7 @@ class LineIndex:
             .agg(F.collect_set("line").alias("common"))
         )
         done = with_computed(
-            keyed(docs).drop("text").join(to_drop, KEY, "left"),
+            keyed(docs).drop("text").join(stored(to_drop), KEY, "left"),
             _without_lines,
             F.struct(text_of("row.text").cast("binary").alias("text"), "common"),
             "n_lines bigint, n_dropped bigint, kept_text string",
