@@ -3,8 +3,8 @@
 The operators take documents with an integer ``doc_id`` and a ``text``, and share these rules:
 
 - A null text is an empty text, and malformed UTF-8 is read as U+FFFD. Texts are never shortened.
-- Every input row gives one output row, with the operator's columns added. Other columns are
-  kept whatever their names, except that an added column replaces one of the same name.
+- Every input row gives one output row, with the operator's columns added. Unless it says
+  otherwise, other columns are kept whatever their names, but an added one replaces its namesake.
 - Rows that agree in ``doc_id`` and text are one document stored twice. It counts once, and each of
   its rows gets the same result. Rows that share only the ``doc_id`` are different documents.
 - Where order matters, documents go by ``doc_id`` with null last, and then by a hash of the text.

@@ -9,13 +9,6 @@ from pyspark.sql import functions as F
 from schoolrun.scratch import materialize
 from schoolrun.session import default_settings
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-    "pages": "page_id bigint, url string, html string",
-}
-
 # Names and orders a document even if its doc_id is null or is shared with another text.
 KEY = ["key_id", "key_hash"]
 KEY_SCHEMA = "key_id bigint, key_hash bigint"
@@ -28,7 +21,7 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of the tables in ``SCHEMAS``, stored as ``<data folder>/<table>.parquet``."""
+    """``documents``, ``labels``, ``benchmark`` or ``pages``, each stored as ``<table>.parquet``."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 

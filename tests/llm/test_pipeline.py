@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from schoolrun.llm import bpe
-from schoolrun.llm.corpus import SCHEMAS
 from schoolrun.llm.pretokens import vocabulary_path
 from schoolrun.llm.queries import ENCODING_VOCABULARY
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_words_replaced
 
+SCHEMAS = {"labels": "doc_id long, quality int", "benchmark": "item_id long, text string"}
+
 
 def full_documents(spark, texts, ids=None):
     others = {"lang": F.lit("en"), "source": F.lit(None).cast("string")}
@@ -24,7 +25,7 @@ def test_each_stage_works_on_what_the_last_one_left(spark, random, output):
     # This is a near copy only once the banner is gone.
     texts += [with_words_replaced(random, good[0], 1), f"{prose(random, 90)} {item}", "short", None]
     junk = [prose(random, 100).replace(" ", "### ") for _ in range(8)]
-    labels = [(number, 1, 0) for number in range(8)] + [(16 + number, 0, 0) for number in range(6)]
+    labels = [(number, 1) for number in range(8)] + [(16 + number, 0) for number in range(6)]
     full_documents(spark, texts + junk).write.parquet(f"{output}/documents.parquet")
     for table, rows in {"labels": labels, "benchmark": [(0, item)]}.items():
         spark.createDataFrame(rows, SCHEMAS[table]).write.parquet(f"{output}/{table}.parquet")

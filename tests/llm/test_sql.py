@@ -5,14 +5,13 @@ import pytest
 
 from schoolrun.catalog import sql_statements
 from schoolrun.llm import queries
-from schoolrun.llm.corpus import SCHEMAS
 from tests.compare import rows_of
 
 
 @pytest.mark.parametrize("name", sql_statements("schoolrun.llm"))
 def test_query_matches_sql(spark, data_dir, name):
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        for table in ("documents", "pages"):
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         expected = connection.sql(sql_statements("schoolrun.llm")[name]).to_arrow_table()
     result = getattr(queries, name)(spark, data_dir)
