@@ -84,6 +84,11 @@ def update_filters(filters: DataFrame, changes: DataFrame) -> DataFrame:
     return by_shard.cogroup(filters.groupBy("shard")).applyInArrow(_updated, FILTERS)
 
 
+def keys_held(filters: DataFrame) -> int:
+    """How many keys all shards hold together."""
+    return filters.agg(F.sum(F.size(F.array_remove("slots", _EMPTY)))).first()[0] or 0
+
+
 def possibly_held(rows: DataFrame, filters: DataFrame) -> DataFrame:
     """The rows whose key the stored filters may hold. Filters too large to broadcast are joined."""
     size = filters.agg(F.sum(2 * F.size("slots") + 32)).first()[0] or 0

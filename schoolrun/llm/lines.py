@@ -4,6 +4,7 @@ import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +22,14 @@ from schoolrun.llm.corpus import (
     unpacked,
     with_computed,
 )
-from schoolrun.llm.cuckoo import FILTERS, addressed, possibly_held, update_filters
+from schoolrun.llm.cuckoo import FILTERS, addressed, keys_held, possibly_held, update_filters
 
 _TABLES = {
     "members": f"{KEY_SCHEMA}, lines array<binary>, sign bigint",
     "counts": "line binary, refs bigint",
     "filters": FILTERS,
 }
-_SETTINGS = ("min_documents", "min_chars", "shards")
+_SETTINGS = ("min_documents", "min_chars", "shards", "shard_lines")
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,8 @@ class LineIndex:
     - ``members`` holds the lines of each document, with ``sign`` 1 when it entered and -1 when it
       left. A document can thus be deleted after its text is gone.
     - ``filters`` are ``shards`` cuckoo filters of the common lines, at a few bytes a line. They
-      spare nearly all other lines the lookup in ``counts``. Allow a shard per 100,000 common lines.
+      spare nearly all other lines the lookup in ``counts``. A shard is changed within one task, so
+      once they average over ``shard_lines`` lines, more are made and filled from ``counts``.
 
     A change appends to the first two tables and returns a new index. The old one stays usable.
     """
@@ -53,6 +55,7 @@ class LineIndex:
     min_documents: int = 10
     min_chars: int = 1
     shards: int = 256
+    shard_lines: int = 100_000
 
     @classmethod
     def empty(cls, spark: SparkSession, **settings: int) -> "LineIndex":
@@ -127,27 +130,37 @@ class LineIndex:
         deltas = stored(_summed(members.select(F.explode("lines"), "sign").toDF("line", "refs")))
         before = F.coalesce("before", F.lit(0))
         is_common = before + F.col("refs") >= self.min_documents
-        crossings = (
+        crossings = stored(
             deltas.join(self.references(deltas).toDF("line", "before"), "line", "left")
             .where(is_common != (before >= self.min_documents))
             .select("line", is_common.alias("added"))
         )
         changed = replace(
-            self,
-            members=self.members.unionByName(members),
-            counts=self.counts.unionByName(deltas),
-            filters=stored(update_filters(self.filters, addressed(crossings, "line", self.shards))),
+            self, members=self.members.unionByName(members), counts=self.counts.unionByName(deltas)
         )
-        return changed._with_full_shards_rebuilt()
-
-    def _with_full_shards_rebuilt(self) -> "LineIndex":
-        full = self.filters.where(F.col("slots").isNull()).select("shard")
+        return changed._with_filters_updated(crossings)
+
+    def _with_filters_updated(self, crossings: DataFrame) -> "LineIndex":
+        """Follow the lines that became common or ceased to be. ``counts`` is already up to date."""
+        added = F.col("added")
+        gained = crossings.agg(F.count_if(added) - F.count_if(~added)).first()[0]
+        needed = ceil((keys_held(self.filters) + gained) / self.shard_lines)
+        if needed > self.shards:
+            emptied = replace(self, filters=self.filters.limit(0), shards=2 * needed)
+            return emptied._with_shards_built(self.counts)
+
+        filters = stored(update_filters(self.filters, addressed(crossings, "line", self.shards)))
+        full = filters.where(F.col("slots").isNull()).select("shard")
         if full.isEmpty():
-            return self
+            return replace(self, filters=filters)
         theirs = addressed(self.counts, "line", self.shards).join(broadcast_if_few(full), "shard")
-        common = _summed(theirs).where(F.col("refs") >= self.min_documents)
+        return replace(self, filters=filters.dropna())._with_shards_built(theirs)
+
+    def _with_shards_built(self, counts: DataFrame) -> "LineIndex":
+        """Add the filters of missing shards, given all the counts that belong to them."""
+        common = _summed(counts).where(F.col("refs") >= self.min_documents)
         keys = addressed(common, "line", self.shards).withColumn("added", F.lit(True))
-        return replace(self, filters=stored(update_filters(self.filters.dropna(), keys)))
+        return replace(self, filters=stored(update_filters(self.filters, keys)))
 
 
 def remove_common_lines(docs: DataFrame, **settings: int) -> DataFrame:

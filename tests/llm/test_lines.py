@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from schoolrun.llm import cuckoo
 from schoolrun.llm.cuckoo import FILTERS, CuckooFilter, addressed, possibly_held, update_filters
 from schoolrun.llm.lines import LineIndex, remove_common_lines
 from tests.llm.corpora import ODD_TEXTS, by_id, documents
@@ -59,6 +60,23 @@ def test_insertions_and_deletions_equal_a_fresh_start(spark, random, output):
     assert_holds(small, texts[:12])
 
 
+def test_shards_multiply_with_the_common_lines_and_can_still_forget(spark, random, output):
+    texts = ["\n".join(f"line {random.randrange(900)}" for _ in range(30)) for _ in range(60)]
+    docs = documents(spark, texts)
+    index = LineIndex.empty(spark, min_documents=2, shards=1, shard_lines=50)
+    index = index.insert(docs.where("doc_id < 5"))
+    assert index.shards == 1
+    index.insert(docs).save(output)
+
+    grown = LineIndex.load(spark, output)
+    loads = [sum(map(bool, row.slots)) for row in grown.filters.collect()]
+    counts = Counter(line for text in texts for line in set(text.split("\n")))
+    assert sum(loads) == sum(count >= 2 for count in counts.values()) > 400
+    assert max(loads) <= 50
+    shrunk = grown.delete(docs.where("doc_id < 30"))
+    assert by_id(shrunk.remove_common_lines(docs), *COLUMNS) == brute_force(texts, texts[30:], 2)
+
+
 def test_a_document_stored_ten_times_counts_once(spark):
     result = remove_common_lines(documents(spark, ["line"] * 10, ids=[5] * 10))
     assert by_id(result, "n_dropped") == [0] * 10
@@ -71,7 +89,9 @@ def test_a_false_alarm_of_the_filters_drops_nothing(spark):
     assert by_id(strict.remove_common_lines(docs), "kept_text") == ["rare", ""]
 
 
-def test_filters_miss_no_key_and_pass_few_others(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, cuckoo.BROADCAST_BYTES])
+def test_filters_miss_no_key_and_pass_few_others(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(cuckoo, "BROADCAST_BYTES", broadcast_bytes)
     keys = addressed(spark.range(100_000), "id", shards=4)
     added = keys.where("id < 5000").withColumn("added", F.lit(True))
     filters = update_filters(spark.createDataFrame([], FILTERS), added)
