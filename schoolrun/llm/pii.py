@@ -6,6 +6,7 @@ expectation-maximisation estimates how reliable the labelers are, and a logistic
 fitted to the soft labels that follow. It is applied to the candidates as a column expression.
 """
 
+from codecs import BOM_UTF32_BE
 from dataclasses import dataclass
 
 import numpy as np
@@ -102,19 +103,24 @@ def find_personal_data(
 def redacted(text: str = "text", spans: str = "spans") -> Column:
     """The text with ``[kind]`` in place of each span. A null text becomes empty.
 
-    Each span costs one pass over its text.
+    Spans that overlap are replaced together, by the kind of the first.
     """
-
-    def replace(done: Column, span: Column) -> Column:
-        between = F.substring(text_of(text), done.end + 1, span.start - done.end)
-        written = F.concat(done.text, between, F.lit("["), span.kind, F.lit("]")).alias("text")
-        return F.when(span.end > done.end, F.struct(written, span.end)).otherwise(done)
-
-    def finish(done: Column) -> Column:
-        return F.concat(done.text, F.substr(text_of(text), done.end + 1))
-
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("end"))
-    return F.aggregate(spans, nothing, replace, finish)
+    # A place in UTF-8 can only be found by reading from the start, which every span would repeat.
+    wide = F.encode(text_of(text), "UTF-32").alias("wide")
+    # Span n overlaps none before it just if the n-th least of all ends is not past its start.
+    ends = F.array_prepend(F.sort_array(F.col(spans).end), 0).alias("ends")
+
+    def rewrite(given: Column) -> Column:
+        def up_to(span: Column, number: Column) -> Column:
+            done = F.get(given.ends, number)
+            gap = F.substring(given.wide, 4 * done + 1, 4 * (span.start - done))
+            kept = F.decode(F.concat(F.lit(BOM_UTF32_BE), gap), "UTF-32")
+            return F.when(span.start >= done, F.concat(kept, F.lit("["), span.kind, F.lit("]")))
+
+        rest = F.substr(text_of(text), F.array_max(given.ends) + 1)
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
+
+    return F.transform(F.array(F.struct(wide, ends)), rewrite)[0]
 
 
 def _features() -> dict[str, Column]:

@@ -79,6 +79,24 @@ def test_votes_add_spans_that_the_base_patterns_miss(spark):
     assert by_id(found.withColumn("text", pii.redacted()), "text") == list(cases.values())
 
 
+def test_overlapping_spans_are_redacted_together_and_all_else_is_kept(spark):
+    cases = [
+        ("0123456789", [("a", 1, 8), ("b", 2, 3), ("c", 5, 6)], "0[a]89"),
+        ("0123456789", [("a", 0, 4), ("b", 3, 6), ("c", 6, 10)], "[a][c]"),
+        ("\ufeff😀x\ufeffé\x00y😀", [("a", 2, 3), ("b", 6, 7)], "\ufeff😀[a]\ufeffé\x00[b]😀"),
+        ("untouched", [], "untouched"),
+    ]
+    rows = [(number, text, spans) for number, (text, spans, _) in enumerate(cases)]
+    schema = "doc_id long, text string, spans array<struct<kind string, start long, end long>>"
+    masked = spark.createDataFrame(rows, schema).withColumn("text", pii.redacted())
+    assert by_id(masked, "text") == [expected for *_, expected in cases]
+
+
+def test_a_long_list_of_addresses_is_redacted_whole(spark):
+    found = pii.find_personal_data(documents(spark, ["é someone@example.org\n" * 50_000]))
+    assert by_id(found.withColumn("text", pii.redacted()), "text") == ["é [email]\n" * 50_000]
+
+
 def test_reliabilities_are_recovered_without_labels():
     random = np.random.default_rng(0)
     truth = random.choice([-1, 1], (20_000, 1))
