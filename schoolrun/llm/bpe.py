@@ -6,7 +6,7 @@ character of its own and every token its negative rank as score, and that is byt
 
 import base64
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from schoolrun.llm.arrays import list_array, offsets_of, slices
 from schoolrun.llm.corpus import text_of, with_computed
+from schoolrun.llm.model_proto import bpe_model
 from schoolrun.llm.pretokens import BYTE_LEVEL_PATTERN, PatternSplitter
 
 # Byte b is written as U+0100 + b: all letters, so sentencepiece gives none a special meaning.
@@ -38,7 +39,7 @@ class ByteVocabulary:
             raise ValueError("every single byte needs a rank")
         if sorted(ranks.values()) != list(range(len(ranks))):
             raise ValueError("ranks must count up from 0 without gaps")
-        self.model = _serialised_model(sorted(ranks, key=ranks.get))
+        self.model = bpe_model(map(_as_piece, sorted(ranks, key=ranks.get)))
         self.split = PatternSplitter(pattern, _matches)
 
     @classmethod
@@ -154,40 +155,6 @@ def _pieces(processor: sentencepiece.SentencePieceProcessor) -> list[str]:
     return processor.id_to_piece(list(range(processor.unk_id())))
 
 
-def _serialised_model(tokens_by_rank: Iterable[bytes]) -> bytes:
-    """A ``ModelProto`` in protobuf's wire format, with the field numbers of its public schema."""
-    piece, trainer_spec, normalizer_spec = 1, 2, 3
-    content, score, kind, unknown = 1, 2, 3, 2
-    model_type, bpe = 3, 2
-    name, add_dummy_prefix, remove_extra_whitespaces, escape_whitespaces = 1, 3, 4, 5
-
-    pieces = [
-        _field(content, _as_piece(token).encode()) + _field(score, float(-rank))
-        for rank, token in enumerate(tokens_by_rank)
-    ]
-    # A model must have this piece, but as all bytes are tokens it is never used.
-    pieces.append(_field(content, b"<unk>") + _field(kind, unknown))
-    switches = (add_dummy_prefix, remove_extra_whitespaces, escape_whitespaces)
-    identity = _field(name, b"identity") + b"".join(_field(switch, 0) for switch in switches)
-    return (
-        b"".join(_field(piece, message) for message in pieces)
-        + _field(trainer_spec, _field(model_type, bpe))
-        + _field(normalizer_spec, identity)
-    )
-
-
-def _field(number: int, value: int | float | bytes) -> bytes:
-    if isinstance(value, bytes):
-        return _varint(number << 3 | 2) + _varint(len(value)) + value
-    if isinstance(value, float):
-        return _varint(number << 3 | 5) + struct.pack("<f", value)
-    return _varint(number << 3) + _varint(value)
-
-
-def _varint(value: int) -> bytes:
-    return bytes([value]) if value < 0x80 else bytes([value & 0x7F | 0x80]) + _varint(value >> 7)
-
-
 def _matches(pattern: str, text: str) -> str:
     ranks = {bytes([byte]): byte for byte in range(256)}
     matcher = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})

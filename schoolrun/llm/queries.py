@@ -19,6 +19,7 @@ from schoolrun.llm import (
     urls,
 )
 from schoolrun.llm.corpus import read_table
+from schoolrun.llm.piece_counters import load_counter
 from schoolrun.llm.pii_labelers import BASE_KINDS
 from schoolrun.llm.pretokens import vocabulary_path
 
@@ -47,7 +48,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and tokens of every document, and whether it exceeds the context."""
-    counter = token_counts.PieceCounter(vocabulary_path(COUNTING_VOCABULARY))
+    counter = load_counter(vocabulary_path(COUNTING_VOCABULARY))
     counts = token_counts.count_tokens(_texts(spark, data_dir), counter)
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 

@@ -1,21 +1,17 @@
 """Token counts without token ids: each distinct pre-token of the corpus is tokenised once."""
 
-import json
-import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Regex, Tokenizer, normalizers
 
 from schoolrun.llm.arrays import slices
 from schoolrun.llm.corpus import KEY, KEY_SCHEMA, keyed, map_batches, stored
-from schoolrun.llm.pretokens import BYTE_LEVEL_PATTERN, PatternSplitter
+from schoolrun.llm.piece_counters import PieceCounter
 
 # Longer pre-tokens are never broadcast, which bounds the size of those that are.
 MAX_COMMON_CHARS = 32
@@ -23,50 +19,6 @@ MAX_COMMON_CHARS = 32
 _PRE_TOKENS_PER_TASK = 1_000_000
 
 
-class PieceCounter:
-    """A ``tokenizers`` file, split into the step that finds pre-tokens and the one that cuts them.
-
-    Special strings in a text count as one token each, as they do in the library by default.
-    """
-
-    def __init__(self, path: str | Path):
-        self._tokenizer = Tokenizer.from_file(str(path))
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        normalised = self._tokenizer.normalizer is not None
-        if any(t.lstrip or t.rstrip or t.single_word or t.normalized and normalised for t in added):
-            raise ValueError("added tokens that are not matched literally are not supported")
-        self._specials = {token.content for token in added}
-        longest_first = sorted(self._specials, key=len, reverse=True)
-        self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-        step = json.loads(self._tokenizer.to_str())["pre_tokenizer"] or {}
-        byte_level = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-        # The library's own splitting tracks offsets and is several times slower than the pattern.
-        by_pattern = not normalised and byte_level.items() <= step.items()
-        self._splitter = PatternSplitter(BYTE_LEVEL_PATTERN, _matches) if by_pattern else None
-
-    def pre_tokens(self, text: str) -> list[str]:
-        """The pre-tokens and special strings of a text, in no particular order."""
-        parts = self._special_pattern.split(text)
-        found = parts[1::2]
-        for part in parts[::2]:
-            found += self._splitter(part) if self._splitter else self._split_by_library(part)
-        return found
-
-    def pieces(self, pre_token: str) -> int:
-        """How many tokens a pre-token becomes."""
-        if pre_token in self._specials:
-            return 1
-        if self._splitter:
-            pre_token = "".join(self._split_by_library(pre_token))
-        return len(self._tokenizer.model.tokenize(pre_token))
-
-    def _split_by_library(self, text: str) -> list[str]:
-        normaliser, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        text = text if normaliser is None else normaliser.normalize_str(text)
-        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
-
-
 def pre_token_table(docs: DataFrame, counter: PieceCounter) -> DataFrame:
     """Every distinct ``pre_token`` of the corpus with its ``occurrences`` and ``pieces``."""
     tallies = map_batches(
@@ -170,7 +122,3 @@ def _document_terms(
             .append_column("amount", pa.array(amounts, pa.int64()))
             .append_column("n_bytes", pa.array(sizes, pa.int64()))
         )
-
-
-def _matches(pattern: str, text: str) -> str:
-    return normalizers.Replace(Regex(f"(?!{pattern})(?m:.)"), "").normalize_str(text)

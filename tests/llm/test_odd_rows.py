@@ -20,6 +20,7 @@ from schoolrun.llm import (
     token_counts,
     urls,
 )
+from schoolrun.llm.piece_counters import load_counter
 from schoolrun.llm.pretokens import vocabulary_path
 from tests.llm.corpora import documents, prose
 
@@ -32,7 +33,7 @@ def languages(docs):
 
 
 def counts(docs):
-    counter = token_counts.PieceCounter(vocabulary_path(queries.COUNTING_VOCABULARY))
+    counter = load_counter(vocabulary_path(queries.COUNTING_VOCABULARY))
     return token_counts.count_tokens(docs, counter)
 
 

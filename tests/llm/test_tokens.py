@@ -8,11 +8,14 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from schoolrun.llm import bpe, queries
+from schoolrun.llm.model_proto import bpe_model
+from schoolrun.llm.piece_counters import load_counter
 from schoolrun.llm.pretokens import BYTE_LEVEL_PATTERN, vocabulary_path
-from schoolrun.llm.token_counts import PieceCounter, count_tokens, pre_token_table
+from schoolrun.llm.token_counts import count_tokens, pre_token_table
 from tests.llm.corpora import ODD_TEXTS, by_id, documents
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -36,7 +39,7 @@ def any_characters(random, count):
 
 @pytest.fixture(scope="module")
 def counter():
-    return PieceCounter(vocabulary_path(queries.COUNTING_VOCABULARY))
+    return load_counter(vocabulary_path(queries.COUNTING_VOCABULARY))
 
 
 @pytest.fixture(scope="module")
@@ -73,10 +76,25 @@ def test_the_pieces_of_the_pre_tokens_add_up(counter, tokenizer, parts):
 
 def test_a_tokenizer_with_its_own_normaliser_is_counted_too(spark, sample_texts):
     name, texts = "word_bpe_49k.json", ODD_TEXTS + sample_texts[:20]
-    counted = count_tokens(documents(spark, texts), PieceCounter(vocabulary_path(name)))
+    counted = count_tokens(documents(spark, texts), load_counter(vocabulary_path(name)))
     assert by_id(counted, "n_tokens") == library_counts(name, texts)
 
 
+def test_a_sentencepiece_model_is_counted_as_its_library_does(spark, sample_texts, random):
+    path = vocabulary_path("piece_bpe_32k.model")
+    texts = ODD_TEXTS + sample_texts[:20] + [any_characters(random, 200) for _ in range(200)]
+    library = SentencePieceProcessor(model_file=str(path))
+    counted = count_tokens(documents(spark, texts), load_counter(path), max_common=50)
+    assert by_id(counted, "n_tokens") == [len(library.encode(text or "")) for text in texts]
+
+
+def test_a_model_whose_pieces_span_words_is_refused(tmp_path):
+    path = tmp_path / "phrases.model"
+    path.write_bytes(bpe_model(["▁", "a", "a▁"]))
+    with pytest.raises(ValueError, match="span several words"):
+        load_counter(path)
+
+
 def test_each_pre_token_is_listed_once(spark, counter):
     table = pre_token_table(documents(spark, ["the the the", "the the", None]), counter)
     assert sorted(map(tuple, table.collect())) == [(" the", 3, 1), ("the", 2, 1)]
