@@ -123,13 +123,14 @@ def _packed_kmers(kmers: pa.RecordBatch) -> pa.RecordBatch:
     compress = zstandard.ZstdCompressor().compress
     order = np.argsort(kmers["bucket"], kind="stable")
     headers = np.rec.fromarrays([kmers[name].to_numpy()[order] for name in _HEADER.names], _HEADER)
-    text, offsets = kmers["text"].take(order).buffers()[2], offsets_of(headers["size"])
-    targets = kmers["bucket"].to_numpy()[order]
+    offsets, targets = offsets_of(headers["size"]).tolist(), kmers["bucket"].to_numpy()[order]
+    # A large corpus has so many buckets that packets are tiny. Plain bytes are quickest to cut.
+    headers, text = headers.tobytes(), kmers["text"].take(order).buffers()[2].to_pybytes()
     packets = (
         compress(
             (end - first).to_bytes(4, "little")
-            + headers[first:end].tobytes()
-            + text[offsets[first] : offsets[end]].to_pybytes()
+            + headers[first * _HEADER.itemsize : end * _HEADER.itemsize]
+            + text[offsets[first] : offsets[end]]
         )
         for first, end in runs(targets)
     )
