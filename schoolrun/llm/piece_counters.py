@@ -5,11 +5,15 @@ import re
 from pathlib import Path
 from typing import Protocol
 
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex, Tokenizer, normalizers
 
 from schoolrun.llm.model_proto import identity_normaliser
-from schoolrun.llm.pretokens import BYTE_LEVEL_PATTERN, PatternSplitter
+from schoolrun.llm.pretokens import BYTE_LEVEL_PATTERN, PatternSplitter, PreTokens
+
+# A special string that neither spans words nor can hide in one that has only letters.
+_WITHIN_A_WORD = re.compile(r"[^\s.,]*[^\s.,\w][^\s.,]*")
 
 # How sentencepiece writes a space.
 _SPACE = "\u2581"
@@ -19,8 +23,8 @@ _SPACED_WORD = re.compile(f"{_SPACE}+[^{_SPACE}]*|[^{_SPACE}]+")
 class PieceCounter(Protocol):
     """The pieces of a text's pre-tokens add up to its tokens, without begin or end tokens."""
 
-    def pre_tokens(self, text: str) -> list[str]:
-        """The pre-tokens and special strings of a text, in no particular order."""
+    def pre_tokens(self, texts: pa.Array) -> PreTokens:
+        """The pre-tokens and special strings of each text, in no particular order."""
 
     def pieces(self, pre_token: str) -> int:
         """How many tokens a pre-token becomes."""
@@ -49,13 +53,11 @@ class TokenizersCounter:
         # The library's own splitting tracks offsets and is several times slower than the pattern.
         by_pattern = not normalised and byte_level.items() <= step.items()
         self._splitter = PatternSplitter(BYTE_LEVEL_PATTERN, _matches) if by_pattern else None
+        self._by_word = by_pattern and all(map(_WITHIN_A_WORD.fullmatch, self._specials))
 
-    def pre_tokens(self, text: str) -> list[str]:
-        parts = self._special_pattern.split(text)
-        found = parts[1::2]
-        for part in parts[::2]:
-            found += self._splitter(part) if self._splitter else self._split_by_library(part)
-        return found
+    def pre_tokens(self, texts: pa.Array) -> PreTokens:
+        find = PreTokens.word_by_word if self._by_word else PreTokens.text_by_text
+        return find(texts, self._split)
 
     def pieces(self, pre_token: str) -> int:
         if pre_token in self._specials:
@@ -64,6 +66,13 @@ class TokenizersCounter:
             pre_token = "".join(self._split_by_library(pre_token))
         return len(self._tokenizer.model.tokenize(pre_token))
 
+    def _split(self, text: str) -> list[str]:
+        parts = self._special_pattern.split(text)
+        found = parts[1::2]
+        for part in parts[::2]:
+            found += self._splitter(part) if self._splitter else self._split_by_library(part)
+        return found
+
     def _split_by_library(self, text: str) -> list[str]:
         normaliser, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         text = text if normaliser is None else normaliser.normalize_str(text)
@@ -85,8 +94,9 @@ class SentencePieceCounter:
         if any(_SPACE in piece.lstrip(_SPACE) for piece in pieces):
             raise ValueError("pieces that span several words are not supported")
 
-    def pre_tokens(self, text: str) -> list[str]:
-        return _SPACED_WORD.findall(self._for_texts.normalize(text))
+    def pre_tokens(self, texts: pa.Array) -> PreTokens:
+        normalised = self._for_texts.normalize
+        return PreTokens.text_by_text(texts, lambda text: _SPACED_WORD.findall(normalised(text)))
 
     def pieces(self, pre_token: str) -> int:
         return len(self._for_pre_tokens.encode(pre_token))

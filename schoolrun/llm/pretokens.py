@@ -4,16 +4,25 @@ import os
 import re
 import sys
 from collections.abc import Callable
+from dataclasses import dataclass
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
+from schoolrun.llm.arrays import list_array, offsets_of
+
 # The split pattern of byte-level BPE vocabularies.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _SURROGATES = range(0xD800, 0xE000)
 _NEVER_ASSIGNED = 0xFFFF
 
+# Latin and Cyrillic letters, which every version of Unicode in use agrees on.
+_ONE_PRE_TOKEN = "^ ?[A-Za-zÀ-ÖØ-öø-ſЀ-џ]+$"
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -42,3 +51,71 @@ class PatternSplitter:
             if (as_seen := text.translate(self._unassign)) != text:
                 return [text[slice(*match.span())] for match in self._pattern.finditer(as_seen)]
         return self._pattern.findall(text, concurrent=False)
+
+
+@dataclass(frozen=True)
+class PreTokens:
+    """The pre-tokens of some texts, laid end to end as ``codes``, their places in ``distinct``."""
+
+    distinct: pa.Array
+    codes: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def text_by_text(cls, texts: pa.Array, split: Callable[[str], list[str]]) -> "PreTokens":
+        """Apply ``split`` to each text."""
+        lists = _split_each(texts, split)
+        coded = lists.flatten().dictionary_encode()
+        return cls(coded.dictionary, coded.indices.to_numpy(), lists.offsets.to_numpy())
+
+    @classmethod
+    def word_by_word(cls, texts: pa.Array, split: Callable[[str], list[str]]) -> "PreTokens":
+        """As ``text_by_text``, but faster, for a split by ``BYTE_LEVEL_PATTERN``.
+
+        No match of that pattern runs on from a word into white space, or from a letter into a stop
+        or comma. So each distinct word is split just once, and one of plain letters not at all.
+        """
+        words, firsts = _spaced_words(texts)
+        words = words.dictionary_encode()
+        is_whole = pc.match_substring_regex(words.dictionary, _ONE_PRE_TOKEN)
+        whole, others = (words.dictionary.filter(mask) for mask in (is_whole, pc.invert(is_whole)))
+        singles = list_array(np.arange(len(whole) + 1), whole)
+        parts = pa.concat_arrays([_split_each(others, split), singles])
+        places = np.empty(len(parts), np.int64)
+        places[np.argsort(np.asarray(is_whole), kind="stable")] = np.arange(len(parts))
+
+        coded = parts.flatten().dictionary_encode()
+        lists = list_array(parts.offsets, coded.indices).take(places[words.indices.to_numpy()])
+        return cls(coded.dictionary, lists.flatten().to_numpy(), lists.offsets.to_numpy()[firsts])
+
+    def owners(self) -> np.ndarray:
+        """The number of the text that each pre-token belongs to."""
+        return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
+
+
+def _split_each(texts: pa.Array, split: Callable[[str], list[str]]) -> pa.ListArray:
+    return pa.array(list(map(split, texts.to_numpy(zero_copy_only=False))), pa.list_(pa.string()))
+
+
+def _spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words with the white space before them, and where those of each text begin and end.
+
+    A stop or comma after one of a-z begins a word of its own.
+    """
+    encoded = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    data = np.frombuffer(b"".join(encoded), np.uint8)
+    # White space beyond ASCII begins with one of these bytes. No cut follows such a character.
+    solid = data > 0x20
+    solid[1:] &= data[:-1] != 0xC2
+    solid[2:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+
+    bounds = offsets_of(pc.binary_length(texts).to_numpy())
+    is_cut = np.zeros(len(data) + 1, bool)
+    before, after = data[:-1], data[1:]
+    is_space = (after == ord(" ")) | (after == ord("\n"))
+    is_stop = (after == ord(".")) | (after == ord(","))
+    is_cut[1:-1] = is_space & solid[:-1] | is_stop & (before >= ord("a")) & (before <= ord("z"))
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return words, np.searchsorted(cuts, bounds)

@@ -1,15 +1,16 @@
 """Token counts without token ids: each distinct pre-token of the corpus is tokenised once."""
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schoolrun.llm.arrays import slices
+from schoolrun.llm.arrays import offsets_of, slices
 from schoolrun.llm.corpus import KEY, KEY_SCHEMA, keyed, map_batches, stored
 from schoolrun.llm.piece_counters import PieceCounter
 
@@ -17,6 +18,7 @@ from schoolrun.llm.piece_counters import PieceCounter
 MAX_COMMON_CHARS = 32
 
 _PRE_TOKENS_PER_TASK = 1_000_000
+_SLICE_BYTES = 2**22
 
 
 def pre_token_table(docs: DataFrame, counter: PieceCounter) -> DataFrame:
@@ -75,20 +77,18 @@ def _most_common(table: DataFrame, max_common: int) -> pa.Table:
 
 
 def _tally(counter: PieceCounter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tally = Counter()
-
-    def emptied() -> pa.RecordBatch:
-        batch = pa.record_batch({"pre_token": list(tally), "occurrences": list(tally.values())})
-        tally.clear()
-        return batch
-
-    for batch in slices(batches):
-        for text in batch["text"].to_pylist():
-            tally.update(counter.pre_tokens(text))
-        if len(tally) >= _PRE_TOKENS_PER_TASK:
-            yield emptied()
-    if tally:
-        yield emptied()
+    distinct, occurrences = pa.array([], pa.string()), np.zeros(0, np.int64)
+    for batch in slices(batches, _SLICE_BYTES):
+        found = counter.pre_tokens(batch["text"])
+        merged = pa.concat_arrays([distinct, found.distinct]).dictionary_encode()
+        codes = merged.indices.to_numpy()[len(distinct) :][found.codes]
+        totals = np.bincount(codes, minlength=len(merged.dictionary))
+        totals[: len(distinct)] += occurrences
+        distinct, occurrences = merged.dictionary, totals
+        if len(distinct) >= _PRE_TOKENS_PER_TASK:
+            yield pa.record_batch({"pre_token": distinct, "occurrences": occurrences})
+            distinct, occurrences = distinct[:0], occurrences[:0]
+    yield pa.record_batch({"pre_token": distinct, "occurrences": occurrences})
 
 
 def _with_pieces(
@@ -103,22 +103,25 @@ def _document_terms(
     counter: PieceCounter, common: pa.Table, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Per document, the frequency of each rare pre-token, and a subtotal of all other tokens."""
-    pieces_of = dict(zip(common["pre_token"].to_numpy(), common["pieces"].to_numpy().tolist())).get
-    for batch in slices(batches):
-        terms = []
-        for row, text in enumerate(batch["text"].to_pylist()):
-            subtotal = 0
-            for pre_token, frequency in Counter(counter.pre_tokens(text)).items():
-                if (pieces := pieces_of(pre_token)) is None:
-                    terms.append((row, pre_token, frequency, None))
-                else:
-                    subtotal += frequency * pieces
-            terms.append((row, None, subtotal, len(text.encode())))
-        rows, pre_tokens, amounts, sizes = zip(*terms)
-        yield (
-            batch.drop_columns("text")
-            .take(pa.array(rows))
-            .append_column("pre_token", pa.array(pre_tokens, pa.string()))
-            .append_column("amount", pa.array(amounts, pa.int64()))
-            .append_column("n_bytes", pa.array(sizes, pa.int64()))
-        )
+    for batch in slices(batches, _SLICE_BYTES):
+        found, documents = counter.pre_tokens(batch["text"]), batch.drop_columns("text")
+        pieces = common["pieces"].take(pc.index_in(found.distinct, common["pre_token"]))
+        subtotals = np.diff(offsets_of(pieces.fill_null(0).to_numpy()[found.codes])[found.offsets])
+        sizes = pc.binary_length(batch["text"])
+        yield _terms(documents, pa.nulls(len(batch)), subtotals, sizes)
+
+        rare, kinds = pieces.is_null().to_numpy()[found.codes], len(found.distinct)
+        pairs, frequencies = np.unique_counts(found.owners()[rare] * kinds + found.codes[rare])
+        rows, codes = np.divmod(pairs, kinds)
+        pre_tokens = found.distinct.take(codes)
+        yield _terms(documents.take(rows), pre_tokens, frequencies, pa.nulls(len(rows)))
+
+
+def _terms(
+    documents: pa.RecordBatch, pre_tokens: pa.Array, amounts: np.ndarray, sizes: pa.Array
+) -> pa.RecordBatch:
+    return (
+        documents.append_column("pre_token", pre_tokens.cast(pa.string()))
+        .append_column("amount", pa.array(amounts, pa.int64()))
+        .append_column("n_bytes", sizes.cast(pa.int64()))
+    )

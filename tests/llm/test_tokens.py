@@ -3,8 +3,12 @@
 import base64
 import hashlib
 import struct
+import sys
+from itertools import pairwise, product
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +18,7 @@ from tokenizers import Tokenizer
 from schoolrun.llm import bpe, queries
 from schoolrun.llm.model_proto import bpe_model
 from schoolrun.llm.piece_counters import load_counter
-from schoolrun.llm.pretokens import BYTE_LEVEL_PATTERN, vocabulary_path
+from schoolrun.llm.pretokens import BYTE_LEVEL_PATTERN, PreTokens, vocabulary_path
 from schoolrun.llm.token_counts import count_tokens, pre_token_table
 from tests.llm.corpora import ODD_TEXTS, by_id, documents
 
@@ -32,6 +36,11 @@ def library_counts(name, texts):
     return [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
 
 
+def listed(found):
+    pre_tokens = found.distinct.take(found.codes).to_pylist()
+    return [pre_tokens[first:end] for first, end in pairwise(found.offsets)]
+
+
 def any_characters(random, count):
     pools = [range(0x80), range(0x80, 0x3000), range(0xE000, 0x34000), b"  '\nstdre12"]
     return "".join(chr(random.choice(random.choice(pools))) for _ in range(count))
@@ -71,7 +80,27 @@ def test_counts_do_not_depend_on_where_the_join_is_split(spark, counter, random,
 @given(st.lists(st.text(max_size=8) | st.sampled_from([" ", "\n", "'s", "<|endoftext|>"])))
 def test_the_pieces_of_the_pre_tokens_add_up(counter, tokenizer, parts):
     text = "".join(parts)
-    assert sum(map(counter.pieces, counter.pre_tokens(text))) == len(tokenizer.encode(text))
+    [pre_tokens] = listed(counter.pre_tokens(pa.array([text])))
+    assert sum(map(counter.pieces, pre_tokens)) == len(tokenizer.encode(text))
+
+
+def test_splitting_word_by_word_finds_the_same_around_every_kind_of_white_space():
+    split = regex.compile(BYTE_LEVEL_PATTERN).findall
+    spaces = [space for space in map(chr, range(sys.maxunicode + 1)) if space.isspace()]
+    alphabets = ([space, "", " ", "\n", "s", "'", ".", "é", "—"] for space in spaces)
+    texts = ["".join(parts) for symbols in alphabets for parts in product(symbols, repeat=4)]
+    texts += [f"a{chr(point)}a, " for point in range(0x500)]
+    assert listed(PreTokens.word_by_word(pa.array(texts), split)) == list(map(split, texts))
+
+
+@pytest.mark.parametrize("special", ["two words", "stop", "e.g"])
+def test_special_strings_are_found_across_and_within_words(tmp_path, special):
+    tokenizer = Tokenizer.from_file(str(vocabulary_path(queries.COUNTING_VOCABULARY)))
+    tokenizer.add_special_tokens([special])
+    tokenizer.save(str(tmp_path / "extended.json"))
+    counter, text = load_counter(tmp_path / "extended.json"), "unstoppable, e.g. two words"
+    [pre_tokens] = listed(counter.pre_tokens(pa.array([text])))
+    assert sum(map(counter.pieces, pre_tokens)) == len(tokenizer.encode(text))
 
 
 def test_a_tokenizer_with_its_own_normaliser_is_counted_too(spark, sample_texts):
