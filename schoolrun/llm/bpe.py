@@ -5,6 +5,7 @@ character of its own and every token its negative rank as score, and that is byt
 """
 
 import base64
+import codecs
 import struct
 from collections.abc import Iterator
 from functools import partial
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from schoolrun.llm.arrays import list_array, offsets_of, slices
 from schoolrun.llm.corpus import text_of, with_computed
 from schoolrun.llm.model_proto import bpe_model
-from schoolrun.llm.pretokens import BYTE_LEVEL_PATTERN, PatternSplitter
+from schoolrun.llm.pretokens import BYTE_LEVEL_PATTERN, PatternSplitter, PreTokens
 
 # Byte b is written as U+0100 + b: all letters, so sentencepiece gives none a special meaning.
 _BYTE_TO_CHARACTER = "".join(map(chr, range(0x100, 0x200)))
@@ -40,7 +41,8 @@ class ByteVocabulary:
         if sorted(ranks.values()) != list(range(len(ranks))):
             raise ValueError("ranks must count up from 0 without gaps")
         self.model = bpe_model(map(_as_piece, sorted(ranks, key=ranks.get)))
-        self.split = PatternSplitter(pattern, _matches)
+        self._split = PatternSplitter(pattern, _matches)
+        self._by_word = pattern == BYTE_LEVEL_PATTERN
 
     @classmethod
     def from_file(cls, path: str | Path, pattern: str = BYTE_LEVEL_PATTERN) -> "ByteVocabulary":
@@ -48,6 +50,11 @@ class ByteVocabulary:
         lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
+    def pre_tokens(self, texts: pa.Array) -> PreTokens:
+        """The matches of the split pattern in each text."""
+        find = PreTokens.word_by_word if self._by_word else PreTokens.text_by_text
+        return find(texts, self._split)
+
     def processor(self) -> sentencepiece.SentencePieceProcessor:
         """The model, loaded."""
         return sentencepiece.SentencePieceProcessor(model_proto=self.model)
@@ -97,32 +104,29 @@ class _EncodedPreTokens(dict):
         self._merge = processor.encode
         self._ids = {piece: rank for rank, piece in enumerate(_pieces(processor))}
 
-    def learn(self, pre_tokens: set[str]) -> None:
+    def ids_of(self, distinct: pa.Array) -> pa.ListArray:
         if len(self) > _REMEMBERED_PRE_TOKENS:
             self.clear()
-        new = list(pre_tokens.difference(self))
-        mapped = [_as_piece(pre_token.encode()) for pre_token in new]
+        pre_tokens = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        new = [pre_token for pre_token in pre_tokens if pre_token not in self]
+        mapped = list(map(_as_piece, new))
         for pre_token, piece, ids in zip(new, mapped, self._merge(mapped, num_threads=1)):
             # A pre-token that is a token stays whole, even if no merges lead to it.
             ids = [self._ids[piece]] if piece in self._ids else ids
             self[pre_token] = struct.pack(f"<{len(ids)}I", *ids)
+        return _unpack(list(map(self.__getitem__, pre_tokens)))
 
 
 def _encode(
     vocabulary: ByteVocabulary, packed: bool, batches: Iterator[pa.Array]
 ) -> Iterator[pa.RecordBatch]:
     known = _EncodedPreTokens(vocabulary.processor())
-    for texts in slices(batches, 2**18):
-        documents = list(map(vocabulary.split, texts.to_pylist()))
-        known.learn(set().union(*documents))
-        joined = [b"".join(map(known.__getitem__, document)) for document in documents]
-        ids = _unpack(joined)
-        yield pa.record_batch(
-            {
-                "token_ids": pa.array(joined, pa.binary()) if packed else ids,
-                "n_tokens": ids.value_lengths().cast(pa.int64()),
-            }
-        )
+    for texts in slices(batches):
+        found = vocabulary.pre_tokens(texts)
+        parts = known.ids_of(found.distinct).take(found.codes)
+        ids = list_array(parts.offsets.to_numpy()[found.offsets], parts.flatten())
+        n_tokens = ids.value_lengths().cast(pa.int64())
+        yield pa.record_batch({"token_ids": _pack(ids) if packed else ids, "n_tokens": n_tokens})
 
 
 def _token_bytes(vocabulary: ByteVocabulary) -> pa.Array:
@@ -139,6 +143,11 @@ def _decode(tokens: pa.Array, given: pa.Array) -> pa.Array:
     return pc.if_else(given.is_null(), None, pc.binary_join(list_array(offsets, parts), b""))
 
 
+def _pack(ids: pa.ListArray) -> pa.Array:
+    rows = np.split(ids.flatten().to_numpy().astype(_ID), ids.offsets.to_numpy()[1:-1])
+    return pa.array([row.tobytes() for row in rows], pa.binary())
+
+
 def _unpack(packed: list[bytes]) -> pa.ListArray:
     sizes = np.fromiter(map(len, packed), np.int64, len(packed))
     if (sizes % _ID.itemsize).any():
@@ -148,7 +157,7 @@ def _unpack(packed: list[bytes]) -> pa.ListArray:
 
 
 def _as_piece(token: bytes) -> str:
-    return token.decode("latin-1").translate(_BYTE_TO_CHARACTER)
+    return codecs.charmap_decode(token, "strict", _BYTE_TO_CHARACTER)[0]
 
 
 def _pieces(processor: sentencepiece.SentencePieceProcessor) -> list[str]:
