@@ -56,9 +56,12 @@ def previous(value: Column) -> Running:
 
 
 def following(value: Column) -> Running:
-    """A non-null value as it is on the next row."""
+    """A value as it is on the next row on which it is not null."""
     return Running(
-        value, lambda values, ordered: F.lead(values).over(ordered), F.min_by, F.coalesce
+        value,
+        scan=lambda values, ordered: _lead_ignoring_nulls(values).over(ordered),
+        summarise=lambda values, order: F.min_by(values, F.when(values.isNotNull(), order)),
+        combine=F.coalesce,
     )
 
 
@@ -66,16 +69,22 @@ def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    segment: Sequence[Column],
+    segment: Sequence[Column | str],
     columns: Mapping[str, Running],
+    at_cuts: DataFrame | None = None,
 ) -> DataFrame:
     """Add running columns over each group of non-null ``keys``, in ascending ``order``.
 
     The ``segment`` expressions must not be null and must never decrease along the order. Leave
     them out only for groups known to be small. With segments, ``rows`` is read twice, so it
-    should come from a stored table.
+    should come from a stored table. Successive calls share one shuffle and sort if they give the
+    segment by its column's name.
+
+    A group within one segment has nothing to carry. So if ``at_cuts`` gives the rows of all other
+    groups, as ``groups_at_cuts`` does, only those are summarised and ``rows`` is read once.
     """
-    cuts = {f"_segment_{index}": cut for index, cut in enumerate(segment)}
+    cuts = [cut if isinstance(cut, str) else f"_segment_{n}" for n, cut in enumerate(segment)]
+    computed = {name: cut for name, cut in zip(cuts, segment) if isinstance(cut, Column)}
     place = [*keys, *cuts]
     within = Window.partitionBy(*place).orderBy(*order)
 
@@ -85,16 +94,21 @@ def with_running(
     if not cuts:
         return rows.withColumns({name: result(run, F.lit(None)) for name, run in columns.items()})
 
-    segmented = rows.withColumns(cuts)
-    summaries = segmented.groupBy(*place).agg(
+    segmented = rows.withColumns(computed)
+    carrying = segmented if at_cuts is None else at_cuts.withColumns(computed)
+    summaries = carrying.groupBy(*place).agg(
         *(run.summarise(run.value, F.struct(*order)).alias(name) for name, run in columns.items())
     )
     across = Window.partitionBy(*keys).orderBy(*cuts)
     of_others = (run.scan(F.col(name), across).alias(name) for name, run in columns.items())
     carried = summaries.select(*place, F.struct(*of_others).alias("_carried"))
     results = {name: result(run, F.col("_carried")[name]) for name, run in columns.items()}
-    # The window needs the rows shuffled by segment anyway, so the join shares that shuffle.
-    joined = segmented.join(carried.hint("shuffle_hash"), place)
+    if at_cuts is None:
+        # The window needs the rows shuffled by segment anyway, so the join shares that shuffle.
+        joined = segmented.join(carried.hint("shuffle_hash"), place)
+    else:
+        # Only the groups at the two ends of a segment have summaries, however many rows it holds.
+        joined = segmented.join(carried.hint("broadcast"), place, "left")
     return joined.withColumns(results).select(*dict.fromkeys([*rows.columns, *columns]))
 
 
@@ -107,5 +121,19 @@ def in_even_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return materialize(ranged.withColumn("segment", F.spark_partition_id()))
 
 
+def groups_at_cuts(ranged: DataFrame, key: str) -> DataFrame:
+    """All rows of the groups that open a segment of ``in_even_segments``.
+
+    The segments are ranges of ``key``, so no other group can lie in more than one of them.
+    """
+    openers = ranged.groupBy("segment").agg(F.min(key).alias(key))
+    return ranged.join(openers.select(key).hint("broadcast"), key, "semi")
+
+
 def _earlier(ordered: WindowSpec) -> WindowSpec:
     return ordered.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _lead_ignoring_nulls(values: Column) -> Column:
+    """SQL's ``lead(values) IGNORE NULLS``, for which ``F.lead`` has no argument."""
+    return F.call_function("lead", values, F.lit(1), F.lit(None), F.lit(True))

@@ -20,6 +20,7 @@ from schoolrun.operators.decoding import (
 )
 from schoolrun.operators.running import (
     following,
+    groups_at_cuts,
     in_even_segments,
     previous,
     running_sum,
@@ -123,9 +124,7 @@ class IncidentHistory:
         reports = decode_messages(messages.withColumn("valid_from", F.col("arrived_at")), *_REPORT)
         with scratch_scope(self.table.spark):
             reports = materialize(reports.where(has_number()))
-            stored = materialize(self.table.lookup(reports, _INCIDENT))
-            versions = _versions(stored.select(*_REPORT).union(reports).distinct())
-            changed = versions.select(stored.columns).subtract(stored)
+            changed = _versions(self.table.fetch(reports, _INCIDENT), reports)
             # Sorted files let later lookups skip the incidents that they are not about.
             self.table.append(changed.sortWithinPartitions(*_INCIDENT), **notes)
         return self
@@ -146,15 +145,46 @@ class IncidentHistory:
         return self.read().where((F.col("valid_from") <= time) & ~superseded)
 
 
-def _versions(reports: DataFrame) -> DataFrame:
-    """Number the reports that change something, and end each where the next starts."""
-    stated, segment = F.struct(*INCIDENT_VALUES), [F.col("segment")]
-    ranged = in_even_segments(reports, _INCIDENT, _AS_ARRIVED)
-    compared = with_running(ranged, _INCIDENT, _AS_ARRIVED, segment, {"repeats": previous(stated)})
-    compared = materialize(compared.withColumn("repeats", stated.eqNullSafe(F.col("repeats"))))
-    spans = {"version_no": running_sum(F.lit(1)), "valid_to": following(F.col("valid_from"))}
-    versions = with_running(compared.where("NOT repeats"), _INCIDENT, _AS_ARRIVED, segment, spans)
-    return versions.unionByName(compared.where("repeats"), allowMissingColumns=True)
+def _versions(stored: DataFrame, reports: DataFrame) -> DataFrame:
+    """Number the reports that change something, and end each where the next starts.
+
+    Returns each report once, and those of ``stored`` only if their number or end has moved.
+    """
+    arrival, stated, is_new, changes = map(F.col, ("arrival", "stated", "is_new", "changes"))
+    known = stored.withColumn("is_new", F.lit(False)).unionByName(
+        reports.withColumn("is_new", F.lit(True)), allowMissingColumns=True
+    )
+    ranged = in_even_segments(known, _INCIDENT, _AS_ARRIVED)
+    placed, at_cuts = _placed(ranged), _placed(groups_at_cuts(ranged, "incident_no"))
+    # The copies of a report follow one another in this order, and the stored one comes first.
+    order, segment = ["arrival", "stated", "is_new"], ["segment"]
+
+    def compared(rows: DataFrame) -> DataFrame:
+        before = {"arrival_before": previous(arrival), "stated_before": previous(stated)}
+        is_copy = ~changes & arrival.eqNullSafe(F.col("arrival_before"))
+        return (
+            with_running(rows, _INCIDENT, order, segment, before, at_cuts)
+            .withColumn("changes", ~stated.eqNullSafe(F.col("stated_before")))
+            .where(~is_copy)
+        )
+
+    spans = {
+        "changes_so_far": running_sum(changes.cast("long")),
+        "next_change": following(F.when(changes, arrival)),
+    }
+    spanned = with_running(compared(placed), _INCIDENT, order, segment, spans, compared(at_cuts))
+    number = F.when(changes, F.col("changes_so_far"))
+    end = F.when(changes, F.col("next_change.valid_from"))
+    unmoved = number.eqNullSafe(F.col("version_no")) & end.eqNullSafe(F.col("valid_to"))
+    return spanned.where(is_new | ~unmoved).select(
+        *_INCIDENT, "arrival.*", "stated.*", number.alias("version_no"), end.alias("valid_to")
+    )
+
+
+def _placed(ranged: DataFrame) -> DataFrame:
+    """Reports with when they came and what they state, shuffled once to compare and to number."""
+    parts = {"arrival": F.struct(*_AS_ARRIVED), "stated": F.struct(*INCIDENT_VALUES)}
+    return ranged.repartition(*_INCIDENT, "segment").withColumns(parts)
 
 
 @query

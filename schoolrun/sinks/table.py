@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from schoolrun.files import Folder
 from schoolrun.operators.ranking import latest
-from schoolrun.scratch import BROADCAST_BYTES, size_as_text
+from schoolrun.scratch import BROADCAST_BYTES, materialize, size_as_text
 from schoolrun.session import FEW_PARTITIONS, PARQUET_TIMES, default_settings
 
 # This many writes to one partition are packed into a single write of the next tier.
@@ -112,6 +112,14 @@ class Table:
         wanted = rows.select(*on).hint("broadcast" if size <= BROADCAST_BYTES else "merge")
         return self._resolved(stored.join(wanted, list(on), "semi")).select(self._schema.names)
 
+    def fetch(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """What ``lookup`` finds, stored for several reads.
+
+        Nothing is stored for a new table, so that the optimizer can drop every join with it.
+        """
+        found = self.lookup(rows, on)
+        return materialize(found) if self._folders() else found
+
     def partitions(self) -> set[str]:
         """The values of the partition column that have rows."""
         return {_partition_of(folder) for folder in self._folders() if self._partition_by}

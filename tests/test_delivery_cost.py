@@ -1,4 +1,7 @@
-"""A delivery of one row must not shuffle or rewrite the thousands that are stored."""
+"""A delivery of one row must not shuffle or rewrite the thousands that are stored.
+
+Nor may a large delivery be read or shuffled over and over.
+"""
 
 import pytest
 
@@ -8,14 +11,28 @@ from tests.samples import at, line, message, record, write_tables
 STORED = 2_000
 
 
-def rows_moved_by_stage(spark):
-    """The rows that each recent stage has shuffled or written, from Spark's own task metrics."""
+def recent_stages(spark):
+    """Spark's own task metrics for each recent stage, by its number."""
     context, jvm = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm
     context.listenerBus().waitUntilEmpty()
     no_quantiles = spark.sparkContext._gateway.new_array(jvm.double, 0)
     stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
     listed = jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages.take(300))
-    return {each.stageId(): each.shuffleWriteRecords() + each.outputRecords() for each in listed}
+    return {each.stageId(): each for each in listed}
+
+
+def rows_moved_by_stage(spark):
+    """The rows that each recent stage has shuffled or written."""
+    stages = recent_stages(spark).items()
+    return {number: each.shuffleWriteRecords() + each.outputRecords() for number, each in stages}
+
+
+def stages_of(spark, name, data_dir, store):
+    """The stages that a query runs to bring its store up to date."""
+    before = max(recent_stages(spark), default=-1)
+    named_queries()[name](spark, data_dir, store)
+    stages = recent_stages(spark).items()
+    return [each for number, each in stages if number > before and each.numCompleteTasks()]
 
 
 def tables_of(names, time):
@@ -51,3 +68,9 @@ def test_one_row_costs_little(spark, tmp_path, output, name):
 
     assert rows_moved(list(map(str, range(STORED))), "09:00") >= STORED
     assert 0 < rows_moved(["7"], "10:00") < 100
+
+
+def test_history_shuffles_a_report_only_to_cut_and_to_number_it(spark, tmp_path, output):
+    data_dir = write_tables(tmp_path, **tables_of(list(map(str, range(STORED))), "09:00"))
+    stages = stages_of(spark, "incident_history", data_dir, output)
+    assert STORED <= sum(each.shuffleWriteRecords() for each in stages) < 2.1 * STORED

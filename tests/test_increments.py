@@ -90,6 +90,35 @@ def test_a_message_loaded_late_turns_a_repeat_into_a_version(spark, output):
     assert rows_of(spans) == [(1, at(days[1])), (2, at(days[2])), (3, None)]
 
 
+def test_history_of_a_crowded_incident_with_copies_and_nulls(spark, output):
+    start = at("2024-01-04")
+    # Made-up reports. The long run of an unreadable delay fills a whole segment with repeats.
+    delays = ["5", "9", "9", *["soon"] * 80, "5", "5", "soon"]
+    times = [start + timedelta(minutes=n) for n in range(len(delays))]
+    sent = [
+        message(line(incident_no="7", delay_text=delay, company_text=""), time)
+        for delay, time in zip(delays, times)
+    ]
+    undated = [message(line(incident_no="8", delay_text=delay), None) for delay in "12"]
+    odd = [*undated, message(line(incident_no="8"), start), message(None), message(line())]
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        for increment in ([], sent[::2] * 2, sent + odd + sent[:9]):
+            history = IncidentHistory(spark, output).extend(messages(spark, increment))
+
+    assert rows_of(history.read().select("incident_no", "version_no", "valid_to", "delay_min")) == [
+        ("7", 1, times[1], 5),
+        ("7", 2, times[3], 9),
+        ("7", 3, times[83], None),
+        ("7", 4, times[85], 5),
+        ("7", 5, None, None),
+        ("8", 1, None, 1),
+        ("8", 2, start, 2),
+        ("8", 3, None, 10),
+    ]
+    written = history.table.log().count()
+    assert history.extend(messages(spark, sent + odd)).table.log().count() == written
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -18,6 +18,7 @@ from schoolrun.operators.groups import with_group_figures
 from schoolrun.operators.ranking import rank_all, top_k
 from schoolrun.operators.running import (
     following,
+    groups_at_cuts,
     in_even_segments,
     max_before,
     previous,
@@ -71,6 +72,25 @@ def test_one_group_with_one_time_is_still_cut_evenly(spark):
     assert max(map(segments.count, set(segments))) < 450
 
 
+def test_only_the_groups_at_cuts_need_to_carry_values(spark):
+    rows = spark.range(900).selectExpr(
+        "if(id BETWEEN 200 AND 699, 100, id DIV 2) AS key", "id", "if(id % 330 = 0, id, NULL) AS x"
+    )
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ranged = in_even_segments(rows, ["key"], ["id"])
+    at_cuts = groups_at_cuts(ranged, "key")
+    wanted = {"place": running_sum(F.lit(1)), "next_x": following(F.col("x"))}
+    found = with_running(ranged, ["key"], ["id"], ["segment"], wanted, at_cuts).drop("segment")
+
+    given_rows, expected = rows_of(rows), []
+    for key, n, x in given_rows:
+        group = [(m, y) for other, m, y in given_rows if other == key]
+        next_x = next((y for m, y in group if m > n and y is not None), None)
+        expected.append((key, n, x, sum(m <= n for m, _ in group), next_x))
+    assert rows_of(found) == expected
+    assert rows_of(at_cuts.groupBy("key").count()) == [(0, 2), (100, 500)]
+
+
 @few_examples
 @given(st.dictionaries(st.text("ab É𝔸ｚ", max_size=3), st.integers(0, 3)))
 def test_rankings_go_by_points_then_code_point(spark, points):
