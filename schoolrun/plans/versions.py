incident_history: read and decode each delivery once

Symptom: Catching up scanned the whole raw feed once for its time span and once more for every increment.
Evidence: Filters and column pruning do not reach the source of a micro-batch, so three stages each read all 1,163,416 messages with every column.
Fix: Decode on the stream, store the reports once while observing their time span, and cut increments from that copy with a time filter that Parquet can skip by.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 983 -> 598 s, shuffle 6.20 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 2.39 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 269 -> 235 MB; at 6 GB of input CPU 3888 -> 2058 s, shuffle 36.54 -> 13.87 GB, spill 0.00 -> 0.00 GB, read 25.05 -> 14.15 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 949 -> 615 s, shuffle 6.20 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 2.41 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 269 -> 235 MB.

@@ -4,6 +4,7 @@ Lines with the same non-empty incident number are versions of one incident. An i
 only the rows that it changes, however long the table has grown.
 """
 
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -119,11 +120,13 @@ class IncidentHistory:
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path, _HISTORY, key=[*_INCIDENT, "message_id"])
 
-    def extend(self, messages: DataFrame, **notes: Any) -> "IncidentHistory":
-        """Apply messages, in any order and any number of times, and commit ``notes`` with them."""
-        reports = decode_messages(messages.withColumn("valid_from", F.col("arrived_at")), *_REPORT)
+    def extend(self, messages: DataFrame, decoded: bool = False, **notes: Any) -> "IncidentHistory":
+        """Apply messages, in any order and any number of times, and commit ``notes`` with them.
+
+        ``decoded`` ones are part of a delivery that ``catch_up`` has decoded and stored as a whole.
+        """
         with scratch_scope(self.table.spark):
-            reports = materialize(reports.where(has_number()))
+            reports = messages if decoded else materialize(_reports(messages))
             changed = _versions(self.table.fetch(reports, _INCIDENT), reports)
             # Sorted files let later lookups skip the incidents that they are not about.
             self.table.append(changed.sortWithinPartitions(*_INCIDENT), **notes)
@@ -131,7 +134,8 @@ class IncidentHistory:
 
     def catch_up(self, messages: DataFrame, increments: int = 1) -> "IncidentHistory":
         """Apply the messages that a stream has gained, in some increments of arrival time."""
-        load_new_rows(messages, self.table, self.extend, "arrived_at", increments)
+        extend = partial(self.extend, decoded=True)
+        load_new_rows(_reports(messages), self.table, extend, "valid_from", increments, store=True)
         return self
 
     def read(self) -> DataFrame:
@@ -145,6 +149,12 @@ class IncidentHistory:
         return self.read().where((F.col("valid_from") <= time) & ~superseded)
 
 
+def _reports(messages: DataFrame) -> DataFrame:
+    """What the messages that name an incident state, and since when."""
+    reports = decode_messages(messages.withColumn("valid_from", F.col("arrived_at")), *_REPORT)
+    return reports.where(has_number())
+
+
 def _versions(stored: DataFrame, reports: DataFrame) -> DataFrame:
     """Number the reports that change something, and end each where the next starts.
 

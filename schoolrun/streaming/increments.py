@@ -2,33 +2,50 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from schoolrun.scratch import materialize
 from schoolrun.sinks.table import Table
 from schoolrun.streaming.run import Run
 
 
 def load_new_rows(
-    stream: DataFrame, table: Table, apply: Callable[..., object], clock: str, increments: int = 1
+    stream: DataFrame,
+    table: Table,
+    apply: Callable[..., object],
+    clock: str,
+    increments: int = 1,
+    store: bool = False,
 ) -> None:
     """Pass what a stream has gained since the last load to ``apply(rows, position=...)``, and end.
 
     Spark's checkpoint tells what is new, by file or offset, so rows may bear any time. They are
     applied in ``increments`` equally long periods of the non-null column ``clock``. ``apply`` must
     commit the position to ``table``, so that a load that was stopped repeats no increment.
+
+    Each use of a delivery reads and computes all of it anew, since no filter reaches the stream's
+    source. With ``store`` that happens once, and increments are read from a stored copy, in which
+    Spark can skip the other periods.
     """
     micros = F.unix_micros(clock)
+    span = F.min(micros).alias("first"), F.max(micros).alias("last")
 
     def deliver(rows: DataFrame, delivery: int) -> None:
-        first, last = rows.agg(F.min(micros), F.max(micros)).first()
+        if store:
+            written = Observation()
+            rows = materialize(rows.observe(written, *span))
+            first, last = written.get["first"], written.get["last"]
+        else:
+            first, last = rows.agg(*span).first()
         if first is None:
             return
         for step in range(1, increments + 1):
             until = first + (last - first) * step // increments
             if not table.has_reached([delivery, until]):
                 _, after = max(table.notes.get("position", []), [delivery, first - 1])
-                apply(rows.where(micros.between(after + 1, until)), position=[delivery, until])
+                period = (F.timestamp_micros(F.lit(end)) for end in (after + 1, until))
+                apply(rows.where(F.col(clock).between(*period)), position=[delivery, until])
 
     with Run(table.spark, table.path) as run:
         run.handle(stream, "load", deliver)

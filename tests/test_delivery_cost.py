@@ -4,9 +4,11 @@ Nor may a large delivery be read or shuffled over and over.
 """
 
 import pytest
+from pyspark.sql import functions as F
 
 from schoolrun.catalog import named_queries
-from tests.samples import at, line, message, record, write_tables
+from schoolrun.plans.versions import IncidentHistory
+from tests.samples import Inbox, at, line, message, record, write_tables
 
 STORED = 2_000
 
@@ -44,6 +46,26 @@ def tables_of(names, time):
     }
 
 
+def counting(stream):
+    """The stream, and a count of how often its rows have been read."""
+    reads = stream.sparkSession.sparkContext.accumulator(0)
+
+    def count_row():
+        reads.add(1)
+        return True
+
+    return stream.where(F.udf(count_row, "boolean").asNondeterministic()()), reads
+
+
+def feed_of_four_hours(spark, folder):
+    """A stream of ``STORED`` different incidents, in one file for each hour of arrival."""
+    inbox = Inbox(spark, folder)
+    for hour in range(10, 14):
+        names = [f"{hour}-{n}" for n in range(STORED // 4)]
+        inbox.deliver(tables_of(names, f"{hour}:00")["feed_messages"])
+    return inbox.stream()
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -74,3 +96,14 @@ def test_history_shuffles_a_report_only_to_cut_and_to_number_it(spark, tmp_path,
     data_dir = write_tables(tmp_path, **tables_of(list(map(str, range(STORED))), "09:00"))
     stages = stages_of(spark, "incident_history", data_dir, output)
     assert STORED <= sum(each.shuffleWriteRecords() for each in stages) < 2.1 * STORED
+
+
+def test_history_reads_the_feed_once_for_all_increments(spark, tmp_path, output):
+    feed, reads = counting(feed_of_four_hours(spark, tmp_path))
+    before = max(recent_stages(spark), default=-1)
+    history = IncidentHistory(spark, output).catch_up(feed, increments=2)
+    stages = [each for number, each in recent_stages(spark).items() if number > before]
+
+    assert reads.value == history.read().count() == STORED
+    # Once to decode, twice to cut, three times to number, and the later half twice to look it up.
+    assert sum(each.inputRecords() for each in stages) <= 7 * STORED

@@ -119,6 +119,48 @@ def test_history_of_a_crowded_incident_with_copies_and_nulls(spark, output):
     assert history.extend(messages(spark, sent + odd)).table.log().count() == written
 
 
+def odd_deliveries():
+    """Made-up deliveries: no rows, no incidents, and then copies and nulls among good messages."""
+    first = report_of("7", "2024-01-04", "2024-01-04", updated_text="2024-01-04T09:00:00.0")
+    # The two increments of the last delivery meet between these two messages.
+    at_cut = report_of("8", "2024-01-04", "2024-01-05", company_text="", delay_text="soon")
+    after_cut = report_of("8", "2024-01-04", "2024-01-05T00:00:00.000001", company_text="")
+    last = report_of("7", "2024-01-04", "2024-01-06", delay_text="5")
+    undated = [message(line(incident_no="9"), None), message("a;b", None)]
+    rejects = [message(None), message(line()), message(line("never", incident_no="7"))]
+    return [], undated, rejects, [last, first, *undated, after_cut, first, at_cut, last]
+
+
+def test_history_catches_up_with_odd_deliveries(spark, tmp_path, output):
+    inbox = Inbox(spark, tmp_path)
+    for delivery in odd_deliveries():
+        assert IncidentHistory(spark, output).read().isEmpty()
+        inbox.deliver(delivery)
+        history = IncidentHistory(spark, output).catch_up(inbox.stream(), increments=2)
+
+    assert rows_of(history.read().select("incident_no", "version_no", "valid_to", "delay_min")) == [
+        ("7", 1, at("2024-01-06"), 10),
+        ("7", 2, None, 5),
+        ("8", 1, at("2024-01-05T00:00:00.000001"), None),
+        ("8", 2, None, 10),
+    ]
+
+
+def test_history_that_stopped_between_increments_resumes(spark, tmp_path, output, monkeypatch):
+    inbox, extend = Inbox(spark, tmp_path), IncidentHistory.extend
+    inbox.deliver(odd_deliveries()[-1])
+
+    def extend_then_fail(history, rows, **notes):
+        extend(history, rows, **notes)
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(IncidentHistory, "extend", extend_then_fail)
+        IncidentHistory(spark, output).catch_up(inbox.stream(), increments=2)
+    assert IncidentHistory(spark, output).read().count() == 2
+    assert IncidentHistory(spark, output).catch_up(inbox.stream(), 3).read().count() == 4
+
+
 @pytest.mark.parametrize(
     "name",
     [
