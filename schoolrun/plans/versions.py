incident_upsert: read and screen each feed delivery once

Symptom: Merging the feed scanned all raw messages once for their time span and once more for every increment, each with its own quarantine write.
Evidence: Three stages each read all 1,163,416 messages, because an increment's time filter cannot reach the source of a micro-batch.
Fix: Decode a delivery once, quarantine its rejects once, and merge the increments from the decoded rows, which are cached on the executors' disks instead of in memory.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 444 -> 442 s, shuffle 0.94 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 3.13 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 1690 -> 1694 s, shuffle 5.61 -> 5.61 GB, spill 2.57 -> 3.47 GB, read 28.94 -> 18.67 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 1040 -> 1007 MB; with hot keys, at 1 GB of input CPU 437 -> 426 s, shuffle 0.94 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 3.13 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -4,9 +4,12 @@ Lines with the same non-empty incident number are versions of one incident. An i
 only the rows that it changes, however long the table has grown.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +41,7 @@ _SOURCE = ("origin", "file_name", "sequence_no")
 _PRECEDENCE = ("updated_at", *_SOURCE)
 
 _INCIDENT = ("incident_no",)
+_STATED = (*_INCIDENT, *INCIDENT_VALUES)
 _AS_ARRIVED = ("valid_from", "message_id")
 _REPORT = (*_INCIDENT, *_AS_ARRIVED, *INCIDENT_VALUES)
 
@@ -67,17 +71,20 @@ class CurrentIncidents:
             F.col("line_no").alias("sequence_no"),
             F.col("line_text").cast("binary").alias("payload"),
         )
-        return self._merge(sourced)
-
-    def merge_feed(self, messages: DataFrame, **notes: Any) -> "CurrentIncidents":
-        """Merge topic messages, and commit ``notes`` with them."""
-        sourced = messages.select(
-            F.lit("feed").alias("origin"),
-            F.lit("").alias("file_name"),
-            F.col("message_id").alias("sequence_no"),
-            "payload",
-        )
-        return self._merge(sourced, **notes)
+        with self._screened(_triaged(sourced)) as triaged:
+            return self._merge(triaged)
+
+    def merge_feed(
+        self, messages: DataFrame, decoded: bool = False, **notes: Any
+    ) -> "CurrentIncidents":
+        """Merge topic messages, and commit ``notes`` with them.
+
+        ``decoded`` ones are part of a delivery that ``catch_up`` has decoded and screened already.
+        """
+        if decoded:
+            return self._merge(messages, **notes)
+        with self._screened(_triaged(_from_feed(messages))) as triaged:
+            return self._merge(triaged, **notes)
 
     def catch_up(
         self, lines: DataFrame, messages: DataFrame, increments: int = 1
@@ -85,28 +92,26 @@ class CurrentIncidents:
         """Merge what two streams have gained: export lines, then messages in some increments."""
         with Run(self.table.spark, self.table.path) as run:
             run.handle(lines, "export", lambda delivered, _: self.merge_export(delivered))
-        load_new_rows(messages, self.table, self.merge_feed, "arrived_at", increments)
+        triaged = _triaged(_from_feed(messages, "arrived_at"), "arrived_at")
+        merge = partial(self.merge_feed, decoded=True)
+        load_new_rows(triaged, self.table, merge, "arrived_at", increments, hold=self._screened)
         return self
 
     def read(self) -> DataFrame:
         """One row per incident number."""
         return self.table.read().select("incident_no", "updated_at", "origin", *INCIDENT_VALUES)
 
-    def _merge(self, sourced: DataFrame, **notes: Any) -> "CurrentIncidents":
-        stated = ["incident_no", *INCIDENT_VALUES]
-        fault = F.coalesce("reject_reason", F.when(~has_number(), "no_number"))
-        parsed = parse_messages(sourced, *sourced.columns, *stated, "updated_text", "reject_reason")
-        triaged = parsed.select(
-            *_SOURCE,
-            *stated,
-            parse_time(F.col("updated_text")).alias("updated_at"),
-            fault.alias("reject_reason"),
-            F.when(fault.isNotNull(), F.col("payload")).alias("payload"),
-        )
-        with cached(triaged):
+    @contextmanager
+    def _screened(self, triaged: DataFrame) -> Iterator[DataFrame]:
+        """Quarantine the rejects, and keep the rows cached for the merges within a block."""
+        # A delivery can be a backlog of any size, so it stays out of the executors' memory.
+        with cached(triaged, StorageLevel.DISK_ONLY):
             rejects = triaged.where(~is_accepted()).select(*_SOURCE, "reject_reason", "payload")
             self.quarantine.append(rejects)
-            self.table.append(triaged.where(is_accepted()).select(*stated, *_PRECEDENCE), **notes)
+            yield triaged
+
+    def _merge(self, triaged: DataFrame, **notes: Any) -> "CurrentIncidents":
+        self.table.append(triaged.where(is_accepted()).select(*_STATED, *_PRECEDENCE), **notes)
         return self
 
 
@@ -149,6 +154,31 @@ class IncidentHistory:
         return self.read().where((F.col("valid_from") <= time) & ~superseded)
 
 
+def _from_feed(messages: DataFrame, *kept: str) -> DataFrame:
+    """The payload of each message with its source, and the ``kept`` columns."""
+    return messages.select(
+        F.lit("feed").alias("origin"),
+        F.lit("").alias("file_name"),
+        F.col("message_id").alias("sequence_no"),
+        "payload",
+        *kept,
+    )
+
+
+def _triaged(sourced: DataFrame, *kept: str) -> DataFrame:
+    """Each line as a version or as a reject with its payload, and the ``kept`` columns."""
+    fault = F.coalesce("reject_reason", F.when(~has_number(), "no_number"))
+    parsed = parse_messages(sourced, *sourced.columns, *_STATED, "updated_text", "reject_reason")
+    return parsed.select(
+        *_SOURCE,
+        *_STATED,
+        parse_time(F.col("updated_text")).alias("updated_at"),
+        fault.alias("reject_reason"),
+        F.when(fault.isNotNull(), F.col("payload")).alias("payload"),
+        *kept,
+    )
+
+
 def _reports(messages: DataFrame) -> DataFrame:
     """What the messages that name an incident state, and since when."""
     reports = decode_messages(messages.withColumn("valid_from", F.col("arrived_at")), *_REPORT)

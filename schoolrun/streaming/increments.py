@@ -1,6 +1,7 @@
 """Batch loads that carry on from where the last one stopped."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ def load_new_rows(
     clock: str,
     increments: int = 1,
     store: bool = False,
+    hold: Callable[[DataFrame], AbstractContextManager[DataFrame]] = nullcontext,
 ) -> None:
     """Pass what a stream has gained since the last load to ``apply(rows, position=...)``, and end.
 
@@ -26,12 +28,13 @@ def load_new_rows(
 
     Each use of a delivery reads and computes all of it anew, since no filter reaches the stream's
     source. With ``store`` that happens once, and increments are read from a stored copy, in which
-    Spark can skip the other periods.
+    Spark can skip the other periods. ``hold`` is a block around all increments of a delivery, for a
+    caller that caches it instead.
     """
     micros = F.unix_micros(clock)
     span = F.min(micros).alias("first"), F.max(micros).alias("last")
 
-    def deliver(rows: DataFrame, delivery: int) -> None:
+    def load(rows: DataFrame, delivery: int) -> None:
         if store:
             written = Observation()
             rows = materialize(rows.observe(written, *span))
@@ -47,5 +50,9 @@ def load_new_rows(
                 period = (F.timestamp_micros(F.lit(end)) for end in (after + 1, until))
                 apply(rows.where(F.col(clock).between(*period)), position=[delivery, until])
 
+    def deliver(rows: DataFrame, delivery: int) -> None:
+        with hold(rows.where(F.col(clock).isNotNull())) as held:
+            load(held, delivery)
+
     with Run(table.spark, table.path) as run:
         run.handle(stream, "load", deliver)

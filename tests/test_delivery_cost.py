@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from schoolrun.catalog import named_queries
-from schoolrun.plans.versions import IncidentHistory
+from schoolrun.plans.versions import CurrentIncidents, IncidentHistory
+from schoolrun.sources.tables import export_stream
 from tests.samples import Inbox, at, line, message, record, write_tables
 
 STORED = 2_000
@@ -107,3 +108,10 @@ def test_history_reads_the_feed_once_for_all_increments(spark, tmp_path, output)
     assert reads.value == history.read().count() == STORED
     # Once to decode, twice to cut, three times to number, and the later half twice to look it up.
     assert sum(each.inputRecords() for each in stages) <= 7 * STORED
+
+
+def test_current_versions_read_the_feed_once(spark, tmp_path, output, empty_data_dir):
+    feed, reads = counting(feed_of_four_hours(spark, tmp_path))
+    lines = export_stream(spark, empty_data_dir)
+    current = CurrentIncidents(spark, output).catch_up(lines, feed, increments=3)
+    assert reads.value == current.table.log().count() == current.read().count() == STORED

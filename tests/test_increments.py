@@ -161,6 +161,38 @@ def test_history_that_stopped_between_increments_resumes(spark, tmp_path, output
     assert IncidentHistory(spark, output).catch_up(inbox.stream(), 3).read().count() == 4
 
 
+def test_current_versions_catch_up_with_odd_deliveries(spark, tmp_path, output, empty_data_dir):
+    inbox, lines = Inbox(spark, tmp_path), tables.export_stream(spark, empty_data_dir)
+    for delivery in odd_deliveries():
+        inbox.deliver(delivery)
+        current = CurrentIncidents(spark, output).catch_up(lines, inbox.stream(), increments=2)
+
+    assert rows_of(current.read().select("incident_no", "updated_at", "company", "delay_min")) == [
+        ("7", at("2024-01-04T09:00"), "ALFA", 10),
+        ("8", None, None, 10),
+    ]
+    faults = rows_of(current.quarantine.read().select("reject_reason"))
+    assert faults == [("field_count",), ("no_number",), ("timestamp",)]
+
+
+def test_a_stopped_merge_is_readable_and_resumes(spark, tmp_path, output, monkeypatch):
+    *_, rejects, good = odd_deliveries()
+    sent = [*good, *rejects, message(line(incident_no="1"))]
+    data_dir = write_tables(tmp_path, feed_messages=sent)
+    upsert, merge = named_queries()["incident_upsert"], CurrentIncidents.merge_feed
+
+    def merge_then_fail(current, rows, **notes):
+        merge(current, rows, **notes)
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(CurrentIncidents, "merge_feed", merge_then_fail)
+        upsert(spark, data_dir, output)
+    assert CurrentIncidents(spark, output).read().count() == 2
+    assert upsert(spark, data_dir, output).count() == 3
+    assert CurrentIncidents(spark, output).quarantine.read().count() == len(rejects)
+
+
 @pytest.mark.parametrize(
     "name",
     [
