@@ -3,6 +3,7 @@
 from fractions import Fraction
 from math import ceil
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -178,8 +179,13 @@ def start_follow_up_alerts(records: DataFrame, run: Run) -> Table:
     def deliver(rows: DataFrame, delivery: int) -> None:
         reach = F.explode(F.array(*(F.date_add("occurred_on", step) for step in (-1, 0, 1))))
         vehicles = rows.select("company", "bus", reach.alias("occurred_on")).distinct()
-        nearby = materialize(seen.lookup(vehicles, vehicles.columns))
+        with cached(vehicles, StorageLevel.DISK_ONLY):
+            nearby = seen.fetch(vehicles, vehicles.columns)
         with cached(rows.distinct().join(nearby, "record_id", "anti")) as new:
+            # This check also fills the cache. Otherwise the sides of the joins start together,
+            # and each sets out to fill it.
+            if new.isEmpty() and seen.exists():
+                return
             matches = follow_ups(new, new.unionByName(nearby)).union(follow_ups(nearby, new))
             alerts.append(matches, position=delivery)
             seen.append(new, position=delivery)

@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from schoolrun.catalog import named_queries
+from schoolrun.functions.incidents import MECHANICAL
 from schoolrun.plans.versions import CurrentIncidents, IncidentHistory
 from schoolrun.sources.tables import export_stream
+from schoolrun.streaming.alerts import start_follow_up_alerts
+from schoolrun.streaming.run import Run
 from tests.samples import Inbox, at, line, message, record, write_tables
 
 STORED = 2_000
@@ -115,3 +118,30 @@ def test_current_versions_read_the_feed_once(spark, tmp_path, output, empty_data
     lines = export_stream(spark, empty_data_dir)
     current = CurrentIncidents(spark, output).catch_up(lines, feed, increments=3)
     assert reads.value == current.table.log().count() == current.read().count() == STORED
+
+
+def breakdowns_at(time):
+    occurred = at(f"2023-01-05T{time}")
+    return [record(occurred, bus=str(bus), reason=MECHANICAL) for bus in range(STORED)]
+
+
+def test_first_follow_ups_spend_no_stages_on_an_empty_past(spark, tmp_path, output):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    archived = breakdowns_at("09:00") + breakdowns_at("10:00")
+    data_dir = write_tables(tmp_path, incident_archive=archived)
+    # Three stages find the new records, six pair them, and two store them.
+    assert len(stages_of(session, "breakdown_follow_up_stream", data_dir, output)) <= 11
+
+
+def test_later_follow_ups_work_out_their_vehicles_once(spark, tmp_path, output):
+    inbox = Inbox(spark, tmp_path, "incident_archive")
+    for time in ("09:00", "10:00"):
+        inbox.deliver(breakdowns_at(time))
+        records, reads = counting(inbox.stream())
+        with Run(spark, output) as run:
+            alerts = start_follow_up_alerts(records, run)
+
+    assert alerts.read().count() == STORED
+    # Once for the vehicles to look up, and once for the records themselves.
+    assert reads.value == 2 * STORED

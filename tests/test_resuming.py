@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from schoolrun.catalog import sql_statements
+from schoolrun.functions.incidents import MECHANICAL
 from schoolrun.operators.decoding import INCIDENT_VALUES, decode_messages
 from schoolrun.operators.reports import TOP_COMPANIES, TOP_REASONS
 from schoolrun.sinks.table import Table
@@ -171,6 +172,26 @@ def test_a_silence_is_recorded_before_the_sender_returns(after):
     assert silences(("a", "11:00")) == [("a", at("2024-01-04T08:00"), at("2024-01-04T11:00"))]
 
 
+def test_follow_ups_are_appended_once_despite_copies_and_nulls(after):
+    def pairs(*rows):
+        found = after(alerts.start_follow_up_alerts, list(rows))
+        return rows_of(found.select("gap_s", "follow_up_reason"))
+
+    evening, night, next_evening = (at(f"2023-01-{time}") for time in ("05T23", "06T01", "06T23"))
+    unknown = [
+        record(time, reason=MECHANICAL, **vehicle)
+        for time in (evening, night)
+        for vehicle in ({"company": None}, {"bus": None}, {"bus": ""})
+    ]
+    breakdown, follow_up = record(evening, reason=MECHANICAL), record(night, reason=None)
+
+    assert pairs(*unknown) == []
+    assert pairs(follow_up, follow_up, record(None, reason=MECHANICAL)) == []
+    assert pairs(breakdown, breakdown, follow_up) == [(7200, None)]
+    assert pairs(breakdown, follow_up) == [(7200, None)]
+    assert pairs(record(next_evening)) == [(7200, None), (86400, "Other")]
+
+
 def test_a_score_alert_is_raised_once_at_the_chosen_threshold(after):
     def raised(*hours):
         rows = [record(ingested_at=at(f"2023-01-05T{hour}:00")) for hour in hours]
